@@ -74,7 +74,7 @@ def _id_bitmaps(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _id_bit(bits: str) -> Column:
+def _is_marked(bits: Column) -> Column:
     """Whether a bitmap of the row's word marks the row's trade id."""
     return F.bit_get(bits, F.col("trade_id").bitwiseAND(63).cast("int")).eqNullSafe(1)
 
@@ -82,7 +82,7 @@ def _id_bit(bits: str) -> Column:
 def without_known(ticks: DataFrame, known: DataFrame) -> DataFrame:
     """The ticks whose symbol and trade id are not among the ``known`` ticks."""
     marked = ticks.select("*", _id_word()).join(_id_bitmaps(known), ["symbol", "word"], "left")
-    return marked.where(~_id_bit("bits")).select(*ticks.columns)
+    return marked.where(~_is_marked(F.col("bits"))).select(*ticks.columns)
 
 
 def id_gaps(ticks: DataFrame) -> DataFrame:
@@ -91,14 +91,13 @@ def id_gaps(ticks: DataFrame) -> DataFrame:
     Bitmaps show which ids have both neighbours. Only the others can border a gap, so only they
     are grouped for their times and put in order.
     """
-    bits = F.col("bits")
-    inner = F.shiftleft(bits, 1).bitwiseAND(F.shiftrightunsigned(bits, 1))
-    enclosed = _id_bitmaps(ticks).select("symbol", "word", inner.alias("enclosed"))
+    has_lower = _is_marked(F.shiftleft("bits", 1))
+    has_higher = _is_marked(F.shiftrightunsigned("bits", 1))
     borders = (
         ticks.select("symbol", "trade_id", "trade_ms", _id_word())
-        .join(materialize(enclosed), ["symbol", "word"])
-        .where(~_id_bit("enclosed"))
-        .groupBy("trade_id", "symbol")
+        .join(materialize(_id_bitmaps(ticks)).hint("shuffle_hash"), ["symbol", "word"])
+        .where(~(has_lower & has_higher))
+        .groupBy("trade_id", "symbol", has_lower.alias("has_lower"))
         .agg(F.min("trade_ms").alias("after_ms"), F.max("trade_ms").alias("latest_ms"))
     )
     neighbours = with_running(
@@ -108,7 +107,7 @@ def id_gaps(ticks: DataFrame) -> DataFrame:
         previous={"before_id": F.col("trade_id"), "before_ms": F.col("latest_ms")},
     )
     before, after = F.col("before_id"), F.col("trade_id")
-    return neighbours.where(after > before + 1).select(
+    return neighbours.where(~F.col("has_lower") & (after > before + 1)).select(
         "symbol",
         *named(first_missing=before + 1, last_missing=after - 1, missing=after - before - 1),
         "before_ms",
