@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from candlewick.session import get_session
+from tests.samples import odd_tables, write_tables
 from tests.support import DataFolder
 
 
@@ -15,13 +16,43 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
+        # Tiny inputs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture(scope="session", params=os.environ.get("SFS", "sf0.01").split())
-def data(request):
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    """A small data folder of awkward rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_tables(folder, **odd_tables())
+    return DataFolder(folder)
+
+
+@pytest.fixture(scope="session")
+def data(request, spark, tmp_path_factory):
+    """Each data folder chosen with ``--data``."""
+    if request.param == "odd-rows":
+        return request.getfixturevalue("odd_data")
+    if request.param == "no-rows":
+        return DataFolder(Path(write_tables(tmp_path_factory.mktemp("empty"))))
     return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--data",
+        default="odd-rows,sf0.001",
+        help="what to run the queries on: odd-rows, no-rows, or folders in TEST_DATA_DIR",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data" in metafunc.fixturenames:
+        names = metafunc.config.getoption("--data").split(",")
+        metafunc.parametrize("data", names, indirect=True, scope="session")

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,14 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 
 
+def rows_by(frame: DataFrame, *key: str) -> dict:
+    """A DataFrame's rows under their key, which must be unique."""
+    rows = rows_of(frame)
+    keyed = {itemgetter(*key)(row): row for row in rows}
+    assert len(keyed) == len(rows), f"{key} is not unique"
+    return keyed
+
+
 def _leaves(value) -> Iterable:
     if isinstance(value, dict):
         value = list(value.values())
