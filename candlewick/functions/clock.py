@@ -81,9 +81,11 @@ def time_text(time: Column) -> Column:
     return F.substring_index(time.cast("string"), ".", 1)
 
 
-def time_of_day(time: Column) -> Column:
-    """24-hour ``HH:mm:ss``, with fractions cut off."""
-    return F.right(time_text(time), F.lit(8))
+def time_of_day(ms: Column) -> Column:
+    """Epoch milliseconds as 24-hour ``HH:mm:ss`` in UTC, with fractions cut off."""
+    units = ((HOUR_MS, DAY_MS), (MINUTE_MS, HOUR_MS), (SECOND_MS, MINUTE_MS))
+    parts = (F.floor(F.pmod(ms, F.lit(whole)) / unit) for unit, whole in units)
+    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
 
 
 def in_zone(time: Column, zone: str) -> Column:

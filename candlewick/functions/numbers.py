@@ -31,9 +31,17 @@ def parse_quote(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast(QUOTE))
 
 
+def to_quote(number: Column) -> Column:
+    """The decimal that a double price or quantity was read from."""
+    # A cast goes through text and is slow. Up to fifteen digits, counting units is just as exact.
+    units = F.rint(number * 1e8).cast("bigint").cast("decimal(18,0)")
+    counted = (units * F.expr("0.00000001BD")).cast(QUOTE)
+    return F.when(F.abs(number) < 1e7, counted).otherwise(number.try_cast(QUOTE))
+
+
 def exact_notional(price: Column, quantity: Column) -> Column:
-    """Price times quantity, without rounding."""
-    return (price.try_cast(QUOTE) * quantity.try_cast(QUOTE)).cast("decimal(36,16)")
+    """The product of two quotes, without rounding."""
+    return (price * quantity).cast("decimal(36,16)")
 
 
 def split_notional(notional: Column) -> tuple[Column, Column]:

@@ -30,8 +30,9 @@ def _with_run_times(fits: DataFrame, as_of: datetime) -> DataFrame:
 def _saved_models(configs: DataFrame, models: DataFrame) -> DataFrame:
     """For each configuration that an interrupted trainer got as far as saving: that model.
 
-    Models saved here name their configuration. One loaded from elsewhere counts if it is usable,
-    has the same symbol and options, and is no older than the configuration.
+    Models saved here name their configuration, and still count as ``trained``. One loaded from
+    elsewhere is ``resumed`` if it is usable, has the same symbol and options, and is no older than
+    the configuration.
     """
     own = models.join(configs.select("config_id"), "config_id")
     loaded = (
@@ -39,8 +40,12 @@ def _saved_models(configs: DataFrame, models: DataFrame) -> DataFrame:
         .where(F.col("trained_at") >= F.col("queued_at"))
         .withColumns({"started_at": F.col("trained_at"), "created_at": F.col("trained_at")})
     )
-    saved = F.struct("created_at", "model_id", "started_at", "model").alias("saved")
-    both = own.select("config_id", saved).union(loaded.select("config_id", saved))
+
+    def saved(rows: DataFrame, status: str) -> DataFrame:
+        fields = ("created_at", "model_id", "started_at", "model", F.lit(status).alias("status"))
+        return rows.select("config_id", F.struct(*fields).alias("saved"))
+
+    both = saved(own, "trained").union(saved(loaded, "resumed"))
     return both.groupBy("config_id").agg(F.max("saved").alias("saved"))
 
 
@@ -99,12 +104,11 @@ def _train_and_forecast(
     )
     fits = _with_run_times(training.with_fit(jobs, F.xxhash64("symbol", "config_id")), as_of)
     failure = F.coalesce("fault", "failure")
-    status = F.when(failure.isNotNull(), "failed").when(all_present("saved"), "resumed")
+    status = F.coalesce(F.when(failure.isNotNull(), "failed"), "saved.status", F.lit("trained"))
     reused = ("started_at", "created_at", "model")
     work = fits.withColumns(
         {name: F.coalesce(f"saved.{name}", name) for name in reused}
-        | {"model_id": F.col("saved.model_id"), "failure": failure}
-        | {"status": status.otherwise("trained")}
+        | {"model_id": F.col("saved.model_id"), "failure": failure, "status": status}
     )
     if horizon:
         ahead = forecasting.predict(F.col("model"), F.col("ops.norm"), F.col("context"), horizon)

@@ -18,6 +18,7 @@ from candlewick.functions.networks import error_rates, is_usable
 from candlewick.functions.options import display_name, layers_label
 from candlewick.operators.joins import spread_join
 from candlewick.operators.ordering import with_running
+from candlewick.sources.scratch import materialize
 
 SAME_OPTIONS = ["symbol", "ops"]
 SAME_NETWORK = ["symbol", "model_hash"]
@@ -148,7 +149,11 @@ def model_detail(models: DataFrame, guesses: DataFrame, pattern: str) -> DataFra
 
 
 def lineage(guesses: DataFrame, models: DataFrame, configs: DataFrame) -> DataFrame:
-    """Every forecast with each model and configuration behind it, newest model first."""
+    """Every forecast with each model and configuration behind it, newest model first.
+
+    Equal content yields every combination. Any of the three sides may hold a hot key, so these
+    are plain joins of narrow rows, which adaptive execution splits on whichever side is skewed.
+    """
 
     def created(name: str) -> Column:
         return F.col("created_at").alias(name)
@@ -182,7 +187,7 @@ def registry_audit(configs: DataFrame, models: DataFrame, guesses: DataFrame) ->
     networks = models.groupBy(*SAME_OPTIONS, model_hash).agg(F.count("*").alias("model_count"))
     uses = with_model_hash(guesses).groupBy(*SAME_NETWORK).agg(F.count("*").alias("guess_count"))
     counts = (
-        spread_join(networks, uses, SAME_NETWORK, salt=["ops"], how="left")
+        spread_join(materialize(networks), uses, SAME_NETWORK, salt=["ops"], how="left")
         .groupBy(*SAME_OPTIONS)
         .agg(*named(model_count=F.sum("model_count"), guess_count=F.sum("guess_count")))
     )

@@ -1,5 +1,7 @@
 """Forecasts from stored networks."""
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,17 +25,27 @@ def predict(model: Column, norm: Column, context: Column, horizon: int) -> Colum
 
     @F.pandas_udf("array<array<double>>")
     def roll_forward(texts: pd.Series, scales: pd.Series, contexts: pd.Series) -> pd.Series:
-        # Rows that share a network and a context length advance as one matrix.
-        alike: dict[tuple, list[int]] = {}
-        for row, (text, scale, prices) in enumerate(zip(texts, scales, contexts, strict=True)):
+        rows_of: dict[tuple[str, int], list[int]] = defaultdict(list)
+        for row, (text, prices) in enumerate(zip(texts, contexts, strict=True)):
             if text is not None:
-                alike.setdefault((text, scale, len(prices)), []).append(row)
+                rows_of[text, len(prices)].append(row)
+        # Networks of one shape, with as many contexts of one length, advance as one array.
+        alike: dict[tuple, list] = defaultdict(list)
+        for (text, length), rows in rows_of.items():
+            network = lstm.load(text)
+            alike[length, len(rows), *map(np.shape, network)].append((network, rows))
+
         results = [None] * len(texts)
-        for (text, scale, _), rows in alike.items():
-            stacked = np.stack(contexts.values[rows], axis=1).reshape(-1, lstm.FEATURES, len(rows))
-            steps = lstm.forecast(lstm.load(text), stacked / scale, horizon) * scale
-            for row, candles in zip(rows, steps.transpose(2, 0, 1).tolist(), strict=True):
-                results[row] = candles
+        for members in alike.values():
+            networks, row_lists = zip(*members, strict=True)
+            rows = np.concatenate(row_lists)
+            scale = scales.to_numpy()[rows].reshape(len(networks), -1, 1, 1)
+            prices = np.stack(contexts.to_numpy()[rows]).reshape(*scale.shape[:2], -1, lstm.FEATURES)
+            stacked = [np.stack(matrices) for matrices in zip(*networks, strict=True)]
+            steps = lstm.forecast(stacked, (prices / scale).transpose(2, 0, 3, 1).copy(), horizon)
+            candles = (steps.transpose(1, 3, 0, 2) * scale).reshape(-1, horizon, lstm.FEATURES)
+            for row, predicted in zip(rows, candles.tolist(), strict=True):
+                results[row] = predicted
         return pd.Series(results, dtype=object)
 
     # Marked so that Catalyst never copies the call into a filter or a lambda.

@@ -2,7 +2,8 @@
 
 The cell is that of Hochreiter and Schmidhuber (1997) with the forget gate of Gers et al. (2000).
 A network is the list ``[w, u, b, w, u, b, …, out_w, out_b]``, with biases as column vectors.
-Signals have the shape steps x features x sequences, so many sequences advance together.
+Signals have the shape steps x features x sequences, so many sequences advance together. To
+forecast, networks of one shape may also be stacked, on a further axis ahead of the features.
 """
 
 import json
@@ -16,6 +17,14 @@ Network = list[np.ndarray]
 FEATURES = 4
 SEQUENCE_LENGTH = 5
 
+# The next price is close to the last, so a new network passes its input on and remembers little.
+# These are the first biases of the gates i, f, g and o, and the first strength of ``u``.
+_START_GATES = (2.0, -3.0, 0.0, 2.0)
+_START_RECURRENCE = 0.1
+
+# Inputs of one standard deviation are scaled down by this, to where tanh is still nearly linear.
+_HEADROOM = 6.0
+
 _MAX_HALVINGS = 40
 
 
@@ -41,35 +50,34 @@ def _layers(network: Network) -> list[Network]:
     return [network[start : start + 3] for start in range(0, len(network) - 2, 3)]
 
 
-def run(network: Network, signal: np.ndarray, state: dict, trace: list | None = None) -> np.ndarray:
-    """The prediction after each input step. ``state`` starts empty and is carried forward."""
+def _step(network: Network, x: np.ndarray, state: dict, trace: list | None = None) -> np.ndarray:
+    """The prediction after one more input. ``state`` starts empty and is carried forward."""
     for depth, (w, u, b) in enumerate(_layers(network)):
-        n = u.shape[1]
-        h, c = state.get(depth) or np.zeros((2, n, signal.shape[2]))
-        outputs = np.empty((len(signal), *h.shape))
-        for step, drive in enumerate(w @ signal + b):
-            z = drive + u @ h
-            sigmoid = 0.5 + 0.5 * np.tanh(0.5 * z)
-            i, f, g, o = sigmoid[:n], sigmoid[n : 2 * n], np.tanh(z[2 * n : 3 * n]), sigmoid[3 * n :]
-            new_c = f * c + i * g
-            squashed = np.tanh(new_c)
-            if trace is not None:
-                trace.append((signal[step], h, c, i, f, g, o, squashed))
-            h, c = o * squashed, new_c
-            outputs[step] = h
-        state[depth], signal = (h, c), outputs
+        n = u.shape[-1]
+        h, c = state.get(depth) or np.zeros((2, *x.shape[:-2], n, x.shape[-1]))
+        z = w @ x + u @ h + b
+        sigmoid = 0.5 + 0.5 * np.tanh(0.5 * z)
+        i, f, o = sigmoid[..., :n, :], sigmoid[..., n : 2 * n, :], sigmoid[..., 3 * n :, :]
+        g = np.tanh(z[..., 2 * n : 3 * n, :])
+        new_c = f * c + i * g
+        squashed = np.tanh(new_c)
+        if trace is not None:
+            trace.append((x, h, c, i, f, g, o, squashed))
+        x = o * squashed
+        state[depth] = x, new_c
     if trace is not None:
-        trace.append(signal)
-    return network[-2] @ signal + network[-1]
+        trace.append(x)
+    return network[-2] @ x + network[-1]
 
 
 def forecast(network: Network, contexts: np.ndarray, horizon: int) -> np.ndarray:
     """Read the contexts from zero state, then feed each prediction back in."""
     state: dict = {}
-    steps = [run(network, contexts, state)[-1:]]
+    for candle in contexts:
+        steps = [_step(network, candle, state)]
     while len(steps) < horizon:
-        steps.append(run(network, steps[-1], state))
-    return np.concatenate(steps)
+        steps.append(_step(network, steps[-1], state))
+    return np.stack(steps)
 
 
 def cut_sequences(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,32 +87,42 @@ def cut_sequences(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return padded.reshape(-1, SEQUENCE_LENGTH, FEATURES).transpose(1, 2, 0).copy(), is_real[1:]
 
 
+def _misses(
+    network: Network, sequences: np.ndarray, mask: np.ndarray, trace: list | None = None
+) -> np.ndarray:
+    state: dict = {}
+    predicted = np.stack([_step(network, candle, state, trace) for candle in sequences[:-1]])
+    return (predicted - sequences[1:]) * mask
+
+
 def mean_squared_error(network: Network, sequences: np.ndarray, mask: np.ndarray) -> float:
     """The error of predicting each candle from the earlier ones in its sequence."""
-    miss = (run(network, sequences[:-1], {}) - sequences[1:]) * mask
-    return float(np.square(miss).sum() / (FEATURES * mask.sum()))
+    return float(np.square(_misses(network, sequences, mask)).sum() / (FEATURES * mask.sum()))
 
 
 def gradient(network: Network, sequences: np.ndarray, mask: np.ndarray) -> Network:
     """The derivative of ``mean_squared_error`` by each weight: backpropagation through time."""
     trace: list = []
-    miss = (run(network, sequences[:-1], {}, trace) - sequences[1:]) * mask
-    miss *= 2 / (FEATURES * max(mask.sum(), 1))
-    slopes = [(miss @ trace.pop().transpose(0, 2, 1)).sum(0), miss.sum((0, 2))[:, None]]
-    from_above = network[-2].T @ miss
-    for w, u, b in reversed(_layers(network)):
-        dz = np.empty((len(miss), len(b), miss.shape[2]))
-        dw = du = dh = dc = 0.0
-        for step in reversed(range(len(miss))):
+    misses = _misses(network, sequences, mask, trace) * (2 / (FEATURES * max(mask.sum(), 1)))
+    slopes = [np.zeros_like(matrix) for matrix in network]
+    layers = list(enumerate(zip(_layers(network), _layers(slopes), strict=True)))
+    from_later: dict = {}
+    for miss in misses[::-1]:
+        slopes[-2] += miss @ trace.pop().T
+        slopes[-1] += miss.sum(1, keepdims=True)
+        from_above = network[-2].T @ miss
+        for depth, ((w, u, _), (dw, du, db)) in reversed(layers):
             x, h, c, i, f, g, o, squashed = trace.pop()
-            dh = dh + from_above[step]
-            dc = dc + dh * o * (1 - squashed * squashed)
-            di, df = dc * g * i * (1 - i), dc * c * f * (1 - f)
-            dg, do = dc * i * (1 - g * g), dh * squashed * o * (1 - o)
-            gates = np.concatenate([di, df, dg, do], out=dz[step])
-            dw, du, dh, dc = dw + gates @ x.T, du + gates @ h.T, u.T @ gates, dc * f
-        slopes = [dw, du, dz.sum((0, 2))[:, None], *slopes]
-        from_above = w.T @ dz
+            dh, dc = from_later.get(depth, (0.0, 0.0))
+            through_o = (dh + from_above) * o
+            dc = dc + through_o * (1 - squashed * squashed)
+            through_i, through_f = dc * i, dc * f
+            di, df = through_i * g * (1 - i), through_f * c * (1 - f)
+            dz = np.concatenate([di, df, through_i * (1 - g * g), through_o * squashed * (1 - o)])
+            dw += dz @ x.T
+            du += dz @ h.T
+            db += dz.sum(1, keepdims=True)
+            from_later[depth], from_above = (u.T @ dz, through_f), w.T @ dz
     return slopes
 
 
@@ -128,6 +146,9 @@ class _Adam:
         for matrix in self.network:
             reach = 0.1 if matrix.shape[1] == 1 else np.sqrt(3 / matrix.shape[1])
             matrix[:] = self.random.uniform(-reach, reach, matrix.shape)
+        for _, u, b in _layers(self.network):
+            u *= _START_RECURRENCE
+            b += np.repeat(_START_GATES, len(b) // 4)[:, None]
 
     def one_pass(self, sequences: np.ndarray, mask: np.ndarray, batches: int) -> None:
         order = self.random.permutation(sequences.shape[2])
@@ -156,7 +177,7 @@ def fit(series: np.ndarray, options: dict, seed: int) -> tuple[Network, list[flo
     """
     sequences, mask = cut_sequences(series)
     centre = series.mean()
-    spread = max(series.std(), 1e-4 * centre) or 1e-4
+    spread = max(_HEADROOM * series.std(), 1e-4 * centre) or 1e-4
     standardised = (sequences - centre) / spread
 
     def measure() -> tuple[Network, float]:

@@ -16,15 +16,16 @@ from candlewick.functions.clock import (
     floor_ms,
     time_of_day,
     time_text,
+    to_ms,
     to_time,
 )
 from candlewick.functions.columns import all_present, named, sorted_structs
 from candlewick.functions.numbers import (
-    QUOTE,
     exact_notional,
     join_notional,
     money_text,
     split_notional,
+    to_quote,
 )
 from candlewick.operators import bars
 from candlewick.operators.messages import priced
@@ -83,12 +84,12 @@ def chart_series(points: DataFrame, oldest_first: bool, **lists: Column) -> Data
 
 def candle_charts(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """Both candle charts of every symbol as parallel lists, oldest first."""
-    label = {"hour": time_text, "minute": time_of_day}
+    label = {"hour": time_text(F.col("time")), "minute": time_of_day(to_ms(F.col("time")))}
     return _stack(
         chart_series(
             recent_candles(ticks, grain, as_of),
             oldest_first=True,
-            labels=label[grain](F.col("time")),
+            labels=label[grain],
             opens=F.col("open"),
             highs=F.col("high"),
             lows=F.col("low"),
@@ -115,7 +116,7 @@ def volume_charts(ticks: DataFrame, as_of: datetime) -> DataFrame:
 def day_stats(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """Each symbol's last 24 hours. The display texts are summed exactly and rounded once."""
     price, quantity = F.col("price"), F.col("quantity")
-    thousandths, rest = split_notional(exact_notional(price, quantity))
+    thousandths, rest = split_notional(exact_notional(to_quote(price), to_quote(quantity)))
     last_day = bars.traded_within(bars.timed(ticks), epoch_ms(as_of) - DAY_MS)
     return last_day.groupBy("symbol").agg(
         *named(
@@ -124,7 +125,7 @@ def day_stats(ticks: DataFrame, as_of: datetime) -> DataFrame:
             maxprice=F.max(price),
             totalprice=F.sum(price * quantity),
             trades=F.count("*"),
-            volume_text=money_text(F.sum(quantity.cast(QUOTE))),
+            volume_text=money_text(F.sum(to_quote(quantity))),
             totalprice_text=money_text(join_notional(F.sum(thousandths), F.sum(rest))),
             trades_text=money_text(F.count("*")),
         )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.clock import time_of_day, to_time
+from candlewick.functions.clock import time_of_day
 from candlewick.functions.columns import all_present, named
-from candlewick.functions.numbers import cents, exact_notional
+from candlewick.functions.numbers import cents, exact_notional, to_quote
 from candlewick.operators.ordering import with_running
 
 
@@ -18,13 +18,13 @@ def _complete(ticks: DataFrame, *columns: str) -> DataFrame:
     return ticks.select(*columns).where(all_present(*columns))
 
 
-def tape_line(price: Column, quantity: Column) -> list[Column]:
-    """A tick's clock time, price, quantity, and the exact product of the given two in cents."""
+def tape_line(exact_price: Column, exact_quantity: Column) -> list[Column]:
+    """A tick's clock time, price and quantity, and its exact money value to the cent."""
     return named(
-        time_of_day=time_of_day(to_time(F.col("trade_ms"))),
+        time_of_day=time_of_day(F.col("trade_ms")),
         price=F.col("price"),
         quantity=F.col("quantity"),
-        notional=cents(exact_notional(price, quantity)),
+        notional=cents(exact_notional(exact_price, exact_quantity)),
     )
 
 
@@ -42,7 +42,7 @@ def trade_tape(ticks: DataFrame) -> DataFrame:
         [F.desc(name) for name in order],
         block=-id_stretch(),
     )
-    line = tape_line(F.col("price"), F.col("quantity"))
+    line = tape_line(to_quote(F.col("price")), to_quote(F.col("quantity")))
     return numbered.select("symbol", "position", "trade_id", *line)
 
 

@@ -1,6 +1,19 @@
-"""Defaults that make the ready-made queries repeatable."""
+"""What the ready-made queries use unless told otherwise."""
 
 from datetime import datetime
 
-# The clock of every query that is not given one. Pass ``as_of=utc_now()`` for live reports.
+from pyspark.sql import SparkSession
+
+from candlewick.jobs.registry import Registry
+from candlewick.sources.scratch import new_folder
+from candlewick.sources.tables import read_table
+
+# A fixed clock makes results repeatable. Pass ``as_of=utc_now()`` for live reports.
 AS_OF = datetime(2024, 3, 11, 23, 50, 30)
+
+
+def open_registry(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> Registry:
+    """The registry in ``output`` or a new one, started from the named input tables."""
+    registry = Registry(spark, output or new_folder(spark, "registry"))
+    registry.start_from(**{name: read_table(spark, data_dir, name) for name in tables})
+    return registry

@@ -96,7 +96,8 @@ def live_train_queue(
 ) -> DataFrame:
     """Train and forecast each waiting configuration as it joins the queue."""
     history = minute_prices(read_table(spark, data_dir, "trade_ticks"))
-    job = forecasts.LiveTrainQueue(spark, output or new_folder(spark, "queue"), history, as_of)
+    output = output or new_folder(spark, "queue")
+    job = forecasts.LiveTrainQueue(spark, output, lambda: history, as_of)
     return job.backfill(read_table(spark, data_dir, "train_ops"), "created_at").select(
         *("config_id", "symbol", "status", "candles", "final_error", "model"),
         F.col("steps.close").alias("closes"),

@@ -9,18 +9,11 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import list_length, named
 from candlewick.jobs.registry import Registry
 from candlewick.operators import catalog, logs, submissions
-from candlewick.plans.defaults import AS_OF
+from candlewick.plans.defaults import AS_OF, open_registry
 from candlewick.sources.scratch import new_folder
 from candlewick.sources.tables import read_table, read_tables
 
 
-def open_registry(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> Registry:
-    """The registry in ``output``, started from the named input tables unless it has them."""
-    registry = Registry(spark, output or new_folder(spark, "registry"))
-    registry.start_from(**{name: read_table(spark, data_dir, name) for name in tables})
-    return registry
-
-
 def create_registry(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -9,8 +9,7 @@ from candlewick.functions.networks import PRICES
 from candlewick.jobs import retraining, trainer
 from candlewick.operators import backtests, catalog, forecasting, training
 from candlewick.operators.bars import minute_prices
-from candlewick.plans.defaults import AS_OF
-from candlewick.plans.registry import open_registry
+from candlewick.plans.defaults import AS_OF, open_registry
 from candlewick.sources.tables import read_table, read_tables
 
 

@@ -32,10 +32,11 @@ class Folder:
         """Whether an entry exists."""
         return self._fs.exists(self._entry(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern."""
-        found = self._fs.globStatus(self._entry(pattern)) or []
-        return [status.getPath().getName() for status in found]
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers, ascending, of the entries that are named by a prefix and a number."""
+        found = self._fs.globStatus(self._entry(f"{prefix}[0-9]*")) or []
+        start = len(posixpath.basename(prefix))
+        return sorted(int(status.getPath().getName()[start:]) for status in found)
 
     def touch(self, name: str) -> None:
         """Create an empty file."""

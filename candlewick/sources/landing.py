@@ -97,7 +97,7 @@ def deliver_files(announcements: DataFrame, landing: str) -> None:
                     raise ValueError(f"not a plain file name: {name!r}")
                 if not store.get_file_info(f"{root}/{name}").is_file:
                     hidden = f"{root}/_writing-{uuid.uuid4().hex}"
-                    with store.open_output_stream(hidden) as file:
+                    with store.open_output_stream(hidden, compression=None) as file:
                         file.write(body.as_buffer())
                     store.move(hidden, f"{root}/{name}")
             yield batch.select(["file_name"])

@@ -1,14 +1,17 @@
 """A stored table as a stream in order of arrival, to backfill a streaming job from history."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.clock import to_ms
 from candlewick.sources.folders import Folder
-from candlewick.sources.scratch import new_folder
 
-REPLAY_BATCHES = 3
+# A table is cut into at least three spans, and into more where a span would pass this size.
+MIN_SPANS = 3
+SPAN_ROWS_PER_CORE = 4_000_000
 
 
 class Replay:
@@ -16,22 +19,31 @@ class Replay:
 
     Each span is a folder of as many files as the table needs, written without a shuffle. Rows
     that arrived together stay together. Within a span there is no order, as in any micro-batch.
+    A replay whose ``folder`` was used before goes on where that one stopped.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES):
+    def __init__(self, rows: DataFrame, arrival: str, folder: str, min_spans: int = MIN_SPANS):
         spark = rows.sparkSession
-        self._folder = Folder(spark, new_folder(spark, "replay"))
-        first, last = rows.agg(to_ms(F.min(arrival)), to_ms(F.max(arrival))).first()
-        if first is not None:
-            span = F.floor((to_ms(F.col(arrival)) - first) / ((last - first) // batches + 1))
-            writer = rows.withColumn("span", span).write.partitionBy("span")
-            writer.parquet(self._folder.child("held"))
-        self._spans = [span for span in range(batches) if self._folder.has(f"held/span={span}")]
+        self._folder = Folder(spark, folder)
+        if not self._folder.has("held"):
+            self._cut(rows, arrival, min_spans)
+        self._spans = self._folder.numbered("held/span=")
         released = Folder(spark, self._folder.child("released"))
         released.create()
         reader = spark.readStream.schema(rows.schema)
         self.stream: DataFrame = reader.parquet(released.uri, recursiveFileLookup=True)
 
+    def _cut(self, rows: DataFrame, arrival: str, min_spans: int) -> None:
+        bounds = rows.agg(F.count("*"), to_ms(F.min(arrival)), to_ms(F.max(arrival))).first()
+        count, first, last = (value or 0 for value in bounds)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        spans = max(min_spans, math.ceil(count / (SPAN_ROWS_PER_CORE * cores)))
+        span = F.floor((to_ms(F.col(arrival)) - first) / ((last - first) // spans + 1))
+        with self._folder.publishing("held") as hidden:
+            rows.withColumn("span", span).write.parquet(
+                self._folder.child(hidden), partitionBy="span"
+            )
+
     def release(self) -> bool:
         """Let the next span reach the stream. False when there is none left."""
         if not self._spans:
@@ -43,6 +55,7 @@ class Replay:
     def feed(self, query: StreamingQuery) -> None:
         """Pass every span through a running query, one micro-batch each, and stop it."""
         try:
+            query.processAllAvailable()
             while self.release():
                 query.processAllAvailable()
         finally:

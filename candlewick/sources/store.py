@@ -16,8 +16,8 @@ from candlewick.sources.folders import Folder
 from candlewick.sources.tables import stream_parquet
 
 _BATCH = "batch"
-# Marks a batch that holds the whole table, so that readers skip the batches before it.
-_FULL = "_FULL"
+# An empty file of this name plus a number marks a batch that replaces all from that number on.
+_REPLACES = "_REPLACES_FROM_"
 
 
 def batch_name(batch: int) -> str:
@@ -57,16 +57,15 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows; columns they lack are null. A batch number already written is skipped."""
-        self._write(rows, batch, full=False)
+        self._write(rows, batch, replaces_from=None)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._write(rows, batch, full=True)
+        self._write(rows, batch=None, replaces_from=0)
 
     def clear(self) -> None:
         """Create the table empty, or make it empty."""
-        with self.folder.publishing(batch_name(self._next_batch())) as hidden:
-            self.folder.touch(f"{hidden}/{_FULL}")
+        self._write(rows=None, batch=None, replaces_from=0)
 
     def has_batch(self, batch: int) -> bool:
         """Whether a batch has been written."""
@@ -78,18 +77,14 @@ class Table:
         return [self.folder.child(batch_name(batch)) for batch in dead]
 
     def _batches(self) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in self.folder.names(f"{_BATCH}=*"))
-
-    def _next_batch(self) -> int:
-        return max(self._batches(), default=-1) + 1
+        return self.folder.numbered(f"{_BATCH}=")
 
     def _live_batches(self, before: int | None) -> list[int]:
         live = []
         for batch in reversed(self._batches()):
             if before is None or batch < before:
                 live.append(batch)
-                if self.folder.has(f"{batch_name(batch)}/{_FULL}"):
-                    break
+                before = min(self.folder.numbered(f"{batch_name(batch)}/{_REPLACES}"), default=batch)
         return live
 
     def _scan(self, batches: list[int], partitions_of: DataFrame | None = None) -> DataFrame:
@@ -98,23 +93,24 @@ class Table:
             return self.spark.range(0).limit(0).select().to(schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
         paths = [self.folder.child(batch_name(batch)) for batch in batches]
-        rows = reader.load(paths, self.file_format).select(*schema.names)
+        rows = reader.load(paths, self.file_format)
         if partitions_of is not None and self.partition_by:
             touched = partitions_of.agg(*map(F.collect_set, self.partition_by)).first()
             for name, values in zip(self.partition_by, touched, strict=True):
                 rows = rows.where(F.col(name).isin(values))
-        return rows
+        return rows.select(*schema.names) if self.partition_by else rows
 
-    def _write(self, rows: DataFrame, batch: int | None, full: bool) -> None:
+    def _write(self, rows: DataFrame | None, batch: int | None, replaces_from: int | None) -> None:
         if batch is None:
-            batch = self._next_batch()
+            batch = max(self._batches(), default=-1) + 1
         elif self.has_batch(batch):
             return
         with self.folder.publishing(batch_name(batch)) as hidden:
-            writer = rows.to(self.schema).write.partitionBy(*self.partition_by)
-            writer.save(self.folder.child(hidden), self.file_format)
-            if full:
-                self.folder.touch(f"{hidden}/{_FULL}")
+            if rows is not None:
+                writer = rows.to(self.schema).write.partitionBy(*self.partition_by)
+                writer.save(self.folder.child(hidden), self.file_format)
+            if replaces_from is not None:
+                self.folder.touch(f"{hidden}/{_REPLACES}{replaces_from}")
 
 
 class KeyedTable(Table):
@@ -130,11 +126,11 @@ class KeyedTable(Table):
         schema: str,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
-        compact_after: int = 100,
+        fold_every: int = 10,
     ):
         super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
-        self.compact_after = compact_after
+        self.fold_every = fold_every
 
     def read(self, before: int | None = None) -> DataFrame:
         batches = self._live_batches(before)
@@ -149,19 +145,24 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert new keys and update known ones, given one row per key.
 
-        Only the changed rows are written, until ``compact_after`` batches have piled up and are
-        folded into one.
+        Every tenth batch takes in the nine before it, every hundredth the 99 before it, and so
+        on. Readers thus open few batches, and old rows are seldom written again.
         """
-        if len(self._live_batches(batch)) < self.compact_after:
+        span = 1
+        while (batch + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        if span == 1:
             self.append(rows, batch)
-        else:
-            untouched = self.read(before=batch).join(rows, self.key, "left_anti")
-            whole = untouched.unionByName(rows.to(self.schema))
-            self.replace(whole.hint("rebalance", *self.partition_by), batch)
+            return
+        first = batch + 1 - span
+        folded = [earlier for earlier in self._live_batches(batch) if earlier >= first]
+        versions = self._scan(folded).union(rows.to(self.schema).withColumn(_BATCH, F.lit(batch)))
+        current = self._newest(versions, len(folded) + 1)
+        self._write(current.hint("rebalance", *self.partition_by), batch, replaces_from=first)
 
     def _newest(self, rows: DataFrame, batches: int) -> DataFrame:
         if batches > 1:
-            group = [name for name in self.schema.names if name in self.key + self.partition_by]
+            group = [*self.key, *self.partition_by]
             values = F.struct(*(name for name in self.schema.names if name not in group))
             newest = rows.groupBy(*group).agg(F.max_by(values, _BATCH).alias("row"))
             rows = newest.select(*group, "row.*")

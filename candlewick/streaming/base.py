@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.sources.replay import REPLAY_BATCHES, Replay
+from candlewick.sources.replay import MIN_SPANS, Replay
 from candlewick.sources.store import KeyedTable
 
 
@@ -58,9 +58,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def backfill(self, rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Process a stored table in order of its ``arrival`` column, and return the result."""
-        replay = Replay(rows, arrival, batches)
+    def backfill(self, rows: DataFrame, arrival: str, min_batches: int = MIN_SPANS) -> DataFrame:
+        """Process a stored table in order of its ``arrival`` column, and return the result.
+
+        An output folder takes one backfill; calling this again finishes an interrupted one.
+        """
+        replay = Replay(rows, arrival, self.path("replay"), min_batches)
         replay.feed(self.start(replay.stream, every="0 seconds"))
         return self.read()
 

@@ -1,5 +1,6 @@
 """Forecasts that follow a stream: scored, refreshed, and trained as input arrives."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,22 +130,28 @@ class LiveForecastRefresh(StreamJob):
 class LiveTrainQueue(StreamJob):
     """Queues arriving configurations in a registry, then trains and forecasts those that wait.
 
-    ``candles`` are the minute candles to train on. ``as_of`` fixes the clock and, with it, the
-    training series. Without it, every batch takes the time and the candles as they then are.
+    Every batch trains on what ``read_candles`` then returns, at the time it then is. ``as_of``
+    stops the clock instead, and the candles are read only once.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, candles: DataFrame, as_of: datetime | None = None
+        self,
+        spark: SparkSession,
+        output: str,
+        read_candles: Callable[[], DataFrame],
+        as_of: datetime | None = None,
     ):
         super().__init__(spark, output)
         self.registry = Registry(spark, self.path("registry"))
-        self.as_of = as_of
-        series = training.price_series(candles, training.TRAINING_CANDLES)
-        self.series = materialize(series) if as_of else series
+        self.read_candles, self.as_of = read_candles, as_of
+        self._series: DataFrame | None = None
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.registry.configs.append(rows, batch)
-        trainer.work_off(self.registry, self.series, self.as_of or utc_now(), HORIZON)
+        if self._series is None or self.as_of is None:
+            series = training.price_series(self.read_candles(), training.TRAINING_CANDLES)
+            self._series = materialize(series)
+        trainer.work_off(self.registry, self._series, self.as_of or utc_now(), HORIZON)
 
     def read(self) -> DataFrame:
         return trainer.outcomes(self.registry)

@@ -1,10 +1,13 @@
-"""Comparing results, and reading a data folder without Spark."""
+"""Comparing results, reading a data folder without Spark, and interrupting jobs."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from decimal import Decimal
+from itertools import count
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -86,3 +89,17 @@ def assert_matches_sql(frame: DataFrame, data: DataFolder, statement: str) -> No
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert frame.schema.simpleString() == schema.simpleString()
     assert_same_rows(frame, expected.to_pylist())
+
+
+@contextmanager
+def crash_after(owner: type, method: str, calls: int = 1) -> Iterator[None]:
+    """Let a method finish ``calls`` times, and then fail as if the process had died."""
+    original, finished = getattr(owner, method), count(1)
+
+    def crashing(*args, **kwargs):
+        original(*args, **kwargs)
+        if next(finished) >= calls:
+            raise RuntimeError("simulated crash")
+
+    with patch.object(owner, method, crashing):
+        yield
