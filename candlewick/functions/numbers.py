@@ -9,6 +9,7 @@ _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 
 # Prices and quantities are quoted below 10^10, with at most eight places.
 QUOTE = "decimal(18,8)"
+CENTS = "decimal(28,2)"
 
 
 def parse_number(text: Column) -> Column:
@@ -61,7 +62,7 @@ def join_notional(thousandths: Column, rest: Column) -> Column:
 
 def cents(amount: Column) -> Column:
     """An exact amount rounded half up to two places."""
-    return amount.cast("decimal(28,2)")
+    return amount.cast(CENTS)
 
 
 def mean_cents(total: Column, count: Column) -> Column:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick.functions.clock import time_literal
-from candlewick.functions.columns import all_present
+from candlewick.functions.columns import all_present, named
 from candlewick.functions.options import starter_options
 from candlewick.operators.catalog import waiting
+from candlewick.operators.joins import stack
 from candlewick.operators.logs import with_notice
 from candlewick.operators.ordering import with_new_ids
 from candlewick.sources.scratch import materialize
@@ -98,17 +99,14 @@ class Registry:
         """What became of each submission from a source: its ``status``, and any configuration."""
         queued = self.configs.read().withColumn("status", F.lit("queued"))
         rejected = self.rejected.read().withColumn("status", F.lit("rejected"))
-        both = queued.unionByName(rejected, allowMissingColumns=True)
-        return both.where(F.col("source") == source)
+        return stack([queued, rejected]).where(F.col("source") == source)
 
     def enqueue_starters(self, symbols: DataFrame, as_of: datetime) -> None:
         """Queue the starter configuration for each symbol that has not had it."""
         started = self.configs.read().where(F.col("source") == "starter")
         new = symbols.select("symbol").distinct().join(started, "symbol", "left_anti")
-        starters = new.withColumns(
-            {"source": F.lit("starter"), "created_at": time_literal(as_of), "ops": starter_options()}
-        )
-        self._append_waiting(starters, order=["symbol"])
+        row = named(source=F.lit("starter"), created_at=time_literal(as_of), ops=starter_options())
+        self._append_waiting(new.select("symbol", *row), order=["symbol"])
 
     def _append_waiting(self, configs: DataFrame, order: list[str]) -> None:
         numbered = with_new_ids(configs, "config_id", order, self.configs.read())
@@ -130,17 +128,17 @@ class Registry:
         )
         self.complete(waiting(self.queue()).join(finished, "config_id"))
 
-    def save_models(self, fits: DataFrame, run: str) -> None:
-        """Append fitted networks under new ids, skipping those the named run has saved."""
-        self._save(self.models, "model_id", fits.where(all_present("model")), run)
+    def save_models(self, fits: DataFrame, run: str, per: str) -> None:
+        """Append fitted networks under new ids. A named run saves one ``per`` value of a column."""
+        _save_once(self.models, "model_id", fits.where(all_present("model")), run, per)
+
+    def save_forecasts(self, forecasts: DataFrame, run: str, per: str) -> None:
+        """Append forecasts under new ids. A named run saves one ``per`` value of a column."""
+        _save_once(self.guesses, "guess_id", forecasts, run, per)
 
-    def save_forecasts(self, forecasts: DataFrame, run: str) -> None:
-        """Append forecasts under new ids, skipping those the named run has saved."""
-        self._save(self.guesses, "guess_id", forecasts, run)
 
-    @staticmethod
-    def _save(table: Table, id_column: str, rows: DataFrame, run: str) -> None:
-        stored = table.read()
-        owner = "config_id" if "config_id" in rows.columns else "symbol"
-        new = rows.join(stored.where(F.col("run") == run).select(owner), owner, "left_anti")
-        table.append(with_new_ids(new, id_column, [owner], stored).withColumn("run", F.lit(run)))
+def _save_once(table: Table, id_column: str, rows: DataFrame, run: str, per: str) -> None:
+    stored = table.read()
+    unsaved = rows.select(per).join(stored.where(F.col("run") == run), per, "left_anti")
+    ids = with_new_ids(unsaved, id_column, [per], stored)
+    table.append(rows.join(ids, per).withColumn("run", F.lit(run)))

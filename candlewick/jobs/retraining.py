@@ -1,138 +1,83 @@
-"""Train again until acting on the forecasts would have made money.
-
-The trading rule: when a forecast's last close is further from the current price than the fee,
-buy or sell one unit of money's worth, and close the position at the last real price within the
-forecast. ``profit`` sums those returns after fees, as a fraction of one position.
-"""
+"""Train again until acting on the forecasts would have made money."""
 
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.clock import DAY_MS, epoch_ms
-from candlewick.functions.columns import all_present, named
+from candlewick.functions.clock import DAY_MS, epoch_ms, time_literal
 from candlewick.functions.options import options_fault, starter_options
-from candlewick.operators import backtests, scoring, training
-from candlewick.operators.catalog import SAME_NETWORK, with_model_hash
-from candlewick.operators.joins import spread, spread_join
+from candlewick.jobs.registry import Registry
+from candlewick.operators import backtests, profit, training
+from candlewick.operators.joins import spread, stack
 from candlewick.sources.scratch import materialize
 
-# The cost of opening and closing a position, as a fraction of it.
-FEE = 0.0002
 MAX_ATTEMPTS = 3
 
-# New models are trained on the time before the last four days and judged on three of them. The
+# New models are trained on the time before the last four days and tried on three of them. The
 # last day decides nothing, so it shows whether a winner was merely lucky.
-_JUDGED_DAYS = 3
-_UNSEEN_DAYS = 1
-
-
-def _net_return(entry: Column, target: Column, exit_price: Column, fee: float) -> Column:
-    """What following one forecast earns, or null if it calls for no position."""
-    expected, real = F.try_divide(target, entry) - 1, F.try_divide(exit_price, entry) - 1
-    return F.when(F.abs(expected) > fee, F.signum(expected) * real - fee)
-
-
-def _tally(returns: Column) -> list[Column]:
-    return named(positions=F.count(returns), profit=F.coalesce(F.sum(returns), F.lit(0.0)))
-
-
-def judge_saved_forecasts(
-    models: DataFrame, guesses: DataFrame, candles: DataFrame, fee: float = FEE
-) -> DataFrame:
-    """Per symbol, the newest model whose saved forecasts can be traded, and what they earned."""
-    steps = scoring.explode_steps(with_model_hash(guesses), "model_hash")
-    point = F.struct("start_ms", "step", "close", "actual_close")
-    calls = (
-        scoring.with_actuals(steps.where(all_present("close")), candles)
-        .groupBy("guess_id", *SAME_NETWORK)
-        .agg(*named(entry=F.min(point), exit=F.max(point)))
-        .where(F.col("entry.start_ms") < F.col("exit.start_ms"))
-    )
-    returns = _net_return(
-        F.col("entry.actual_close"), F.col("exit.close"), F.col("exit.actual_close"), fee
-    )
-    earned = calls.groupBy(*SAME_NETWORK).agg(*_tally(returns))
-    judged = spread_join(with_model_hash(models), earned, SAME_NETWORK, salt=["model_id"])
-    newest = F.max(F.struct("created_at", "model_id", "positions", "profit", "ops", "model"))
-    return judged.groupBy("symbol").agg(newest.alias("newest")).select("symbol", "newest.*")
+TRIAL_DAYS = 3
+UNSEEN_DAYS = 1
 
 
 def _options_by_attempt(configs: DataFrame, attempts: int) -> DataFrame:
-    """Each symbol's newest configurations that can train, one for every attempt."""
+    """Each symbol's newest options that can train, one set for every attempt."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("created_at"), F.desc("config_id"))
     return (
         configs.where(options_fault(F.col("ops")).isNull())
-        .select("symbol", "config_id", "ops", F.row_number().over(newest_first).alias("attempt"))
+        .select("symbol", "ops", F.row_number().over(newest_first).alias("attempt"))
         .where(F.col("attempt") <= attempts)
     )
 
 
+def _train(series: DataFrame, options: DataFrame, attempt: int) -> DataFrame:
+    jobs = (
+        series.withColumn("attempt", F.lit(attempt))
+        .join(options, ["symbol", "attempt"], "left")
+        .withColumn("ops", F.coalesce("ops", starter_options()))
+    )
+    return training.with_fit(spread(jobs, "symbol"), F.xxhash64("symbol", "attempt")).drop("prices")
+
+
 def retrain_until_profitable(
-    configs: DataFrame,
-    models: DataFrame,
-    guesses: DataFrame,
+    registry: Registry,
     candles: DataFrame,
     as_of: datetime,
     max_attempts: int = MAX_ATTEMPTS,
-    fee: float = FEE,
+    fee: float = profit.FEE,
 ) -> DataFrame:
-    """A row per symbol and attempt, ending with the first ``profitable`` one.
+    """Save a profitable model for each symbol that lacks one, and return a row per attempt.
 
-    Attempt 0 judges the forecasts already saved. Each later attempt trains all symbols that still
+    Attempt 0 trades the forecasts already saved. Each later attempt trains all symbols that still
     lose, in one job, with the symbol's next configuration or else the starter options, and trades
     the new model's hourly forecasts. No market owes a profit, so ``max_attempts`` ends the search.
     """
-    unseen_ms = epoch_ms(as_of) - _UNSEEN_DAYS * DAY_MS
-    judged_ms = unseen_ms - _JUDGED_DAYS * DAY_MS
+    if max_attempts < 1:
+        raise ValueError("retraining needs at least one attempt")
+    unseen_ms = epoch_ms(as_of) - UNSEEN_DAYS * DAY_MS
+    trial_ms = unseen_ms - TRIAL_DAYS * DAY_MS
     candles = materialize(candles)
-    origins = materialize(backtests.hourly_origins(candles).where(F.col("origin_ms") >= judged_ms))
-    is_judged, profitable = F.col("origin_ms") < unseen_ms, F.col("profit") > 0
-    returns = _net_return(
-        F.element_at("prices", -1),
-        F.element_at("predicted", -1)[backtests.CLOSE],
-        F.element_at("outcomes", -1)["close"],
-        fee,
-    )
-    options = _options_by_attempt(configs, max_attempts)
-    past = candles.where(F.col("start_ms") < judged_ms)
-    losing = (
-        training.price_series(past, training.TRAINING_CANDLES)
-        .where(F.col("candles") >= 2)
-        .join(origins.where(is_judged).select("symbol").distinct(), "symbol")
-    )
-
-    saved = judge_saved_forecasts(models, guesses, candles, fee)
+    origins = materialize(backtests.hourly_origins(candles).where(F.col("origin_ms") >= trial_ms))
+    triable = origins.where(F.col("origin_ms") < unseen_ms).select("symbol").distinct()
+    past = candles.where(F.col("start_ms") < trial_ms)
+    losing = training.trainable_series(past).join(triable, "symbol")
+    options = _options_by_attempt(registry.configs.read(), max_attempts)
+    profitable = F.col("profit") > 0
+
+    saved = profit.of_saved_forecasts(registry.models.read(), registry.guesses.read(), candles, fee)
     attempts = [materialize(saved.withColumn("attempt", F.lit(0)))]
     for attempt in range(1, max_attempts + 1):
         losing = materialize(losing.join(attempts[-1].where(profitable), "symbol", "left_anti"))
-        if losing.isEmpty():
-            break
-        jobs = (
-            losing.withColumn("attempt", F.lit(attempt))
-            .join(options, ["symbol", "attempt"], "left")
-            .withColumn("ops", F.coalesce("ops", starter_options()))
-        )
-        fitted = training.with_fit(spread(jobs, "symbol"), F.xxhash64("symbol", "attempt"))
-        fits = materialize(fitted.select("symbol", "attempt", "config_id", "ops", "model"))
-        earned = (
-            backtests.replay_forecasts(origins, fits.select("symbol", "model", "ops.norm"))
-            .groupBy("symbol")
-            .agg(
-                *_tally(F.when(is_judged, returns)),
-                F.sum(F.when(~is_judged, returns)).alias("unseen_profit"),
-            )
-        )
+        fits = materialize(_train(losing, options, attempt))
+        networks = fits.select("symbol", "model", "ops.norm")
+        earned = profit.of_replayed_forecasts(networks, origins, unseen_ms, fee)
         attempts.append(materialize(fits.join(earned, "symbol")))
+        if attempts[-1].where(~profitable).isEmpty():
+            break
 
-    attempts[0] = attempts[0].withColumns(
-        {"config_id": F.lit(None).cast("bigint"), "unseen_profit": F.lit(None).cast("double")}
-    )
-    history = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), attempts)
-    return history.select(
-        *("symbol", "attempt", "model_id", "config_id", "positions", "profit"),
-        profitable.alias("profitable"),
-        *("unseen_profit", "ops.norm", "model"),
+    winners = stack(attempts[1:]).where(profitable).withColumn("created_at", time_literal(as_of))
+    registry.save_models(winners, f"retraining at {epoch_ms(as_of)}", per="symbol")
+    return stack(attempts).select(
+        *("symbol", "attempt", "positions", "profit", profitable.alias("profitable")),
+        *("unseen_profit", "ops.hidden_layers", "ops.learning_rate", "ops.norm", "model"),
     )

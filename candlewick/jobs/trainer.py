@@ -74,15 +74,13 @@ def work_off(registry: Registry, series: DataFrame, as_of: datetime, horizon: in
     work = materialize(_train_and_forecast(configs, series, as_of, horizon))
 
     trained = work.where(F.col("status") == "trained")
-    registry.save_models(trained.drop("model_id", "steps"), QUEUE_RUN)
+    registry.save_models(trained.drop("model_id", "steps"), QUEUE_RUN, per="config_id")
     new_ids = registry.models.read().select("config_id", F.col("model_id").alias("new_id"))
     work = work.join(new_ids, "config_id", "left")
     work = work.withColumn("model_id", F.coalesce("model_id", "new_id"))
     if horizon:
-        forecasts = work.where(all_present("steps")).select(
-            "config_id", "symbol", "model_id", "model", "steps"
-        )
-        registry.save_forecasts(forecasts.withColumn("created_at", time_literal(as_of)), QUEUE_RUN)
+        forecasts = work.where(all_present("steps")).withColumn("created_at", time_literal(as_of))
+        registry.save_forecasts(forecasts, QUEUE_RUN, per="config_id")
     registry.complete(work.withColumnRenamed("created_at", "finished_at"))
 
 
@@ -131,51 +129,27 @@ def outcomes(registry: Registry) -> DataFrame:
 def train_starter_models(registry: Registry, candles: DataFrame, as_of: datetime) -> DataFrame:
     """Fit the starter options for every symbol and save each symbol's first such model."""
     fits = materialize(_with_run_times(training.fit_starter_models(candles), as_of))
-    registry.save_models(fits, "starter")
+    registry.save_models(fits, "starter", per="symbol")
     return fits
 
 
-def _forecast_once(
+def forecast(
     registry: Registry,
-    scope: str,
     networks: DataFrame,
-    candles: DataFrame,
-    as_of: datetime,
-    context: int,
-    horizon: int,
-) -> DataFrame:
-    run = f"{scope} at {epoch_ms(as_of)}, {horizon} steps from {context}"
-    series = training.price_series(candles, context)
-    forecasts = forecasting.forecast(materialize(networks), series, F.lit(epoch_ms(as_of)), horizon)
-    stamped = materialize(forecasts.withColumn("created_at", time_literal(as_of)))
-    registry.save_forecasts(stamped, run)
-    return registry.guesses.read().where(F.col("run") == run)
-
-
-def forecast_configs(
-    registry: Registry,
-    configs: DataFrame,
-    models: DataFrame,
+    per: str,
     candles: DataFrame,
     as_of: datetime,
     context: int = CONTEXT_CANDLES,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Save, once per clock value, a forecast for each configuration with a usable model."""
-    networks = forecasting.config_networks(configs, models).select(
-        "config_id", "symbol", "model_id", "model", "norm"
-    )
-    return _forecast_once(registry, "configs", networks, candles, as_of, context, horizon)
+    """Forecast with each network, save the forecasts once per clock value, and return them.
 
-
-def forecast_symbols(
-    registry: Registry,
-    models: DataFrame,
-    candles: DataFrame,
-    as_of: datetime,
-    context: int = CONTEXT_CANDLES,
-    horizon: int = HORIZON,
-) -> DataFrame:
-    """Save, once per clock value, a forecast from each symbol's newest usable model."""
-    networks = forecasting.symbol_networks(models)
-    return _forecast_once(registry, "symbols", networks, candles, as_of, context, horizon)
+    ``networks`` has a row ``per`` configuration (``forecasting.config_networks``, ``config_id``)
+    or symbol (``forecasting.symbol_networks``, ``symbol``).
+    """
+    run = f"per {per} at {epoch_ms(as_of)}, {horizon} steps from {context}"
+    series = training.price_series(candles, context)
+    forecasts = forecasting.forecast(materialize(networks), per, series, epoch_ms(as_of), horizon)
+    stamped = materialize(forecasts.withColumn("created_at", time_literal(as_of)))
+    registry.save_forecasts(stamped, run, per)
+    return registry.guesses.read().where(F.col("run") == run)

@@ -15,11 +15,12 @@ from candlewick.operators.forecasting import CONTEXT_CANDLES, DAY_HORIZON, HORIZ
 from candlewick.operators.joins import spread, spread_join
 from candlewick.operators.lstm import SEQUENCE_LENGTH
 from candlewick.operators.training import (
-    TRAINING_CANDLES,
+    collect_prices,
     last_candles,
     price_series,
     sequence_error,
     slice_candles,
+    trainable_series,
     with_fit,
 )
 from candlewick.sources.scratch import materialize
@@ -61,11 +62,8 @@ def holdout(ticks: DataFrame, day: datetime) -> DataFrame:
     past = bars.minute_prices(bars.traded_within(ticks, 0, split_ms))
     future = bars.minute_prices(bars.traded_within(ticks, split_ms, split_ms + DAY_MS))
     prices, count = F.col("prices"), F.col("candles")
-    paired = (
-        price_series(past, TRAINING_CANDLES)
-        .where(count >= 2)
-        .join(future.groupBy("symbol").agg(_outcomes(F.lit(split_ms))), "symbol")
-    )
+    outcomes = future.groupBy("symbol").agg(_outcomes(F.lit(split_ms)))
+    paired = trainable_series(past).join(outcomes, "symbol")
     jobs = spread(paired, "symbol").withColumn("ops", starter_options(norm=_highest_price(prices)))
     context = last_candles(prices, CONTEXT_CANDLES)
     mae, naive_mae = _close_errors(prices)
@@ -131,9 +129,7 @@ def hourly_origins(
     by_symbol = Window.partitionBy("symbol")
     numbered = candles.withColumn("index", F.row_number().over(by_symbol.orderBy("start_ms")) - 1)
     page = F.floor(F.col("index") / context).alias("page")
-    pages = numbered.groupBy("symbol", page).agg(
-        F.flatten(sorted_structs("index", F.array(*PRICES).alias("four"))["four"]).alias("prices")
-    )
+    pages = numbered.groupBy("symbol", page).agg(collect_prices(*PRICES))
     two_pages = F.concat(F.lag("prices").over(by_symbol.orderBy("page")), "prices")
     origin = F.col("origin_ms")
     origins = (

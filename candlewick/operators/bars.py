@@ -135,8 +135,8 @@ def minute_prices(ticks: DataFrame) -> DataFrame:
     return bars.select("symbol", "start_ms", *candle_prices())
 
 
-def legacy_candles(ticks: DataFrame, grain: str) -> DataFrame:
-    """Candles in the legacy convention, which has open and close the wrong way around.
+def legacy_bars(ticks: DataFrame, grain: str) -> DataFrame:
+    """Candles by ``start_ms`` in the legacy convention, which swaps open and close.
 
     Its open is the lowest id of the bucket's last second and its close the highest id of the
     first second. ``differs`` tells whether that changes the standard candle.
@@ -150,10 +150,15 @@ def legacy_candles(ticks: DataFrame, grain: str) -> DataFrame:
         priced(ticks)
         .groupBy(bucket_ms(F.col("trade_ms"), grain).alias("start_ms"), "symbol")
         .agg(*prices, differs.alias("differs"))
-        .select("symbol", start_time(), "open", "high", "low", "close", "differs")
     )
 
 
+def legacy_candles(ticks: DataFrame, grain: str) -> DataFrame:
+    """Legacy candles as users see them, with the ``differs`` flag."""
+    columns = ("symbol", start_time(), "open", "high", "low", "close", "differs")
+    return legacy_bars(ticks, grain).select(*columns)
+
+
 def _next_multiple(ms: int, step: int) -> int:
     return ms + -ms % step
 

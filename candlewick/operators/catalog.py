@@ -26,6 +26,10 @@ SAME_NETWORK = ["symbol", "model_hash"]
 OVERVIEW_CARDS = 52
 
 
+def _created(name: str) -> Column:
+    return F.col("created_at").alias(name)
+
+
 def with_model_hash(rows: DataFrame) -> DataFrame:
     """The models or guesses that have a model text, with its ``model_hash``."""
     # Declared never null, so that a join infers no filter that would hash every text again.
@@ -72,7 +76,7 @@ def next_configs(configs: DataFrame) -> DataFrame:
 
 def newest_models(models: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's newest model: ``trained_at, model_id, model, norm``, and the ``candidates``."""
-    fields = F.struct(F.col("created_at").alias("trained_at"), "model_id", "model", "ops.norm")
+    fields = F.struct(_created("trained_at"), "model_id", "model", "ops.norm")
     groups = models.groupBy(*by).agg(*named(newest=F.max(fields), candidates=F.count("*")))
     return groups.select(*by, "newest.*", "candidates")
 
@@ -99,7 +103,7 @@ def model_cards(configs: DataFrame, models: DataFrame, count: int = OVERVIEW_CAR
     newest_first = [F.desc("config_id"), F.desc("model_id")]
     shown = configs.orderBy(F.desc("config_id")).limit(count)
     trained = (
-        models.select(*SAME_OPTIONS, "model_id", F.col("created_at").alias("trained_at"), "error_log")
+        models.select(*SAME_OPTIONS, "model_id", _created("trained_at"), "error_log")
         .join(F.broadcast(shown.select(*SAME_OPTIONS, "config_id")), SAME_OPTIONS)
         .drop(*SAME_OPTIONS)
         .orderBy(*newest_first)
@@ -154,17 +158,13 @@ def lineage(guesses: DataFrame, models: DataFrame, configs: DataFrame) -> DataFr
     Equal content yields every combination. Any of the three sides may hold a hot key, so these
     are plain joins of narrow rows, which adaptive execution splits on whichever side is skewed.
     """
-
-    def created(name: str) -> Column:
-        return F.col("created_at").alias(name)
-
     forecasts = with_model_hash(guesses).select(
-        *SAME_NETWORK, "guess_id", created("guessed_at"), list_length("steps").alias("step_count")
+        *SAME_NETWORK, "guess_id", _created("guessed_at"), list_length("steps").alias("step_count")
     )
     networks = with_model_hash(models).select(
-        *SAME_NETWORK, "model_id", "ops", created("trained_at")
+        *SAME_NETWORK, "model_id", "ops", _created("trained_at")
     )
-    queued = configs.select(*SAME_OPTIONS, "config_id", "train", created("queued_at"))
+    queued = configs.select(*SAME_OPTIONS, "config_id", "train", _created("queued_at"))
     paths = (
         forecasts.join(networks, SAME_NETWORK)
         .join(queued, SAME_OPTIONS)

@@ -1,6 +1,7 @@
 """Forecasts from stored networks."""
 
 from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ def predict(model: Column, norm: Column, context: Column, horizon: int) -> Colum
 
     @F.pandas_udf("array<array<double>>")
     def roll_forward(texts: pd.Series, scales: pd.Series, contexts: pd.Series) -> pd.Series:
+        scales, contexts = scales.to_numpy(), contexts.to_numpy()
         rows_of: dict[tuple[str, int], list[int]] = defaultdict(list)
         for row, (text, prices) in enumerate(zip(texts, contexts, strict=True)):
             if text is not None:
@@ -38,14 +40,10 @@ def predict(model: Column, norm: Column, context: Column, horizon: int) -> Colum
         results = [None] * len(texts)
         for members in alike.values():
             networks, row_lists = zip(*members, strict=True)
-            rows = np.concatenate(row_lists)
-            scale = scales.to_numpy()[rows].reshape(len(networks), -1, 1, 1)
-            prices = np.stack(contexts.to_numpy()[rows]).reshape(*scale.shape[:2], -1, lstm.FEATURES)
-            stacked = [np.stack(matrices) for matrices in zip(*networks, strict=True)]
-            steps = lstm.forecast(stacked, (prices / scale).transpose(2, 0, 3, 1).copy(), horizon)
-            candles = (steps.transpose(1, 3, 0, 2) * scale).reshape(-1, horizon, lstm.FEATURES)
-            for row, predicted in zip(rows, candles.tolist(), strict=True):
-                results[row] = predicted
+            scaled = [[contexts[row] / scales[row] for row in rows] for rows in row_lists]
+            predicted = lstm.forecast(networks, np.array(scaled), horizon)
+            for row, candles in zip(chain(*row_lists), chain(*predicted), strict=True):
+                results[row] = (candles * scales[row]).tolist()
         return pd.Series(results, dtype=object)
 
     # Marked so that Catalyst never copies the call into a filter or a lambda.
@@ -63,17 +61,16 @@ def to_steps(predicted: Column, start_ms: Column) -> Column:
 
 
 def forecast(
-    networks: DataFrame, series: DataFrame, start_ms: Column, horizon: int = HORIZON
+    networks: DataFrame, key: str, series: DataFrame, start_ms: int, horizon: int = HORIZON
 ) -> DataFrame:
-    """Add ``steps`` to each row with a ``model`` and ``norm`` whose symbol has a price series.
+    """Add ``steps`` from ``start_ms`` on to the networks whose symbol has a price series.
 
-    ``start_ms`` stamps the first step, and may refer to the series' ``newest_ms``.
+    ``networks`` has a ``symbol``, ``model`` and ``norm`` for each value of the column ``key``.
     """
-    contexts = series.select("symbol", "prices", "newest_ms")
-    salt = [name for name in ("config_id", "model_id") if name in networks.columns]
-    paired = spread_join(networks, contexts, ["symbol"], salt, costly=True)
+    contexts = series.select("symbol", "prices")
+    paired = spread_join(networks, contexts, ["symbol"], salt=[key], costly=True)
     predicted = predict(F.col("model"), F.col("norm"), F.col("prices"), horizon)
-    return paired.select(*networks.columns, to_steps(predicted, start_ms).alias("steps"))
+    return paired.select(*networks.columns, to_steps(predicted, F.lit(start_ms)).alias("steps"))
 
 
 def symbol_networks(models: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Spreading work over the cluster: joins on keys that may be hot, and rows that cost much."""
+"""Combining DataFrames, and spreading hot keys and costly rows over the cluster."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 _LANE = "_lane"
 
 
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, matched by column name. Columns that a part lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -2,12 +2,12 @@
 
 The cell is that of Hochreiter and Schmidhuber (1997) with the forget gate of Gers et al. (2000).
 A network is the list ``[w, u, b, w, u, b, …, out_w, out_b]``, with biases as column vectors.
-Signals have the shape steps x features x sequences, so many sequences advance together. To
-forecast, networks of one shape may also be stacked, on a further axis ahead of the features.
+Signals have the shape steps x features x sequences, so many sequences advance together.
 """
 
 import json
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -70,14 +70,19 @@ def _step(network: Network, x: np.ndarray, state: dict, trace: list | None = Non
     return network[-2] @ x + network[-1]
 
 
-def forecast(network: Network, contexts: np.ndarray, horizon: int) -> np.ndarray:
-    """Read the contexts from zero state, then feed each prediction back in."""
+def forecast(networks: Sequence[Network], contexts: np.ndarray, horizon: int) -> np.ndarray:
+    """Let networks of one shape read their contexts from zero state, then their own predictions.
+
+    ``contexts`` is networks x contexts x prices, candle after candle. The result is networks x
+    contexts x steps x features.
+    """
+    stacked = [np.stack(matrices) for matrices in zip(*networks, strict=True)]
     state: dict = {}
-    for candle in contexts:
-        steps = [_step(network, candle, state)]
+    for candle in contexts.reshape(*contexts.shape[:2], -1, FEATURES).transpose(2, 0, 3, 1).copy():
+        steps = [_step(stacked, candle, state)]
     while len(steps) < horizon:
-        steps.append(_step(network, steps[-1], state))
-    return np.stack(steps)
+        steps.append(_step(stacked, steps[-1], state))
+    return np.stack(steps).transpose(1, 3, 0, 2)
 
 
 def cut_sequences(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -54,7 +54,8 @@ def first_deliveries(ticks: DataFrame) -> DataFrame:
         ticks.where(all_present("symbol", "trade_id"))
         .groupBy("trade_id", "symbol")
         .agg(F.min(F.struct("loaded_at", *ranking)).alias("kept"), F.count("*").alias("copies"))
-        .select("symbol", "trade_id", *(f"kept.{name}" for name in (*values, "loaded_at")), "copies")
+        .select("symbol", "trade_id", "kept.*", "copies")
+        .select("symbol", "trade_id", *values, "loaded_at", "copies")
     )
 
 

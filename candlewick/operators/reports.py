@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime
-from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,7 @@ from candlewick.functions.numbers import (
     to_quote,
 )
 from candlewick.operators import bars
+from candlewick.operators.joins import stack
 from candlewick.operators.messages import priced
 from candlewick.sources.scratch import materialize
 
@@ -52,10 +53,6 @@ DASHBOARD_SCHEMA = (
 )
 
 
-def _stack(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
 def _recent_bars(ticks: DataFrame, grain: str, as_of: datetime) -> DataFrame:
     """Trades are cut off before they are bucketed, so the oldest bar can be partial."""
     chart = CHARTS[grain]
@@ -75,6 +72,18 @@ def recent_volumes(ticks: DataFrame, grain: str, as_of: datetime) -> DataFrame:
     return recent.select("symbol", bars.start_time(), "position", "volume", bars.mean_price())
 
 
+def recent_legacy_candles(ticks: DataFrame, as_of: datetime) -> DataFrame:
+    """The candles of both charts in the legacy convention, for comparing with old dashboards."""
+
+    def shown(grain: str, chart: Chart) -> DataFrame:
+        recent = bars.legacy_bars(bars.traded_within(ticks, chart.cutoff_ms(as_of)), grain)
+        return bars.newest(recent, chart.buckets).withColumn("chart", F.lit(grain))
+
+    return stack(starmap(shown, CHARTS.items())).select(
+        "chart", "symbol", bars.start_time(), "position", "open", "high", "low", "close", "differs"
+    )
+
+
 def chart_series(points: DataFrame, oldest_first: bool, **lists: Column) -> DataFrame:
     """Pivot each symbol's chart points, whose number the chart bounds, into parallel lists."""
     ordered = sorted_structs("time", *named(**lists), ascending=oldest_first).alias("points")
@@ -85,7 +94,7 @@ def chart_series(points: DataFrame, oldest_first: bool, **lists: Column) -> Data
 def candle_charts(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """Both candle charts of every symbol as parallel lists, oldest first."""
     label = {"hour": time_text(F.col("time")), "minute": time_of_day(to_ms(F.col("time")))}
-    return _stack(
+    return stack(
         chart_series(
             recent_candles(ticks, grain, as_of),
             oldest_first=True,
@@ -101,7 +110,7 @@ def candle_charts(ticks: DataFrame, as_of: datetime) -> DataFrame:
 
 def volume_charts(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """Both volume charts of every symbol as parallel lists, newest first."""
-    return _stack(
+    return stack(
         chart_series(
             recent_volumes(ticks, grain, as_of),
             oldest_first=False,
@@ -155,7 +164,7 @@ def rolling_day_stats(ticks: DataFrame) -> DataFrame:
 
 def trade_counts(ticks: DataFrame, grains: Iterable[str] = ("second", "hour")) -> DataFrame:
     """Trades per symbol and non-empty bucket, at each grain."""
-    return _stack(
+    return stack(
         bars.make_bars(bars.timed(ticks), grain, ["trades"]).select(
             F.lit(grain).alias("grain"), "symbol", bars.start_time(), "trades"
         )
@@ -197,4 +206,4 @@ def dashboard(ticks: DataFrame, as_of: datetime) -> DataFrame:
         .withColumnsRenamed({"minprice": "low", "maxprice": "high"})
         .withColumns({"report": F.lit("day_stats"), "time": to_time(F.lit(day_ms))})
     )
-    return _stack([*reports, figures])
+    return stack([*reports, figures])

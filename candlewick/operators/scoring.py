@@ -7,9 +7,10 @@ the same few minutes of a popular symbol, so every join to the candles is spread
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.clock import HOUR_MS, bucket_ms, floor_ms, to_time
+from candlewick.functions.clock import HOUR_MS, bucket_ms, floor_ms, time_of_day, to_time
 from candlewick.functions.columns import all_present, list_length, named, sorted_structs
 from candlewick.functions.networks import PRICES
+from candlewick.functions.numbers import CENTS
 from candlewick.operators.bars import start_time
 from candlewick.operators.catalog import SAME_NETWORK, with_model_hash
 from candlewick.operators.joins import spread_join
@@ -48,7 +49,8 @@ def _model_names(models: DataFrame, *keep: str) -> DataFrame:
 
 def _named_steps(guesses: DataFrame, models: DataFrame) -> DataFrame:
     forecasts = with_model_hash(guesses).select(*SAME_NETWORK, "guess_id", "steps")
-    return explode_steps(forecasts.join(_model_names(models), SAME_NETWORK), "model_id", "identifier")
+    pairs = forecasts.join(_model_names(models), SAME_NETWORK)
+    return explode_steps(pairs, "model_id", "identifier")
 
 
 def flatten_forecast(guesses: DataFrame, models: DataFrame) -> DataFrame:
@@ -58,6 +60,19 @@ def flatten_forecast(guesses: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def price_table(guesses: DataFrame, models: DataFrame) -> DataFrame:
+    """The table on a named model's page: each predicted minute's clock time and prices in cents."""
+    steps = _named_steps(guesses, models).where(all_present("identifier", "start_ms"))
+    return steps.select(
+        *_SAME_NAME,
+        "guess_id",
+        "model_id",
+        "step",
+        time_of_day(F.col("start_ms")).alias("time_of_day"),
+        *(F.col(name).try_cast(CENTS).alias(name) for name in PRICES),
+    )
+
+
 def forecast_vs_actual(guesses: DataFrame, candles: DataFrame) -> DataFrame:
     """Every predicted candle beside the real one, which is null if nothing traded."""
     return with_actuals(explode_steps(guesses), candles, "left").select(

@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.clock import to_time
-from candlewick.functions.columns import named, sorted_structs
+from candlewick.functions.columns import sorted_structs
 from candlewick.functions.networks import PRICES
 from candlewick.functions.options import options_fault, starter_options
 from candlewick.operators import bars, lstm
 from candlewick.operators.joins import spread, spread_join
 from candlewick.sources.tables import ERROR_LOG
 
-# Eight days of minutes.
+# A fit takes up to eight days of minutes, and needs one candle to read and one to predict.
 TRAINING_CANDLES = 11_520
+MIN_CANDLES = 2
 
 # A larger network would not fit in a task or a table cell; asking for one is a recorded failure.
 MAX_WEIGHTS = 5_000_000
@@ -38,24 +39,25 @@ _FIT = {
 }
 
 
+def collect_prices(*prices: Column | str) -> Column:
+    """Aggregate candles, in order of ``start_ms``, into the one flat list ``prices``."""
+    ordered = sorted_structs("start_ms", F.array(*prices).alias("prices"))
+    return F.flatten(ordered["prices"]).alias("prices")
+
+
 def price_series(candles: DataFrame, count: int) -> DataFrame:
     """Each symbol's newest minute candles as one row.
 
-    ``prices`` lists open, high, low and close of each candle, oldest first; ``candles`` is their
-    number and ``newest_ms`` the start of the last.
+    ``prices`` lists open, high, low and close of each candle, oldest first. ``candles`` is
+    their number.
     """
-    points = sorted_structs("start_ms", F.array(*PRICES).alias("prices"))
-    return (
-        bars.newest(candles, count)
-        .groupBy("symbol")
-        .agg(
-            *named(
-                prices=F.flatten(points["prices"]),
-                candles=F.count("*").cast("int"),
-                newest_ms=F.max("start_ms"),
-            )
-        )
-    )
+    recent = bars.newest(candles, count).groupBy("symbol")
+    return recent.agg(collect_prices(*PRICES), F.count("*").cast("int").alias("candles"))
+
+
+def trainable_series(candles: DataFrame) -> DataFrame:
+    """The training series of the symbols that have enough candles to learn from."""
+    return price_series(candles, TRAINING_CANDLES).where(F.col("candles") >= MIN_CANDLES)
 
 
 def slice_candles(prices: Column, skip: Column | int, take: Column | int) -> Column:
@@ -99,7 +101,7 @@ def training_set(
 
 def training_fault() -> Column:
     """Why a row with ``ops`` and ``candles`` cannot be trained, or null if it can."""
-    too_few = F.when(F.coalesce("candles", F.lit(0)) < 2, "the symbol has under two candles")
+    too_few = F.when(F.coalesce("candles", F.lit(0)) < MIN_CANDLES, "too few candles")
     return F.coalesce(options_fault(F.col("ops")), too_few)
 
 
@@ -170,10 +172,10 @@ def _baseline_error(repeat_previous: bool) -> Column:
     return total / (width * (F.col("candles") - F.col("sequences")))
 
 
-def fit_starter_models(candles: DataFrame, count: int = TRAINING_CANDLES) -> DataFrame:
+def fit_starter_models(candles: DataFrame) -> DataFrame:
     """A fit under the starter options for every symbol, beside the errors of two trivial rules."""
     jobs = (
-        spread(price_series(candles, count).where(F.col("candles") >= 2), "symbol")
+        spread(trainable_series(candles), "symbol")
         .withColumn("ops", starter_options())
         .withColumn("sequences", F.ceil(F.col("candles") / lstm.SEQUENCE_LENGTH).cast("int"))
         .withColumn("zero_error", _baseline_error(repeat_previous=False))

@@ -1,7 +1,5 @@
 """From the feed to stored trades and candles."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from candlewick.functions.columns import named
 from candlewick.jobs import candle_tables, exports
 from candlewick.jobs.trade_history import TradeHistory
 from candlewick.operators import messages
+from candlewick.operators.joins import stack
 from candlewick.sources import landing
 from candlewick.sources.scratch import new_folder
 from candlewick.sources.tables import read_table, stream_table
@@ -46,7 +45,7 @@ def load_landed_files(spark: SparkSession, data_dir: str, output: str | None = N
     loader = Loader(spark, output or new_folder(spark, "loader"))
     folder = loader.path("landing")
     landing.deliver_files(read_table(spark, data_dir, "landed_files"), folder)
-    return loader.catch_up(landing.stream_delivered(spark, folder)).select("file_name", "payload")
+    return loader.load(folder).select("file_name", "payload")
 
 
 def trades_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +88,10 @@ def raw_to_candle_tables(
     output = output or new_folder(spark, "candle-tables")
     raw = read_table(spark, data_dir, "raw_trades")
     candle_tables.build_candle_tables(messages.parse_payloads(raw, messages.PRICED_FIELDS), output)
-    tables = (
+    return stack(
         spark.table(f"candles_{grain}").select(F.lit(grain).alias("grain"), "*")
         for grain in candle_tables.CANDLE_GRAINS
     )
-    return reduce(DataFrame.union, tables)
 
 
 def feed_to_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -41,6 +41,13 @@ def recent_candles_minute(spark: SparkSession, data_dir: str, as_of: datetime =
     return reports.recent_candles(read_table(spark, data_dir, "trade_ticks"), "minute", as_of)
 
 
+def recent_candles_as_written(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Both of the dashboard's candle charts in the legacy convention."""
+    return reports.recent_legacy_candles(read_table(spark, data_dir, "trade_ticks"), as_of)
+
+
 def regroup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles grouped by all their values, to see that each hour comes once."""
     return bars.regroup(candles_hour(spark, data_dir))

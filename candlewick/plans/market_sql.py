@@ -16,14 +16,38 @@ def _candles(grain: str) -> str:
         FROM {PRICED_TICKS} GROUP BY ALL"""
 
 
-def _recent(ticks: str, measures: str, grain: str, days: int, buckets: int) -> str:
+def _legacy(grain: str, condition: str) -> str:
+    return f"""
+        SELECT DISTINCT symbol, time, last_value(price) OVER legacy AS open,
+               max(price) OVER legacy AS high, min(price) OVER legacy AS low,
+               first_value(price) OVER legacy AS close,
+               last_value(price) OVER legacy <> first_value(price) OVER standard
+                   OR first_value(price) OVER legacy <> last_value(price) OVER standard AS differs
+        FROM (SELECT *, date_trunc('{grain}', trade_time) AS time
+              FROM {PRICED_TICKS} WHERE {condition})
+        WINDOW legacy AS (PARTITION BY symbol, time ORDER BY trade_time, trade_id DESC, price
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
+               standard AS (PARTITION BY symbol, time ORDER BY trade_id, price
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
+
+def _within(days: int) -> str:
+    return f"trade_time >= {NOW} - INTERVAL {days} DAY"
+
+
+def _newest(bars: str, count: int) -> str:
     return f"""
         SELECT symbol, time,
                (row_number() OVER (PARTITION BY symbol ORDER BY time DESC))::INT AS position,
                * EXCLUDE (symbol, time)
-        FROM (SELECT symbol, date_trunc('{grain}', trade_time) AS time, {measures}
-              FROM {ticks} WHERE trade_time >= {NOW} - INTERVAL {days} DAY GROUP BY ALL)
-        QUALIFY position <= {buckets}"""
+        FROM ({bars}) QUALIFY position <= {count}"""
+
+
+def _recent(ticks: str, measures: str, grain: str, days: int, buckets: int) -> str:
+    bars = f"""
+        SELECT symbol, date_trunc('{grain}', trade_time) AS time, {measures}
+        FROM {ticks} WHERE {_within(days)} GROUP BY ALL"""
+    return _newest(bars, buckets)
 
 
 def _money(amount: str) -> str:
@@ -35,17 +59,12 @@ MINUTE_CANDLES = _candles("minute")
 HOUR_CANDLES = _candles("hour")
 DAY_CANDLES = _candles("day")
 
-LEGACY_CANDLES = f"""
-    SELECT DISTINCT symbol, time, last_value(price) OVER legacy AS open,
-           max(price) OVER legacy AS high, min(price) OVER legacy AS low,
-           first_value(price) OVER legacy AS close,
-           last_value(price) OVER legacy <> first_value(price) OVER standard
-               OR first_value(price) OVER legacy <> last_value(price) OVER standard AS differs
-    FROM (SELECT *, date_trunc('minute', trade_time) AS time FROM {PRICED_TICKS})
-    WINDOW legacy AS (PARTITION BY symbol, time ORDER BY trade_time, trade_id DESC, price
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
-           standard AS (PARTITION BY symbol, time ORDER BY trade_id, price
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+LEGACY_CANDLES = _legacy("minute", "true")
+
+RECENT_LEGACY_CANDLES = " UNION ALL ".join(
+    f"SELECT '{grain}' AS chart, * FROM ({_newest(_legacy(grain, _within(days)), buckets)})"
+    for grain, days, buckets in (("hour", 7, 168), ("minute", 1, 1440))
+)
 
 RECENT_HOUR_CANDLES = _recent(PRICED_TICKS, OPEN_HIGH_LOW_CLOSE, "hour", 7, 168)
 RECENT_MINUTE_CANDLES = _recent(PRICED_TICKS, OPEN_HIGH_LOW_CLOSE, "minute", 1, 1440)

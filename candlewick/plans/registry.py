@@ -1,7 +1,6 @@
 """The training queue and the catalog of models."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import list_length, named
 from candlewick.jobs.registry import Registry
 from candlewick.operators import catalog, logs, submissions
+from candlewick.operators.joins import stack
 from candlewick.plans.defaults import AS_OF, open_registry
 from candlewick.sources.scratch import new_folder
 from candlewick.sources.tables import read_table, read_tables
@@ -35,7 +35,7 @@ def create_registry(
         return spark.table(name).groupBy(F.lit(name).alias("table_name"), "symbol").agg(*figures)
 
     lists = {"train_ops": "ops.hidden_layers", "models": "error_log", "guesses": "steps"}
-    return reduce(DataFrame.union, (summary(name, items) for name, items in lists.items()))
+    return stack(summary(name, items) for name, items in lists.items())
 
 
 def _enqueue(registry: Registry, parsed: DataFrame, source: str, id_column: str) -> DataFrame:
@@ -65,9 +65,8 @@ def mark_trained(spark: SparkSession, data_dir: str, output: str | None = None)
     """End the wait of configurations with a finished run, and return the stored queue."""
     registry = open_registry(spark, data_dir, output, "train_ops")
     registry.mark_finished(read_table(spark, data_dir, "train_runs"))
-    return registry.queue().select(
-        "config_id", "created_at", "symbol", "ops.identifier", "train", F.col("done").alias("changed")
-    )
+    queue = registry.queue().withColumnRenamed("done", "changed")
+    return queue.select("config_id", "created_at", "symbol", "ops.identifier", "train", "changed")
 
 
 def config_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import scoring
 from candlewick.operators.bars import minute_prices
+from candlewick.operators.catalog import by_identifier
 from candlewick.sources.tables import read_tables
 
 
@@ -12,6 +13,16 @@ def flatten_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.flatten_forecast(*read_tables(spark, data_dir, "guesses", "models"))
 
 
+def forecast_price_table(
+    spark: SparkSession, data_dir: str, identifier: str | None = None
+) -> DataFrame:
+    """The predicted prices of every named model, or of one, ready for display."""
+    guesses, models = read_tables(spark, data_dir, "guesses", "models")
+    if identifier is not None:
+        models = by_identifier(models, identifier)
+    return scoring.price_table(guesses, models)
+
+
 def actuals_for_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real minute candles over the span that each named model forecast."""
     guesses, models, ticks = read_tables(spark, data_dir, "guesses", "models", "trade_ticks")

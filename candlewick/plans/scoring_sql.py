@@ -6,6 +6,11 @@ LABELLED_STEPS = f"""
     SELECT guess_id, model_id, step, symbol, ops.identifier, time, open, high, low, close
     FROM {FORECAST_STEPS} JOIN models USING (symbol, model)"""
 
+DISPLAYED_PRICES = f"""
+    SELECT symbol, identifier, guess_id, model_id, step, strftime(time, '%H:%M:%S') AS time_of_day,
+           COLUMNS('^(open|high|low|close)$')::VARCHAR::DECIMAL(28, 2)
+    FROM ({LABELLED_STEPS}) WHERE identifier IS NOT NULL AND time IS NOT NULL"""
+
 CANDLES_IN_FORECAST_SPANS = f"""
     SELECT symbol, identifier, time, span_start, span_end, open, high, low, close
     FROM (SELECT symbol, identifier, min(time) AS span_start, max(time) AS span_end

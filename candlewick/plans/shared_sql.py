@@ -41,7 +41,8 @@ TYPED_FEED = f"""(
     WHERE json_type(doc) = 'OBJECT')"""
 
 FILE_PIECES = """(
-    SELECT file_name, payload, starts_with(payload, '{"trade":') AND json_valid(payload) AS is_record
+    SELECT file_name, payload,
+           starts_with(payload, '{"trade":') AND json_valid(payload) AS is_record
     FROM (
         SELECT file_name, trim(piece, ' ' || chr(9) || chr(10) || chr(13)) AS payload
         FROM (SELECT DISTINCT file_name, body FROM landed_files),

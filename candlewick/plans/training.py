@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.networks import PRICES
 from candlewick.jobs import retraining, trainer
-from candlewick.operators import backtests, catalog, forecasting, training
+from candlewick.operators import backtests, catalog, forecasting, profit, training
 from candlewick.operators.bars import minute_prices
 from candlewick.plans.defaults import AS_OF, open_registry
 from candlewick.sources.tables import read_table, read_tables
@@ -70,9 +70,9 @@ def forecast_configs(
     horizon: int = forecasting.HORIZON,
 ) -> DataFrame:
     """Forecast and save the next minutes for every configuration with a usable model."""
-    configs, models = read_tables(spark, data_dir, "train_ops", "models")
+    networks = forecasting.config_networks(*read_tables(spark, data_dir, "train_ops", "models"))
     registry, candles = open_registry(spark, data_dir, output), _candles(spark, data_dir)
-    saved = trainer.forecast_configs(registry, configs, models, candles, as_of, context, horizon)
+    saved = trainer.forecast(registry, networks, "config_id", candles, as_of, context, horizon)
     steps = forecasting.step_rows(saved)
     return steps.select("config_id", "step", "symbol", "model_id", *PRICES, "t")
 
@@ -85,9 +85,9 @@ def forecast_next_day(
     horizon: int = forecasting.DAY_HORIZON,
 ) -> DataFrame:
     """Forecast and save a whole day of minutes from each symbol's newest usable model."""
-    models = read_table(spark, data_dir, "models")
+    networks = forecasting.symbol_networks(read_table(spark, data_dir, "models"))
     registry, candles = open_registry(spark, data_dir, output), _candles(spark, data_dir)
-    saved = trainer.forecast_symbols(registry, models, candles, as_of, horizon=horizon)
+    saved = trainer.forecast(registry, networks, "symbol", candles, as_of, horizon=horizon)
     return forecasting.step_rows(saved).select("symbol", "step", "model_id", "t", *PRICES)
 
 
@@ -112,11 +112,12 @@ def rolling_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_until_profitable(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     as_of: datetime = AS_OF,
     max_attempts: int = retraining.MAX_ATTEMPTS,
-    fee: float = retraining.FEE,
+    fee: float = profit.FEE,
 ) -> DataFrame:
-    """Every attempt at a model whose forecasts would have made money, per symbol."""
-    tables = read_tables(spark, data_dir, "train_ops", "models", "guesses")
+    """Every attempt, per symbol, at a model whose forecasts would have made money."""
+    registry = open_registry(spark, data_dir, output, "train_ops", "models", "guesses")
     candles = _candles(spark, data_dir)
-    return retraining.retrain_until_profitable(*tables, candles, as_of, max_attempts, fee)
+    return retraining.retrain_until_profitable(registry, candles, as_of, max_attempts, fee)

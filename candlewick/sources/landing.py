@@ -29,7 +29,7 @@ FLUSH_BYTES = 5 * 1024 * 1024
 _TERMINATOR = "\x1e\n"
 
 
-def land_records(records: DataFrame, landing: str, batch: int, file_bytes: int = FLUSH_BYTES) -> None:
+def land_records(records: DataFrame, landing: str, batch: int, file_bytes: int) -> None:
     """Write a batch of ``record`` texts once, in files by flush window of ``received_at``.
 
     A window larger than ``file_bytes`` is dealt out by ``message_id`` to as many files as it

@@ -84,7 +84,8 @@ class Table:
         for batch in reversed(self._batches()):
             if before is None or batch < before:
                 live.append(batch)
-                before = min(self.folder.numbered(f"{batch_name(batch)}/{_REPLACES}"), default=batch)
+                replaced = self.folder.numbered(f"{batch_name(batch)}/{_REPLACES}")
+                before = min(replaced, default=batch)
         return live
 
     def _scan(self, batches: list[int], partitions_of: DataFrame | None = None) -> DataFrame:

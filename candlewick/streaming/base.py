@@ -42,7 +42,7 @@ class StreamJob(ABC):
         """The job's result so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint: at an interval such as ``"5 minutes"``, or until caught up."""
+        """Resume from the checkpoint: at an interval such as "5 minutes", or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)

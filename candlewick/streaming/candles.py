@@ -49,7 +49,9 @@ class CandleRefresh(StreamJob):
 
     _MEASURES = (*bars.CANDLE_MEASURES, "trades", "last_loaded_at")
 
-    def __init__(self, spark: SparkSession, output: str, grains: Sequence[str] = ("minute", "hour")):
+    def __init__(
+        self, spark: SparkSession, output: str, grains: Sequence[str] = ("minute", "hour")
+    ):
         super().__init__(spark, output)
         self.grains = grains
         self.bars = BarTable(spark, self.path("candles"), self._MEASURES)
@@ -150,8 +152,12 @@ class LiveDedupe(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         known = self.trades.read_partitions_of(rows, before=batch)
-        unseen = rows.distinct().join(known.hint("merge"), rows.columns, "left_anti")
-        self.trades.append(unseen, batch)
+        # Time leads the key because it sorts fastest. Finding the replays first lets Spark
+        # broadcast a batch that is small, and leave the stored trades where they are.
+        key = ["trade_ms", "trade_id", "symbol", "price", "trade_date"]
+        arrived = rows.select(*key).distinct()
+        replays = known.join(arrived, key, "left_semi")
+        self.trades.append(arrived.join(replays, key, "left_anti"), batch)
 
     def read(self) -> DataFrame:
         return self.trades.read().select(*PRICED_FIELDS)

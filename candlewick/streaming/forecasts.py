@@ -102,17 +102,16 @@ class LiveForecastRefresh(StreamJob):
         fresh = bars.single_trade_bars(rows, "minute", (*bars.CANDLE_MEASURES, "trades"))
         stored = self.forecasts.read(before=batch).select(F.inline("recent"))
         merged = bars.merge_bars(fresh.unionByName(stored, allowMissingColumns=True))
-        four = F.array(*bars.candle_prices()).alias("four")
         changed = (
             bars.newest(merged, self.context)
             .groupBy("symbol")
             .agg(
+                training.collect_prices(*bars.candle_prices()),
                 *named(
                     recent=sorted_structs("symbol", "start_ms", *bars.CANDLE_MEASURES),
-                    prices=F.flatten(sorted_structs("start_ms", four)["four"]),
                     next_ms=F.max("start_ms") + MINUTE_MS,
                     touched=F.count("trades"),
-                )
+                ),
             )
             .where("touched > 0")
             .join(self.networks, "symbol", "left")

@@ -80,6 +80,10 @@ class Loader(StreamJob):
     def read(self) -> DataFrame:
         return self.raw.read()
 
+    def load(self, landing_folder: str) -> DataFrame:
+        """Load the undelimited files that are new in a folder, and return the raw table."""
+        return self.catch_up(landing.stream_delivered(self.spark, landing_folder))
+
 
 class TradeStore(StreamJob):
     """Types new raw rows into a table divided by trade date, and quarantines the others.

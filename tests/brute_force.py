@@ -84,7 +84,7 @@ def usable_models(data: DataFolder) -> list[dict]:
 
 
 def models_of(config: dict, models: list[dict]) -> list[dict]:
-    return [row for row in models if (row["symbol"], row["ops"]) == (config["symbol"], config["ops"])]
+    return [row for row in models if all(row[key] == config[key] for key in ("symbol", "ops"))]
 
 
 def can_train(ops: dict | None, candles: list[dict]) -> bool:

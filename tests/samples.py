@@ -174,7 +174,8 @@ def _odd_ticks(draw: random.Random) -> list[dict]:
             ms += draw.choice([0, 300, 20_000, draw.randrange(80 * DAY_MS // count)])
             price = round(price * draw.uniform(0.995, 1.005), 8)
             lag = draw.choice([90_000.25] * 8 + [-5_000, 420_000, 420_001, 3 * DAY_MS])
-            rows.append(tick(trade_id, ms, price, draw.choice([0.0, 0.005, 1.5, 333.3]), symbol, lag))
+            quantity = draw.choice([0.0, 0.005, 1.5, 333.3])
+            rows.append(tick(trade_id, ms, price, quantity, symbol, lag))
     for row in draw.sample(rows, 240):
         name = draw.choice(["symbol", "trade_id", "trade_ms", "price", "quantity"])
         changes = [{}, {name: None}, {"price": row["price"] * 2}, {"trade_ms": NOW_MS - HOUR_MS}]
@@ -215,8 +216,9 @@ def _odd_registry() -> dict[str, list[dict]]:
         *(config(7, norm=0.0), config(8, "AHEAD"), config(9, "UNTRADED")),
         *(config(10, iterations=0), config(11, error_thresh=None), config(12, log_period=None)),
         config(13, identifier="broken"),
-        *(config(config_id, "EDGE", train=False, iterations=config_id) for config_id in range(20, 62)),
-        *(config(70, hidden_layers=[]), config(71, hidden_layers=[4, None, 2], identifier="a__b__1")),
+        *(config(number, "EDGE", train=False, iterations=number) for number in range(20, 62)),
+        config(70, hidden_layers=[]),
+        config(71, hidden_layers=[4, None, 2], identifier="a__b__1"),
         *(config(72, hidden_layers=None, identifier="__"), config(73) | {"ops": None}),
         *(config(74, train=False, identifier="broken"), config(75, train=False, **trend)),
     ]
@@ -250,12 +252,12 @@ def _odd_registry() -> dict[str, list[dict]]:
     lines += ["iterations: ?, training error: NaN", "iterations: 5", "paused, retrying"]
     lines += ["iterations: 99999999999, training error: Infinity", "i: 1.5, e: -.5"]
     began = datetime(2024, 3, 10, 1, 59, 59, 999_900)
+    attempts = [(1, 5, lines), (2, 1800.0002, []), (2, 9, None), (3, None, lines)]
+    attempts += [(73, 1, []), (99, 1, [])]
     runs = [
         {"run_id": run_id, "config_id": config_id, "started_at": began}
         | {"finished_at": seconds and began + timedelta(seconds=seconds), "log_lines": log}
-        for run_id, (config_id, seconds, log) in enumerate(
-            [(1, 5, lines), (2, 1800.0002, []), (2, 9, None), (3, None, lines), (73, 1, []), (99, 1, [])]
-        )
+        for run_id, (config_id, seconds, log) in enumerate(attempts)
     ]
     return {"train_ops": configs, "models": models, "guesses": guesses, "train_runs": runs}
 
@@ -278,7 +280,8 @@ def _odd_submissions() -> dict[str, list[dict]]:
         '{\n\t"norm": 7.8e3, "hiddenLayers":[8,4,8], iterations:50, learningRate:7e-3, email:null}',
         "{learningRate: 0.007, iterations: 50, hiddenLayers: [8, 8, 4], norm: 7800.0, momentum: 1}",
         '{identifier: "a, b: {c}", email: "試し", LearningRate: "x", extra: {deep: [1, {a: 2}]}}',
-        *["{}", " {email: null} ", '{email: ""}', "{norm: 0}", "{norm: -0e0}", "{hiddenLayers: []}"],
+        *["{}", " {email: null} ", '{email: ""}', "{norm: 0}", "{norm: -0e0}"],
+        *["{hiddenLayers: []}", "{hiddenLayers: [[1]]}"],
         *["{iterations: -2147483648}", "{iterations: 2147483648}", "{iterations: 5.5}"],
         *['{iterations: "5"}', "{logPeriod: true}", '{norm: "7800"}', "{norm: NaN}", "{email: 5}"],
         *["{hiddenLayers: [1, null]}", "{hiddenLayers: [1.5]}", "{hiddenLayers: 4}", "{email: {}}"],
@@ -295,8 +298,8 @@ def _odd_submissions() -> dict[str, list[dict]]:
             for index, row in enumerate(forms)
         ],
         "option_texts": [
-            {"text_id": 500 - index, "submitted_at": stamp(index), "symbol": "AAA", "ops_text": text}
-            for index, text in enumerate(documents)
+            {"text_id": 500 - i, "submitted_at": stamp(i), "symbol": "AAA", "ops_text": text}
+            for i, text in enumerate(documents)
         ],
     }
 
@@ -318,7 +321,8 @@ def odd_tables() -> dict[str, list[dict]]:
     for index, gap in enumerate(["", "\n", "\r\n", "", ""]):
         body = gap.join(filter(None, payloads[index::5]))
         body = body[30:-30] if index == 3 else body
-        files += [{"file_name": f"file-{index}", "landed_at": AS_OF, "body": body}] * (1 + index % 2)
+        announcement = {"file_name": f"file-{index}", "landed_at": AS_OF, "body": body}
+        files += [announcement] * (1 + index % 2)
     return {
         "trade_ticks": ticks,
         "feed_messages": [

@@ -92,8 +92,8 @@ def test_money_is_exact_at_the_extremes_and_rounded_once(spark):
 def test_json_must_be_exactly_one_value(spark):
     whole = ['{"a":1}', " [1, 2]\n", "null", "7", '"text"']
     # Broken on purpose.
-    broken = [None, "", " ", '{"a":1} x', '{"a":1}{"a":2}', '{"a":1}}', "1,2", "1]", "[1", "{'a':1}"]
-    broken += ["NaN", '{"a":1,}', '{"a":01}']
+    broken = [None, "", " ", '{"a":1} x', '{"a":1}{"a":2}', '{"a":1}}', "1,2", "1]"]
+    broken += ["[1", "{'a':1}", "NaN", '{"a":1,}', '{"a":01}']
     assert apply(spark, is_one_value, whole + broken) == [True] * 5 + [False] * len(broken)
 
 

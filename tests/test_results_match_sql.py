@@ -38,6 +38,7 @@ DEFINITIONS = {
     market.candles_as_written: market_sql.LEGACY_CANDLES,
     market.recent_candles_hour: market_sql.RECENT_HOUR_CANDLES,
     market.recent_candles_minute: market_sql.RECENT_MINUTE_CANDLES,
+    market.recent_candles_as_written: market_sql.RECENT_LEGACY_CANDLES,
     market.regroup_candles: market_sql.REGROUPED_CANDLES,
     market.candles_between: market_sql.CANDLES_IN_RANGE,
     market.candle_body: market_sql.CANDLE_BODIES,
@@ -77,6 +78,7 @@ DEFINITIONS = {
     registry.model_detail: registry_sql.MODEL_DETAILS,
     registry.error_curve: registry_sql.ERROR_CURVES,
     scoring.flatten_forecast: scoring_sql.LABELLED_STEPS,
+    scoring.forecast_price_table: scoring_sql.DISPLAYED_PRICES,
     scoring.actuals_for_forecast: scoring_sql.CANDLES_IN_FORECAST_SPANS,
     scoring.model_explorer: scoring_sql.MODEL_PAGES,
     scoring.forecast_vs_actual: scoring_sql.STEPS_WITH_ACTUALS,

@@ -65,7 +65,8 @@ def test_a_spread_join_equals_a_plain_join_and_spreads_a_hot_key(spark, how):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "16")
     many = session.range(3000).selectExpr("if(id < 2900, 0, nullif(id, 2950)) AS key", "id")
-    other = session.createDataFrame([(0, "a"), (0, "b"), (2999, "c"), (None, "d")], "key long, tag string")
+    tags = [(0, "a"), (0, "b"), (2999, "c"), (None, "d")]
+    other = session.createDataFrame(tags, "key long, tag string")
     joined = spread_join(many, other, ["key"], salt=["id"], how=how, costly=True)
     assert_same_rows(joined, many.join(other, "key", how))
     tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()

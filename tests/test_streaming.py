@@ -116,7 +116,7 @@ def test_the_loader_takes_only_new_files_and_quarantines_broken_pieces(spark, tm
     folder, loader = str(tmp_path / "landing"), ingest.Loader(spark, str(tmp_path / "loader"))
     for announced in ([first], [first, second, second]):
         landing.deliver_files(frame(spark, "landed_files", announced), folder)
-        raw = loader.catch_up(landing.stream_delivered(spark, folder))
+        raw = loader.load(folder)
     assert_same_rows(raw.groupBy("file_name").count(), [("first", 9), ("second", 7)])
     assert_same_rows(
         loader.quarantine.read().select("file_name", "payload"),
@@ -149,7 +149,8 @@ def test_only_symbols_whose_latest_candles_changed_get_a_new_forecast(spark, tmp
     models = frame(spark, "models", [model(1, network_text()), model(2, network_text(), "BBB")])
     job = forecasts.LiveForecastRefresh(spark, str(tmp_path), models, context=3)
     assert job.backfill(frame(spark, "trade_ticks", rows), "loaded_at", 2).count() == 20
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/forecasts/batch=1").select("symbol"), [["AAA"]])
+    renewed = spark.read.parquet(f"{tmp_path}/forecasts/batch=1")
+    assert_same_rows(renewed.select("symbol"), [("AAA",)])
 
 
 def test_recent_replays_are_dropped_within_a_plan(spark, tmp_path):

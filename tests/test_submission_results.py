@@ -70,7 +70,9 @@ def test_option_fingerprints(spark, data):
 
 def test_run_report(spark, data):
     results = rows_by(registry.run_report(spark, data.path), "run_id")
-    finished = data.rows("FROM train_runs JOIN train_ops USING (config_id) WHERE finished_at NOTNULL")
+    finished = data.rows(
+        "FROM train_runs JOIN train_ops USING (config_id) WHERE finished_at IS NOT NULL"
+    )
     assert len(results) == len(finished)
     for run in finished:
         row, ops = results[run["run_id"]], run["ops"] or {}

@@ -10,6 +10,8 @@ from candlewick.jobs import retraining, trainer
 from candlewick.jobs.registry import Registry
 from candlewick.operators import backtests, catalog, submissions, training
 from candlewick.operators.bars import minute_prices
+from candlewick.operators.forecasting import config_networks
+from candlewick.operators.profit import FEE
 from candlewick.plans.defaults import AS_OF
 from candlewick.sources.store import Table
 from tests.brute_force import Network
@@ -68,9 +70,9 @@ def test_impossible_configurations_are_recorded_and_do_not_block_others(spark, r
 def test_a_forecast_is_saved_once_per_clock_value(spark, registry):
     configs = frame(spark, "train_ops", [config(1), config(2)])
     models = frame(spark, "models", [model(1, network_text())])
-    candles = candles_of(spark, wave_ticks(20))
+    networks, candles = config_networks(configs, models), candles_of(spark, wave_ticks(20))
     for as_of in (AS_OF, AS_OF, AS_OF + timedelta(minutes=1)):
-        saved = trainer.forecast_configs(registry, configs, models, candles, as_of, 5, 3)
+        saved = trainer.forecast(registry, networks, "config_id", candles, as_of, 5, 3)
         assert [len(row.steps) for row in saved.collect()] == [3, 3]
     assert sorted(rows_by(registry.guesses.read(), "guess_id")) == [1, 2, 3, 4]
 
@@ -112,52 +114,51 @@ def test_only_the_newest_candles_are_trained_on(spark):
 def test_held_out_candles_and_other_symbols_never_affect_a_model(spark):
     day = datetime(2024, 3, 11)
     ticks = wave_ticks(100, end_ms=1710115200000 + 20 * MINUTE_MS)
-    changed = ticks[:80] + [row | {"price": 500.0} for row in ticks[80:]] + wave_ticks(9, symbol="B")
+    changed = ticks[:80] + [row | {"price": 500.0} for row in ticks[80:]]
+    changed += wave_ticks(9, symbol="BBB")
 
     def models(rows):
         history = frame(spark, "trade_ticks", rows)
-        held, swept = backtests.holdout(history, day), backtests.sweep(minute_prices(history), [[3]])
-        return held.first().model, swept.first().model
+        swept = backtests.sweep(minute_prices(history), [[3]])
+        return backtests.holdout(history, day).first().model, swept.first().model
 
     assert models(ticks) == models(changed)
 
 
-def test_retraining_goes_on_only_for_symbols_that_lose(spark):
+def test_retraining_goes_on_only_for_symbols_that_lose(spark, registry):
     wave = wave_ticks(1700, step_ms=5 * MINUTE_MS)
     flat = [row | {"symbol": "FLAT", "price": 100.0} for row in wave]
     rising = [row | {"symbol": "RISING", "price": float(row["trade_id"])} for row in wave[-30:]]
     text, start = network_text(), NOW_MS - 10 * MINUTE_MS
     candles = candles_of(spark, wave + flat + rising)
-    result = retraining.retrain_until_profitable(
-        frame(spark, "train_ops", [config(5, hidden_layers=[8], iterations=150, error_thresh=0.0)]),
-        frame(spark, "models", [model(1, text, "RISING"), model(2, text, "FLAT")]),
-        frame(
-            spark,
-            "guesses",
-            [guess(1, text, start, "RISING", [2000.0] * 10), guess(2, text, start, "FLAT")],
-        ),
-        candles,
-        AS_OF,
-        max_attempts=2,
+    patient = config(5, hidden_layers=[8], iterations=150, error_thresh=0.0)
+    guesses = [guess(1, text, start, "RISING", [2000.0] * 10), guess(2, text, start, "FLAT")]
+    registry.create(
+        train_ops=frame(spark, "train_ops", [patient]),
+        models=frame(spark, "models", [model(1, text, "RISING"), model(2, text, "FLAT")]),
+        guesses=frame(spark, "guesses", guesses),
     )
+    result = retraining.retrain_until_profitable(registry, candles, AS_OF, max_attempts=2)
     attempts = rows_by(result, "symbol", "attempt")
     assert {key: row["profitable"] for key, row in attempts.items()} == {
         ("RISING", 0): True,
         ("AAA", 1): True,
         **{("FLAT", attempt): False for attempt in range(3)},
     }
-    assert attempts["RISING", 0]["profit"] == approx(1700 / 1699 - 1 - retraining.FEE)
-    assert attempts["FLAT", 0]["profit"] == approx(-retraining.FEE)
+    assert attempts["RISING", 0]["profit"] == approx(1700 / 1699 - 1 - FEE)
+    assert attempts["FLAT", 0]["profit"] == approx(-FEE)
 
     winner = attempts["AAA", 1]
+    new_models = registry.models.read().where("model_id > 2").select("symbol", "model")
+    assert_same_rows(new_models, [("AAA", winner["model"])])
     series = rows_of(candles.where("symbol = 'AAA'").orderBy("start_ms"))
     earned = {True: 0.0, False: 0.0}
     for index, row in enumerate(series):
         if row["start_ms"] % (60 * MINUTE_MS) == 0 and row["start_ms"] >= NOW_MS - 4 * DAY_MS:
             entry, exit_price = series[index - 1]["close"], series[index + 1]["close"]
             expected = Network(winner["model"]).forecast(series[:index], 100.0)[-1][3] / entry - 1
-            if abs(expected) > retraining.FEE:
-                gain = (exit_price / entry - 1) * (1 if expected > 0 else -1) - retraining.FEE
+            if abs(expected) > FEE:
+                gain = (exit_price / entry - 1) * (1 if expected > 0 else -1) - FEE
                 earned[row["start_ms"] < NOW_MS - DAY_MS] += gain
     assert (winner["profit"], winner["unseen_profit"]) == approx((earned[True], earned[False]))
     assert winner["unseen_profit"] > 0

@@ -38,6 +38,10 @@ def symbol_models(data, candles):
     return {row["symbol"]: row for row in usable_models(data) if row["symbol"] in candles}
 
 
+def newest(candles, count=11520):
+    return candles[-count:]
+
+
 def forecast_of(model, candles, horizon=10):
     return Network(model["model"]).forecast(candles, model["ops"]["norm"], horizon)
 
@@ -52,7 +56,7 @@ def test_training_set(spark, data, candles, waiting):
         + tuple((prices(run) / config["ops"]["norm"]).T.tolist())
         for config in waiting
         if config["ops"] and (config["ops"]["norm"] or 0) > 0
-        for number, run in enumerate(fives(candles[config["symbol"]][-11520:]))
+        for number, run in enumerate(fives(newest(candles[config["symbol"]])))
     ]
     assert_same_rows(training.training_set(spark, data.path), expected)
 
@@ -61,7 +65,8 @@ def test_train_pending(spark, data, candles, waiting):
     results = rows_by(training.train_pending(spark, data.path), "config_id")
     assert len(results) == len(waiting)
     for config in waiting:
-        row, ops, series = results[config["config_id"]], config["ops"], candles[config["symbol"]]
+        row, ops = results[config["config_id"]], config["ops"]
+        series = newest(candles[config["symbol"]])
         if not can_train(ops, series):
             assert list(row.values())[1:] == [config["symbol"], "failed"] + [None] * 5
             continue
@@ -71,7 +76,8 @@ def test_train_pending(spark, data, candles, waiting):
         assert row["final_error"] == approx(network.error(series, ops["norm"]), rel=1e-6, abs=0)
         assert row["final_error"] < row["initial_error"]
         assert 1 <= row["iterations_run"] <= ops["iterations"]
-        assert row["iterations_run"] == ops["iterations"] or row["final_error"] < ops["error_thresh"]
+        if row["iterations_run"] < ops["iterations"]:
+            assert row["final_error"] < ops["error_thresh"]
 
 
 def test_run_queue(spark, data, candles, waiting):
@@ -79,7 +85,8 @@ def test_run_queue(spark, data, candles, waiting):
     models = usable_models(data)
     assert len(results) == len(waiting)
     for config in waiting:
-        row, ops, series = results[config["config_id"]], config["ops"], candles[config["symbol"]]
+        row, ops = results[config["config_id"]], config["ops"]
+        series = newest(candles[config["symbol"]])
         assert row["identifier"] == (ops and ops["identifier"])
         assert row["recipient"] == (ops and ops["email"])
         outcome = row["status"], row["models_added"], row["forecast_steps"]
@@ -90,7 +97,8 @@ def test_run_queue(spark, data, candles, waiting):
         if saved:
             assert (*outcome, row["model"]) == ("resumed", 0, 10, saved[-1]["model"])
         else:
-            assert (*outcome, Network(row["model"]).sizes) == ("trained", 1, 10, ops["hidden_layers"])
+            assert outcome == ("trained", 1, 10)
+            assert Network(row["model"]).sizes == ops["hidden_layers"]
         assert row["closes"] == closes(row["model"], series, ops["norm"])
 
 
@@ -98,7 +106,8 @@ def test_live_train_queue(spark, data, candles, waiting):
     results = rows_by(live.live_train_queue(spark, data.path), "config_id")
     assert len(results) == len(waiting)
     for config in waiting:
-        row, ops, series = results[config["config_id"]], config["ops"], candles[config["symbol"]]
+        row, ops = results[config["config_id"]], config["ops"]
+        series = newest(candles[config["symbol"]])
         if not can_train(ops, series):
             assert list(row.values())[1:] == [config["symbol"], "failed"] + [None] * 4
             continue
@@ -113,7 +122,7 @@ def test_train_default_models(spark, data, candles):
     results = rows_by(training.train_default_models(spark, data.path), "symbol")
     assert results.keys() == {symbol for symbol, series in candles.items() if len(series) >= 2}
     for symbol, row in results.items():
-        series, network = candles[symbol], Network(row["model"])
+        series, network = newest(candles[symbol]), Network(row["model"])
         changes = np.vstack([np.diff(run, axis=0) for run in fives(prices(series) / 7800)])
         assert (row["candles"], row["sequences"]) == (len(series), len(fives(series)))
         assert network.sizes == [8, 4, 8]
@@ -147,7 +156,8 @@ def test_forecast_next_day(spark, data, candles, symbol_models):
 
 def test_live_forecast_refresh(spark, data, candles, symbol_models):
     expected = [
-        (symbol, step, model["model_id"], candles[symbol][-1]["time"] + (step + 1) * MINUTE, *candle)
+        (symbol, step, model["model_id"], candles[symbol][-1]["time"] + (step + 1) * MINUTE)
+        + tuple(candle)
         for symbol, model in symbol_models.items()
         for step, candle in enumerate(forecast_of(model, candles[symbol]))
     ]
@@ -173,7 +183,7 @@ def test_holdout_backtest(spark, data, candles):
     results = rows_by(training.holdout_backtest(spark, data.path), "symbol")
     day = datetime(2024, 3, 11)
     for symbol, series in candles.items():
-        before = [row for row in series if row["time"] < day]
+        before = newest([row for row in series if row["time"] < day])
         during = [row for row in series if row["time"].date() == day.date()]
         if len(before) < 2 or not during:
             continue
@@ -191,7 +201,8 @@ def test_holdout_backtest(spark, data, candles):
 
 def test_option_sweep(spark, data, candles):
     results = rows_by(training.option_sweep(spark, data.path), "symbol", "layers")
-    for symbol, series in candles.items():
+    for symbol in candles:
+        series = newest(candles[symbol], 4320)
         whole = len(series) // 5
         held = whole // 5
         if not held:
