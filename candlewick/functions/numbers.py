@@ -9,6 +9,8 @@ _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 
 # Prices and quantities are quoted below 10^10, with at most eight places.
 QUOTE = "decimal(18,8)"
+QUOTE_UNITS = 1e8
+
 CENTS = "decimal(28,2)"
 
 
@@ -35,7 +37,7 @@ def parse_quote(text: Column) -> Column:
 def to_quote(number: Column) -> Column:
     """The decimal that a double price or quantity was read from."""
     # A cast goes through text and is slow. Up to fifteen digits, counting units is just as exact.
-    units = F.rint(number * 1e8).cast("bigint").cast("decimal(18,0)")
+    units = F.rint(number * QUOTE_UNITS).cast("bigint").cast("decimal(18,0)")
     counted = (units * F.expr("0.00000001BD")).cast(QUOTE)
     return F.when(F.abs(number) < 1e7, counted).otherwise(number.try_cast(QUOTE))
 

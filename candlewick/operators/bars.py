@@ -3,8 +3,7 @@
 *Ticks* are rows with ``symbol``, ``trade_id``, ``trade_ms``, ``price`` and ``quantity``. A *bar*
 sums up one symbol's ticks in the bucket that begins at ``start_ms``, in a form that merges: bars
 of parts combine into the bar of the whole. So trades are reduced before any shuffle, minutes roll
-up to hours, and a late trade corrects a stored bar. Catalyst prunes the measures a query does not
-use. A *candle* is a bar's open, high, low and close.
+up to hours, and a late trade corrects a stored bar. A *candle* is a bar's four prices.
 """
 
 from collections.abc import Sequence
@@ -24,6 +23,7 @@ from candlewick.functions.clock import (
     to_time,
 )
 from candlewick.functions.columns import all_present, named
+from candlewick.functions.numbers import QUOTE_UNITS
 from candlewick.operators.messages import priced
 
 # A trade as it competes for open and close: ids give the true order, and the price breaks ties.
@@ -46,6 +46,15 @@ CANDLE_MEASURES = ("first", "last", "high", "low")
 VOLUME_MEASURES = ("volume", "dollar", "price_sum", "price_count", "trades")
 ALL_MEASURES = CANDLE_MEASURES + VOLUME_MEASURES
 
+# A trade's rank within its stretch of ids is one long: 16 bits of the id, then 47 of the price.
+_ID_BITS = 16
+_PRICE_BITS = 47
+
+
+def id_stretch() -> Column:
+    """The stretch of 65,536 consecutive ids that holds a trade."""
+    return F.shiftright("trade_id", _ID_BITS)
+
 
 def bar_schema(measures: Sequence[str]) -> str:
     """The columns of a stored bar."""
@@ -58,37 +67,70 @@ def timed(ticks: DataFrame) -> DataFrame:
     return ticks.where(all_present("symbol", "trade_ms"))
 
 
-def single_trade_bars(
+def _with_rank(ticks: DataFrame) -> DataFrame:
+    """Restate each id and price, without loss, as ``id_stretch``, ``odd_price`` and ``rank``.
+
+    A price that is no whole number of quote units, or too large for its bits, goes into
+    ``odd_price`` instead of the rank.
+    """
+    price = F.col("price")
+    units = F.rint(price * QUOTE_UNITS)
+    fits = units.between(0, 2**_PRICE_BITS - 1) & (units / QUOTE_UNITS == price)
+    id_part = F.shiftleft(F.col("trade_id").bitwiseAND(2**_ID_BITS - 1), _PRICE_BITS)
+    return ticks.withColumns(
+        {
+            "id_stretch": id_stretch(),
+            "odd_price": F.when(fits, 0.0).otherwise(price),
+            "rank": id_part + F.when(fits, units.cast("bigint")).otherwise(0),
+        }
+    )
+
+
+def _ranked_trade(rank: Column) -> Column:
+    trade_id = F.shiftleft("id_stretch", _ID_BITS) + F.shiftright(rank, _PRICE_BITS)
+    price = F.col("odd_price") + rank.bitwiseAND(2**_PRICE_BITS - 1) / QUOTE_UNITS
+    return F.struct(*named(trade_id=trade_id, price=price))
+
+
+def partial_bars(
     ticks: DataFrame, grain: str, measures: Sequence[str], by: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """Every tick as a bar of its own."""
-    price, trade = F.col("price"), F.struct("trade_id", "price")
-    values = {
-        "first": trade,
-        "last": trade,
-        "high": price,
-        "low": price,
-        "volume": F.col("quantity"),
-        "dollar": price * F.col("quantity"),
-        "price_sum": price,
-        "price_count": price.isNotNull().cast("bigint"),
-        "trades": F.lit(1).cast("bigint"),
-        "last_loaded_at": F.col("loaded_at"),
+    """Reduce ticks to one bar, or a few, per symbol, bucket and any further ``by`` columns.
+
+    The first trade is the minimum of (id, price), but for the minimum of a struct Spark sorts all
+    its input. The minimum of a long is a hash aggregate and over twice as fast, so bars that need
+    their ``first`` or ``last`` trade are made per ``id_stretch`` and ``odd_price``.
+    """
+    totals = {
+        "first": F.min("rank"),
+        "last": F.max("rank"),
+        "high": F.max("price"),
+        "low": F.min("price"),
+        "volume": F.sum("quantity"),
+        "dollar": F.sum(F.col("price") * F.col("quantity")),
+        "price_sum": F.sum("price"),
+        "price_count": F.count("price"),
+        "trades": F.count("*"),
+        "last_loaded_at": F.max("loaded_at"),
     }
-    start = bucket_ms(F.col("trade_ms"), grain).alias("start_ms")
-    return ticks.select(start, "symbol", *by, *(values[name].alias(name) for name in measures))
+    keys = [bucket_ms(F.col("trade_ms"), grain).alias("start_ms"), "symbol", *by]
+    ends = [name for name in ("first", "last") if name in measures]
+    if ends:
+        ticks, keys = _with_rank(ticks), [*keys, "id_stretch", "odd_price"]
+    parts = ticks.groupBy(*keys).agg(*(totals[name].alias(name) for name in measures))
+    return parts.withColumns({name: _ranked_trade(F.col(name)) for name in ends})
 
 
 def merge_bars(parts: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """Combine the bars that share a symbol, a start and any further ``by`` columns."""
     merged = [_MEASURES[name][1](name).alias(name) for name in parts.columns if name in _MEASURES]
-    # Open and close need a sort within each task, and trades arrive nearly in time order.
     return parts.groupBy("start_ms", "symbol", *by).agg(*merged)
 
 
 def make_bars(ticks: DataFrame, grain: str, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
     """One bar per symbol and bucket with a tick."""
-    return merge_bars(single_trade_bars(ticks, grain, measures))
+    parts = partial_bars(ticks, grain, measures)
+    return merge_bars(parts) if "id_stretch" in parts.columns else parts
 
 
 def roll_up(bars: DataFrame, grain: str) -> DataFrame:

@@ -4,6 +4,9 @@ No id links the three tables; they match by content. A model belongs to the conf
 its ``symbol`` and ``ops``. Struct equality is the rule needed there: null fields are equal, and a
 null struct matches nothing. A guess belongs to the models with its ``symbol`` and ``model`` text,
 which is compared by hash so that the weights stay out of the shuffle.
+
+Where equal content yields every combination, either side may hold the hot key. Those joins are
+plain joins of narrow rows, which adaptive execution splits on whichever side is skewed.
 """
 
 from collections.abc import Sequence
@@ -141,23 +144,13 @@ def model_inventory(models: DataFrame) -> DataFrame:
 
 def model_detail(models: DataFrame, guesses: DataFrame, pattern: str) -> DataFrame:
     """The diagram and weights of the models that match a pattern, once per forecast of theirs."""
-    columns = ("symbol", "ops.identifier", "svg", "model")
-    matching = with_model_hash(identifier_like(models, pattern))
-    pairs = spread_join(
-        with_model_hash(guesses).select(*SAME_NETWORK, "guess_id"),
-        matching.select("model_hash", "model_id", *columns),
-        SAME_NETWORK,
-        salt=["guess_id"],
-    )
-    return pairs.select("model_id", "guess_id", "symbol", "identifier", "svg", "model")
+    forecasts = with_model_hash(guesses).select(*SAME_NETWORK, "guess_id")
+    pairs = with_model_hash(identifier_like(models, pattern)).join(forecasts, SAME_NETWORK)
+    return pairs.select("model_id", "guess_id", "symbol", "ops.identifier", "svg", "model")
 
 
 def lineage(guesses: DataFrame, models: DataFrame, configs: DataFrame) -> DataFrame:
-    """Every forecast with each model and configuration behind it, newest model first.
-
-    Equal content yields every combination. Any of the three sides may hold a hot key, so these
-    are plain joins of narrow rows, which adaptive execution splits on whichever side is skewed.
-    """
+    """Every forecast with each model and configuration behind it, newest model first."""
     forecasts = with_model_hash(guesses).select(
         *SAME_NETWORK, "guess_id", _created("guessed_at"), list_length("steps").alias("step_count")
     )

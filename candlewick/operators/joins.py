@@ -38,6 +38,8 @@ def spread_join(
     small enough to broadcast. Adaptive skew handling does not cover these joins: it leaves alone
     a join whose other side comes straight from an aggregation.
 
+    ``many`` is read twice, so materialize it first if it is expensive to compute.
+
     Set ``costly`` when the joined rows multiply or need much computing. Their partitions are then
     not merged for being small in bytes.
     """

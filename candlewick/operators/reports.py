@@ -1,6 +1,6 @@
 """The dashboard's reports: recent candles and volumes, their charts, and 24-hour figures."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from itertools import starmap
 from typing import NamedTuple
@@ -53,22 +53,24 @@ DASHBOARD_SCHEMA = (
 )
 
 
-def _recent_bars(ticks: DataFrame, grain: str, as_of: datetime) -> DataFrame:
+def _recent_bars(
+    ticks: DataFrame, grain: str, measures: Sequence[str], as_of: datetime
+) -> DataFrame:
     """Trades are cut off before they are bucketed, so the oldest bar can be partial."""
     chart = CHARTS[grain]
     recent = bars.traded_within(ticks, chart.cutoff_ms(as_of))
-    return bars.newest(bars.make_bars(recent, grain), chart.buckets)
+    return bars.newest(bars.make_bars(recent, grain, measures), chart.buckets)
 
 
 def recent_candles(ticks: DataFrame, grain: str, as_of: datetime) -> DataFrame:
     """The candles of the hour or minute chart, with ``position`` 1 for a symbol's newest."""
-    recent = _recent_bars(priced(ticks), grain, as_of)
+    recent = _recent_bars(priced(ticks), grain, bars.CANDLE_MEASURES, as_of)
     return recent.select("symbol", bars.start_time(), "position", *bars.candle_prices())
 
 
 def recent_volumes(ticks: DataFrame, grain: str, as_of: datetime) -> DataFrame:
     """The traded quantity and mean price in each bucket of the hour or minute chart."""
-    recent = _recent_bars(bars.timed(ticks), grain, as_of)
+    recent = _recent_bars(bars.timed(ticks), grain, bars.VOLUME_MEASURES, as_of)
     return recent.select("symbol", bars.start_time(), "position", "volume", bars.mean_price())
 
 
@@ -158,8 +160,9 @@ def rolling_day_stats(ticks: DataFrame) -> DataFrame:
     """
     start = F.col("start_ms")
     window_ends = F.explode(F.sequence(start + HOUR_MS, start + DAY_MS, F.lit(HOUR_MS)))
-    hours = bars.make_bars(bars.timed(ticks), "hour").withColumn("end_ms", window_ends)
-    return hours.groupBy("symbol", to_time(F.col("end_ms")).alias("as_of")).agg(*_day_figures())
+    hours = bars.make_bars(bars.timed(ticks), "hour", ["high", "low", *bars.VOLUME_MEASURES])
+    copies = hours.withColumn("end_ms", window_ends)
+    return copies.groupBy("symbol", to_time(F.col("end_ms")).alias("as_of")).agg(*_day_figures())
 
 
 def trade_counts(ticks: DataFrame, grains: Iterable[str] = ("second", "hour")) -> DataFrame:
@@ -185,10 +188,10 @@ def dashboard(ticks: DataFrame, as_of: datetime) -> DataFrame:
     )
     week = bars.traded_within(bars.timed(ticks), CHARTS["hour"].cutoff_ms(as_of))
     start = F.col("start_ms")
-    singles = bars.single_trade_bars(week, "minute", bars.ALL_MEASURES, flags).withColumn(
-        "start_ms", F.when(F.col("last_day"), start).otherwise(floor_ms(start, "hour"))
-    )
-    parts = materialize(bars.merge_bars(singles, by=["last_day", "in_candle"]))
+    coarse_start = F.when(F.col("last_day"), start).otherwise(floor_ms(start, "hour"))
+    minutes = bars.partial_bars(week, "minute", bars.ALL_MEASURES, flags)
+    coarse = minutes.withColumn("start_ms", coarse_start)
+    parts = materialize(bars.merge_bars(coarse, by=["last_day", "in_candle"]))
     day = parts.where("last_day")
 
     def chart(kind: str, grain: str, source: DataFrame, columns: list[Column]) -> DataFrame:

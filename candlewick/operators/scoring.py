@@ -43,8 +43,8 @@ def close_miss() -> Column:
     return F.abs(F.col("close") - F.col("actual_close"))
 
 
-def _model_names(models: DataFrame, *keep: str) -> DataFrame:
-    return with_model_hash(models).select(*SAME_NETWORK, "model_id", "ops.identifier", *keep)
+def _model_names(models: DataFrame) -> DataFrame:
+    return with_model_hash(models).select(*SAME_NETWORK, "model_id", "ops.identifier")
 
 
 def _named_steps(guesses: DataFrame, models: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def leaderboard(models: DataFrame, guesses: DataFrame, candles: DataFrame) -> Da
         .groupBy(*SAME_NETWORK)
         .agg(*named(scored=F.count("*"), mape=F.avg(close_miss() / F.col("actual_close"))))
     )
-    scored = spread_join(_model_names(models), scores, SAME_NETWORK, salt=["model_id"])
+    scored = spread_join(materialize(_model_names(models)), scores, SAME_NETWORK, salt=["model_id"])
     listed = scored.select("model_id", "symbol", "identifier", "scored", "mape")
     # Eight places keep the order of summation from deciding between equal models.
     ranked = with_running(listed, ["symbol"], [F.round("mape", 8), "model_id"])
@@ -146,8 +146,11 @@ def candles_in_spans(spans: DataFrame, candles: DataFrame) -> DataFrame:
     )
 
 
-def _forecast_spans(guesses: DataFrame, models: DataFrame, *extra: Column) -> DataFrame:
-    """The first and last minute forecast under each identifier, with no pair ever formed."""
+def _forecast_spans(guesses: DataFrame, models: DataFrame) -> DataFrame:
+    """The first and last minute forecast under each identifier, and its highest such model.
+
+    Guesses are reduced per network before the join, so equal content never multiplies.
+    """
     per_network = (
         with_model_hash(guesses)
         .groupBy(*SAME_NETWORK)
@@ -157,11 +160,13 @@ def _forecast_spans(guesses: DataFrame, models: DataFrame, *extra: Column) -> Da
         )
         .where(all_present("first_ms"))
     )
-    names = _model_names(models, "svg").where(all_present("identifier"))
+    names = materialize(_model_names(models).where(all_present("identifier")))
     return materialize(
         spread_join(names, per_network, SAME_NETWORK, salt=["model_id"])
         .groupBy(*_SAME_NAME)
-        .agg(*named(first_ms=F.min("first_ms"), last_ms=F.max("last_ms")), *extra)
+        .agg(
+            *named(first_ms=F.min("first_ms"), last_ms=F.max("last_ms"), model_id=F.max("model_id"))
+        )
     )
 
 
@@ -174,8 +179,7 @@ def actuals_for_forecast(guesses: DataFrame, models: DataFrame, candles: DataFra
 
 def model_explorer(guesses: DataFrame, models: DataFrame, candles: DataFrame) -> DataFrame:
     """One page per named model: its predicted closes, the real ones, and its newest diagram."""
-    newest = named(model_id=F.max("model_id"), svg=F.max_by("svg", "model_id"))
-    spans = _forecast_spans(guesses, models, *newest)
+    spans = _forecast_spans(guesses, models)
     guessed = (
         _named_steps(guesses, models)
         .where(all_present("identifier", "start_ms"))
@@ -183,7 +187,7 @@ def model_explorer(guesses: DataFrame, models: DataFrame, candles: DataFrame) ->
         .agg(sorted_structs(start_time(), "guess_id", "model_id", "step", "close").alias("guessed"))
     )
     actual = (
-        candles_in_spans(spans.drop("model_id", "svg"), candles.select(*SAME_MINUTE, "close"))
+        candles_in_spans(spans, candles.select(*SAME_MINUTE, "close"))
         .groupBy(*_SAME_NAME)
         .agg(sorted_structs(start_time(), "close").alias("actual"))
     )
@@ -193,5 +197,6 @@ def model_explorer(guesses: DataFrame, models: DataFrame, candles: DataFrame) ->
         actual_times=F.coalesce("actual.time", F.array()),
         actual_closes=F.coalesce("actual.close", F.array()),
     )
-    pages = guessed.join(spans, _SAME_NAME).join(actual, _SAME_NAME, "left")
+    diagrams = spans.join(models.select("model_id", "svg"), "model_id")
+    pages = guessed.join(diagrams, _SAME_NAME).join(actual, _SAME_NAME, "left")
     return pages.select(*_SAME_NAME, *lists, "model_id", "svg")

@@ -17,6 +17,7 @@ from candlewick.functions.options import (
     starter_options,
 )
 from candlewick.operators.joins import spread_join
+from candlewick.sources.scratch import materialize
 
 # What the form accepts: percentages from 0 to 100, and up to 1000 iterations.
 _PERCENT_TEXT = r"\A *0*(?:100(?:\.0+)?|[0-9]{1,2}(?:\.[0-9]+)?) *\z"
@@ -114,7 +115,7 @@ def parse_option_texts(texts: DataFrame) -> DataFrame:
 
 def fingerprints(texts: DataFrame) -> DataFrame:
     """Each valid document's fingerprint, and the first and the number of those equal to it."""
-    prints = (
+    prints = materialize(
         parse_option_texts(texts)
         .where("reason IS NULL")
         .select(

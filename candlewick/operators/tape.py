@@ -1,4 +1,7 @@
-"""Trade-by-trade views of history: the tape, running totals and tick directions."""
+"""Trade-by-trade views of history: the tape, running totals and tick directions.
+
+Ids count up within a symbol, so stretches of ids cut even the busiest symbol into even blocks.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +9,10 @@ from pyspark.sql import functions as F
 from candlewick.functions.clock import time_of_day
 from candlewick.functions.columns import all_present, named
 from candlewick.functions.numbers import cents, exact_notional, to_quote
+from candlewick.operators.bars import id_stretch
 from candlewick.operators.ordering import with_running
 
 
-def id_stretch() -> Column:
-    """The stretch of 65,536 ids that holds a trade. Ids count up, so stretches are even blocks."""
-    return F.shiftright("trade_id", 16)
-
-
 def _complete(ticks: DataFrame, *columns: str) -> DataFrame:
     return ticks.select(*columns).where(all_present(*columns))
 

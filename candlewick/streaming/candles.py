@@ -60,7 +60,7 @@ class CandleRefresh(StreamJob):
         return priced(stream).select(*PRICED_FIELDS, "loaded_at")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        minutes = bars.make_bars(rows, "minute", self._MEASURES)
+        minutes = bars.partial_bars(rows, "minute", self._MEASURES)
         self.bars.absorb(bars.roll_up_each(minutes, self.grains), batch)
 
     def read(self) -> DataFrame:
@@ -109,19 +109,20 @@ class LiveCandles(StreamJob):
         self.parts = KeyedTable(
             spark,
             self.path("candles"),
-            f"{bars.bar_schema(self._MEASURES)}, part_ms bigint",
-            key=["start_ms", "symbol", "part_ms"],
+            f"{bars.bar_schema(self._MEASURES)}, seen_ms bigint, id_stretch bigint,"
+            " odd_price double",
+            key=["start_ms", "symbol", "seen_ms", "id_stretch", "odd_price"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         traded, loaded = bucket_ms(F.col("trade_ms"), "second"), F.col("loaded_at")
         deadline = to_time(traded + self.lateness_seconds * SECOND_MS)
         in_time = priced(stream).where(loaded <= deadline)
-        seen_at = F.timestamp_millis(F.least(traded, to_ms(loaded))).alias("seen_at")
-        singles = bars.single_trade_bars(in_time, "minute", self._MEASURES, [seen_at])
-        watched = singles.withWatermark("seen_at", f"{self.lateness_seconds} seconds")
-        merged = bars.merge_bars(watched, by=[F.window("seen_at", "1 minute")])
-        return merged.withColumn("part_ms", F.unix_millis("window.start")).drop("window")
+        seen = in_time.withColumn("seen_at", F.timestamp_millis(F.least(traded, to_ms(loaded))))
+        watched = seen.withWatermark("seen_at", f"{self.lateness_seconds} seconds")
+        minute_seen = F.window("seen_at", "1 minute")
+        parts = bars.partial_bars(watched, "minute", self._MEASURES, by=[minute_seen])
+        return parts.withColumn("seen_ms", F.unix_millis("window.start")).drop("window")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         upsert_state(self.parts, rows, batch)

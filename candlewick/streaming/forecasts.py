@@ -6,14 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.clock import MINUTE_MS, to_time, utc_now
+from candlewick.functions.clock import MINUTE_MS, bucket_ms, to_time, utc_now
 from candlewick.functions.columns import all_present, named, sorted_structs
 from candlewick.functions.networks import PRICES
 from candlewick.jobs import trainer
 from candlewick.jobs.registry import Registry
 from candlewick.operators import bars, forecasting, scoring, training
 from candlewick.operators.forecasting import CONTEXT_CANDLES, HORIZON
-from candlewick.operators.joins import spread
+from candlewick.operators.joins import spread, stack
 from candlewick.operators.messages import PRICED_FIELDS, priced
 from candlewick.operators.scoring import SAME_MINUTE
 from candlewick.sources.scratch import materialize
@@ -23,12 +23,19 @@ from candlewick.streaming.base import StreamJob
 
 
 class LiveForecastError(StreamJob):
-    """Scores saved forecasts as ticks arrive. A late trade revises every score that it affects."""
+    """Scores saved forecasts as ticks arrive. A late trade revises every score that it affects.
+
+    Closes are kept only for the minutes that ``guesses`` predict, so an output folder serves one
+    set of guesses. A batch looks only at the guesses that overlap its span of trade times.
+    """
 
     def __init__(self, spark: SparkSession, output: str, guesses: DataFrame):
         super().__init__(spark, output)
-        steps = scoring.explode_steps(guesses).where(all_present("start_ms", "close"))
-        self.steps = materialize(steps.select("guess_id", *SAME_MINUTE, "close"))
+        span = named(
+            first_ms=bucket_ms(F.array_min("steps.t"), "minute"),
+            last_ms=bucket_ms(F.array_max("steps.t"), "minute"),
+        )
+        self.guesses = materialize(guesses.select("guess_id", "symbol", "steps", *span))
         self.closes = KeyedTable(spark, self.path("closes"), bars.bar_schema(["last"]), SAME_MINUTE)
         self.scores = KeyedTable(
             spark,
@@ -41,17 +48,21 @@ class LiveForecastError(StreamJob):
         return priced(stream).select(*PRICED_FIELDS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        fresh = bars.make_bars(rows, "minute", ["last"]).withColumn("touched", F.lit(True))
+        minute = bucket_ms(F.col("trade_ms"), "minute")
+        first, last = map(F.lit, rows.agg(F.min(minute), F.max(minute)).first())
+        overlapping = self.guesses.where((F.col("first_ms") <= last) & (F.col("last_ms") >= first))
+        steps = scoring.explode_steps(overlapping).where(all_present("close"))
+        predicted = steps.select(*SAME_MINUTE).distinct()
+        fresh = bars.partial_bars(rows, "minute", ["last"]).join(predicted, SAME_MINUTE)
         closes = materialize(
-            fresh.unionByName(self.closes.read(before=batch), allowMissingColumns=True)
-            .join(self.steps.select(*SAME_MINUTE).distinct(), SAME_MINUTE)
+            stack([fresh.withColumn("touched", F.lit(True)), self.closes.lookup(predicted, batch)])
             .groupBy(*SAME_MINUTE)
             .agg(*named(last=F.max("last"), touched=F.bool_or("touched")))
         )
         self.closes.upsert(closes.where("touched"), batch)
         actuals = closes.select(*SAME_MINUTE, "touched", F.col("last.price").alias("close"))
         scores = (
-            scoring.with_actuals(self.steps, actuals)
+            scoring.with_actuals(steps, actuals)
             .groupBy("guess_id", "symbol")
             .agg(
                 *named(
@@ -99,9 +110,9 @@ class LiveForecastRefresh(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         # Stored bars have no trade count, so a count marks the bars that this batch touched.
-        fresh = bars.single_trade_bars(rows, "minute", (*bars.CANDLE_MEASURES, "trades"))
+        fresh = bars.partial_bars(rows, "minute", (*bars.CANDLE_MEASURES, "trades"))
         stored = self.forecasts.read(before=batch).select(F.inline("recent"))
-        merged = bars.merge_bars(fresh.unionByName(stored, allowMissingColumns=True))
+        merged = bars.merge_bars(stack([fresh, stored]))
         changed = (
             bars.newest(merged, self.context)
             .groupBy("symbol")

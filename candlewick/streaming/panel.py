@@ -16,6 +16,7 @@ from candlewick.functions.numbers import (
     mean_cents,
     split_notional,
 )
+from candlewick.operators.joins import stack
 from candlewick.operators.messages import parse_feed
 from candlewick.operators.ordering import with_running
 from candlewick.operators.tape import direction, tape_line
@@ -131,7 +132,7 @@ class LiveTicks(StreamJob):
             # The stored prices have no arrival, so each sorts ahead of its symbol's messages.
             carried = self.last_prices.read(before=batch)
             marked = with_running(
-                rows.unionByName(carried, allowMissingColumns=True),
+                stack([rows, carried]),
                 ["symbol"],
                 _ARRIVAL,
                 previous={"previous_price": F.col("price")},
@@ -186,8 +187,7 @@ class LiveDashboard(StreamJob):
         )
         last_two = F.slice(F.sort_array(F.flatten(F.collect_list("last_two")), asc=False), 1, 2)
         return (
-            counters.unionByName(latest, allowMissingColumns=True)
-            .unionByName(self.panel.read(before=batch), allowMissingColumns=True)
+            stack([counters, latest, self.panel.read(before=batch)])
             .groupBy("symbol")
             .agg(
                 *(F.sum(name).alias(name) for name in self._SUMS),

@@ -1,6 +1,7 @@
 """Typed trades, candles and tapes on trades that can be checked by hand."""
 
 from datetime import timedelta
+from itertools import combinations, product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -97,6 +98,19 @@ def test_bars_of_any_parts_merge_into_the_bars_of_the_whole(spark, trades):
     assert all(bar.low <= bar[end].price <= bar.high for bar in whole for end in ("first", "last"))
 
 
+def test_open_and_close_are_exact_for_any_ids_and_prices(spark):
+    ids = [-(2**63), -1, 0, 65_535, 65_536, 2**63 - 1]
+    prices = [-1.0, 0.0, 1e-9, 1e-8, 0.3, 0.1 + 0.2, 1407374.88355327, 1407374.88355328, 1e300]
+    pairs = list(combinations(product(ids, prices), 2))
+    rows = [
+        tick(trade_id, (minute + 1) * MINUTE_MS, price)
+        for minute, pair in enumerate(pairs)
+        for trade_id, price in pair
+    ]
+    ends = bars.make_bars(frame(spark, "trade_ticks", rows), "minute", ["first", "last"])
+    assert ends.orderBy("start_ms").select("first", "last").collect() == pairs
+
+
 def test_gaps_are_found_wherever_they_lie_in_a_bitmap(spark):
     ids = sorted(set(range(-130, 400)) - {-65, -1, 0, 63, 128, 130, *range(192, 320)}) + [2**40]
     ticks = frame(spark, "trade_ticks", [tick(i, 1000 + i, 1.0) for i in ids])

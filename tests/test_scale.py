@@ -73,15 +73,19 @@ def test_a_spread_join_equals_a_plain_join_and_spreads_a_hot_key(spark, how):
     assert tasks.agg(F.max("count")).first()[0] < 2000
 
 
-@pytest.mark.parametrize(
-    "query", [market.candles_minute, market.day_stats, quality.dedupe_trades, quality.ingest_lag]
-)
+@pytest.mark.parametrize("query", [market.day_stats, quality.dedupe_trades, quality.ingest_lag])
 def test_trades_are_reduced_before_their_only_shuffle(spark, odd_data, plan_of, query):
     steps = nodes(plan_of(query(spark, odd_data.path)))
     assert steps.count("Exchange") == 1
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
+def test_trades_become_bars_before_any_sort_or_shuffle(spark, odd_data, plan_of):
+    steps = nodes(plan_of(market.candles_minute(spark, odd_data.path)))
+    assert steps[: steps.index("Exchange")] == ["Scan", "Filter", "Project", "HashAggregate"]
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 2)
+
+
 def test_time_bounds_and_column_choices_reach_the_scan(spark, odd_data, plan_of):
     plan = plan_of(market.volume_minute(spark, odd_data.path))
     assert f"GreaterThanOrEqual(trade_ms,{NOW_MS - 86_400_500})" in plan
