@@ -73,7 +73,9 @@ def _sql(args: argparse.Namespace) -> None:
     exports.register_market_views(read_table(spark, args.data_dir, "raw_trades"))
     if args.registry:
         Registry(spark, args.registry).register_views()
-    exports.export_sql(spark, args.statement, dict(args.set), args.output).read().show()
+    export = exports.export_sql(spark, args.statement, dict(args.set), args.output)
+    export.read().show()
+    print("Written to", *export.current_folders())
 
 
 def _follow(args: argparse.Namespace) -> None:

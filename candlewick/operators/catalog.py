@@ -20,7 +20,7 @@ from candlewick.functions.json_text import content_hash
 from candlewick.functions.networks import error_rates, is_usable
 from candlewick.functions.options import display_name, layers_label
 from candlewick.operators.joins import spread_join
-from candlewick.operators.ordering import with_running
+from candlewick.operators.ordering import with_position
 from candlewick.sources.scratch import materialize
 
 SAME_OPTIONS = ["symbol", "ops"]
@@ -63,7 +63,7 @@ def config_by_id(configs: DataFrame, config_id: int) -> DataFrame:
 
 def config_history(configs: DataFrame) -> DataFrame:
     """All configurations with their options as columns; ``position`` 1 is the newest."""
-    numbered = with_running(configs, [], [F.desc("created_at"), F.desc("config_id")])
+    numbered = with_position(configs, [F.desc("created_at"), F.desc("config_id")])
     return numbered.select("config_id", "position", "created_at", "symbol", "train", "ops.*")
 
 
@@ -134,7 +134,7 @@ def model_inventory(models: DataFrame) -> DataFrame:
     """All models, newest first, with a content hash, the total count and New York time."""
     model_hash = content_hash(F.col("model")).alias("model_hash")
     listed = models.select("model_id", "symbol", "created_at", "ops.identifier", model_hash)
-    return with_running(listed, [], [F.desc("created_at"), F.desc("model_id")]).select(
+    return with_position(listed, [F.desc("created_at"), F.desc("model_id")]).select(
         *("model_id", "position", "symbol", "created_at", "identifier"),
         models.agg(F.count("*")).scalar().alias("total"),
         in_zone(F.col("created_at"), "America/New_York").alias("new_york_time"),
@@ -165,7 +165,7 @@ def lineage(guesses: DataFrame, models: DataFrame, configs: DataFrame) -> DataFr
         .drop("ops", "model_hash")
     )
     order = [F.desc("trained_at"), "model_id", "guess_id", "config_id"]
-    return with_running(paths, [], order).select(
+    return with_position(paths, order).select(
         *("guess_id", "model_id", "config_id", "position", "symbol", "identifier", "train"),
         *("guessed_at", "trained_at", "queued_at", "step_count"),
     )

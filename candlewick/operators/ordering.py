@@ -5,7 +5,9 @@ cut into consecutive blocks of bounded size. Windows run inside the blocks, and
 inherits from those before it comes from a summary with one row per block.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +34,9 @@ def with_running(
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``, and add running columns.
 
-    ``by`` names the group's columns, which must not be null; none means the whole table.
-    ``sums`` adds totals of non-null values up to and including the row. ``previous`` adds values
-    of the row before, and needs an ascending ``order`` of plain columns.
+    ``by`` names the group's columns, which must not be null. ``sums`` adds totals of non-null
+    values up to and including the row. ``previous`` adds values of the row before, and needs an
+    ascending ``order`` of plain columns.
 
     ``block`` is a cheap guess at the blocks: any column that never falls along ``order``, such
     as a stretch of ids. Its block sizes are measured. If they are too uneven, or there is no
@@ -96,10 +98,27 @@ def _is_balanced(summary: DataFrame, by: Sequence[str], limit: int) -> bool:
     return largest.where(F.col("size") > limit).isEmpty()
 
 
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "position", start: int = 1
+) -> DataFrame:
+    """Number a whole table along an ``order`` without ties, by a distributed sort.
+
+    Only the size of each partition is collected.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # This id holds the partition above its lowest 33 bits, and the row's index within them.
+    placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
+    partition, index = F.shiftright(name, 33).cast("int"), F.col(name).bitwiseAND(2**33 - 1)
+    sizes = dict(placed.groupBy(partition).count().collect())
+    ahead = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    starts = json.dumps(list(accumulate(ahead, initial=start)))
+    first = F.from_json(F.lit(starts), "array<bigint>")[partition]
+    return placed.withColumn(name, first + index)
+
+
 def with_new_ids(
     rows: DataFrame, id_column: str, order: Sequence[Column | str], existing: DataFrame
 ) -> DataFrame:
     """Give the rows consecutive ids in ``order``, above every id in ``existing``."""
     highest = existing.agg(F.max(id_column)).first()[0] or 0
-    numbered = with_running(rows, [], order, position=id_column)
-    return numbered.withColumn(id_column, F.col(id_column) + highest)
+    return with_position(rows, order, id_column, start=highest + 1)

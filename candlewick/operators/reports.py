@@ -1,6 +1,6 @@
 """The dashboard's reports: recent candles and volumes, their charts, and 24-hour figures."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import starmap
 from typing import NamedTuple
@@ -165,13 +165,12 @@ def rolling_day_stats(ticks: DataFrame) -> DataFrame:
     return copies.groupBy("symbol", to_time(F.col("end_ms")).alias("as_of")).agg(*_day_figures())
 
 
-def trade_counts(ticks: DataFrame, grains: Iterable[str] = ("second", "hour")) -> DataFrame:
-    """Trades per symbol and non-empty bucket, at each grain."""
+def trade_counts(ticks: DataFrame) -> DataFrame:
+    """Trades per symbol and non-empty second, and per hour. Both share one scan and shuffle."""
+    seconds = bars.make_bars(bars.timed(ticks), "second", ["trades"])
     return stack(
-        bars.make_bars(bars.timed(ticks), grain, ["trades"]).select(
-            F.lit(grain).alias("grain"), "symbol", bars.start_time(), "trades"
-        )
-        for grain in grains
+        counts.select(F.lit(grain).alias("grain"), "symbol", bars.start_time(), "trades")
+        for grain, counts in (("second", seconds), ("hour", bars.roll_up(seconds, "hour")))
     )
 
 

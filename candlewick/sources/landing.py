@@ -28,6 +28,8 @@ FLUSH_BYTES = 5 * 1024 * 1024
 # The ASCII record separator, then a line break for human readers.
 _TERMINATOR = "\x1e\n"
 
+_MAX_BROADCAST_WINDOWS = 1_000_000
+
 
 def land_records(records: DataFrame, landing: str, batch: int, file_bytes: int) -> None:
     """Write a batch of ``record`` texts once, in files by flush window of ``received_at``.
@@ -44,10 +46,11 @@ def land_records(records: DataFrame, landing: str, batch: int, file_bytes: int)
     )
     size = F.sum(F.octet_length("record") + len(_TERMINATOR))
     files = windowed.groupBy("window_ms").agg(F.ceil(size / file_bytes).alias("files"))
-    # One row per five minutes of the batch: a year's backlog is about 100,000 rows.
-    dealt = windowed.join(F.broadcast(files), "window_ms").select(
-        "window_ms", F.pmod(F.xxhash64("message_id"), F.col("files")).alias("part"), "record"
-    )
+    busy = files.where("files > 1")
+    if busy.count() <= _MAX_BROADCAST_WINDOWS:
+        busy = F.broadcast(busy)
+    part = F.pmod(F.xxhash64("message_id"), F.coalesce("files", F.lit(1))).alias("part")
+    dealt = windowed.join(busy, "window_ms", "left").select("window_ms", part, "record")
     with folder.publishing(batch_name(batch)) as hidden:
         writer = dealt.repartition("window_ms", "part").write.partitionBy("window_ms", "part")
         writer.text(folder.child(hidden), lineSep=_TERMINATOR)

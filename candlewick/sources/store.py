@@ -71,6 +71,10 @@ class Table:
         """Whether a batch has been written."""
         return self.folder.has(batch_name(batch))
 
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table now, newest first, for readers outside Spark."""
+        return [self.folder.child(batch_name(batch)) for batch in self._live_batches(None)]
+
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to expire."""
         dead = sorted(set(self._batches()) - set(self._live_batches(None)))

@@ -24,14 +24,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session in which small data still spreads over many partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
 def nodes(plan: str) -> list[str]:
     return re.findall(r"(?m)^\(\d+\) (\w+)", plan)
 
 
 @pytest.mark.parametrize("blocks", ["even", "too large", "sampled"])
-def test_running_columns_equal_one_pass_over_each_group(spark, blocks):
+def test_running_columns_equal_one_pass_over_each_group(uncoalesced, blocks):
     values = {"hot": sorted([*range(200), *[77] * 150]), "rare": [5]}
-    rows = spark.createDataFrame(
+    rows = uncoalesced.createDataFrame(
         [(key, value) for key in values for value in values[key]], "key string, value long"
     )
     thirds = F.when(F.col("value") % 3 > 0, F.col("value"))
@@ -52,21 +61,23 @@ def test_running_columns_equal_one_pass_over_each_group(spark, blocks):
     assert_same_rows(result, expected)
 
 
-def test_a_flood_of_equal_rows_is_split_over_blocks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(9000, numPartitions=9).select(F.least("id", F.lit(1)).alias("value"))
+def test_a_table_is_numbered_across_partitions_without_a_window(uncoalesced, plan_of):
+    numbered = ordering.with_position(uncoalesced.range(500), [F.desc("id")], start=7)
+    assert_same_rows(numbered, [(499 - index, 7 + index) for index in range(500)])
+    assert "Window" not in plan_of(numbered)
+
+
+def test_a_flood_of_equal_rows_is_split_over_blocks(uncoalesced):
+    rows = uncoalesced.range(9000, numPartitions=9).select(F.least("id", F.lit(1)).alias("value"))
     sizes = ordering.range_blocks(rows, ["value"]).groupBy("_block").count()
-    assert sizes.agg(F.max("count")).first()[0] <= 5000
+    assert sizes.agg(F.max("count")).first()[0] <= 2000
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_spread_join_equals_a_plain_join_and_spreads_a_hot_key(spark, how):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    many = session.range(3000).selectExpr("if(id < 2900, 0, nullif(id, 2950)) AS key", "id")
+def test_a_spread_join_equals_a_plain_join_and_spreads_a_hot_key(uncoalesced, how):
+    many = uncoalesced.range(3000).selectExpr("if(id < 2900, 0, nullif(id, 2950)) AS key", "id")
     tags = [(0, "a"), (0, "b"), (2999, "c"), (None, "d")]
-    other = session.createDataFrame(tags, "key long, tag string")
+    other = uncoalesced.createDataFrame(tags, "key long, tag string")
     joined = spread_join(many, other, ["key"], salt=["id"], how=how, costly=True)
     assert_same_rows(joined, many.join(other, "key", how))
     tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()

@@ -36,6 +36,7 @@ def test_a_failed_replacement_leaves_the_content_and_a_good_one_removes_nothing(
     table.replace(spark.range(5))
     assert (table.read().count(), earlier_reader.count()) == (5, 2)
     assert table.superseded() == [f"file:{tmp_path}/batch=0"]
+    assert table.current_folders() == [f"file:{tmp_path}/batch=1"]
     table.clear()
     assert table.read().count() == 0
 
