@@ -6,7 +6,7 @@ of parts combine into the bar of the whole. So trades are reduced before any shu
 up to hours, and a late trade corrects a stored bar. A *candle* is a bar's four prices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -138,14 +138,21 @@ def roll_up(bars: DataFrame, grain: str) -> DataFrame:
     return merge_bars(bars.withColumn("start_ms", floor_ms(F.col("start_ms"), grain)))
 
 
+def merge_into(bars: DataFrame, label: str, starts: Mapping[str, Column]) -> DataFrame:
+    """Merge bars into several named series in one pass, with each name in the column ``label``.
+
+    ``starts`` gives a bar's new start in each series, or null to leave it out of that one.
+    """
+    targets = F.create_map(*(part for name in starts for part in (F.lit(name), starts[name])))
+    others = [name for name in bars.columns if name != "start_ms"]
+    copies = bars.select(*others, F.explode(targets).alias(label, "start_ms"))
+    return merge_bars(copies.where(all_present("start_ms")), by=[label])
+
+
 def roll_up_each(bars: DataFrame, grains: Sequence[str]) -> DataFrame:
     """Roll bars up to several grains in one pass, with the name of each in ``grain``."""
-    targets = [
-        F.struct(*named(grain=F.lit(grain), start_ms=floor_ms(F.col("start_ms"), grain)))
-        for grain in grains
-    ]
-    others = [name for name in bars.columns if name != "start_ms"]
-    return merge_bars(bars.select(*others, F.inline(F.array(*targets))), by=["grain"])
+    starts = {grain: floor_ms(F.col("start_ms"), grain) for grain in grains}
+    return merge_into(bars, "grain", starts)
 
 
 def start_time() -> Column:
@@ -171,12 +178,16 @@ def candles(ticks: DataFrame, grain: str) -> DataFrame:
     return bars.select("symbol", start_time(), *candle_prices())
 
 
-def minute_prices(ticks: DataFrame) -> DataFrame:
-    """Minute candles keyed by ``symbol`` and ``start_ms``, as training and scoring take them."""
-    bars = make_bars(priced(ticks), "minute", CANDLE_MEASURES)
+def bar_prices(bars: DataFrame) -> DataFrame:
+    """Bars as training and scoring take them: ``symbol``, ``start_ms`` and the four prices."""
     return bars.select("symbol", "start_ms", *candle_prices())
 
 
+def minute_prices(ticks: DataFrame) -> DataFrame:
+    """``bar_prices`` by the minute, straight from ticks. Stored minute bars spare this scan."""
+    return bar_prices(make_bars(priced(ticks), "minute", CANDLE_MEASURES))
+
+
 def legacy_bars(ticks: DataFrame, grain: str) -> DataFrame:
     """Candles by ``start_ms`` in the legacy convention, which swaps open and close.
 
@@ -228,12 +239,12 @@ def candles_between(ticks: DataFrame, grain: str, first: datetime, last: datetim
     return candles(traded_within(ticks, from_ms, until_ms), grain)
 
 
-def newest(bars: DataFrame, count: int) -> DataFrame:
+def newest(bars: DataFrame, count: Column | int, by: Sequence[str] = ()) -> DataFrame:
     """Each symbol's newest bars, with ``position`` 1 for the latest.
 
     This window ranks bars, never trades: however busy a symbol is, it has one bar per bucket.
     """
-    latest_first = Window.partitionBy("symbol").orderBy(F.desc("start_ms"))
+    latest_first = Window.partitionBy("symbol", *by).orderBy(F.desc("start_ms"))
     ranked = bars.withColumn("position", F.row_number().over(latest_first))
     return ranked.where(F.col("position") <= count)
 

@@ -25,6 +25,9 @@ _START_RECURRENCE = 0.1
 # Inputs of one standard deviation are scaled down by this, to where tanh is still nearly linear.
 _HEADROOM = 6.0
 
+# Passes are cut into ever fewer, larger batches, which settles the error as a falling rate would.
+_FIRST_BATCHES = 32
+_LAST_BATCHES = 4
 _MAX_HALVINGS = 40
 
 
@@ -185,26 +188,27 @@ def fit(series: np.ndarray, options: dict, seed: int) -> tuple[Network, list[flo
     spread = max(_HEADROOM * series.std(), 1e-4 * centre) or 1e-4
     standardised = (sequences - centre) / spread
 
-    def measure() -> tuple[Network, float]:
+    def measure(adam: _Adam) -> tuple[float, Network]:
         network = _rescaled(adam.network, centre, spread)
-        return network, mean_squared_error(network, sequences, mask)
-
-    adam = _Adam(options["hidden_layers"], options["learning_rate"], seed)
-    best, lowest = measure()
-    errors, halvings = [lowest], 0
-    while len(errors) <= options["iterations"]:
-        # Batches grow with the passes, which settles the error as a falling rate would.
-        adam.one_pass(standardised, mask, batches=max(4, 32 // len(errors)))
-        network, error = measure()
-        if error < lowest:
-            best, lowest = network, error
-        elif len(errors) == 1 and halvings < _MAX_HALVINGS:
-            # The very first pass overshot: start over at half the rate.
-            adam, halvings = _Adam(options["hidden_layers"], adam.rate / 2, seed), halvings + 1
-            continue
-        errors.append(error)
-        if lowest < options["error_thresh"]:
+        return mean_squared_error(network, sequences, mask), network
+
+    # A first pass that does not help is taken again with half the rate and half the batches. In
+    # the end that is one short step down the whole gradient, which must help.
+    for halvings in range(_MAX_HALVINGS):
+        adam = _Adam(options["hidden_layers"], options["learning_rate"] / 2**halvings, seed)
+        initial, _ = measure(adam)
+        adam.one_pass(standardised, mask, batches=max(1, _FIRST_BATCHES >> halvings))
+        lowest, best = measure(adam)
+        if lowest < initial:
             break
+
+    errors = [initial, lowest]
+    while lowest >= options["error_thresh"] and len(errors) <= options["iterations"]:
+        adam.one_pass(standardised, mask, max(_LAST_BATCHES, _FIRST_BATCHES // len(errors)))
+        error, network = measure(adam)
+        errors.append(error)
+        if error < lowest:
+            lowest, best = error, network
     return best, errors
 
 

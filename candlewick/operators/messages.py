@@ -45,6 +45,22 @@ MESSAGE_FIELDS = {
 }
 _EXACT_FIELDS = {"exact_price": ("p", parse_quote), "exact_quantity": ("q", parse_quote)}
 
+# How the feed writes nearly every message: these keys in this order, plain values, no spaces.
+_WORD, _NUMBER, _FLAG = r'"([\w.]*+)"', "(0|[1-9][0-9]{0,17}+)", "(true|false)"
+_USUAL_LAYOUT = {
+    "e": _WORD,
+    "E": _NUMBER,
+    "s": _WORD,
+    "t": _NUMBER,
+    "p": _WORD,
+    "q": _WORD,
+    "b": _NUMBER,
+    "a": _NUMBER,
+    "T": _NUMBER,
+    "m": _FLAG,
+    "M": _FLAG,
+}
+
 # What a trade needs to take its place in a candle.
 PRICED_FIELDS = ("symbol", "trade_id", "trade_ms", "price")
 
@@ -63,39 +79,54 @@ TRADE_COLUMNS = (
 )
 
 
-def _with_fields(rows: DataFrame, text: Column, path: str, fields: Sequence[str]) -> DataFrame:
-    wanted = {name: (MESSAGE_FIELDS | _EXACT_FIELDS)[name] for name in fields}
-    keys = sorted({key for key, _ in wanted.values()})
-    # One cast reads all keys. Spark resolves names without case, so they are then renamed.
-    by_key = "struct<" + ", ".join(f"{key}: string" for key in keys) + ">"
-    by_slot = "struct<" + ", ".join(f"_{slot}: string" for slot in range(len(keys))) + ">"
-    sealed, message = F.col("_sealed"), F.col("_message")
-    values = {name: read(message[f"_{keys.index(key)}"]) for name, (key, read) in wanted.items()}
+def _usual_pattern(enveloped: bool) -> str:
+    """A regular expression for a whole message or record in the usual layout, a group per key."""
+    pairs = ",".join(f'"{key}":{value}' for key, value in _USUAL_LAYOUT.items())
+    opening, closing = (RECORD_START + "{", "}}") if enveloped else ("{", "}")
+    return rf"\A{re.escape(opening)}{pairs}{re.escape(closing)}\z"
+
+
+def _with_texts(rows: DataFrame, text: Column, enveloped: bool, keys: Sequence[str]) -> DataFrame:
+    """Add ``well_formed``, and ``_texts``: the keys' values as a list, null without a message.
+
+    A text in the usual layout is taken apart by one pattern. Only the others are parsed as JSON,
+    which costs over twice as much.
+    """
+    groups = ",".join(f"${list(_USUAL_LAYOUT).index(key) + 1}" for key in keys)
+    picked, sealed = F.col("_picked"), F.col("_sealed")
+    is_usual = F.octet_length(picked) < F.octet_length(text)
+    path = f"{ROOT}.trade" if enveloped else ROOT
+    is_object = F.try_variant_get(sealed, path, "struct<>").isNotNull()
+    parsed = F.array(*(F.try_variant_get(sealed, f"{path}.{key}", "string") for key in keys))
+    texts = F.when(is_usual, F.split(picked, ",")).when(F.col("well_formed") & is_object, parsed)
     return (
-        rows.withColumn("_sealed", parse_sealed(text))
-        .withColumn("_whole", is_one_value(text, sealed))
-        .withColumn(
-            "_message",
-            F.when(F.col("_whole"), F.try_variant_get(sealed, path, by_key).cast(by_slot)),
-        )
-        .select(
-            *rows.columns,
-            computed_once(well_formed=F.col("_whole"), has_message=message.isNotNull(), **values),
-        )
+        rows.withColumn("_picked", F.regexp_replace(text, _usual_pattern(enveloped), groups))
+        .withColumn("_sealed", F.when(~is_usual, parse_sealed(text)))
+        .withColumn("well_formed", is_usual.eqNullSafe(True) | is_one_value(text, sealed))
+        .withColumn("_texts", texts)
     )
 
 
+def _with_fields(rows: DataFrame, text: Column, enveloped: bool, names: Sequence[str]) -> DataFrame:
+    wanted = {name: (MESSAGE_FIELDS | _EXACT_FIELDS)[name] for name in names}
+    keys, texts = sorted({key for key, _ in wanted.values()}), F.col("_texts")
+    values = {name: read(texts[keys.index(key)]) for name, (key, read) in wanted.items()}
+    flags = {"well_formed": F.col("well_formed"), "has_message": texts.isNotNull()}
+    with_texts = _with_texts(rows, text, enveloped, keys)
+    return with_texts.select(*rows.columns, computed_once(**flags, **values))
+
+
 def parse_payloads(raw: DataFrame, fields: Sequence[str] = tuple(MESSAGE_FIELDS)) -> DataFrame:
     """Add message fields to every raw row; missing and unconvertible values are null.
 
     Two flags come with them: ``well_formed`` and ``has_message`` (an object under ``trade``).
     """
-    return _with_fields(raw, F.col("payload"), f"{ROOT}.trade", fields)
+    return _with_fields(raw, F.col("payload"), enveloped=True, names=fields)
 
 
 def parse_feed(feed: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """The feed rows whose ``message`` has all required fields, with the fields added."""
-    parsed = _with_fields(feed, F.col("message"), ROOT, [*required, *optional])
+    parsed = _with_fields(feed, F.col("message"), enveloped=False, names=[*required, *optional])
     return parsed.where(all_present(*required)).drop("well_formed", "has_message")
 
 
@@ -159,6 +190,12 @@ def cut_bodies(files: DataFrame) -> DataFrame:
     return files.select(*others, parts).select(*others, "piece_no", computed_once(payload=payload))
 
 
+def is_json(message: Column) -> Column:
+    """Whether a message is exactly one JSON value, of any kind."""
+    return message.rlike(_usual_pattern(enveloped=False)).eqNullSafe(True) | is_one_value(message)
+
+
 def is_record(payload: Column) -> Column:
     """Whether a piece of a landed file is one whole record."""
-    return payload.startswith(RECORD_START) & is_one_value(payload)
+    is_whole = payload.rlike(_usual_pattern(enveloped=True)) | is_one_value(payload)
+    return payload.startswith(RECORD_START) & is_whole

@@ -38,7 +38,7 @@ def with_running(
     values up to and including the row. ``previous`` adds values of the row before, and needs an
     ascending ``order`` of plain columns.
 
-    ``block`` is a cheap guess at the blocks: any column that never falls along ``order``, such
+    ``block`` is a cheap guess at the blocks: any integer that never falls along ``order``, such
     as a stretch of ids. Its block sizes are measured. If they are too uneven, or there is no
     guess, the rows are range-partitioned instead, at the price of a shuffle and a checkpoint.
     """
@@ -51,11 +51,20 @@ def with_running(
             *(F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()),
         )
 
-    summary = None
+    def widen(summary: DataFrame) -> DataFrame:
+        return summary.groupBy(F.shiftright(_BLOCK, 1).alias(_BLOCK), *by).agg(
+            *(F.sum(name).alias(name) for name in (_ROWS, *sums)),
+            *(F.max_by(name, summary[_BLOCK]).alias(name) for name in previous),
+        )
+
     if block is not None:
+        summary = materialize(summarise(rows.withColumn(_BLOCK, block)))
+        most_rows, most_blocks = _measure(summary, by)
+        while most_rows <= max_block_rows < most_blocks:
+            block, summary = F.shiftright(block, 1), materialize(widen(summary))
+            most_rows, most_blocks = _measure(summary, by)
         blocked = rows.withColumn(_BLOCK, block)
-        summary = materialize(summarise(blocked))
-    if summary is None or not _is_balanced(summary, by, max_block_rows):
+    if block is None or most_rows > max_block_rows:
         blocked = range_blocks(rows, [*by, *order])
         summary = summarise(blocked)
 
@@ -93,9 +102,11 @@ def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
 
-def _is_balanced(summary: DataFrame, by: Sequence[str], limit: int) -> bool:
-    largest = summary.groupBy(*by).agg(F.greatest(F.max(_ROWS), F.count("*")).alias("size"))
-    return largest.where(F.col("size") > limit).isEmpty()
+def _measure(summary: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """The most rows in one block, and the most blocks in one group."""
+    groups = summary.groupBy(*by).agg(F.max(_ROWS).alias(_ROWS), F.count("*").alias("blocks"))
+    most_rows, most_blocks = groups.agg(F.max(_ROWS), F.max("blocks")).first()
+    return most_rows or 0, most_blocks or 0
 
 
 def with_position(

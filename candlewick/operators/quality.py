@@ -90,7 +90,8 @@ def id_gaps(ticks: DataFrame) -> DataFrame:
     """The runs of ids missing from each symbol's sequence, with the trade times on either side.
 
     Bitmaps show which ids have both neighbours. Only the others can border a gap, so only they
-    are grouped for their times and put in order.
+    are grouped for their times and put in order. Adaptive execution splits the join if one trade
+    was replayed without end.
     """
     has_lower = _is_marked(F.shiftleft("bits", 1))
     has_higher = _is_marked(F.shiftrightunsigned("bits", 1))

@@ -30,7 +30,6 @@ from candlewick.functions.numbers import (
 from candlewick.operators import bars
 from candlewick.operators.joins import stack
 from candlewick.operators.messages import priced
-from candlewick.sources.scratch import materialize
 
 
 class Chart(NamedTuple):
@@ -143,16 +142,6 @@ def day_stats(ticks: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def _day_figures() -> list[Column]:
-    return named(
-        volume=F.sum("volume"),
-        minprice=F.min("low"),
-        maxprice=F.max("high"),
-        totalprice=F.sum("dollar"),
-        trades=F.sum("trades"),
-    )
-
-
 def rolling_day_stats(ticks: DataFrame) -> DataFrame:
     """The 24-hour figures as they stood at every whole hour.
 
@@ -162,7 +151,15 @@ def rolling_day_stats(ticks: DataFrame) -> DataFrame:
     window_ends = F.explode(F.sequence(start + HOUR_MS, start + DAY_MS, F.lit(HOUR_MS)))
     hours = bars.make_bars(bars.timed(ticks), "hour", ["high", "low", *bars.VOLUME_MEASURES])
     copies = hours.withColumn("end_ms", window_ends)
-    return copies.groupBy("symbol", to_time(F.col("end_ms")).alias("as_of")).agg(*_day_figures())
+    return copies.groupBy("symbol", to_time(F.col("end_ms")).alias("as_of")).agg(
+        *named(
+            volume=F.sum("volume"),
+            minprice=F.min("low"),
+            maxprice=F.max("high"),
+            totalprice=F.sum("dollar"),
+            trades=F.sum("trades"),
+        )
+    )
 
 
 def trade_counts(ticks: DataFrame) -> DataFrame:
@@ -177,35 +174,42 @@ def trade_counts(ticks: DataFrame) -> DataFrame:
 def dashboard(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """All five reports, labelled in ``report``, from one scan of the last week's trades.
 
-    The scan keeps minute bars for the last day and hour bars before it, and holds the rows that
-    may enter a candle apart from those that only count as volume.
+    Minute bars are kept apart by whether they lie in the last day and whether their trades may
+    enter a candle. Each is then copied to its bucket in every report that it counts in.
     """
     day_ms = CHARTS["minute"].cutoff_ms(as_of)
+    week = bars.traded_within(bars.timed(ticks), CHARTS["hour"].cutoff_ms(as_of))
     flags = named(
         last_day=bucket_ms(F.col("trade_ms"), "second") >= day_ms,
         in_candle=all_present("trade_id", "price"),
     )
-    week = bars.traded_within(bars.timed(ticks), CHARTS["hour"].cutoff_ms(as_of))
-    start = F.col("start_ms")
-    coarse_start = F.when(F.col("last_day"), start).otherwise(floor_ms(start, "hour"))
+    last_day, in_candle, minute = F.col("last_day"), F.col("in_candle"), F.col("start_ms")
+    buckets = {
+        "candles_hour": F.when(in_candle, floor_ms(minute, "hour")),
+        "candles_minute": F.when(in_candle & last_day, minute),
+        "volume_hour": floor_ms(minute, "hour"),
+        "volume_minute": F.when(last_day, minute),
+        "day_stats": F.when(last_day, day_ms),
+    }
     minutes = bars.partial_bars(week, "minute", bars.ALL_MEASURES, flags)
-    coarse = minutes.withColumn("start_ms", coarse_start)
-    parts = materialize(bars.merge_bars(coarse, by=["last_day", "in_candle"]))
-    day = parts.where("last_day")
-
-    def chart(kind: str, grain: str, source: DataFrame, columns: list[Column]) -> DataFrame:
-        shown = bars.newest(bars.roll_up(source, grain), CHARTS[grain].buckets)
-        report = F.lit(f"{kind}_{grain}").alias("report")
-        return shown.select(report, "symbol", bars.start_time(), *columns)
-
-    reports = []
-    for grain, source in (("hour", parts), ("minute", day)):
-        reports.append(chart("candles", grain, source.where("in_candle"), bars.candle_prices()))
-        reports.append(chart("volume", grain, source, [F.col("volume"), bars.mean_price()]))
-    figures = (
-        day.groupBy("symbol")
-        .agg(*_day_figures())
-        .withColumnsRenamed({"minprice": "low", "maxprice": "high"})
-        .withColumns({"report": F.lit("day_stats"), "time": to_time(F.lit(day_ms))})
+    merged = bars.merge_into(minutes, "report", buckets)
+
+    report = F.col("report")
+    is_candle, is_volume = report.startswith("candles"), report.startswith("volume")
+    is_stats, is_hourly = report == "day_stats", report.endswith("hour")
+    shown = F.when(is_hourly, CHARTS["hour"].buckets).otherwise(CHARTS["minute"].buckets)
+    return bars.newest(merged, shown, by=["report"]).select(
+        report,
+        "symbol",
+        bars.start_time(),
+        *named(
+            open=F.when(is_candle, F.col("first.price")),
+            high=F.when(~is_volume, F.col("high")),
+            low=F.when(~is_volume, F.col("low")),
+            close=F.when(is_candle, F.col("last.price")),
+            volume=F.when(~is_candle, F.col("volume")),
+            volumeprice=F.when(is_volume, bars.mean_price()),
+            totalprice=F.when(is_stats, F.col("dollar")),
+            trades=F.when(is_stats, F.col("trades")),
+        ),
     )
-    return stack([*reports, figures])

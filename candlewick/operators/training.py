@@ -131,7 +131,7 @@ def with_fit(jobs: DataFrame, seed: Column) -> DataFrame:
             "error_log": [{"iter": str(index), "err": repr(error)} for index, error in logged],
             "iterations_run": len(errors) - 1,
             "initial_error": errors[0],
-            "final_error": min(errors),
+            "final_error": min(errors[1:]),
             "runtime_ms": int((time.perf_counter() - began) * 1000),
         }
 

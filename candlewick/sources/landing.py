@@ -66,6 +66,7 @@ def read_collected(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _new_files(spark: SparkSession, landing: str) -> DataStreamReader:
+    """Spark skips a file dated a week before the newest seen, so land files with fresh times."""
     Folder(spark, landing).create()
     return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(spark))
 

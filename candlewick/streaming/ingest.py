@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.clock import time_literal, to_date, utc_now
 from candlewick.functions.columns import all_present
-from candlewick.functions.json_text import is_one_value
 from candlewick.operators import messages
 from candlewick.sources import landing
 from candlewick.sources.store import Table
@@ -40,7 +39,7 @@ class Collector(StreamJob):
         self.set_aside = Table(spark, self.path("set_aside"), SCHEMAS["feed_messages"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("is_json", is_one_value(F.col("message")))
+        return stream.withColumn("is_json", messages.is_json(F.col("message")))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -110,7 +109,11 @@ class TradeStore(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             typed = messages.with_trade_columns(rows.where("reason IS NULL"))
-            self.trades.append(typed.withColumn("trade_date", to_date(F.col("trade_ms"))), batch)
+            dated = typed.withColumn("trade_date", to_date(F.col("trade_ms")))
+            # Only late trades are shuffled; every task would leave a tiny file in each old date.
+            is_late = ~F.col("trade_date").eqNullSafe(F.col("loaded_at").cast("date"))
+            late = dated.where(is_late).hint("rebalance", "trade_date")
+            self.trades.append(dated.where(~is_late).union(late), batch)
             self.quarantine.append(rows.where("reason IS NOT NULL"), batch)
 
     def read(self) -> DataFrame:

@@ -54,6 +54,13 @@ def test_one_pass_lowers_the_error_at_any_rate(series, rate):
     assert errors[1] < errors[0]
 
 
+def test_one_pass_lowers_the_error_even_on_noise():
+    for seed in range(100):
+        noise = np.random.default_rng(seed).integers(0, 2, (11, 4)).astype(float)
+        _, errors = lstm.fit(noise, options(iterations=1, hidden_layers=[1]), seed)
+        assert errors[1] < errors[0]
+
+
 def test_the_seed_decides_the_network():
     first, again, other = (lstm.dump(lstm.fit(WAVE, options(), seed)[0]) for seed in (1, 1, 2))
     assert first == again != other

@@ -44,6 +44,21 @@ def test_values_of_the_wrong_kind_are_rejected_not_coerced(spark):
     assert_same_rows(rejected.drop("loaded_at"), expected)
 
 
+def test_layout_and_spacing_never_change_what_is_read(spark):
+    whole = record(message(GOLDEN_TICKS[0]))
+    # Every way of damaging one character of a made-up record.
+    damaged = [
+        whole[:place] + mark + whole[place + 1 :]
+        for place in range(len(whole))
+        for mark in ["", "0", ",", '"', ".", "e", "\\", "}", "\n"]
+    ]
+    as_sent, spaced = (
+        messages.parse_payloads(raw_rows(spark, [gap + text for text in damaged])).drop("payload")
+        for gap in ("", " ")
+    )
+    assert as_sent.collect() == spaced.collect()
+
+
 def test_golden_candles_in_both_conventions(spark):
     ticks = frame(spark, "trade_ticks", GOLDEN_TICKS)
     assert_same_rows(

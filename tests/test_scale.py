@@ -6,19 +6,19 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators import bars, ordering
+from candlewick.operators import bars, catalog, ordering
 from candlewick.operators.joins import spread_join
 from candlewick.plans import ingest, market, quality, registry, scoring
 from candlewick.sources.tables import stream_table
 from candlewick.streaming.ingest import TradeStore
-from tests.samples import NOW_MS
+from tests.samples import NOW_MS, frame, model
 from tests.support import assert_same_rows
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame):
-        frame.explain("formatted")
+    def explain(rows):
+        rows.explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -37,8 +37,12 @@ def nodes(plan: str) -> list[str]:
     return re.findall(r"(?m)^\(\d+\) (\w+)", plan)
 
 
-@pytest.mark.parametrize("blocks", ["even", "too large", "sampled"])
-def test_running_columns_equal_one_pass_over_each_group(uncoalesced, blocks):
+@pytest.mark.parametrize(
+    ("block_bits", "limit"),
+    [(4, 1000), (4, 50), (0, 160), (None, 1000)],
+    ids=["even blocks", "too large", "too many", "no guess"],
+)
+def test_running_columns_equal_one_pass_over_each_group(uncoalesced, block_bits, limit):
     values = {"hot": sorted([*range(200), *[77] * 150]), "rare": [5]}
     rows = uncoalesced.createDataFrame(
         [(key, value) for key in values for value in values[key]], "key string, value long"
@@ -50,8 +54,8 @@ def test_running_columns_equal_one_pass_over_each_group(uncoalesced, blocks):
         ["value"],
         sums={"total": F.col("value")},
         previous={"before": thirds},
-        block=None if blocks == "sampled" else F.shiftright("value", 4),
-        max_block_rows=50 if blocks == "too large" else 1000,
+        block=None if block_bits is None else F.shiftright("value", block_bits),
+        max_block_rows=limit,
     )
     expected = [
         (key, value, index + 1, total, group[index - 1] if index and group[index - 1] % 3 else None)
@@ -84,6 +88,19 @@ def test_a_spread_join_equals_a_plain_join_and_spreads_a_hot_key(uncoalesced, ho
     assert tasks.agg(F.max("count")).first()[0] < 2000
 
 
+def test_plain_joins_on_content_are_split_where_they_are_skewed(uncoalesced, plan_of):
+    uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    uncoalesced.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    uncoalesced.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    guesses = uncoalesced.range(40_000, numPartitions=8).selectExpr(
+        "id AS guess_id", "'AAA' AS symbol", "string(if(id < 50, id, 0)) AS model"
+    )
+    models = frame(uncoalesced, "models", [model(i, str(i), identifier="x") for i in range(50)])
+    pairs = catalog.model_detail(models, guesses, "%")
+    assert len(pairs.collect()) == 40_000
+    assert "skew=true" in plan_of(pairs)
+
+
 @pytest.mark.parametrize("query", [market.day_stats, quality.dedupe_trades, quality.ingest_lag])
 def test_trades_are_reduced_before_their_only_shuffle(spark, odd_data, plan_of, query):
     steps = nodes(plan_of(query(spark, odd_data.path)))
