@@ -51,7 +51,7 @@ def split_notional(notional: Column) -> tuple[Column, Column]:
     """A notional as whole thousandths and the rest.
 
     A decimal of sixteen places leaves little room for a sum. Summed apart, the two parts stay
-    exact for any number of trades; ``join_notional`` puts the sums together.
+    exact over billions of trades; ``join_notional`` puts the sums together.
     """
     thousandths = F.floor(notional, F.lit(3))
     return thousandths, (notional - thousandths).cast("decimal(16,16)")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import first_failure
 from candlewick.functions.json_text import content_hash
+from candlewick.functions.numbers import finite
 
 OPTION_TYPES = {
     "learning_rate": "double",
@@ -52,12 +53,12 @@ def options_fault(ops: Column) -> Column:
     layers = ops["hidden_layers"]
     checks = {
         "options are missing": ops.isNotNull(),
-        "error_thresh is missing": ops["error_thresh"].isNotNull(),
+        "error_thresh must be a number": finite(ops["error_thresh"]).isNotNull(),
         "hidden_layers must list positive sizes": (F.array_size(layers) > 0)
         & F.forall(layers, lambda size: size > 0),
     }
     for name in ("learning_rate", "iterations", "log_period", "norm"):
-        checks[f"{name} must be positive"] = ops[name] > 0
+        checks[f"{name} must be positive"] = finite(ops[name].cast("double")) > 0
     return first_failure(checks)
 
 

@@ -34,4 +34,5 @@ class TradeHistory:
             {"source": F.lit(source), "trade_date": to_date(F.col("trade_ms"))}
         )
         # Rebalancing gathers each date into few files, and splits a busy date over many tasks.
-        self.table.append(dated.hint("rebalance", "trade_date"))
+        by_date = dated.hint("rebalance", "trade_date")
+        self.table.append(by_date.sortWithinPartitions("trade_date", "trade_ms"))

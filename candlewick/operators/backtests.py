@@ -1,6 +1,6 @@
-"""Judging networks on candles they have not seen."""
+"""Testing networks on candles they have not seen."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,7 +42,7 @@ def _outcomes(origin_ms: Column) -> Column:
 def _close_errors(context: Column) -> list[Column]:
     """The mean miss on ``outcomes`` of ``predicted``, and of holding the context's last close."""
 
-    def mean_miss(guess) -> Column:
+    def mean_miss(guess: Callable[[Column], Column]) -> Column:
         misses = F.transform("outcomes", lambda real: F.abs(guess(real["step"]) - real["close"]))
         return F.aggregate(misses, F.lit(0.0), lambda x, y: x + y) / F.array_size("outcomes")
 

@@ -168,8 +168,8 @@ def payload_fault() -> Column:
 
 def rejected_payloads(raw: DataFrame) -> DataFrame:
     """The raw rows that cannot become a priced trade, each with the first reason that applies."""
-    judged = parse_payloads(raw, PRICED_FIELDS).where(~all_present(*PRICED_FIELDS))
-    return judged.select(*raw.columns, payload_fault().alias("reason"))
+    faulty = parse_payloads(raw, PRICED_FIELDS).where(~all_present(*PRICED_FIELDS))
+    return faulty.select(*raw.columns, payload_fault().alias("reason"))
 
 
 def to_record(message: Column) -> Column:

@@ -13,7 +13,6 @@ from candlewick.functions.clock import (
     HOUR_MS,
     bucket_ms,
     epoch_ms,
-    floor_ms,
     time_of_day,
     time_text,
     to_ms,
@@ -174,25 +173,25 @@ def trade_counts(ticks: DataFrame) -> DataFrame:
 def dashboard(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """All five reports, labelled in ``report``, from one scan of the last week's trades.
 
-    Minute bars are kept apart by whether they lie in the last day and whether their trades may
-    enter a candle. Each is then copied to its bucket in every report that it counts in.
+    The scan makes hour bars, split by the minute within the last day and by whether their trades
+    may enter a candle. Each is then copied to its bucket in every report that it counts in.
     """
-    day_ms = CHARTS["minute"].cutoff_ms(as_of)
+    day_ms, trade_ms = CHARTS["minute"].cutoff_ms(as_of), F.col("trade_ms")
     week = bars.traded_within(bars.timed(ticks), CHARTS["hour"].cutoff_ms(as_of))
-    flags = named(
-        last_day=bucket_ms(F.col("trade_ms"), "second") >= day_ms,
+    splits = named(
+        minute_ms=F.when(bucket_ms(trade_ms, "second") >= day_ms, bucket_ms(trade_ms, "minute")),
         in_candle=all_present("trade_id", "price"),
     )
-    last_day, in_candle, minute = F.col("last_day"), F.col("in_candle"), F.col("start_ms")
+    hour, minute, in_candle = F.col("start_ms"), F.col("minute_ms"), F.col("in_candle")
     buckets = {
-        "candles_hour": F.when(in_candle, floor_ms(minute, "hour")),
-        "candles_minute": F.when(in_candle & last_day, minute),
-        "volume_hour": floor_ms(minute, "hour"),
-        "volume_minute": F.when(last_day, minute),
-        "day_stats": F.when(last_day, day_ms),
+        "candles_hour": F.when(in_candle, hour),
+        "candles_minute": F.when(in_candle, minute),
+        "volume_hour": hour,
+        "volume_minute": minute,
+        "day_stats": F.when(minute.isNotNull(), day_ms),
     }
-    minutes = bars.partial_bars(week, "minute", bars.ALL_MEASURES, flags)
-    merged = bars.merge_into(minutes, "report", buckets)
+    parts = bars.partial_bars(week, "hour", bars.ALL_MEASURES, splits)
+    merged = bars.merge_into(parts, "report", buckets)
 
     report = F.col("report")
     is_candle, is_volume = report.startswith("candles"), report.startswith("volume")

@@ -48,14 +48,14 @@ def _count(text: Column) -> Column:
 def _submissions(
     rows: DataFrame, id_column: str, submitted: Column, checks: dict[str, Column]
 ) -> DataFrame:
-    judged = rows.select(
+    checked = rows.select(
         F.col(id_column).alias("source_id"),
         "submitted_at",
         "symbol",
         submitted.alias("submitted"),
         computed_once(ops=F.col("ops"), reason=first_failure(checks)),
     )
-    return judged.withColumn("ops", F.when(F.col("reason").isNull(), F.col("ops")))
+    return checked.withColumn("ops", F.when(F.col("reason").isNull(), F.col("ops")))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

@@ -5,14 +5,12 @@ Those from the library's collector end each record with a terminator that JSON c
 they read back exactly, whatever a message holds.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -28,6 +26,9 @@ FLUSH_BYTES = 5 * 1024 * 1024
 # The ASCII record separator, then a line break for human readers.
 _TERMINATOR = "\x1e\n"
 
+# A name that neither leaves the folder nor is hidden from Spark.
+_PLAIN_NAME = r"\A(?![._])[\p{L}\p{N}_.-]+\z"
+
 _MAX_BROADCAST_WINDOWS = 1_000_000
 
 
@@ -77,34 +78,53 @@ def stream_collected(spark: SparkSession, landing: str) -> DataFrame:
     return lines.select("_metadata.file_name", F.col("value").alias("payload"))
 
 
+def _delivered_name() -> Column:
+    """A delivered file's own name, or that of the ``file_name=`` folder that stands for it."""
+    folder_name = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
+    return F.coalesce(F.nullif(folder_name, F.lit("")), "_metadata.file_name").alias("file_name")
+
+
 def stream_delivered(spark: SparkSession, landing: str) -> DataFrame:
     """Undelimited files as a stream of ``file_name`` and ``body``, which the flush size bounds."""
     files = _new_files(spark, landing).text(landing, wholetext=True)
-    return files.select("_metadata.file_name", F.col("value").alias("body"))
+    return files.select(_delivered_name(), F.col("value").alias("body"))
 
 
 def deliver_files(announcements: DataFrame, landing: str) -> None:
     """Put each announced ``body`` into the landing folder under its ``file_name``, once.
 
-    Spark's writers cannot name their files, so the tasks write through Arrow's file systems. A
-    file appears whole, and one that is already there is left alone.
+    A file appears whole, and one that is already there is left alone.
     """
     folder = Folder(announcements.sparkSession, landing)
     folder.create()
-    uri = quote(re.sub("^s3a:", "s3:", folder.uri), safe=":/@")
+    name = F.col("file_name")
+    refusal = F.raise_error(F.concat(F.lit("not a plain file name: "), name))
+    plain_name = F.when(name.rlike(_PLAIN_NAME), name).otherwise(refusal).alias("file_name")
+    files = announcements.select(plain_name, "body")
+    if folder.uri.startswith("file:"):
+        _write_to_mount(files, folder.uri.removeprefix("file:"))
+    else:
+        _write_as_folders(files, folder)
+
+
+def _write_to_mount(files: DataFrame, root: str) -> None:
+    """On a mounted file system, tasks write the files themselves."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"], strict=True):
-                if not re.fullmatch(r"(?![._])[\w.-]+", name):
-                    raise ValueError(f"not a plain file name: {name!r}")
-                if not store.get_file_info(f"{root}/{name}").is_file:
-                    hidden = f"{root}/_writing-{uuid.uuid4().hex}"
-                    with store.open_output_stream(hidden, compression=None) as file:
-                        file.write(body.as_buffer())
-                    store.move(hidden, f"{root}/{name}")
+                if not Path(root, name).exists():
+                    hidden = Path(root, f"_writing-{uuid.uuid4().hex}")
+                    hidden.write_bytes(body.as_buffer())
+                    hidden.rename(Path(root, name))
             yield batch.select(["file_name"])
 
-    written = announcements.select("file_name", "body").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    files.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+
+def _write_as_folders(files: DataFrame, folder: Folder) -> None:
+    """Elsewhere only Spark's writer has access. It cannot name files, so each gets a folder."""
+    listing = files.sparkSession.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
+    new = files.join(listing.select(_delivered_name()), "file_name", "left_anti")
+    with folder.publishing(f"delivery-{uuid.uuid4().hex}") as hidden:
+        new.dropDuplicates(["file_name"]).write.partitionBy("file_name").text(folder.child(hidden))

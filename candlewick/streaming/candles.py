@@ -92,10 +92,11 @@ class LiveVolumeBars(StreamJob):
 class LiveCandles(StreamJob):
     """Publishes minute candles from bounded state, dropping trades that load too late.
 
-    Lateness is judged per row, by ``loaded_at``, so the result does not depend on where batches
-    end. The watermark only frees state. It follows the earlier of trade time and arrival, or one
-    trade stamped in the future would close every open candle. Such a trade is held in a part of
-    its candle under its arrival minute, and ``read`` merges the parts.
+    Ticks must come in order of ``loaded_at``. That column decides each row's lateness, so the
+    result does not depend on where batches end, and the watermark only frees state. It follows the
+    earlier of trade time and arrival, or one trade stamped in the future would close every open
+    candle. Such a trade is held in a part of its candle under its arrival minute, and ``read``
+    merges the parts.
     """
 
     output_mode = "update"

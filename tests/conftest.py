@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
+        # A view of the local disk that only Hadoop can open, standing in for a cluster's storage.
+        "spark.hadoop.fs.viewfs.mounttable.shared.link./disk": "file:///",
         "spark.driver.memory": "4g",
         # Tiny inputs end before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -192,6 +192,7 @@ def _odd_ticks(draw: random.Random) -> list[dict]:
 
 
 def _odd_messages(ticks: list[dict]) -> list[str | None]:
+    """Made-up messages, followed by some that are broken on purpose."""
     row = tick(7, epoch_ms(datetime(2024, 3, 12, 12)) - 500, 2.5, 0.002)
     changes = [{"p": junk} for junk in ["", "n/a", "1,5", 3, 2.5e-05, "9999999999.99999999"]]
     changes += [{"q": "n/a"}, {"q": 4.5}, {"note": 'relay }{"hop":2} über 中継' * 40}]
@@ -263,6 +264,7 @@ def _odd_registry() -> dict[str, list[dict]]:
 
 
 def _odd_submissions() -> dict[str, list[dict]]:
+    """Made-up forms and documents, most of them mistyped on purpose."""
     form = {"symbol": "AAA", "model_name": "it's \"new\"", "email": "someone@example.invalid"}
     form |= {"learn_rate": "0.7", "error_thresh": "3", "iterations": "50", "hidden_layers": "6,4"}
     typed = {

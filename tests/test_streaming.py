@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlewick.functions.clock import HOUR_MS, MINUTE_MS
+from candlewick.operators.bars import minute_prices
 from candlewick.plans import ingest_sql, live_sql, quality_sql
 from candlewick.plans.defaults import AS_OF
 from candlewick.sources import landing
@@ -18,6 +19,7 @@ from tests.samples import (
     GOLDEN_START,
     GOLDEN_TICKS,
     NOW_MS,
+    config,
     frame,
     message,
     model,
@@ -35,6 +37,17 @@ def replay_of(spark, data, table, folder: Path, spans=2) -> Replay:
     return Replay(read_table(spark, data.path, table), ARRIVAL[table], str(folder / "input"), spans)
 
 
+def run_with_a_crash(replay: Replay, new_job, writes=1):
+    """Run two batches, restarting the job for each, and once more after a crash in the second."""
+    replay.release()
+    assert not new_job().catch_up(replay.stream).isEmpty()
+    replay.release()
+    with crash_after(Table, "append", writes):
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            new_job().catch_up(replay.stream)
+    return new_job().catch_up(replay.stream)
+
+
 def feed_rows(texts, received=AS_OF):
     return [{"message_id": i, "received_at": received, "message": t} for i, t in enumerate(texts)]
 
@@ -59,19 +72,35 @@ def feed_rows(texts, received=AS_OF):
 def test_a_batch_that_is_cut_short_counts_once(
     spark, odd_data, tmp_path, job_type, table, statement
 ):
-    replay = replay_of(spark, odd_data, table, tmp_path)
     needs_guesses = job_type is forecasts.LiveForecastError
     extra = [read_table(spark, odd_data.path, "guesses")] if needs_guesses else []
+    replay = replay_of(spark, odd_data, table, tmp_path)
+    result = run_with_a_crash(replay, lambda: job_type(spark, str(tmp_path / "job"), *extra))
+    assert_matches_sql(result, odd_data, statement)
 
-    def restart():
-        return job_type(spark, str(tmp_path / "job"), *extra).catch_up(replay.stream)
 
-    replay.release()
-    assert not restart().isEmpty()
-    replay.release()
-    with crash_after(Table, "append"), pytest.raises(StreamingQueryException, match="crash"):
-        restart()
-    assert_matches_sql(restart(), odd_data, statement)
+def test_a_crash_does_not_change_the_refreshed_forecasts(spark, odd_data, tmp_path):
+    def job(folder):
+        models = read_table(spark, odd_data.path, "models")
+        return forecasts.LiveForecastRefresh(spark, str(tmp_path / folder), models)
+
+    in_one_batch = job("whole").catch_up(stream_table(spark, odd_data.path, "trade_ticks"))
+    replay = replay_of(spark, odd_data, "trade_ticks", tmp_path)
+    assert_same_rows(run_with_a_crash(replay, lambda: job("crashed")), in_one_batch)
+
+
+def test_a_crash_does_not_change_what_the_live_queue_trains(spark, tmp_path):
+    configs = frame(spark, "train_ops", [config(1, days_ago=9), config(2), config(3, norm=0.0)])
+    history = minute_prices(frame(spark, "trade_ticks", wave_ticks(30)))
+
+    def job(folder):
+        return forecasts.LiveTrainQueue(spark, str(tmp_path / folder), lambda: history, AS_OF)
+
+    in_one_batch = job("whole").backfill(configs, "created_at", min_batches=1)
+    replay = Replay(configs, "created_at", str(tmp_path / "input"), 2)
+    resumed = run_with_a_crash(replay, lambda: job("crashed"), writes=2)
+    columns = ("config_id", "status", "model_id", "model", "final_error", "steps")
+    assert_same_rows(resumed.select(*columns), in_one_batch.select(*columns))
 
 
 def test_the_market_path_runs_its_stages_side_by_side_and_resumes(spark, odd_data, tmp_path):
@@ -108,12 +137,13 @@ def test_a_busy_window_is_split_into_files_near_the_size_limit(spark, tmp_path):
     assert all(35_000 < size < 57_000 for size in sizes)
 
 
-def test_the_loader_takes_only_new_files_and_quarantines_broken_pieces(spark, tmp_path):
+@pytest.mark.parametrize("root", ["", "viewfs://shared/disk"], ids=["mounted", "hadoop only"])
+def test_the_loader_takes_only_new_files_and_quarantines_broken_pieces(spark, tmp_path, root):
     records = [record(message(row)) for row in GOLDEN_TICKS]
     first = {"file_name": "first", "body": "".join(records)}
     # Cut off at both ends on purpose.
     second = {"file_name": "second", "body": "\r\n".join(records)[20:-20]}
-    folder, loader = str(tmp_path / "landing"), ingest.Loader(spark, str(tmp_path / "loader"))
+    folder, loader = f"{root}{tmp_path}/landing", ingest.Loader(spark, f"{root}{tmp_path}/loader")
     for announced in ([first], [first, second, second]):
         landing.deliver_files(frame(spark, "landed_files", announced), folder)
         raw = loader.load(folder)

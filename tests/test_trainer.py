@@ -56,10 +56,12 @@ def test_the_queue_resumes_after_a_crash_without_repeats(spark, registry, writes
 def test_impossible_configurations_are_recorded_and_do_not_block_others(spark, registry):
     logged = config(3, iterations=5, log_period=2, error_thresh=0.0)
     configs = [config(1, hidden_layers=[2**31 - 1]), config(2, norm=1e-308), logged]
+    configs += [config(4, learning_rate=float("inf")), config(5, error_thresh=float("nan"))]
     registry.create(train_ops=frame(spark, "train_ops", configs))
     trainer.run_queue(registry, candles_of(spark, wave_ticks(40)), AS_OF, horizon=None)
     outcomes = rows_by(trainer.outcomes(registry), "config_id")
-    assert [outcomes[key]["status"] for key in (1, 2, 3)] == ["failed", "failed", "trained"]
+    statuses = {key: row["status"] for key, row in outcomes.items()}
+    assert statuses == dict.fromkeys([1, 2, 4, 5], "failed") | {3: "trained"}
     assert "weights" in outcomes[1]["failure"]
     (saved,) = rows_of(registry.models.read())
     assert saved["ops"] == logged["ops"]
