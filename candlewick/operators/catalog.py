@@ -4,9 +4,6 @@ No id links the three tables; they match by content. A model belongs to the conf
 its ``symbol`` and ``ops``. Struct equality is the rule needed there: null fields are equal, and a
 null struct matches nothing. A guess belongs to the models with its ``symbol`` and ``model`` text,
 which is compared by hash so that the weights stay out of the shuffle.
-
-Where equal content yields every combination, either side may hold the hot key. Those joins are
-plain joins of narrow rows, which adaptive execution splits on whichever side is skewed.
 """
 
 from collections.abc import Sequence
@@ -19,7 +16,7 @@ from candlewick.functions.columns import all_present, list_length, named, sorted
 from candlewick.functions.json_text import content_hash
 from candlewick.functions.networks import error_rates, is_usable
 from candlewick.functions.options import display_name, layers_label
-from candlewick.operators.joins import spread_join
+from candlewick.operators.joins import spread_join, tiled_join
 from candlewick.operators.ordering import with_position
 from candlewick.sources.scratch import materialize
 
@@ -40,6 +37,11 @@ def with_model_hash(rows: DataFrame) -> DataFrame:
     return rows.where(all_present("model")).withColumn("model_hash", model_hash)
 
 
+def with_their_models(guesses: DataFrame, models: DataFrame) -> DataFrame:
+    """Each hashed guess once for every hashed model that has its network."""
+    return tiled_join(guesses, models, SAME_NETWORK, salts=(["guess_id"], ["model_id"]))
+
+
 def waiting(configs: DataFrame) -> DataFrame:
     """The configurations that are yet to be trained."""
     return configs.where(F.col("train"))
@@ -145,7 +147,7 @@ def model_inventory(models: DataFrame) -> DataFrame:
 def model_detail(models: DataFrame, guesses: DataFrame, pattern: str) -> DataFrame:
     """The diagram and weights of the models that match a pattern, once per forecast of theirs."""
     forecasts = with_model_hash(guesses).select(*SAME_NETWORK, "guess_id")
-    pairs = with_model_hash(identifier_like(models, pattern)).join(forecasts, SAME_NETWORK)
+    pairs = with_their_models(forecasts, with_model_hash(identifier_like(models, pattern)))
     return pairs.select("model_id", "guess_id", "symbol", "ops.identifier", "svg", "model")
 
 
@@ -158,9 +160,9 @@ def lineage(guesses: DataFrame, models: DataFrame, configs: DataFrame) -> DataFr
         *SAME_NETWORK, "model_id", "ops", _created("trained_at")
     )
     queued = configs.select(*SAME_OPTIONS, "config_id", "train", _created("queued_at"))
+    made_by = materialize(with_their_models(forecasts, networks))
     paths = (
-        forecasts.join(networks, SAME_NETWORK)
-        .join(queued, SAME_OPTIONS)
+        tiled_join(made_by, queued, SAME_OPTIONS, salts=(["guess_id", "model_id"], ["config_id"]))
         .withColumn("identifier", F.col("ops.identifier"))
         .drop("ops", "model_hash")
     )

@@ -6,6 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.sources.scratch import materialize
+
+# One task pairs about this many rows of a key with as many on the other side.
+TILE_ROWS = 500
+_MAX_BROADCAST_KEYS = 100_000
+
 _LANE = "_lane"
 
 
@@ -51,3 +57,37 @@ def spread_join(
     if costly:
         salted, copies = spread(salted, *keys), spread(copies, *keys).hint("merge")
     return salted.join(copies, keys, how).drop(_LANE)
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    salts: tuple[Sequence[str], Sequence[str]],
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Inner equi-join for keys that may be hot on either side, or on both.
+
+    A key's matches form a grid, its left rows down and its right rows across. Large grids are cut
+    into tiles by the hash of each side's ``salts``, and the tiles go to different tasks. Adaptive
+    skew handling goes by the bytes that enter a join, so it misses a small group that multiplies.
+    """
+    axes = ("_down", "_across")
+    sides = dict(zip(axes, (left, right), strict=True))
+    marked = stack(rows.select(*on, F.lit(True).alias(axis)) for axis, rows in sides.items())
+    tiles = ((F.floor(F.count(axis) / tile_rows) + 1).alias(axis) for axis in axes)
+    hot = materialize(marked.groupBy(*on).agg(*tiles).where("_down * _across > 1"))
+    hot_keys = hot.count()
+    if not hot_keys:
+        return left.join(right, list(on))
+    if hot_keys <= _MAX_BROADCAST_KEYS:
+        hot = F.broadcast(hot)
+
+    def in_tiles(own: str, other: str, salt: Sequence[str]) -> DataFrame:
+        sized = sides[own].join(hot, list(on), "left").fillna(1, list(axes))
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*salt), F.col(own)))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return spread(copied, *on, *axes)
+
+    rights = in_tiles("_across", "_down", salts[1]).hint("merge")
+    return in_tiles("_down", "_across", salts[0]).join(rights, [*on, *axes]).drop(*axes)

@@ -12,7 +12,7 @@ from candlewick.functions.columns import all_present, list_length, named, sorted
 from candlewick.functions.networks import PRICES
 from candlewick.functions.numbers import CENTS
 from candlewick.operators.bars import start_time
-from candlewick.operators.catalog import SAME_NETWORK, with_model_hash
+from candlewick.operators.catalog import SAME_NETWORK, with_model_hash, with_their_models
 from candlewick.operators.joins import spread_join
 from candlewick.operators.ordering import with_running
 from candlewick.sources.scratch import materialize
@@ -49,7 +49,7 @@ def _model_names(models: DataFrame) -> DataFrame:
 
 def _named_steps(guesses: DataFrame, models: DataFrame) -> DataFrame:
     forecasts = with_model_hash(guesses).select(*SAME_NETWORK, "guess_id", "steps")
-    pairs = forecasts.join(_model_names(models), SAME_NETWORK)
+    pairs = with_their_models(forecasts, _model_names(models))
     return explode_steps(pairs, "model_id", "identifier")
 
 
@@ -61,7 +61,7 @@ def flatten_forecast(guesses: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def price_table(guesses: DataFrame, models: DataFrame) -> DataFrame:
-    """The table on a named model's page: each predicted minute's clock time and prices in cents."""
+    """The table on a named model's page: each predicted minute's clock time and rounded prices."""
     steps = _named_steps(guesses, models).where(all_present("identifier", "start_ms"))
     return steps.select(
         *_SAME_NAME,

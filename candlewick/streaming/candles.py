@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.clock import SECOND_MS, bucket_ms, to_date, to_ms, to_time
 from candlewick.functions.columns import all_present
@@ -125,6 +126,18 @@ class LiveCandles(StreamJob):
         parts = bars.partial_bars(watched, "minute", self._MEASURES, by=[minute_seen])
         return parts.withColumn("seen_ms", F.unix_millis("window.start")).drop("window")
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A batch without data would free state a little sooner, at the cost of a whole commit.
+        # The query copies the session's settings as it starts.
+        setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+        settings = stream.sparkSession.conf
+        before = settings.get(setting)
+        settings.set(setting, "false")
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.set(setting, before)
+
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         upsert_state(self.parts, rows, batch)
 

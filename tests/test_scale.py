@@ -6,12 +6,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators import bars, catalog, ordering
-from candlewick.operators.joins import spread_join
+from candlewick.operators import bars, ordering
+from candlewick.operators.joins import spread_join, tiled_join
 from candlewick.plans import ingest, market, quality, registry, scoring
 from candlewick.sources.tables import stream_table
 from candlewick.streaming.ingest import TradeStore
-from tests.samples import NOW_MS, frame, model
+from tests.samples import NOW_MS
 from tests.support import assert_same_rows
 
 
@@ -88,17 +88,17 @@ def test_a_spread_join_equals_a_plain_join_and_spreads_a_hot_key(uncoalesced, ho
     assert tasks.agg(F.max("count")).first()[0] < 2000
 
 
-def test_plain_joins_on_content_are_split_where_they_are_skewed(uncoalesced, plan_of):
-    uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    uncoalesced.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
-    uncoalesced.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
-    guesses = uncoalesced.range(40_000, numPartitions=8).selectExpr(
-        "id AS guess_id", "'AAA' AS symbol", "string(if(id < 50, id, 0)) AS model"
+@pytest.mark.parametrize("hot_rows", [(2000, 1), (1, 2000), (90, 90)])
+def test_a_tiled_join_equals_a_plain_join_and_spreads_either_side(uncoalesced, hot_rows):
+    left, right = (
+        uncoalesced.range(-5, count).selectExpr("nullif(least(id, 0), -1) AS key", f"id AS {name}")
+        for name, count in zip("ab", hot_rows, strict=True)
     )
-    models = frame(uncoalesced, "models", [model(i, str(i), identifier="x") for i in range(50)])
-    pairs = catalog.model_detail(models, guesses, "%")
-    assert len(pairs.collect()) == 40_000
-    assert "skew=true" in plan_of(pairs)
+    joined = tiled_join(left, right, ["key"], salts=(["a"], ["b"]), tile_rows=10)
+    expected = left.join(right, "key").collect()
+    assert_same_rows(joined, expected)
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] < len(expected) / 5
 
 
 @pytest.mark.parametrize("query", [market.day_stats, quality.dedupe_trades, quality.ingest_lag])

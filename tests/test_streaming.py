@@ -172,6 +172,16 @@ def test_a_very_late_trade_is_dropped_or_corrects_its_candle(spark, tmp_path, jo
     assert {(row.time, row.low) for row in result.collect()} == {(GOLDEN_START, low)}
 
 
+def test_closed_minutes_leave_the_state_of_live_candles(spark, tmp_path):
+    replay = Replay(frame(spark, "trade_ticks", wave_ticks(400)), "loaded_at", str(tmp_path), 4)
+    job = candles.LiveCandles(spark, str(tmp_path / "job"))
+    query = job.start(replay.stream, every="0 seconds")
+    replay.feed(query)
+    held = [state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators]
+    assert job.read().count() == 400
+    assert 100 <= max(held) < 115
+
+
 def test_only_symbols_whose_latest_candles_changed_get_a_new_forecast(spark, tmp_path):
     rows = wave_ticks(5) + wave_ticks(5, symbol="BBB")
     rows += [tick(9, NOW_MS - MINUTE_MS, 1.0, lag_ms=HOUR_MS)]
