@@ -148,8 +148,12 @@ def forecast(
     or symbol (``forecasting.symbol_networks``, ``symbol``).
     """
     run = f"per {per} at {epoch_ms(as_of)}, {horizon} steps from {context}"
+
+    def saved() -> DataFrame:
+        return registry.guesses.read().where(F.col("run") == run)
+
+    due = materialize(networks.join(saved(), per, "left_anti"))
     series = training.price_series(candles, context)
-    forecasts = forecasting.forecast(materialize(networks), per, series, epoch_ms(as_of), horizon)
-    stamped = materialize(forecasts.withColumn("created_at", time_literal(as_of)))
-    registry.save_forecasts(stamped, run, per)
-    return registry.guesses.read().where(F.col("run") == run)
+    forecasts = materialize(forecasting.forecast(due, per, series, epoch_ms(as_of), horizon))
+    registry.save_forecasts(forecasts.withColumn("created_at", time_literal(as_of)), run, per)
+    return saved()
