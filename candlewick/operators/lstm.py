@@ -8,6 +8,7 @@ Signals have the shape steps x features x sequences, so many sequences advance t
 import json
 import sys
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 from pyspark import cloudpickle
@@ -28,7 +29,9 @@ _HEADROOM = 6.0
 # Passes are cut into ever fewer, larger batches, which settles the error as a falling rate would.
 _FIRST_BATCHES = 32
 _LAST_BATCHES = 4
-_MAX_HALVINGS = 40
+
+# Keeps a solved read-out from leaning on tiny differences between units.
+_RIDGE = 1e-3
 
 
 def load(text: str) -> Network:
@@ -148,8 +151,11 @@ class _Adam:
     def __init__(self, hidden_layers: list[int], rate: float, seed: int):
         self.rate, self.random, self.updates = rate, np.random.default_rng(seed), 0
         shapes = weight_shapes(hidden_layers)
-        ends = np.cumsum([rows * columns for rows, columns in shapes])
-        self.flat, self.mean, self.square = np.zeros((3, ends[-1]))
+        ends = list(accumulate(rows * columns for rows, columns in shapes))
+        try:
+            self.flat, self.mean, self.square = np.zeros((3, ends[-1]))
+        except ValueError as error:
+            raise MemoryError(f"no array can hold {ends[-1]} weights") from error
         self.network = list(map(np.reshape, np.split(self.flat, ends[:-1]), shapes))
         for matrix in self.network:
             reach = 0.1 if matrix.shape[1] == 1 else np.sqrt(3 / matrix.shape[1])
@@ -177,6 +183,26 @@ def _rescaled(network: Network, centre: float, spread: float) -> Network:
     return [*first, *middle, out_w * spread, out_b * spread + centre]
 
 
+def _with_best_read_out(
+    network: Network, sequences: np.ndarray, mask: np.ndarray
+) -> tuple[float, Network]:
+    """The error and network with the better of its own read-out and a least-squares one."""
+    state: dict = {}
+    hidden = []
+    for candle in sequences[:-1]:
+        _step(network, candle, state)
+        hidden.append(state[len(state) - 1][0])
+    is_target = mask.ravel()
+    units, targets = np.hstack(hidden)[:, is_target], np.hstack(sequences[1:])[:, is_target]
+    unit_means, target_means = units.mean(1, keepdims=True), targets.mean(1, keepdims=True)
+    centred = units - unit_means
+    moments = centred @ centred.T + _RIDGE * np.eye(len(units))
+    out_w = np.linalg.solve(moments, centred @ (targets - target_means).T).T
+    read_outs = [network[-2:], [out_w, target_means - out_w @ unit_means]]
+    errors = [float(np.square(w @ units + b - targets).mean()) for w, b in read_outs]
+    return min(errors), [*network[:-2], *read_outs[np.argmin(errors)]]
+
+
 def fit(series: np.ndarray, options: dict, seed: int) -> tuple[Network, list[float]]:
     """The best network found for scaled candles, and the error before and after each pass.
 
@@ -187,25 +213,26 @@ def fit(series: np.ndarray, options: dict, seed: int) -> tuple[Network, list[flo
     centre = series.mean()
     spread = max(_HEADROOM * series.std(), 1e-4 * centre) or 1e-4
     standardised = (sequences - centre) / spread
-
-    def measure(adam: _Adam) -> tuple[float, Network]:
-        network = _rescaled(adam.network, centre, spread)
-        return mean_squared_error(network, sequences, mask), network
-
-    # A first pass that does not help is taken again with half the rate and half the batches. In
-    # the end that is one short step down the whole gradient, which must help.
-    for halvings in range(_MAX_HALVINGS):
-        adam = _Adam(options["hidden_layers"], options["learning_rate"] / 2**halvings, seed)
-        initial, _ = measure(adam)
-        adam.one_pass(standardised, mask, batches=max(1, _FIRST_BATCHES >> halvings))
-        lowest, best = measure(adam)
-        if lowest < initial:
-            break
+    adam = _Adam(options["hidden_layers"], options["learning_rate"], seed)
+
+    def measure() -> tuple[float, Network]:
+        return _with_best_read_out(_rescaled(adam.network, centre, spread), sequences, mask)
+
+    untrained = adam.flat.copy()
+    initial = mean_squared_error(_rescaled(adam.network, centre, spread), sequences, mask)
+    adam.one_pass(standardised, mask, _FIRST_BATCHES)
+    lowest, best = measure()
+    # If the first pass overshoots, its step is shortened until it helps. The rate never changes.
+    step = adam.flat - untrained
+    while lowest >= initial and (adam.flat != untrained).any():
+        step /= 2
+        adam.flat[:] = untrained + step
+        lowest, best = measure()
 
     errors = [initial, lowest]
     while lowest >= options["error_thresh"] and len(errors) <= options["iterations"]:
         adam.one_pass(standardised, mask, max(_LAST_BATCHES, _FIRST_BATCHES // len(errors)))
-        error, network = measure(adam)
+        error, network = measure()
         errors.append(error)
         if error < lowest:
             lowest, best = error, network

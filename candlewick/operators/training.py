@@ -25,9 +25,6 @@ from candlewick.sources.tables import ERROR_LOG
 TRAINING_CANDLES = 11_520
 MIN_CANDLES = 2
 
-# A larger network would not fit in a task or a table cell; asking for one is a recorded failure.
-MAX_WEIGHTS = 5_000_000
-
 _FIT = {
     "model": "string",
     "error_log": ERROR_LOG,
@@ -117,19 +114,21 @@ def with_fit(jobs: DataFrame, seed: Column) -> DataFrame:
         if prices is None:
             return {}
         options, began = json.loads(options_json), time.perf_counter()
-        if sum(r * c for r, c in lstm.weight_shapes(options["hidden_layers"])) > MAX_WEIGHTS:
-            return {"failure": f"the network has over {MAX_WEIGHTS} weights"}
         try:
             with np.errstate(over="raise", invalid="raise"):
                 series = prices.reshape(-1, lstm.FEATURES) / options["norm"]
                 network, errors = lstm.fit(series, options, row_seed % 2**63)
+            model = lstm.dump(network)
+        except MemoryError as error:
+            return {"failure": f"the network does not fit in memory: {error}"}
         except FloatingPointError as error:
             return {"failure": f"the numbers left the range of a double: {error}"}
-        logged = list(enumerate(errors))[:: options["log_period"]]
+        passes = len(errors) - 1
+        logged = [*range(0, passes, options["log_period"]), passes]
         return {
-            "model": lstm.dump(network),
-            "error_log": [{"iter": str(index), "err": repr(error)} for index, error in logged],
-            "iterations_run": len(errors) - 1,
+            "model": model,
+            "error_log": [{"iter": str(index), "err": repr(errors[index])} for index in logged],
+            "iterations_run": passes,
             "initial_error": errors[0],
             "final_error": min(errors[1:]),
             "runtime_ms": int((time.perf_counter() - began) * 1000),

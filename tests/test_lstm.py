@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from candlewick.functions.options import STARTER_OPTIONS
 from candlewick.operators import lstm
 from tests.samples import network_text, options
 
@@ -54,6 +55,34 @@ def test_one_pass_lowers_the_error_at_any_rate(series, rate):
     assert errors[1] < errors[0]
 
 
+@pytest.mark.parametrize("rate", [0.5, 1.0, 1000.0])
+def test_every_pass_runs_at_the_requested_rate_and_is_counted(monkeypatch, rate):
+    rates, one_pass = [], lstm._Adam.one_pass
+
+    def recorded(adam, *arguments):
+        rates.append(adam.rate)
+        one_pass(adam, *arguments)
+
+    monkeypatch.setattr(lstm._Adam, "one_pass", recorded)
+    _, errors = lstm.fit(WAVE, options(iterations=6, learning_rate=rate, error_thresh=0.0), seed=1)
+    assert rates == [rate] * 6
+    assert len(errors) == 7
+
+
+@pytest.mark.parametrize("candles", [2, 5, 50])
+def test_a_collapse_in_price_is_fitted_better_than_by_zero(candles):
+    series = np.vstack([np.full(4, 100_000.0), np.ones((candles - 1, 4))])
+    network, errors = lstm.fit(series, STARTER_OPTIONS, seed=1)
+    assert lstm.mean_squared_error(network, *lstm.cut_sequences(series)) == min(errors) < 0.03
+
+
+def test_one_starter_pass_explains_nearly_all_of_a_random_walk():
+    walk = np.repeat(1 + np.random.default_rng(0).normal(0, 1e-3, 5000).cumsum(), 4).reshape(-1, 4)
+    _, errors = lstm.fit(walk, STARTER_OPTIONS, seed=1)
+    assert len(errors) == 2
+    assert errors[1] < 0.02 * walk.var()
+
+
 def test_one_pass_lowers_the_error_even_on_noise():
     for seed in range(100):
         noise = np.random.default_rng(seed).integers(0, 2, (11, 4)).astype(float)
