@@ -1,18 +1,26 @@
 """Folders on whichever Hadoop file system a path names. Nothing here removes anything."""
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def numbers_in(names: Iterable[str], pattern: str) -> list[tuple[int, ...]]:
+    """The numbers, ascending, of the names that fit a pattern with ``{}`` for each number."""
+    matches = map(re.compile(pattern.replace("{}", "([0-9]+)")).fullmatch, names)
+    return sorted(tuple(map(int, match.groups())) for match in matches if match)
+
+
 class Folder:
     """A folder, which need not exist yet. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._java_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._java_path = self._apache.hadoop.fs.Path
         root = self._java_path(path)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(root).toString()
@@ -32,11 +40,14 @@ class Folder:
         """Whether an entry exists."""
         return self._fs.exists(self._entry(name))
 
-    def numbered(self, prefix: str) -> list[int]:
-        """The numbers, ascending, of the entries that are named by a prefix and a number."""
-        found = self._fs.globStatus(self._entry(f"{prefix}[0-9]*")) or []
-        start = len(posixpath.basename(prefix))
-        return sorted(int(status.getPath().getName()[start:]) for status in found)
+    def names(self, name: str = "") -> list[str]:
+        """The entries of this folder or a subfolder, from one listing fetched as one text."""
+        if not self.has(name):
+            return []
+        parent = self._entry(name)
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(parent))
+        listed = self._apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return f",{listed}".split(f",{parent.toString()}/")[1:]
 
     def touch(self, name: str) -> None:
         """Create an empty file."""

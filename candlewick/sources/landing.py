@@ -6,10 +6,7 @@ they read back exactly, whatever a message holds.
 """
 
 import uuid
-from collections.abc import Iterator
-from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from candlewick.functions.clock import SECOND_MS, to_ms, to_time
 from candlewick.sources.folders import Folder
 from candlewick.sources.store import batch_name
-from candlewick.sources.tables import batch_bytes
+from candlewick.sources.tables import new_files
 
 # Records are flushed every 300 seconds or 5 MB, whichever comes first.
 FLUSH_SECONDS = 300
@@ -67,9 +64,8 @@ def read_collected(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _new_files(spark: SparkSession, landing: str) -> DataStreamReader:
-    """Spark skips a file dated a week before the newest seen, so land files with fresh times."""
     Folder(spark, landing).create()
-    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(spark))
+    return new_files(spark)
 
 
 def stream_collected(spark: SparkSession, landing: str) -> DataFrame:
@@ -93,7 +89,8 @@ def stream_delivered(spark: SparkSession, landing: str) -> DataFrame:
 def deliver_files(announcements: DataFrame, landing: str) -> None:
     """Put each announced ``body`` into the landing folder under its ``file_name``, once.
 
-    A file appears whole, and one that is already there is left alone.
+    A file appears whole, and one that is already there is left alone. Spark's writer cannot name
+    files, so each is the only file of a folder that has its name, and ends in a line break.
     """
     folder = Folder(announcements.sparkSession, landing)
     folder.create()
@@ -101,29 +98,6 @@ def deliver_files(announcements: DataFrame, landing: str) -> None:
     refusal = F.raise_error(F.concat(F.lit("not a plain file name: "), name))
     plain_name = F.when(name.rlike(_PLAIN_NAME), name).otherwise(refusal).alias("file_name")
     files = announcements.select(plain_name, "body")
-    if folder.uri.startswith("file:"):
-        _write_to_mount(files, folder.uri.removeprefix("file:"))
-    else:
-        _write_as_folders(files, folder)
-
-
-def _write_to_mount(files: DataFrame, root: str) -> None:
-    """On a mounted file system, tasks write the files themselves."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"], strict=True):
-                if not Path(root, name).exists():
-                    hidden = Path(root, f"_writing-{uuid.uuid4().hex}")
-                    hidden.write_bytes(body.as_buffer())
-                    hidden.rename(Path(root, name))
-            yield batch.select(["file_name"])
-
-    files.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
-
-
-def _write_as_folders(files: DataFrame, folder: Folder) -> None:
-    """Elsewhere only Spark's writer has access. It cannot name files, so each gets a folder."""
     listing = files.sparkSession.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
     new = files.join(listing.select(_delivered_name()), "file_name", "left_anti")
     with folder.publishing(f"delivery-{uuid.uuid4().hex}") as hidden:

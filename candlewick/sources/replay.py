@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.clock import to_ms
-from candlewick.sources.folders import Folder
+from candlewick.sources.folders import Folder, numbers_in
+from candlewick.sources.scratch import materialize
+from candlewick.sources.tables import ANY_AGE
 
 # A table is cut into at least three spans, and into more where a span would pass this size.
 MIN_SPANS = 3
@@ -19,27 +21,52 @@ class Replay:
 
     Each span is a folder of as many files as the table needs, written without a shuffle. Rows
     that arrived together stay together. Within a span there is no order, as in any micro-batch.
-    A replay whose ``folder`` was used before goes on where that one stopped.
+
+    A replay whose ``folder`` was used before goes on where that one stopped, and then adds the rows
+    that the table has gained. With ``in_order`` they must have arrived after all the others.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, folder: str, min_spans: int = MIN_SPANS):
+    def __init__(
+        self,
+        rows: DataFrame,
+        arrival: str,
+        folder: str,
+        min_spans: int = MIN_SPANS,
+        in_order: bool = False,
+    ):
         spark = rows.sparkSession
         self._folder = Folder(spark, folder)
-        if not self._folder.has("held"):
-            self._cut(rows, arrival, min_spans)
-        self._spans = self._folder.numbered("held/span=")
         released = Folder(spark, self._folder.child("released"))
         released.create()
-        reader = spark.readStream.schema(rows.schema)
+        reader = spark.readStream.schema(rows.schema).option("maxFileAge", ANY_AGE)
         self.stream: DataFrame = reader.parquet(released.uri, recursiveFileLookup=True)
 
-    def _cut(self, rows: DataFrame, arrival: str, min_spans: int) -> None:
+        if cuts := self._cuts():
+            paths = [released.uri, *map(self._folder.child, cuts)]
+            taken = spark.read.schema(rows.schema).parquet(*paths, recursiveFileLookup=True)
+            rows = materialize(rows.exceptAll(taken))
+            is_late = F.col(arrival) <= taken.agg(F.max(arrival)).scalar()
+            if in_order and not rows.where(is_late).isEmpty():
+                raise ValueError("rows were added before those replayed; use a new output folder")
+        self._cut(rows, arrival, min_spans, f"held-{len(cuts)}")
+        self._spans = [
+            (cut, span)
+            for cut in self._cuts()
+            for (span,) in numbers_in(self._folder.names(cut), "span={}")
+        ]
+
+    def _cuts(self) -> list[str]:
+        return [f"held-{number}" for (number,) in numbers_in(self._folder.names(), "held-{}")]
+
+    def _cut(self, rows: DataFrame, arrival: str, min_spans: int, name: str) -> None:
         bounds = rows.agg(F.count("*"), to_ms(F.min(arrival)), to_ms(F.max(arrival))).first()
-        count, first, last = (value or 0 for value in bounds)
+        count, first, last = bounds
+        if not count:
+            return
         cores = rows.sparkSession.sparkContext.defaultParallelism
         spans = max(min_spans, math.ceil(count / (SPAN_ROWS_PER_CORE * cores)))
         span = F.floor((to_ms(F.col(arrival)) - first) / ((last - first) // spans + 1))
-        with self._folder.publishing("held") as hidden:
+        with self._folder.publishing(name) as hidden:
             rows.withColumn("span", span).write.parquet(
                 self._folder.child(hidden), partitionBy="span"
             )
@@ -48,8 +75,8 @@ class Replay:
         """Let the next span reach the stream. False when there is none left."""
         if not self._spans:
             return False
-        span = self._spans.pop(0)
-        self._folder.move(f"held/span={span}", f"released/{span}")
+        cut, span = self._spans.pop(0)
+        self._folder.move(f"{cut}/span={span}", f"released/{cut}-{span}")
         return True
 
     def feed(self, query: StreamingQuery) -> None:

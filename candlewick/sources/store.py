@@ -12,21 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlewick.sources.folders import Folder
+from candlewick.sources.folders import Folder, numbers_in
 from candlewick.sources.tables import stream_parquet
 
+FOLD_EVERY = 10
+
 _BATCH = "batch"
-# An empty file of this name plus a number marks a batch that replaces all from that number on.
-_REPLACES = "_REPLACES_FROM_"
+# An empty file of this name, beside the batches, says that one replaces all from another on. It is
+# made before its batch is published, and means nothing until then.
+_REPLACES = "_batch_{}_replaces_from_{}"
 
 
-def batch_name(batch: int) -> str:
+def batch_name(batch: int | str) -> str:
     """The folder name of a numbered batch."""
     return f"{_BATCH}={batch}"
 
 
 class Table:
-    """A table that rows are appended to, or whose content is replaced."""
+    """A table that rows are appended to, or whose content is replaced.
+
+    With a ``fold_every`` of ten, every tenth batch takes in the nine before it, every hundredth the
+    99 before it, and so on. Readers thus open few batches, and old rows are seldom written again.
+    """
 
     def __init__(
         self,
@@ -35,12 +42,16 @@ class Table:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        fold_every: int | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self.fold_every = fold_every
+        self.sort_by = list(sort_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they stand now, or as they stood before a batch was written."""
@@ -51,26 +62,50 @@ class Table:
         return self._scan(self._live_batches(before), partitions_of=rows).drop(_BATCH)
 
     def stream(self) -> DataFrame:
-        """The rows of an undivided Parquet table that only grows, as they are appended."""
+        """The rows of an undivided Parquet table as they are appended, and again if folded."""
         self.folder.create()
         return stream_parquet(self.spark, self.folder.uri, self.schema.toDDL())
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows; columns they lack are null. A batch number already written is skipped."""
-        self._write(rows, batch, replaces_from=None)
+        batch = self.next_batch() if batch is None else batch
+        span = 1
+        while self.fold_every and (batch + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        if span == 1:
+            self._write(rows, batch, replaces_from=None)
+            return
+        first = batch + 1 - span
+        folded = [earlier for earlier in self._live_batches(batch) if earlier >= first]
+        versions = self._scan(folded).union(rows.to(self.schema).withColumn(_BATCH, F.lit(batch)))
+        current = self._current(versions, len(folded) + 1)
+        # What a folded batch had replaced stays replaced.
+        batches = self._batches()
+        first = min([first, *(batches[earlier] for earlier in folded)])
+        self._write(current.hint("rebalance", *self.partition_by), batch, replaces_from=first)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._write(rows, batch=None, replaces_from=0)
+        self._write(rows, self.next_batch(), replaces_from=0)
 
     def clear(self) -> None:
         """Create the table empty, or make it empty."""
-        self._write(rows=None, batch=None, replaces_from=0)
+        self._write(None, self.next_batch(), replaces_from=0)
 
     def has_batch(self, batch: int) -> bool:
         """Whether a batch has been written."""
         return self.folder.has(batch_name(batch))
 
+    def next_batch(self) -> int:
+        """A number above that of every batch, and of every replacement that was begun."""
+        names = self.folder.names()
+        taken = numbers_in(names, batch_name("{}")) + numbers_in(names, _REPLACES)
+        return max(taken, default=[-1])[0] + 1
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows in one batch."""
+        return self._scan([batch]).drop(_BATCH)
+
     def current_folders(self) -> list[str]:
         """The folders that make up the table now, newest first, for readers outside Spark."""
         return [self.folder.child(batch_name(batch)) for batch in self._live_batches(None)]
@@ -80,18 +115,24 @@ class Table:
         dead = sorted(set(self._batches()) - set(self._live_batches(None)))
         return [self.folder.child(batch_name(batch)) for batch in dead]
 
-    def _batches(self) -> list[int]:
-        return self.folder.numbered(f"{_BATCH}=")
+    def _batches(self) -> dict[int, int]:
+        """Each batch, ascending, with the earliest that it stands for. This takes one listing."""
+        names = self.folder.names()
+        replaces = dict(numbers_in(names, _REPLACES))
+        return {n: replaces.get(n, n) for (n,) in numbers_in(names, batch_name("{}"))}
 
     def _live_batches(self, before: int | None) -> list[int]:
         live = []
-        for batch in reversed(self._batches()):
+        for batch, earliest in reversed(self._batches().items()):
             if before is None or batch < before:
                 live.append(batch)
-                replaced = self.folder.numbered(f"{batch_name(batch)}/{_REPLACES}")
-                before = min(replaced, default=batch)
+                before = earliest
         return live
 
+    def _current(self, rows: DataFrame, batches: int) -> DataFrame:
+        """What counts of the rows from so many batches."""
+        return rows.drop(_BATCH)
+
     def _scan(self, batches: list[int], partitions_of: DataFrame | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add(_BATCH, "long")
         if not batches:
@@ -105,17 +146,20 @@ class Table:
                 rows = rows.where(F.col(name).isin(values))
         return rows.select(*schema.names) if self.partition_by else rows
 
-    def _write(self, rows: DataFrame | None, batch: int | None, replaces_from: int | None) -> None:
-        if batch is None:
-            batch = max(self._batches(), default=-1) + 1
-        elif self.has_batch(batch):
+    def _write(self, rows: DataFrame | None, batch: int, replaces_from: int | None) -> None:
+        if self.has_batch(batch):
             return
         with self.folder.publishing(batch_name(batch)) as hidden:
-            if rows is not None:
-                writer = rows.to(self.schema).write.partitionBy(*self.partition_by)
+            if rows is None:
+                self.folder.touch(f"{hidden}/_EMPTY")
+            else:
+                rows = rows.to(self.schema)
+                if self.sort_by:
+                    rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+                writer = rows.write.partitionBy(*self.partition_by)
                 writer.save(self.folder.child(hidden), self.file_format)
             if replaces_from is not None:
-                self.folder.touch(f"{hidden}/{_REPLACES}{replaces_from}")
+                self.folder.touch(_REPLACES.format(batch, replaces_from))
 
 
 class KeyedTable(Table):
@@ -131,41 +175,26 @@ class KeyedTable(Table):
         schema: str,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
-        fold_every: int = 10,
+        fold_every: int = FOLD_EVERY,
     ):
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema, partition_by, fold_every=fold_every)
         self.key = list(key)
-        self.fold_every = fold_every
 
     def read(self, before: int | None = None) -> DataFrame:
         batches = self._live_batches(before)
-        return self._newest(self._scan(batches), len(batches))
+        return self._current(self._scan(batches), len(batches))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of the given keys, reading only the partitions that hold them."""
         batches = self._live_batches(before)
         rows = self._scan(batches, partitions_of=keys)
-        return self._newest(rows.join(keys, self.key, "left_semi"), len(batches))
+        return self._current(rows.join(keys, self.key, "left_semi"), len(batches))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert new keys and update known ones, given one row per key.
-
-        Every tenth batch takes in the nine before it, every hundredth the 99 before it, and so
-        on. Readers thus open few batches, and old rows are seldom written again.
-        """
-        span = 1
-        while (batch + 1) % (span * self.fold_every) == 0:
-            span *= self.fold_every
-        if span == 1:
-            self.append(rows, batch)
-            return
-        first = batch + 1 - span
-        folded = [earlier for earlier in self._live_batches(batch) if earlier >= first]
-        versions = self._scan(folded).union(rows.to(self.schema).withColumn(_BATCH, F.lit(batch)))
-        current = self._newest(versions, len(folded) + 1)
-        self._write(current.hint("rebalance", *self.partition_by), batch, replaces_from=first)
+        """Insert new keys and update known ones, given one row per key."""
+        self.append(rows, batch)
 
-    def _newest(self, rows: DataFrame, batches: int) -> DataFrame:
+    def _current(self, rows: DataFrame, batches: int) -> DataFrame:
         if batches > 1:
             group = [*self.key, *self.partition_by]
             values = F.struct(*(name for name in self.schema.names if name not in group))

@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from candlewick.functions.options import OPS
 
@@ -42,6 +43,8 @@ SCHEMAS = {
 
 # A backlog is worked off in micro-batches of about this many file bytes for each core.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+# By default a stream skips a file that is dated a week before the newest it has seen.
+ANY_AGE = f"{2**62}ms"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,9 +62,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How many file bytes one micro-batch should take at most."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def new_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of every file not yet seen, at any depth and age, in bounded micro-batches."""
+    return spark.readStream.options(
+        recursiveFileLookup=True,
+        maxFileAge=ANY_AGE,
+        maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+    )
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -69,8 +76,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     parent, name = posixpath.split(path.rstrip("/"))
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     pattern = posixpath.join(parent, f"{{{name}}}")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.parquet(pattern, recursiveFileLookup=True)
+    return new_files(spark).schema(schema).parquet(pattern)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -20,6 +20,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -61,9 +62,9 @@ class StreamJob(ABC):
     def backfill(self, rows: DataFrame, arrival: str, min_batches: int = MIN_SPANS) -> DataFrame:
         """Process a stored table in order of its ``arrival`` column, and return the result.
 
-        An output folder takes one backfill; calling this again finishes an interrupted one.
+        Calling this again finishes an interrupted backfill, and takes in rows added since.
         """
-        replay = Replay(rows, arrival, self.path("replay"), min_batches)
+        replay = Replay(rows, arrival, self.path("replay"), min_batches, self.needs_arrival_order)
         replay.feed(self.start(replay.stream, every="0 seconds"))
         return self.read()
 

@@ -112,6 +112,8 @@ class LiveTape(StreamJob):
 class LiveTicks(StreamJob):
     """Marks each priced message as up or down against its symbol's previous arrival."""
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.ticks = Table(

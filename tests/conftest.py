@@ -43,6 +43,8 @@ def data(request, spark, tmp_path_factory):
         return request.getfixturevalue("odd_data")
     if request.param == "no-rows":
         return DataFolder(Path(write_tables(tmp_path_factory.mktemp("empty"))))
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 

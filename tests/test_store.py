@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from candlewick.jobs import exports
 from candlewick.plans import ingest, live, market, registry
 from candlewick.sources import landing, scratch
+from candlewick.sources.folders import Folder
 from candlewick.sources.store import KeyedTable, Table
 from candlewick.sources.tables import read_table
 from tests.samples import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, crash_after
 
 
 def test_a_table_is_empty_until_written_and_a_repeated_batch_counts_once(spark, tmp_path):
@@ -55,6 +57,33 @@ def test_upserts_keep_one_row_per_key_as_batches_are_folded(spark, tmp_path):
     assert_same_rows(table.lookup(spark.createDataFrame([current[1]], schema)), [current[1]])
 
 
+def test_a_growing_table_is_folded_and_read_with_one_listing(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "a, b"), "id long", fold_every=2)
+    for number in range(7):
+        table.append(spark.range(number, number + 1))
+    assert [path[-1] for path in table.current_folders()] == ["6", "5", "3"]
+    with patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as listing:
+        assert_same_rows(table.read(), spark.range(7))
+    assert listing.call_count == 1
+    assert_same_rows(table.read(before=3), spark.range(3))
+
+
+def test_a_replacement_that_was_marked_but_never_published_hides_nothing(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id long")
+    table.append(spark.range(2))
+    with crash_after(Folder, "touch"), pytest.raises(RuntimeError, match="crash"):
+        table.replace(spark.range(9))
+    table.append(spark.range(2, 3))
+    assert_same_rows(table.read(), spark.range(3))
+
+
+def test_folding_does_not_revive_replaced_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id long", fold_every=2)
+    for number, write in enumerate([table.append, table.append, table.replace, table.append]):
+        write(spark.range(number, number + 1))
+    assert_same_rows(table.read(), [(2,), (3,)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=str, setCheckpointDir=str)
@@ -69,8 +98,8 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_files_are_delivered_byte_for_byte_and_only_inside_the_folder(spark, tmp_path):
     files = [{"file_name": "a-1", "body": "ü\r\n"}] * 2 + [{"file_name": "b.gz", "body": ""}]
     landing.deliver_files(frame(spark, "landed_files", files), str(tmp_path / "in box"))
-    written = {path.name: path.read_bytes() for path in (tmp_path / "in box").iterdir()}
-    assert written == {"a-1": "ü\r\n".encode(), "b.gz": b""}
+    written = {path.parent.name: path.read_bytes() for path in tmp_path.rglob("*.txt")}
+    assert written == {"file_name=a-1": "ü\r\n\n".encode(), "file_name=b.gz": b"\n"}
     escaping = frame(spark, "landed_files", [{"file_name": "../out", "body": "x"}])
     with pytest.raises(PySparkException, match="not a plain file name"):
         landing.deliver_files(escaping, str(tmp_path / "in box"))
