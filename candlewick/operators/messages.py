@@ -43,7 +43,11 @@ MESSAGE_FIELDS = {
     "event_ms": ("E", _instant),
     "trade_ms": ("T", _instant),
 }
-_EXACT_FIELDS = {"exact_price": ("p", parse_quote), "exact_quantity": ("q", parse_quote)}
+_EXACT_FIELDS = {
+    "exact_price": ("p", parse_quote),
+    "exact_quantity": ("q", parse_quote),
+    "exact_ms": ("T", _integer),
+}
 
 # How the feed writes nearly every message: these keys in this order, plain values, no spaces.
 _WORD, _NUMBER, _FLAG = r'"([\w.]*+)"', "(0|[1-9][0-9]{0,17}+)", "(true|false)"
@@ -168,7 +172,8 @@ def payload_fault() -> Column:
 
 def rejected_payloads(raw: DataFrame) -> DataFrame:
     """The raw rows that cannot become a priced trade, each with the first reason that applies."""
-    faulty = parse_payloads(raw, PRICED_FIELDS).where(~all_present(*PRICED_FIELDS))
+    parsed = parse_payloads(raw, ["symbol", "trade_id", "exact_ms", "price"])
+    faulty = parsed.withColumnRenamed("exact_ms", "trade_ms").where(~all_present(*PRICED_FIELDS))
     return faulty.select(*raw.columns, payload_fault().alias("reason"))
 
 

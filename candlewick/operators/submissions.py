@@ -17,6 +17,7 @@ from candlewick.functions.options import (
     starter_options,
 )
 from candlewick.operators.joins import spread_join
+from candlewick.session import changed_settings
 from candlewick.sources.scratch import materialize
 
 # What the form accepts: percentages from 0 to 100, and up to 1000 iterations.
@@ -109,13 +110,15 @@ def parse_option_texts(texts: DataFrame) -> DataFrame:
         is_right = (json_type(value) == "VOID") | _has_type(value, OPTION_TYPES[name])
         checks[f"{DOCUMENT_KEYS[name]} has the wrong type"] = is_right
     ops = make_options(**{name: values[name].try_cast(kind) for name, kind in OPTION_TYPES.items()})
-    typed = texts.withColumn("_sealed", parse_sealed(text, unquoted_keys=True))
-    return _submissions(typed.withColumn("ops", ops), "text_id", text, checks)
+    # Spark accepts a repeated key, taking its last value, only while this setting holds.
+    with changed_settings(texts.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        typed = texts.withColumn("_sealed", parse_sealed(text, unquoted_keys=True))
+        return materialize(_submissions(typed.withColumn("ops", ops), "text_id", text, checks))
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
     """Each valid document's fingerprint, and the first and the number of those equal to it."""
-    prints = materialize(
+    prints = (
         parse_option_texts(texts)
         .where("reason IS NULL")
         .select(

@@ -283,7 +283,7 @@ def _odd_submissions() -> dict[str, list[dict]]:
         "{learningRate: 0.007, iterations: 50, hiddenLayers: [8, 8, 4], norm: 7800.0, momentum: 1}",
         '{identifier: "a, b: {c}", email: "試し", LearningRate: "x", extra: {deep: [1, {a: 2}]}}',
         *["{}", " {email: null} ", '{email: ""}', "{norm: 0}", "{norm: -0e0}"],
-        *["{hiddenLayers: []}", "{hiddenLayers: [[1]]}"],
+        *["{hiddenLayers: []}", "{hiddenLayers: [[1]]}", "{note: 1, note: 2, norm: 7800}"],
         *["{iterations: -2147483648}", "{iterations: 2147483648}", "{iterations: 5.5}"],
         *['{iterations: "5"}', "{logPeriod: true}", '{norm: "7800"}', "{norm: NaN}", "{email: 5}"],
         *["{hiddenLayers: [1, null]}", "{hiddenLayers: [1.5]}", "{hiddenLayers: 4}", "{email: {}}"],

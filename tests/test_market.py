@@ -38,12 +38,18 @@ def test_a_record_becomes_a_typed_trade(spark):
 
 def test_values_of_the_wrong_kind_are_rejected_not_coerced(spark):
     faults = [({"t": 1.5}, "no_trade_id"), ({"t": True}, "no_trade_id"), ({"p": True}, "no_price")]
-    faults += [({"p": "NaN"}, "no_price"), ({"T": 2**63 - 1}, "no_time"), ({"T": []}, "no_time")]
+    faults += [({"p": "NaN"}, "no_price"), ({"T": 2**63}, "no_time"), ({"T": []}, "no_time")]
     expected = [(record(message(GOLDEN_TICKS[0], **change)), why) for change, why in faults]
     rejected = messages.rejected_payloads(raw_rows(spark, [text for text, _ in expected]))
     assert_same_rows(rejected.drop("loaded_at"), expected)
 
 
+def test_a_time_beyond_the_calendar_is_an_integer_but_no_timestamp(spark):
+    raw = raw_rows(spark, [record(message(GOLDEN_TICKS[0], T=2**63 - 1))])
+    assert messages.rejected_payloads(raw).isEmpty()
+    assert messages.trades(raw).first().trade_time is None
+
+
 def test_layout_and_spacing_never_change_what_is_read(spark):
     whole = record(message(GOLDEN_TICKS[0]))
     # Every way of damaging one character of a made-up record.
