@@ -1,37 +1,71 @@
 """The stored history of trades, each once."""
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.clock import to_date
 from candlewick.operators.messages import priced
-from candlewick.operators.quality import first_deliveries, without_known
-from candlewick.sources.store import Table
+from candlewick.operators.quality import first_deliveries, id_bitmaps, without_known
+from candlewick.sources.store import FOLD_EVERY, Table
 
 _SCHEMA = (
     "symbol string, trade_id bigint, trade_ms bigint, price double, quantity double,"
     " loaded_at timestamp_ntz, source string, trade_date date"
 )
+_BITMAPS = "stretch bigint, symbol string, word bigint, bits bigint"
+
+# A merge that touches more stretches than this is large enough to read all bitmaps.
+_MAX_LISTED_STRETCHES = 10_000
+
+
+def _stretch() -> Column:
+    """A key for a symbol's 1,024 consecutive bitmaps, by which files are sorted and skipped."""
+    return F.xxhash64("symbol", F.shiftright("word", 10)).alias("stretch")
 
 
 class TradeHistory:
-    """A table, divided by trade date, that holds each symbol and trade id once."""
+    """A table, divided by trade date, that holds each symbol and trade id once.
+
+    Beside each batch of trades lie bitmaps of its ids, so a merge reads no stored trade.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, _SCHEMA, partition_by=["trade_date"])
+        self.ids = Table(
+            spark, posixpath.join(path, "ids"), _BITMAPS, fold_every=FOLD_EVERY, sort_by=["stretch"]
+        )
 
     def read(self) -> DataFrame:
         """The stored trades, as ticks."""
         return self.table.read()
 
+    def ids_around(self, ticks: DataFrame) -> DataFrame:
+        """The stored bitmaps that could mark these ticks. Copies of an id may differ in date."""
+        stored = self.ids.read()
+        if not self.ids.next_batch():
+            return stored
+        touched = id_bitmaps(ticks).select(_stretch()).distinct().take(_MAX_LISTED_STRETCHES + 1)
+        if len(touched) > _MAX_LISTED_STRETCHES:
+            return stored
+        return stored.where(F.col("stretch").isin([row.stretch for row in touched]))
+
+    def _index_last_batch(self) -> None:
+        batch = self.table.next_batch() - 1
+        if batch >= 0 and not self.ids.has_batch(batch):
+            self.ids.append(id_bitmaps(self.table.read_batch(batch)).select(_stretch(), "*"), batch)
+
     def merge(self, ticks: DataFrame, source: str) -> None:
         """Insert the priced trades that the table lacks, however old, labelled with ``source``.
 
         Stored trades are never rewritten, so a repeated or interrupted merge does no harm.
         """
-        unseen = without_known(first_deliveries(priced(ticks)), self.read())
+        self._index_last_batch()
+        unseen = without_known(first_deliveries(priced(ticks)), self.ids_around(ticks))
         dated = unseen.withColumns(
             {"source": F.lit(source), "trade_date": to_date(F.col("trade_ms"))}
         )
         # Rebalancing gathers each date into few files, and splits a busy date over many tasks.
         self.table.append(dated.hint("rebalance", "trade_date"))
+        self._index_last_batch()

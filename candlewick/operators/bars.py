@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.clock import (
     GRAIN_MS,
+    MINUTE_MS,
     ROUNDING_MS,
     SECOND_MS,
     bucket_ms,
@@ -24,7 +25,9 @@ from candlewick.functions.clock import (
 )
 from candlewick.functions.columns import all_present, named
 from candlewick.functions.numbers import QUOTE_UNITS
+from candlewick.operators.joins import counted_side, stack
 from candlewick.operators.messages import priced
+from candlewick.sources.scratch import materialize
 
 # A trade as it competes for open and close: ids give the true order, and the price breaks ties.
 _TRADE = "struct<trade_id: bigint, price: double>"
@@ -40,6 +43,7 @@ _MEASURES = {
     "price_sum": ("double", F.sum),
     "price_count": ("bigint", F.sum),
     "trades": ("bigint", F.sum),
+    "first_loaded_at": ("timestamp_ntz", F.min),
     "last_loaded_at": ("timestamp_ntz", F.max),
 }
 CANDLE_MEASURES = ("first", "last", "high", "low")
@@ -49,6 +53,11 @@ ALL_MEASURES = CANDLE_MEASURES + VOLUME_MEASURES
 # A trade's rank within its stretch of ids is one long: 16 bits of the id, then 47 of the price.
 _ID_BITS = 16
 _PRICE_BITS = 47
+# The legacy rank gives six of the id's bits to the second within the minute.
+_LEGACY_ID_BITS = 10
+
+# The newest candles are looked for within these multiples of their own span, and then anywhere.
+_LOOK_BACKS = (4, 128)
 
 
 def id_stretch() -> Column:
@@ -111,6 +120,7 @@ def partial_bars(
         "price_sum": F.sum("price"),
         "price_count": F.count("price"),
         "trades": F.count("*"),
+        "first_loaded_at": F.min("loaded_at"),
         "last_loaded_at": F.max("loaded_at"),
     }
     keys = [bucket_ms(F.col("trade_ms"), grain).alias("start_ms"), "symbol", *by]
@@ -188,20 +198,62 @@ def minute_prices(ticks: DataFrame) -> DataFrame:
     return bar_prices(make_bars(priced(ticks), "minute", CANDLE_MEASURES))
 
 
+def newest_minute_prices(
+    ticks: DataFrame, symbols: DataFrame, count: int, as_of: datetime
+) -> DataFrame:
+    """``minute_prices`` that include the newest ``count`` of each of the ``symbols``, however old.
+
+    Recent trades are read first, and older ones only for the symbols that are still short.
+    """
+    short, found, older = symbols.select("symbol").distinct(), [], ticks
+    for multiple in _LOOK_BACKS:
+        short = counted_side(short)
+        from_ms = (epoch_ms(as_of) // MINUTE_MS - multiple * count) * MINUTE_MS
+        recent = traded_within(older, from_ms).join(short, "symbol", "left_semi")
+        found.append(materialize(minute_prices(recent)))
+        served = stack(found).groupBy("symbol").count().where(F.col("count") >= count)
+        short = short.join(served, "symbol", "left_anti")
+        older = ticks.where(F.col("trade_ms") < from_ms - ROUNDING_MS)
+        if short.isEmpty():
+            return stack(found)
+    return stack([*found, minute_prices(older.join(counted_side(short), "symbol", "left_semi"))])
+
+
+def _legacy_parts(ticks: DataFrame) -> DataFrame:
+    """Reduce ticks by hashing to a few rows a minute, with their extremes in both orders."""
+    minute, id_mask = bucket_ms(F.col("trade_ms"), "minute"), 2**_LEGACY_ID_BITS - 1
+    second = F.call_function("div", F.col("trade_ms") + ROUNDING_MS - minute, F.lit(SECOND_MS))
+    place = F.shiftleft(second, _LEGACY_ID_BITS) + F.bitwise_not("trade_id").bitwiseAND(id_mask)
+    legacy_rank = F.shiftleft(place, _PRICE_BITS) + F.col("rank").bitwiseAND(2**_PRICE_BITS - 1)
+    keys = named(minute_ms=minute, falling_ids=-F.shiftright("trade_id", _LEGACY_ID_BITS))
+
+    def in_legacy_order(rank: Column) -> Column:
+        order = named(second=F.shiftright(rank, _PRICE_BITS + _LEGACY_ID_BITS))
+        order += ["falling_ids", F.shiftright(rank, _PRICE_BITS).alias("place")]
+        return F.struct("minute_ms", *order, _ranked_trade(rank)["price"].alias("price"))
+
+    extremes = named(high=F.max("price"), low=F.min("price"))
+    extremes += named(first=F.min("rank"), last=F.max("rank"))
+    extremes += named(open=F.max(legacy_rank), close=F.min(legacy_rank))
+    parts = _with_rank(ticks).groupBy(*keys, "symbol", "id_stretch", "odd_price").agg(*extremes)
+    return parts.withColumns(
+        {name: _ranked_trade(F.col(name)) for name in ("first", "last")}
+        | {name: in_legacy_order(F.col(name)) for name in ("open", "close")}
+    )
+
+
 def legacy_bars(ticks: DataFrame, grain: str) -> DataFrame:
     """Candles by ``start_ms`` in the legacy convention, which swaps open and close.
 
     Its open is the lowest id of the bucket's last second and its close the highest id of the
     first second. ``differs`` tells whether that changes the standard candle.
     """
-    standard = F.struct("trade_id", "price")
-    legacy = F.struct(bucket_ms(F.col("trade_ms"), "second"), F.bitwise_not("trade_id"), "price")
-    legacy_open, legacy_close = F.max(legacy)["price"], F.min(legacy)["price"]
-    differs = (legacy_open != F.min(standard)["price"]) | (legacy_close != F.max(standard)["price"])
-    prices = named(open=legacy_open, high=F.max("price"), low=F.min("price"), close=legacy_close)
+    legacy_open, legacy_close = F.max("open")["price"], F.min("close")["price"]
+    differs = (legacy_open != F.min("first")["price"]) | (legacy_close != F.max("last")["price"])
+    prices = named(open=legacy_open, high=F.max("high"), low=F.min("low"), close=legacy_close)
     return (
-        priced(ticks)
-        .groupBy(bucket_ms(F.col("trade_ms"), grain).alias("start_ms"), "symbol")
+        _legacy_parts(priced(ticks))
+        .groupBy(floor_ms(F.col("minute_ms"), grain).alias("start_ms"), "symbol")
         .agg(*prices, differs.alias("differs"))
     )
 

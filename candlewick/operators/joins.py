@@ -11,6 +11,7 @@ from candlewick.sources.scratch import materialize
 # One task pairs about this many rows of a key with as many on the other side.
 TILE_ROWS = 500
 _MAX_BROADCAST_KEYS = 100_000
+_MAX_BROADCAST_ROWS = 1_000_000
 
 _LANE = "_lane"
 
@@ -24,6 +25,12 @@ def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def counted_side(rows: DataFrame) -> DataFrame:
+    """Narrow rows for one side of a join: computed once, and broadcast only if they prove few."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that need much computing out to all tasks, however few bytes they are."""
     return rows.repartition(_task_count(rows), *keys)

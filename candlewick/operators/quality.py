@@ -1,14 +1,14 @@
 """Health of the market path: broken files, replays, lost trades, delay and traffic."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.clock import floor_ms, to_date, to_micros, to_ms, to_time
 from candlewick.functions.columns import all_present, named
 from candlewick.operators import bars
+from candlewick.operators.joins import counted_side
 from candlewick.operators.messages import cut_bodies, parse_payloads
 from candlewick.operators.ordering import with_running
-from candlewick.sources.scratch import materialize
 
 # A trade should be queryable after five minutes of buffering and two of loading.
 EXPECTED_LAG_SECONDS = 420
@@ -26,10 +26,10 @@ def audit_files(announcements: DataFrame) -> DataFrame:
     divided by their number. No body is shuffled.
     """
     sized = announcements.select("file_name", "body", F.octet_length("body").alias("bytes"))
-    pieces = parse_payloads(cut_bodies(sized), ["trade_ms"])
+    pieces = parse_payloads(cut_bodies(sized), ["exact_ms"])
     is_record = (F.col("piece_no") > 0) & F.col("well_formed")
     copies = F.count_if(F.col("piece_no") == 0)
-    trade_ms = F.when(is_record, F.col("trade_ms"))
+    trade_ms = F.when(is_record, F.col("exact_ms"))
     return pieces.groupBy("file_name").agg(
         *named(
             announcements=copies,
@@ -63,7 +63,7 @@ def _id_word() -> Column:
     return F.shiftright("trade_id", 6).alias("word")
 
 
-def _id_bitmaps(ticks: DataFrame) -> DataFrame:
+def id_bitmaps(ticks: DataFrame) -> DataFrame:
     """Each symbol's trade ids, 64 to a row: ``bits`` marks those from ``64 * word`` on.
 
     Ids count up, so this cuts what has to be shuffled about 64-fold, and replays vanish.
@@ -81,25 +81,40 @@ def _is_marked(bits: Column) -> Column:
 
 
 def without_known(ticks: DataFrame, known: DataFrame) -> DataFrame:
-    """The ticks whose symbol and trade id are not among the ``known`` ticks."""
-    marked = ticks.select("*", _id_word()).join(_id_bitmaps(known), ["symbol", "word"], "left")
+    """The ticks whose symbol and trade id are not marked in the ``known`` bitmaps."""
+    merged = known.groupBy("symbol", "word").agg(F.bit_or("bits").alias("bits"))
+    marked = ticks.select("*", _id_word()).join(merged, ["symbol", "word"], "left")
     return marked.where(~_is_marked(F.col("bits"))).select(*ticks.columns)
 
 
+def _border_bitmaps(ticks: DataFrame) -> DataFrame:
+    """Bitmaps of the ids that may lack a neighbour, and of those known to have the one below."""
+    nearby = Window.partitionBy("symbol", F.shiftright("word", 16)).orderBy("word")
+    bits, word = F.col("bits"), F.col("word")
+
+    def adjacent(offset: int) -> Column:
+        is_next = F.lag(word, offset).over(nearby) == word - offset
+        return F.when(is_next, F.lag(bits, offset).over(nearby)).otherwise(0)
+
+    lower = F.shiftleft(bits, 1).bitwiseOR(F.shiftrightunsigned(adjacent(1), 63))
+    higher = F.shiftrightunsigned(bits, 1).bitwiseOR(F.shiftleft(adjacent(-1), 63))
+    borders = bits.bitwiseAND(F.bitwise_not(lower.bitwiseAND(higher)))
+    marked = id_bitmaps(ticks).select("symbol", word, *named(borders=borders, lower=lower))
+    return marked.where("borders != 0")
+
+
 def id_gaps(ticks: DataFrame) -> DataFrame:
     """The runs of ids missing from each symbol's sequence, with the trade times on either side.
 
     Bitmaps show which ids have both neighbours. Only the others can border a gap, so only they
-    are grouped for their times and put in order. Adaptive execution splits the join if one trade
-    was replayed without end.
+    are grouped for their times and put in order. Trades are filtered where they lie, unless the
+    gaps are too many to broadcast.
     """
-    has_lower = _is_marked(F.shiftleft("bits", 1))
-    has_higher = _is_marked(F.shiftrightunsigned("bits", 1))
     borders = (
         ticks.select("symbol", "trade_id", "trade_ms", _id_word())
-        .join(materialize(_id_bitmaps(ticks)).hint("shuffle_hash"), ["symbol", "word"])
-        .where(~(has_lower & has_higher))
-        .groupBy("trade_id", "symbol", has_lower.alias("has_lower"))
+        .join(counted_side(_border_bitmaps(ticks)), ["symbol", "word"])
+        .where(_is_marked(F.col("borders")))
+        .groupBy("trade_id", "symbol", _is_marked(F.col("lower")).alias("has_lower"))
         .agg(F.min("trade_ms").alias("after_ms"), F.max("trade_ms").alias("latest_ms"))
     )
     neighbours = with_running(
