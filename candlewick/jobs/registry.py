@@ -13,22 +13,22 @@ from pyspark.sql.types import StructType
 
 from candlewick.functions.clock import time_literal
 from candlewick.functions.columns import all_present, named
-from candlewick.functions.options import starter_options
+from candlewick.functions.options import IDENTIFIER_SEPARATOR, make_identifier, starter_options
 from candlewick.operators.catalog import waiting
-from candlewick.operators.joins import stack
+from candlewick.operators.joins import counted_side, stack
 from candlewick.operators.logs import with_notice
 from candlewick.operators.ordering import with_new_ids
 from candlewick.sources.scratch import materialize
-from candlewick.sources.store import Table
+from candlewick.sources.store import FOLD_EVERY, Table
 from candlewick.sources.tables import SCHEMAS
 
 # Beyond the public columns, rows written here say where they came from. Reruns go by that.
-_CONFIGS = f"{SCHEMAS['train_ops']}, source string, source_id bigint"
+_CONFIGS = f"{SCHEMAS['train_ops']}, given_id bigint, source string, source_id bigint"
 _MODELS = (
     f"{SCHEMAS['models']}, run string, config_id bigint, started_at timestamp_ntz, candles int,"
-    " iterations_run int, initial_error double, final_error double"
+    " iterations_run int, initial_error double, final_error double, given_id bigint"
 )
-_GUESSES = f"{SCHEMAS['guesses']}, run string, config_id bigint, model_id bigint"
+_GUESSES = f"{SCHEMAS['guesses']}, given_id bigint, run string, config_id bigint, model_id bigint"
 _COMPLETIONS = (
     "config_id bigint, symbol string, status string, failure string, model_id bigint,"
     " started_at timestamp_ntz, finished_at timestamp_ntz, runtime_ms bigint,"
@@ -37,17 +37,21 @@ _COMPLETIONS = (
 _REJECTED = (
     "source string, source_id bigint, submitted_at timestamp_ntz, submitted string, reason string"
 )
+_IDS = {"train_ops": "config_id", "models": "model_id", "guesses": "guess_id"}
 
 
 class Registry:
     """The registry's tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.configs = Table(spark, posixpath.join(root, "train_ops"), _CONFIGS)
-        self.models = Table(spark, posixpath.join(root, "models"), _MODELS)
-        self.guesses = Table(spark, posixpath.join(root, "guesses"), _GUESSES)
-        self.completions = Table(spark, posixpath.join(root, "completions"), _COMPLETIONS)
-        self.rejected = Table(spark, posixpath.join(root, "rejected"), _REJECTED)
+        def table(name: str, schema: str) -> Table:
+            return Table(spark, posixpath.join(root, name), schema, fold_every=FOLD_EVERY)
+
+        self.configs = table("train_ops", _CONFIGS)
+        self.models = table("models", _MODELS)
+        self.guesses = table("guesses", _GUESSES)
+        self.completions = table("completions", _COMPLETIONS)
+        self.rejected = table("rejected", _REJECTED)
 
     def _public_tables(self) -> dict[str, Table]:
         return {"train_ops": self.configs, "models": self.models, "guesses": self.guesses}
@@ -56,13 +60,25 @@ class Registry:
         """Create or replace all tables, then load any ``train_ops``, ``models`` and ``guesses``."""
         for table in (*self._public_tables().values(), self.completions, self.rejected):
             table.clear()
-        for name, given in rows.items():
-            self._public_tables()[name].append(given)
+        self.start_from(**rows)
 
     def start_from(self, **rows: DataFrame) -> None:
-        """Load ``train_ops``, ``models`` and ``guesses`` into the tables that are still new."""
+        """Load the ``train_ops``, ``models`` and ``guesses`` whose ids were not loaded before.
+
+        A row keeps its id, unless the registry has meanwhile given that id to a row of its own.
+        """
         for name, given in rows.items():
-            self._public_tables()[name].append(given, batch=0)
+            table, id_column = self._public_tables()[name], _IDS[name]
+            given = given.withColumn("given_id", F.col(id_column))
+            stored = table.read()
+            if not stored.inputFiles():
+                table.append(given)
+                continue
+            new = materialize(given.join(stored, "given_id", "left_anti"))
+            if not new.isEmpty():
+                clashing = new.join(stored, id_column, "left_semi")
+                moved = with_new_ids(clashing, id_column, ["given_id"], stack([stored, new]))
+                table.append(stack([new.join(stored, id_column, "left_anti"), moved]))
 
     def queue(self) -> DataFrame:
         """Every configuration: ``train`` while it waits, ``done`` once it was completed here."""
@@ -71,20 +87,21 @@ class Registry:
         flagged = self.configs.read().join(completed, "config_id", "left")
         return flagged.withColumns({"train": F.col("train") & ~done, "done": done})
 
+    def view(self, name: str) -> DataFrame:
+        """``train_ops``, ``models`` or ``guesses`` as it stands now, with an input's columns."""
+        rows = self.queue() if name == "train_ops" else self._public_tables()[name].read()
+        return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+
     def register_views(self) -> None:
-        """Name the tables, as they stand now, ``train_ops``, ``models`` and ``guesses`` in SQL."""
-        views = {
-            "train_ops": self.queue(),
-            "models": self.models.read(),
-            "guesses": self.guesses.read(),
-        }
-        for name, rows in views.items():
-            rows.select(*StructType.fromDDL(SCHEMAS[name]).names).createOrReplaceTempView(name)
-
-    def enqueue(self, submissions: DataFrame, source: str) -> None:
+        """Name the three views in SQL."""
+        for name in _IDS:
+            self.view(name).createOrReplaceTempView(name)
+
+    def enqueue(self, submissions: DataFrame, source: str, own_identifiers: bool = False) -> None:
         """Queue the valid submissions in the order they came, and keep the rest with a reason.
 
-        A submission is known by ``source`` and its ``source_id``, and is handled only once.
+        A submission is known by ``source`` and its ``source_id``, and is handled only once. With
+        ``own_identifiers``, the number in an identifier is redrawn until nothing else has it.
         """
         seen = self.submissions(source).select("source_id")
         new = submissions.join(seen, "source_id", "left_anti").withColumn("source", F.lit(source))
@@ -93,8 +110,27 @@ class Registry:
         accepted = new.where("reason IS NULL").select(
             "source", "source_id", F.col("submitted_at").alias("created_at"), "symbol", "ops"
         )
+        if own_identifiers:
+            accepted = self._with_own_identifiers(accepted)
         self._append_waiting(accepted, order=["created_at", "source_id"])
 
+    def _with_own_identifiers(self, configs: DataFrame) -> DataFrame:
+        identifier = F.col("ops.identifier")
+        stored = [table.read().select(identifier) for table in (self.configs, self.models)]
+        while True:
+            uses = stack([*stored, configs.select(identifier, "source_id")]).groupBy("identifier")
+            counts = uses.agg(*named(uses=F.count("*"), new=F.count("source_id")))
+            shared = counts.where("uses > 1 AND new > 0").select(F.col("identifier").alias("taken"))
+            shared = counted_side(shared.where(all_present("taken")))
+            if shared.isEmpty():
+                return configs
+            name = F.regexp_replace(identifier, rf"{IDENTIFIER_SEPARATOR}[0-9]+\z", "")
+            redrawn = make_identifier(name, F.xxhash64("source_id", identifier))
+            chosen = F.when(all_present("taken"), redrawn).otherwise(identifier)
+            marked = configs.join(shared, identifier == F.col("taken"), "left")
+            renamed = marked.withColumn("ops", F.col("ops").withField("identifier", chosen))
+            configs = materialize(renamed.drop("taken"))
+
     def submissions(self, source: str) -> DataFrame:
         """What became of each submission from a source: its ``status``, and any configuration."""
         queued = self.configs.read().withColumn("status", F.lit("queued"))

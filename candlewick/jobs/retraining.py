@@ -2,82 +2,96 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.clock import DAY_MS, epoch_ms, time_literal
+from candlewick.functions.clock import epoch_ms, time_literal
+from candlewick.functions.columns import named
 from candlewick.functions.options import options_fault, starter_options
 from candlewick.jobs.registry import Registry
-from candlewick.operators import backtests, profit, training
-from candlewick.operators.joins import spread, stack
+from candlewick.operators import profit, training
+from candlewick.operators.joins import spread_join, stack
+from candlewick.operators.ordering import with_running
 from candlewick.sources.scratch import materialize
 
-MAX_ATTEMPTS = 3
+# Of a symbol's own candles, these tenths train a model and the next try it. The last tenth decides
+# nothing, so it shows whether a winner was merely lucky.
+TRAIN_TENTHS = 6
+TRIAL_TENTHS = 3
 
-# New models are trained on the time before the last four days and tried on three of them. The
-# last day decides nothing, so it shows whether a winner was merely lucky.
-TRIAL_DAYS = 3
-UNSEEN_DAYS = 1
+# Each round tries this many times the options of the one before, so a long queue takes few rounds.
+_ROUND_GROWTH = 4
 
 
-def _options_by_attempt(configs: DataFrame, attempts: int) -> DataFrame:
-    """Each symbol's newest options that can train, one set for every attempt."""
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("created_at"), F.desc("config_id"))
-    return (
-        configs.where(options_fault(F.col("ops")).isNull())
-        .select("symbol", "ops", F.row_number().over(newest_first).alias("attempt"))
-        .where(F.col("attempt") <= attempts)
+def _split_series(candles: DataFrame) -> DataFrame:
+    series = training.price_series(candles, training.TRAINING_CANDLES * 10 // TRAIN_TENTHS)
+    shares = {"train_candles": TRAIN_TENTHS, "trial_candles": TRIAL_TENTHS}
+    return series.withColumns(
+        {name: F.floor(F.col("candles") * share / 10).cast("int") for name, share in shares.items()}
     )
 
 
-def _train(series: DataFrame, options: DataFrame, attempt: int) -> DataFrame:
-    jobs = (
-        series.withColumn("attempt", F.lit(attempt))
-        .join(options, ["symbol", "attempt"], "left")
-        .withColumn("ops", F.coalesce("ops", starter_options()))
+def _options_by_attempt(configs: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each symbol's distinct options that can train, newest first, and then the starter options."""
+    own = (
+        configs.where(options_fault(F.col("ops")).isNull())
+        .groupBy("symbol", "ops")
+        .agg(F.max(F.struct("created_at", "config_id")).alias("queued"))
+        .join(symbols, "symbol", "left_semi")
     )
-    return training.with_fit(spread(jobs, "symbol"), F.xxhash64("symbol", "attempt")).drop("prices")
+    options = stack([own, symbols.select("symbol", starter_options().alias("ops"))])
+    return with_running(options, ["symbol"], [F.desc("queued")], position="attempt").drop("queued")
+
+
+def _try(options: DataFrame, series: DataFrame, fee: float) -> DataFrame:
+    """Train each set of options on its symbol's earlier candles, and trade the later ones."""
+    earlier = training.slice_candles(F.col("prices"), 0, F.col("train_candles"))
+    past = series.select("symbol", *named(prices=earlier, candles=F.col("train_candles")))
+    jobs = spread_join(options, past, ["symbol"], salt=["attempt"], costly=True)
+    fits = materialize(training.with_fit(jobs, F.xxhash64("symbol", "attempt")).drop("prices"))
+    networks = fits.select("symbol", "attempt", "model", "ops.norm")
+    origins = profit.trial_origins(series.join(options, "symbol", "left_semi"))
+    return fits.join(profit.of_replayed_forecasts(networks, origins, fee), ["symbol", "attempt"])
 
 
 def retrain_until_profitable(
-    registry: Registry,
-    candles: DataFrame,
-    as_of: datetime,
-    max_attempts: int = MAX_ATTEMPTS,
-    fee: float = profit.FEE,
+    registry: Registry, candles: DataFrame, as_of: datetime, fee: float = profit.FEE
 ) -> DataFrame:
     """Save a profitable model for each symbol that lacks one, and return a row per attempt.
 
-    Attempt 0 trades the forecasts already saved. Each later attempt trains all symbols that still
-    lose, in one job, with the symbol's next configuration or else the starter options, and trades
-    the new model's hourly forecasts. No market owes a profit, so ``max_attempts`` ends the search.
+    Attempt 0, which every traded symbol has, trades the forecasts already saved. Each later attempt
+    trains the symbol's next options. Its last row says why it ``stopped``: it is ``profitable``,
+    there are ``too few candles`` for a trial, or it had ``all options tried``.
     """
-    if max_attempts < 1:
-        raise ValueError("retraining needs at least one attempt")
-    unseen_ms = epoch_ms(as_of) - UNSEEN_DAYS * DAY_MS
-    trial_ms = unseen_ms - TRIAL_DAYS * DAY_MS
-    candles = materialize(candles)
-    origins = materialize(backtests.hourly_origins(candles).where(F.col("origin_ms") >= trial_ms))
-    triable = origins.where(F.col("origin_ms") < unseen_ms).select("symbol").distinct()
-    past = candles.where(F.col("start_ms") < trial_ms)
-    losing = training.trainable_series(past).join(triable, "symbol")
-    options = _options_by_attempt(registry.configs.read(), max_attempts)
-    profitable = F.col("profit") > 0
-
+    series = materialize(_split_series(candles))
+    # A position needs one candle to open and another to close.
+    can_try, profitable = F.col("trial_candles") >= 2 * profit.MIN_POSITIONS, profit.is_profitable()
+    triable = series.where(can_try)
     saved = profit.of_saved_forecasts(registry.models.read(), registry.guesses.read(), candles, fee)
-    attempts = [materialize(saved.withColumn("attempt", F.lit(0)))]
-    for attempt in range(1, max_attempts + 1):
-        losing = materialize(losing.join(attempts[-1].where(profitable), "symbol", "left_anti"))
-        fits = materialize(_train(losing, options, attempt))
-        networks = fits.select("symbol", "model", "ops.norm")
-        earned = profit.of_replayed_forecasts(networks, origins, unseen_ms, fee)
-        attempts.append(materialize(fits.join(earned, "symbol")))
-        if attempts[-1].where(~profitable).isEmpty():
+    saved = series.select("symbol").join(saved, "symbol", "left").fillna(0, ["positions", "profit"])
+    rounds = [materialize(saved.withColumn("attempt", F.lit(0)))]
+
+    untried, until = _options_by_attempt(registry.configs.read(), triable), 1
+    while True:
+        untried = materialize(untried.join(rounds[-1].where(profitable), "symbol", "left_anti"))
+        if untried.isEmpty():
             break
+        rounds.append(materialize(_try(untried.where(F.col("attempt") <= until), triable, fee)))
+        untried, until = untried.where(F.col("attempt") > until), until * _ROUND_GROWTH + 1
 
-    winners = stack(attempts[1:]).where(profitable).withColumn("created_at", time_literal(as_of))
+    attempts, attempt = stack(rounds), F.col("attempt")
+    last = F.coalesce(F.min(F.when(profitable, attempt)), F.max(attempt)).alias("last")
+    sizes = series.select("symbol", "trial_candles")
+    ends = attempts.groupBy("symbol").agg(last).join(sizes, "symbol")
+    attempts = spread_join(attempts, ends, ["symbol"], salt=["attempt"]).where("attempt <= last")
+    winners = attempts.where(profitable & (attempt > 0)).drop("model_id")
+    winners = winners.withColumn("created_at", time_literal(as_of))
     registry.save_models(winners, f"retraining at {epoch_ms(as_of)}", per="symbol")
-    return stack(attempts).select(
-        *("symbol", "attempt", "positions", "profit", profitable.alias("profitable")),
+
+    why = F.when(profitable, "profitable").when(can_try, "all options tried")
+    stopped = F.when(attempt == F.col("last"), why.otherwise("too few candles"))
+    return attempts.select(
+        *("symbol", attempt.cast("int"), "positions", "profit"),
+        *named(profitable=profitable, stopped=stopped),
         *("unseen_profit", "ops.hidden_layers", "ops.learning_rate", "ops.norm", "model"),
     )

@@ -14,7 +14,7 @@ from candlewick.jobs.registry import Registry
 from candlewick.operators import forecasting, training
 from candlewick.operators.catalog import waiting
 from candlewick.operators.forecasting import CONTEXT_CANDLES, HORIZON
-from candlewick.operators.joins import spread_join
+from candlewick.operators.joins import counted_side, spread_join
 from candlewick.sources.scratch import materialize
 
 QUEUE_RUN = "queue"
@@ -58,11 +58,6 @@ def run_queue(
     until the last, so the job can be stopped anywhere and started again. Configurations that
     cannot train are marked as failed. Without a ``horizon`` nothing is forecast.
     """
-    work_off(registry, training.price_series(candles, training.TRAINING_CANDLES), as_of, horizon)
-
-
-def work_off(registry: Registry, series: DataFrame, as_of: datetime, horizon: int | None) -> None:
-    """``run_queue`` on training series that are already prepared."""
     configs = waiting(registry.queue()).select(
         "config_id", "symbol", "ops", F.col("created_at").alias("queued_at")
     )
@@ -71,6 +66,8 @@ def work_off(registry: Registry, series: DataFrame, as_of: datetime, horizon: in
     configs = materialize(
         configs.join(_saved_models(configs, registry.models.read()), "config_id", "left")
     )
+    needed = candles.join(counted_side(configs.select("symbol").distinct()), "symbol", "left_semi")
+    series = training.price_series(needed, training.TRAINING_CANDLES)
     work = materialize(_train_and_forecast(configs, series, as_of, horizon))
 
     trained = work.where(F.col("status") == "trained")

@@ -99,6 +99,15 @@ def model_for_config(configs: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def card_texts() -> list[Column]:
+    """What a card derives from ``ops`` and ``error_log``: its name, layers and error sparkline."""
+    return named(
+        name=display_name(F.col("ops.identifier")),
+        layers=layers_label(F.col("ops.hidden_layers")),
+        error_rates=error_rates(F.col("error_log")),
+    )
+
+
 def model_cards(configs: DataFrame, models: DataFrame, count: int = OVERVIEW_CARDS) -> DataFrame:
     """The overview page: a card per configuration and model, or per untrained configuration.
 
@@ -117,11 +126,7 @@ def model_cards(configs: DataFrame, models: DataFrame, count: int = OVERVIEW_CAR
     card = [
         *("config_id", "model_id", "trained_at", "symbol", "train"),
         *("ops.error_thresh", "ops.learning_rate", "ops.iterations"),
-        *named(
-            name=display_name(F.col("ops.identifier")),
-            layers=layers_label(F.col("ops.hidden_layers")),
-            error_rates=error_rates(F.col("error_log")),
-        ),
+        *card_texts(),
     ]
     page = F.slice(sorted_structs(*card, ascending=False), 1, count)
     return (

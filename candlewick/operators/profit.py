@@ -1,8 +1,8 @@
 """What acting on forecasts would have earned.
 
-The trading rule: when a forecast's last close is further from the current price than the fee, buy
-or sell accordingly, and close the position at the last real price within the forecast. ``profit``
-sums those returns after fees, as a fraction of one position; ``positions`` counts them.
+The trading rule: at the real close of a forecast's first candle, buy or sell if its last predicted
+close is further away than the fee, and close the position at that last candle's real close.
+``profit`` sums those returns after fees, as a fraction of one position; ``positions`` counts them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import all_present, named
 from candlewick.operators import backtests, scoring
 from candlewick.operators.catalog import SAME_NETWORK, with_model_hash
+from candlewick.operators.forecasting import CONTEXT_CANDLES, HORIZON, predict
 from candlewick.operators.joins import spread_join
+from candlewick.operators.training import slice_candles
 
 # The cost of opening and closing a position, as a fraction of it.
 FEE = 0.0002
+# One position that gained is luck, not a profitable model.
+MIN_POSITIONS = 2
+
+
+def is_profitable() -> Column:
+    """Whether a row's ``positions`` and ``profit`` show a gain."""
+    return (F.col("profit") > 0) & (F.col("positions") >= MIN_POSITIONS)
 
 
 def _net_return(entry: Column, target: Column, exit_price: Column, fee: float) -> Column:
@@ -48,20 +57,37 @@ def of_saved_forecasts(
     return traded.groupBy("symbol").agg(newest.alias("newest")).select("symbol", "newest.*")
 
 
-def of_replayed_forecasts(
-    networks: DataFrame, origins: DataFrame, unseen_ms: int, fee: float = FEE
-) -> DataFrame:
-    """What each symbol's network earns from hourly origins.
+def trial_origins(series: DataFrame) -> DataFrame:
+    """Back-to-back stretches to trade in each series, after its first ``train_candles``.
 
-    Origins from ``unseen_ms`` on are kept apart, in ``unseen_profit``.
+    Those beyond the next ``trial_candles`` are ``unseen``. A stretch is as long as a forecast, or
+    shorter where the trial would else hold too few positions.
     """
-    returns = _net_return(
-        F.element_at("prices", -1),
-        F.element_at("predicted", -1)[backtests.CLOSE],
-        F.element_at("outcomes", -1)["close"],
-        fee,
+    start, prices, origin = F.col("train_candles"), F.col("prices"), F.col("origin")
+    held = F.least(F.lit(HORIZON), F.floor(F.col("trial_candles") / MIN_POSITIONS).cast("int"))
+    origins = F.explode(F.sequence(start, F.col("candles") - held, held))
+    context = F.least(origin, F.lit(CONTEXT_CANDLES))
+    return series.withColumn("origin", origins).select(
+        "symbol",
+        *named(
+            context=slice_candles(prices, origin - context, context),
+            held=held,
+            entry=slice_candles(prices, origin, 1)[backtests.CLOSE],
+            exit=slice_candles(prices, origin + held - 1, 1)[backtests.CLOSE],
+            unseen=origin + held > start + F.col("trial_candles"),
+        ),
+    )
+
+
+def of_replayed_forecasts(networks: DataFrame, origins: DataFrame, fee: float = FEE) -> DataFrame:
+    """What each symbol's network of each ``attempt`` earns; ``unseen_profit`` is kept apart."""
+    paired = spread_join(networks, origins, ["symbol"], salt=["attempt"], costly=True)
+    predicted = predict(F.col("model"), F.col("norm"), F.col("context"), HORIZON)
+    target = F.col("predicted")[F.col("held") - 1][backtests.CLOSE]
+    returns, unseen = _net_return(F.col("entry"), target, F.col("exit"), fee), F.col("unseen")
+    unseen_profit = F.sum(F.when(unseen, returns)).alias("unseen_profit")
+    return (
+        paired.withColumn("predicted", predicted)
+        .groupBy("symbol", "attempt")
+        .agg(*_tally(F.when(~unseen, returns)), unseen_profit)
     )
-    is_unseen = F.col("origin_ms") >= unseen_ms
-    unseen_profit = F.sum(F.when(is_unseen, returns)).alias("unseen_profit")
-    replayed = backtests.replay_forecasts(origins, networks)
-    return replayed.groupBy("symbol").agg(*_tally(F.when(~is_unseen, returns)), unseen_profit)

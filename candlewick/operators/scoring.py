@@ -7,19 +7,55 @@ the same few minutes of a popular symbol, so every join to the candles is spread
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.clock import HOUR_MS, bucket_ms, floor_ms, time_of_day, to_time
+from candlewick.functions.clock import HOUR_MS, MINUTE_MS, bucket_ms, floor_ms, time_of_day, to_time
 from candlewick.functions.columns import all_present, list_length, named, sorted_structs
 from candlewick.functions.networks import PRICES
 from candlewick.functions.numbers import CENTS
-from candlewick.operators.bars import start_time
-from candlewick.operators.catalog import SAME_NETWORK, with_model_hash, with_their_models
-from candlewick.operators.joins import spread_join
+from candlewick.operators.bars import minute_prices, start_time, traded_within
+from candlewick.operators.catalog import (
+    SAME_NETWORK,
+    by_identifier,
+    with_model_hash,
+    with_their_models,
+)
+from candlewick.operators.joins import counted_side, spread_join, stack, tiled_join
 from candlewick.operators.ordering import with_running
 from candlewick.sources.scratch import materialize
 
 SAME_MINUTE = ["start_ms", "symbol"]
 _SAME_NAME = ["symbol", "identifier"]
 
+_MAX_LISTED_SYMBOLS = 100
+_MAX_BROADCAST_SYMBOLS = 1_000_000
+
+
+def _span_of_steps() -> list[Column]:
+    """Aggregate guesses into the first and last minute that they predict."""
+    return named(
+        first_ms=bucket_ms(F.min(F.array_min("steps.t")), "minute"),
+        last_ms=bucket_ms(F.max(F.array_max("steps.t")), "minute"),
+    )
+
+
+def candles_for(guesses: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Only the candles that scoring can use: those within each symbol's span of guesses.
+
+    The widest bounds reach the scan, and so do the symbols if they are few.
+    """
+    spans = guesses.groupBy("symbol").agg(*_span_of_steps()).where(all_present("first_ms"))
+    spans = materialize(spans)
+    first, last, symbols = spans.agg(F.min("first_ms"), F.max("last_ms"), F.count("*")).first()
+    if not symbols:
+        return minute_prices(ticks.limit(0))
+    ticks = traded_within(ticks, first, last + MINUTE_MS)
+    if symbols <= _MAX_LISTED_SYMBOLS:
+        ticks = ticks.where(F.col("symbol").isin([span.symbol for span in spans.collect()]))
+    if symbols <= _MAX_BROADCAST_SYMBOLS:
+        minute = bucket_ms(F.col("trade_ms"), "minute")
+        ticks = ticks.join(F.broadcast(spans), "symbol")
+        ticks = ticks.where(minute.between(F.col("first_ms"), F.col("last_ms")))
+    return minute_prices(ticks)
+
 
 def explode_steps(guesses: DataFrame, *keep: Column | str, outer: bool = False) -> DataFrame:
     """A row per predicted candle: ``step``, its minute as ``start_ms``, and the four prices.
@@ -154,10 +190,7 @@ def _forecast_spans(guesses: DataFrame, models: DataFrame) -> DataFrame:
     per_network = (
         with_model_hash(guesses)
         .groupBy(*SAME_NETWORK)
-        .agg(
-            bucket_ms(F.min(F.array_min("steps.t")), "minute").alias("first_ms"),
-            bucket_ms(F.max(F.array_max("steps.t")), "minute").alias("last_ms"),
-        )
+        .agg(*_span_of_steps())
         .where(all_present("first_ms"))
     )
     names = materialize(_model_names(models).where(all_present("identifier")))
@@ -177,15 +210,54 @@ def actuals_for_forecast(guesses: DataFrame, models: DataFrame, candles: DataFra
     return covered.select(*_SAME_NAME, start_time(), *span, *PRICES)
 
 
+def named_model(
+    guesses: DataFrame, models: DataFrame, ticks: DataFrame, identifier: str | None
+) -> DataFrame:
+    """The candles ``guessed`` under exactly this identifier, and the ``actual`` ones meanwhile."""
+    models = materialize(by_identifier(models, identifier))
+    own = guesses.join(counted_side(models.select("symbol").distinct()), "symbol", "left_semi")
+    networks = counted_side(with_model_hash(models).select(*SAME_NETWORK).distinct())
+    own = materialize(with_model_hash(own).join(networks, SAME_NETWORK, "left_semi"))
+    guessed = _named_steps(own, models).where(all_present("start_ms"))
+    spans = _forecast_spans(own, models).drop("model_id")
+    actual = candles_in_spans(spans, candles_for(own, ticks))
+    series = {"guessed": guessed, "actual": actual}
+    return stack(rows.withColumn("series", F.lit(name)) for name, rows in series.items()).select(
+        "identifier", "symbol", "series", "model_id", "guess_id", "step", start_time(), *PRICES
+    )
+
+
+def _guessed_lists(guesses: DataFrame, models: DataFrame) -> DataFrame:
+    """Each name's ``guessed`` steps. A forecast moves once, and is repeated per model only last."""
+    names = _model_names(models).where(all_present("identifier"))
+    makers = names.groupBy(*SAME_NETWORK, "identifier").agg(F.collect_list("model_id").alias("ids"))
+    forecasts = with_model_hash(guesses).select(
+        *SAME_NETWORK, "guess_id", *named(ts=F.col("steps.t"), closes=F.col("steps.close"))
+    )
+    salts = (["guess_id"], ["identifier"])
+    pairs = tiled_join(materialize(forecasts), materialize(makers), SAME_NETWORK, salts)
+
+    def expand(pair: Column) -> Column:
+        def steps_of(model_id: Column) -> Column:
+            def step(t: Column, index: Column) -> Column:
+                order = named(time=to_time(bucket_ms(t, "minute")), guess_id=pair["guess_id"])
+                rest = named(model_id=model_id, step=index, close=pair["closes"][index])
+                return F.struct(*order, *rest)
+
+            steps = F.filter(F.transform(pair["ts"], step), lambda step: step["time"].isNotNull())
+            return F.coalesce(steps, F.array())
+
+        return F.flatten(F.transform(pair["ids"], steps_of))
+
+    gathered = F.collect_list(F.struct("guess_id", "ids", "ts", "closes"))
+    guessed = F.sort_array(F.flatten(F.transform(gathered, expand)))
+    return pairs.groupBy(*_SAME_NAME).agg(guessed.alias("guessed"))
+
+
 def model_explorer(guesses: DataFrame, models: DataFrame, candles: DataFrame) -> DataFrame:
     """One page per named model: its predicted closes, the real ones, and its newest diagram."""
     spans = _forecast_spans(guesses, models)
-    guessed = (
-        _named_steps(guesses, models)
-        .where(all_present("identifier", "start_ms"))
-        .groupBy(*_SAME_NAME)
-        .agg(sorted_structs(start_time(), "guess_id", "model_id", "step", "close").alias("guessed"))
-    )
+    guessed = _guessed_lists(guesses, models)
     actual = (
         candles_in_spans(spans, candles.select(*SAME_MINUTE, "close"))
         .groupBy(*_SAME_NAME)

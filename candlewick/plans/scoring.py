@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import scoring
-from candlewick.operators.bars import minute_prices
+from candlewick.jobs.registry import Registry
+from candlewick.operators import paper_trading, scoring
 from candlewick.operators.catalog import by_identifier
-from candlewick.sources.tables import read_tables
+from candlewick.sources.tables import read_table, read_tables
 
 
 def flatten_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,37 +23,62 @@ def forecast_price_table(
     return scoring.price_table(guesses, models)
 
 
+def model_by_identifier(
+    spark: SparkSession, data_dir: str, identifier: str | None = None, registry: str | None = None
+) -> DataFrame:
+    """One named model's predicted candles, and the real candles over their span.
+
+    The default is the first identifier in the queue. With ``registry``, models and forecasts come
+    from that stored registry instead of the data folder.
+    """
+    stored = registry and Registry(spark, registry)
+    configs, models, guesses = (
+        stored.view(name) if stored else read_table(spark, data_dir, name)
+        for name in ("train_ops", "models", "guesses")
+    )
+    if identifier is None:
+        named = configs.where("ops.identifier IS NOT NULL")
+        identifier = named.selectExpr("min_by(ops.identifier, config_id)").first()[0]
+    ticks = read_table(spark, data_dir, "trade_ticks")
+    return scoring.named_model(guesses, models, ticks, identifier)
+
+
 def actuals_for_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real minute candles over the span that each named model forecast."""
     guesses, models, ticks = read_tables(spark, data_dir, "guesses", "models", "trade_ticks")
-    return scoring.actuals_for_forecast(guesses, models, minute_prices(ticks))
+    return scoring.actuals_for_forecast(guesses, models, scoring.candles_for(guesses, ticks))
 
 
 def model_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail page of every named model: predicted closes, real closes and diagram."""
     guesses, models, ticks = read_tables(spark, data_dir, "guesses", "models", "trade_ticks")
-    return scoring.model_explorer(guesses, models, minute_prices(ticks))
+    return scoring.model_explorer(guesses, models, scoring.candles_for(guesses, ticks))
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every predicted candle beside the real candle of its minute."""
     guesses, ticks = read_tables(spark, data_dir, "guesses", "trade_ticks")
-    return scoring.forecast_vs_actual(guesses, minute_prices(ticks))
+    return scoring.forecast_vs_actual(guesses, scoring.candles_for(guesses, ticks))
 
 
 def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every saved forecast."""
     guesses, ticks = read_tables(spark, data_dir, "guesses", "trade_ticks")
-    return scoring.forecast_error(guesses, minute_prices(ticks))
+    return scoring.forecast_error(guesses, scoring.candles_for(guesses, ticks))
 
 
 def forecast_error_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """How error and direction hits change with the distance ahead."""
     guesses, ticks = read_tables(spark, data_dir, "guesses", "trade_ticks")
-    return scoring.error_by_step(guesses, minute_prices(ticks))
+    return scoring.error_by_step(guesses, scoring.candles_for(guesses, ticks))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's models ranked by how close their forecasts came."""
     models, guesses, ticks = read_tables(spark, data_dir, "models", "guesses", "trade_ticks")
-    return scoring.leaderboard(models, guesses, minute_prices(ticks))
+    return scoring.leaderboard(models, guesses, scoring.candles_for(guesses, ticks))
+
+
+def paper_trade_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved forecast acted on at the next real prices, with each symbol's running profit."""
+    return paper_trading.paper_trades(*read_tables(spark, data_dir, "guesses", "trade_ticks"))

@@ -1,6 +1,6 @@
 """The results of ``plans.scoring`` as DuckDB SQL."""
 
-from candlewick.plans.shared_sql import FORECAST_STEPS, MINUTE_CANDLES
+from candlewick.plans.shared_sql import FORECAST_STEPS, IS_PRICED, MINUTE_CANDLES
 
 LABELLED_STEPS = f"""
     SELECT guess_id, model_id, step, symbol, ops.identifier, time, open, high, low, close
@@ -62,3 +62,36 @@ LEADERBOARD = f"""
                  avg(abs(s.close - a.close) / a.close) AS mape
           FROM ({LABELLED_STEPS}) s JOIN ({MINUTE_CANDLES}) a USING (symbol, time)
           WHERE s.close IS NOT NULL AND a.close <> 0 GROUP BY ALL)"""
+
+FIRST_NAMED_MODEL = f"""
+    FROM (SELECT identifier, symbol, 'guessed' AS series, model_id, guess_id, step, time,
+                 open, high, low, close
+          FROM ({LABELLED_STEPS}) WHERE time IS NOT NULL
+          UNION ALL
+          SELECT identifier, symbol, 'actual', NULL, NULL, NULL, time, open, high, low, close
+          FROM ({CANDLES_IN_FORECAST_SPANS}))
+    WHERE identifier = (SELECT arg_min(ops.identifier, config_id) FROM train_ops)"""
+
+PAPER_TRADES = f"""
+    WITH fills AS (
+        SELECT symbol, trade_ms, first(price ORDER BY trade_id, price) AS price
+        FROM trade_ticks WHERE {IS_PRICED} AND price > 0 GROUP BY ALL
+    ), calls AS (
+        SELECT *, [s FOR s IN steps IF s.t IS NOT NULL AND s.close IS NOT NULL][-1] AS final
+        FROM guesses
+    ), filled AS (
+        SELECT guess_id, calls.symbol, created_at, final.close AS target,
+               if(bought.trade_ms < final.t, bought.price, NULL) AS entry_price,
+               entry_price::VARCHAR::DECIMAL(19, 8) * 1.001 AS cost,
+               if(target > cost, if(sold.price IS NULL, 'open', 'closed'), 'skipped') AS status,
+               if(status = 'closed', sold.price, NULL) AS exit_price,
+               (exit_price::VARCHAR::DECIMAL(19, 8) - cost)::DECIMAL(38, 11) AS profit
+        FROM calls
+        ASOF LEFT JOIN fills bought
+            ON calls.symbol = bought.symbol AND epoch_us(created_at) <= bought.trade_ms * 1000
+        ASOF LEFT JOIN fills sold ON calls.symbol = sold.symbol AND final.t <= sold.trade_ms
+    )
+    SELECT guess_id, symbol, target, entry_price, status, exit_price, profit,
+           sum(coalesce(profit, 0)) OVER (PARTITION BY symbol ORDER BY created_at, guess_id)
+               AS total_profit
+    FROM filled"""

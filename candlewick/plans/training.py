@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.networks import PRICES
-from candlewick.jobs import retraining, trainer
+from candlewick.jobs import model_pages, retraining, trainer
 from candlewick.operators import backtests, catalog, forecasting, profit, training
-from candlewick.operators.bars import minute_prices
+from candlewick.operators.bars import minute_prices, newest_minute_prices
 from candlewick.plans.defaults import AS_OF, open_registry
 from candlewick.sources.tables import read_table, read_tables
 
@@ -17,6 +17,11 @@ def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return minute_prices(read_table(spark, data_dir, "trade_ticks"))
 
 
+def _contexts(spark: SparkSession, data_dir: str, count: int, as_of: datetime) -> DataFrame:
+    ticks, models = read_tables(spark, data_dir, "trade_ticks", "models")
+    return newest_minute_prices(ticks, models, count, as_of)
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled five-candle sequences of every waiting configuration."""
     configs = catalog.waiting(read_table(spark, data_dir, "train_ops"))
@@ -50,6 +55,15 @@ def run_queue(
     )
 
 
+def form_to_model_page(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Queue, train and forecast every submitted form, and show each on its card and its page."""
+    registry = open_registry(spark, data_dir, output, "train_ops", "models", "guesses")
+    forms, ticks = read_tables(spark, data_dir, "config_requests", "trade_ticks")
+    return model_pages.serve_forms(registry, forms, ticks, as_of)
+
+
 def train_default_models(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -71,7 +85,8 @@ def forecast_configs(
 ) -> DataFrame:
     """Forecast and save the next minutes for every configuration with a usable model."""
     networks = forecasting.config_networks(*read_tables(spark, data_dir, "train_ops", "models"))
-    registry, candles = open_registry(spark, data_dir, output), _candles(spark, data_dir)
+    registry = open_registry(spark, data_dir, output)
+    candles = _contexts(spark, data_dir, context, as_of)
     saved = trainer.forecast(registry, networks, "config_id", candles, as_of, context, horizon)
     steps = forecasting.step_rows(saved)
     return steps.select("config_id", "step", "symbol", "model_id", *PRICES, "t")
@@ -86,7 +101,8 @@ def forecast_next_day(
 ) -> DataFrame:
     """Forecast and save a whole day of minutes from each symbol's newest usable model."""
     networks = forecasting.symbol_networks(read_table(spark, data_dir, "models"))
-    registry, candles = open_registry(spark, data_dir, output), _candles(spark, data_dir)
+    registry = open_registry(spark, data_dir, output)
+    candles = _contexts(spark, data_dir, forecasting.CONTEXT_CANDLES, as_of)
     saved = trainer.forecast(registry, networks, "symbol", candles, as_of, horizon=horizon)
     return forecasting.step_rows(saved).select("symbol", "step", "model_id", "t", *PRICES)
 
@@ -114,10 +130,9 @@ def retrain_until_profitable(
     data_dir: str,
     output: str | None = None,
     as_of: datetime = AS_OF,
-    max_attempts: int = retraining.MAX_ATTEMPTS,
     fee: float = profit.FEE,
 ) -> DataFrame:
     """Every attempt, per symbol, at a model whose forecasts would have made money."""
     registry = open_registry(spark, data_dir, output, "train_ops", "models", "guesses")
     candles = _candles(spark, data_dir)
-    return retraining.retrain_until_profitable(registry, candles, as_of, max_attempts, fee)
+    return retraining.retrain_until_profitable(registry, candles, as_of, fee)

@@ -85,6 +85,8 @@ DEFINITIONS = {
     scoring.forecast_error: scoring_sql.FORECAST_ERRORS,
     scoring.forecast_error_by_step: scoring_sql.ERRORS_BY_STEP,
     scoring.model_leaderboard: scoring_sql.LEADERBOARD,
+    scoring.model_by_identifier: scoring_sql.FIRST_NAMED_MODEL,
+    scoring.paper_trade_forecasts: scoring_sql.PAPER_TRADES,
 }
 
 

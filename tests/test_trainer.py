@@ -3,9 +3,10 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
-from candlewick.functions.clock import DAY_MS, MINUTE_MS
+from candlewick.functions.clock import MINUTE_MS
 from candlewick.jobs import retraining, trainer
 from candlewick.jobs.registry import Registry
 from candlewick.operators import backtests, catalog, submissions, training
@@ -62,13 +63,33 @@ def test_impossible_configurations_are_recorded_and_do_not_block_others(spark, r
     outcomes = rows_by(trainer.outcomes(registry), "config_id")
     statuses = {key: row["status"] for key, row in outcomes.items()}
     assert statuses == dict.fromkeys([1, 2, 4, 5], "failed") | {3: "trained"}
-    assert "weights" in outcomes[1]["failure"]
+    assert "does not fit in memory" in outcomes[1]["failure"]
     (saved,) = rows_of(registry.models.read())
     assert saved["ops"] == logged["ops"]
-    assert [entry["iter"] for entry in saved["error_log"]] == ["0", "2", "4"]
+    assert [entry["iter"] for entry in saved["error_log"]] == ["0", "2", "4", "5"]
     assert registry.guesses.read().isEmpty()
 
 
+def test_a_network_of_millions_of_weights_is_trained(spark):
+    series = training.price_series(candles_of(spark, wave_ticks(10)), 10)
+    configs = frame(spark, "train_ops", [config(1, hidden_layers=[1200], iterations=1)])
+    fit = training.with_fit(series.join(configs, "symbol"), F.lit(1))
+    assert fit.selectExpr("failure", "final_error < initial_error").collect() == [(None, True)]
+
+
+def test_a_rerun_takes_in_new_rows_even_under_ids_that_the_registry_gave_out(spark, registry):
+    candles = candles_of(spark, wave_ticks(20))
+    models = [model(1, None), model(2, None, identifier="later")]
+    for count in (1, 2, 2):
+        registry.start_from(
+            train_ops=frame(spark, "train_ops", [config(9), config(4)][:count]),
+            models=frame(spark, "models", models[:count]),
+        )
+        trainer.run_queue(registry, candles, AS_OF, horizon=None)
+    saved = registry.models.read().select("model_id", "config_id", "ops.identifier")
+    assert_same_rows(saved, [(1, None, None), (2, 9, None), (3, None, "later"), (4, 4, None)])
+
+
 def test_a_forecast_is_saved_once_per_clock_value(spark, registry):
     configs = frame(spark, "train_ops", [config(1), config(2)])
     models = frame(spark, "models", [model(1, network_text())])
@@ -127,40 +148,45 @@ def test_held_out_candles_and_other_symbols_never_affect_a_model(spark):
     assert models(ticks) == models(changed)
 
 
-def test_retraining_goes_on_only_for_symbols_that_lose(spark, registry):
-    wave = wave_ticks(1700, step_ms=5 * MINUTE_MS)
-    flat = [row | {"symbol": "FLAT", "price": 100.0} for row in wave]
-    rising = [row | {"symbol": "RISING", "price": float(row["trade_id"])} for row in wave[-30:]]
+def test_retraining_goes_on_until_a_profit_or_the_last_options(spark, registry):
+    wave = wave_ticks(1000, end_ms=NOW_MS - 90 * 1440 * MINUTE_MS)
+    flat = [row | {"symbol": "FLAT", "price": 100.0} for row in wave_ticks(100)]
+    rising = [row | {"symbol": "RISING", "price": float(row["trade_id"])} for row in flat]
+    lucky = [row | {"symbol": "LUCKY"} for row in rising[-3:]]
+    candles = candles_of(spark, wave + flat + rising + lucky)
     text, start = network_text(), NOW_MS - 10 * MINUTE_MS
-    candles = candles_of(spark, wave + flat + rising)
+    hopeless = [config(number, norm=1e-308, iterations=number) for number in range(6, 10)]
     patient = config(5, hidden_layers=[8], iterations=150, error_thresh=0.0)
-    guesses = [guess(1, text, start, "RISING", [2000.0] * 10), guess(2, text, start, "FLAT")]
+    symbols = ["RISING", "RISING", "LUCKY", "FLAT"]
+    guesses = [guess(n, text, start, symbol, [2000.0] * 10) for n, symbol in enumerate(symbols)]
     registry.create(
-        train_ops=frame(spark, "train_ops", [patient]),
-        models=frame(spark, "models", [model(1, text, "RISING"), model(2, text, "FLAT")]),
+        train_ops=frame(spark, "train_ops", [patient, *hopeless]),
+        models=frame(spark, "models", [model(n, text, symbols[n]) for n in (1, 2, 3)]),
         guesses=frame(spark, "guesses", guesses),
     )
-    result = retraining.retrain_until_profitable(registry, candles, AS_OF, max_attempts=2)
+    result = retraining.retrain_until_profitable(registry, candles, AS_OF)
     attempts = rows_by(result, "symbol", "attempt")
-    assert {key: row["profitable"] for key, row in attempts.items()} == {
-        ("RISING", 0): True,
-        ("AAA", 1): True,
-        **{("FLAT", attempt): False for attempt in range(3)},
+    assert {key: row["stopped"] for key, row in attempts.items()} == {
+        **{("AAA", attempt): None for attempt in range(5)},
+        ("AAA", 5): "profitable",
+        ("RISING", 0): "profitable",
+        ("LUCKY", 0): "too few candles",
+        ("FLAT", 0): None,
+        ("FLAT", 1): "all options tried",
     }
-    assert attempts["RISING", 0]["profit"] == approx(1700 / 1699 - 1 - FEE)
+    assert attempts["RISING", 0]["profit"] == approx(2 * (100 / 91 - 1 - FEE))
+    assert attempts["LUCKY", 0]["profit"] > 0
     assert attempts["FLAT", 0]["profit"] == approx(-FEE)
 
-    winner = attempts["AAA", 1]
-    new_models = registry.models.read().where("model_id > 2").select("symbol", "model")
+    winner = attempts["AAA", 5]
+    new_models = registry.models.read().where("model_id > 3").select("symbol", "model")
     assert_same_rows(new_models, [("AAA", winner["model"])])
     series = rows_of(candles.where("symbol = 'AAA'").orderBy("start_ms"))
     earned = {True: 0.0, False: 0.0}
-    for index, row in enumerate(series):
-        if row["start_ms"] % (60 * MINUTE_MS) == 0 and row["start_ms"] >= NOW_MS - 4 * DAY_MS:
-            entry, exit_price = series[index - 1]["close"], series[index + 1]["close"]
-            expected = Network(winner["model"]).forecast(series[:index], 100.0)[-1][3] / entry - 1
-            if abs(expected) > FEE:
-                gain = (exit_price / entry - 1) * (1 if expected > 0 else -1) - FEE
-                earned[row["start_ms"] < NOW_MS - DAY_MS] += gain
+    for index in range(600, 1000, 10):
+        entry, exit_price = series[index]["close"], series[index + 9]["close"]
+        expected = Network(winner["model"]).forecast(series[:index], 100.0)[-1][3] / entry - 1
+        if abs(expected) > FEE:
+            earned[index < 900] += (exit_price / entry - 1) * (1 if expected > 0 else -1) - FEE
     assert (winner["profit"], winner["unseen_profit"]) == approx((earned[True], earned[False]))
     assert winner["unseen_profit"] > 0
