@@ -13,8 +13,8 @@ from candlewick.operators.bars import minute_prices
 from candlewick.operators.messages import PRICED_FIELDS
 from candlewick.plans.defaults import AS_OF
 from candlewick.sources.scratch import new_folder
-from candlewick.sources.tables import read_table, stream_table
-from candlewick.streaming import candles, forecasts, panel
+from candlewick.sources.tables import read_table, read_tables, stream_table
+from candlewick.streaming import candles, forecasts, panel, scores
 from candlewick.streaming.base import StreamJob
 
 
@@ -78,7 +78,7 @@ def live_volume_bars(spark: SparkSession, data_dir: str, output: str | None = No
 def live_forecast_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved forecasts' errors, kept current as their minutes trade."""
     guesses = read_table(spark, data_dir, "guesses")
-    job = forecasts.LiveForecastError(spark, output or new_folder(spark, "scores"), guesses)
+    job = scores.LiveForecastError(spark, output or new_folder(spark, "scores"), lambda: guesses)
     return _over_ticks(job, data_dir)
 
 
@@ -87,8 +87,17 @@ def live_forecast_refresh(
 ) -> DataFrame:
     """Each symbol's ten-minute forecast, renewed whenever its latest candles change."""
     models = read_table(spark, data_dir, "models")
-    job = forecasts.LiveForecastRefresh(spark, output or new_folder(spark, "forecasts"), models)
-    return _over_ticks(job, data_dir)
+    output = output or new_folder(spark, "forecasts")
+    return _over_ticks(forecasts.LiveForecastRefresh(spark, output, lambda: models), data_dir)
+
+
+def live_registry_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """A forecast from every model as it is saved, and the score of that and every saved guess."""
+    events = scores.timeline(*read_tables(spark, data_dir, "trade_ticks", "models", "guesses"))
+    job = scores.LiveRegistryScoring(spark, output or new_folder(spark, "registry-scores"))
+    return job.backfill(events, "at")
 
 
 def live_train_queue(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.clock import SECOND_MS, bucket_ms, to_date, to_ms, to_time
-from candlewick.functions.columns import all_present
 from candlewick.operators import bars
 from candlewick.operators.messages import PRICED_FIELDS, parse_payloads, priced
+from candlewick.session import changed_settings
 from candlewick.sources.scratch import materialize
-from candlewick.sources.store import KeyedTable, Table
+from candlewick.sources.store import FOLD_EVERY, KeyedTable, Table
 from candlewick.streaming.base import StreamJob, upsert_state
 
 # Trades normally arrive within seven minutes.
@@ -34,11 +34,12 @@ class BarTable:
             partition_by=["date"],
         )
 
-    def absorb(self, new_bars: DataFrame, batch: int) -> None:
-        """Insert the new bars, merged with any stored bar of the same grain, symbol and start."""
+    def absorb(self, new_bars: DataFrame, batch: int) -> DataFrame:
+        """Merge new bars into those of the same grain, symbol and start, and return them dated."""
         fresh = materialize(new_bars.withColumn("date", to_date(F.col("start_ms"))))
         stored = self.table.lookup(fresh, before=batch)
         self.table.upsert(bars.merge_bars(fresh.unionByName(stored), by=["grain", "date"]), batch)
+        return fresh
 
     def read(self) -> DataFrame:
         """The current bars."""
@@ -101,6 +102,7 @@ class LiveCandles(StreamJob):
     """
 
     output_mode = "update"
+    needs_arrival_order = True
     _MEASURES = (*bars.CANDLE_MEASURES, "trades")
 
     def __init__(
@@ -112,8 +114,9 @@ class LiveCandles(StreamJob):
             spark,
             self.path("candles"),
             f"{bars.bar_schema(self._MEASURES)}, seen_ms bigint, id_stretch bigint,"
-            " odd_price double",
+            " odd_price double, date date",
             key=["start_ms", "symbol", "seen_ms", "id_stretch", "odd_price"],
+            partition_by=["date"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -129,17 +132,12 @@ class LiveCandles(StreamJob):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # A batch without data would free state a little sooner, at the cost of a whole commit.
         # The query copies the session's settings as it starts.
-        setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-        settings = stream.sparkSession.conf
-        before = settings.get(setting)
-        settings.set(setting, "false")
-        try:
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        with changed_settings(stream.sparkSession, settings):
             return super().start(stream, every)
-        finally:
-            settings.set(setting, before)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        upsert_state(self.parts, rows, batch)
+        upsert_state(self.parts, rows.withColumn("date", to_date(F.col("start_ms"))), batch)
 
     def read(self) -> DataFrame:
         candles = bars.merge_bars(self.parts.read())
@@ -149,8 +147,8 @@ class LiveCandles(StreamJob):
 class LiveDedupe(StreamJob):
     """Passes each trade on once, however long after its first delivery a replay comes.
 
-    The output is its own memory. A replay has the trade's time, so only the dates in a batch are
-    searched, and no state store has to hold every trade ever seen.
+    The output is its own memory. A replay has the trade's time, so only the span of time that a
+    batch has on each date is searched, and no state store has to hold every trade ever seen.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -160,13 +158,22 @@ class LiveDedupe(StreamJob):
             self.path("trades"),
             "symbol string, trade_id bigint, trade_ms bigint, price double, trade_date date",
             partition_by=["trade_date"],
+            fold_every=FOLD_EVERY,
+            sort_by=["trade_ms"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return priced(stream).select(*PRICED_FIELDS, to_date(F.col("trade_ms")).alias("trade_date"))
 
+    def stored_around(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored trades within the rows' times on each date. Both bounds reach the scan."""
+        spans = rows.groupBy("trade_date").agg(F.min("trade_ms"), F.max("trade_ms")).collect()
+        times = " OR ".join(f"trade_ms BETWEEN {first} AND {last}" for _, first, last in spans)
+        on_dates = F.col("trade_date").isin([span.trade_date for span in spans])
+        return self.trades.read(before).where(on_dates).where(times or "false")
+
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        known = self.trades.read_partitions_of(rows, before=batch)
+        known = self.stored_around(rows, before=batch)
         # Time leads the key because it sorts fastest. Finding the replays first lets Spark
         # broadcast a batch that is small, and leave the stored trades where they are.
         key = ["trade_ms", "trade_id", "symbol", "price", "trade_date"]
@@ -176,19 +183,3 @@ class LiveDedupe(StreamJob):
 
     def read(self) -> DataFrame:
         return self.trades.read().select(*PRICED_FIELDS)
-
-
-def drop_recent_replays(
-    stream: DataFrame, within_seconds: int = ALLOWED_LATENESS_SECONDS
-) -> DataFrame:
-    """Drop the replays that load soon after their trade did, inside any streaming plan.
-
-    Cheaper than ``LiveDedupe``, with bounded state, but a later replay passes.
-    """
-    return (
-        stream.withColumn("seen_at", F.timestamp_millis(to_ms(F.col("loaded_at"))))
-        .where(all_present("symbol", "trade_id"))
-        .withWatermark("seen_at", f"{within_seconds} seconds")
-        .dropDuplicatesWithinWatermark(["symbol", "trade_id"])
-        .drop("seen_at")
-    )

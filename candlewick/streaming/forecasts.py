@@ -1,4 +1,4 @@
-"""Forecasts that follow a stream: scored, refreshed, and trained as input arrives."""
+"""Forecasts that follow a stream: refreshed and trained as input arrives."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -6,82 +6,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.clock import MINUTE_MS, bucket_ms, to_time, utc_now
-from candlewick.functions.columns import all_present, named, sorted_structs
+from candlewick.functions.clock import MINUTE_MS, to_time, utc_now
+from candlewick.functions.columns import named, sorted_structs
 from candlewick.functions.networks import PRICES
 from candlewick.jobs import trainer
 from candlewick.jobs.registry import Registry
-from candlewick.operators import bars, forecasting, scoring, training
+from candlewick.operators import bars, forecasting, training
 from candlewick.operators.forecasting import CONTEXT_CANDLES, HORIZON
-from candlewick.operators.joins import spread, stack
+from candlewick.operators.joins import counted_side, spread, stack
 from candlewick.operators.messages import PRICED_FIELDS, priced
-from candlewick.operators.scoring import SAME_MINUTE
-from candlewick.sources.scratch import materialize
 from candlewick.sources.store import KeyedTable
 from candlewick.sources.tables import STEPS
 from candlewick.streaming.base import StreamJob
 
 
-class LiveForecastError(StreamJob):
-    """Scores saved forecasts as ticks arrive. A late trade revises every score that it affects.
-
-    Closes are kept only for the minutes that ``guesses`` predict, so an output folder serves one
-    set of guesses. A batch looks only at the guesses that overlap its span of trade times.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, guesses: DataFrame):
-        super().__init__(spark, output)
-        span = named(
-            first_ms=bucket_ms(F.array_min("steps.t"), "minute"),
-            last_ms=bucket_ms(F.array_max("steps.t"), "minute"),
-        )
-        self.guesses = materialize(guesses.select("guess_id", "symbol", "steps", *span))
-        self.closes = KeyedTable(spark, self.path("closes"), bars.bar_schema(["last"]), SAME_MINUTE)
-        self.scores = KeyedTable(
-            spark,
-            self.path("scores"),
-            "guess_id bigint, symbol string, matched int, mae double, last_minute timestamp_ntz",
-            key=["guess_id"],
-        )
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return priced(stream).select(*PRICED_FIELDS)
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        minute = bucket_ms(F.col("trade_ms"), "minute")
-        first, last = map(F.lit, rows.agg(F.min(minute), F.max(minute)).first())
-        overlapping = self.guesses.where((F.col("first_ms") <= last) & (F.col("last_ms") >= first))
-        steps = scoring.explode_steps(overlapping).where(all_present("close"))
-        predicted = steps.select(*SAME_MINUTE).distinct()
-        fresh = bars.partial_bars(rows, "minute", ["last"]).join(predicted, SAME_MINUTE)
-        closes = materialize(
-            stack([fresh.withColumn("touched", F.lit(True)), self.closes.lookup(predicted, batch)])
-            .groupBy(*SAME_MINUTE)
-            .agg(*named(last=F.max("last"), touched=F.bool_or("touched")))
-        )
-        self.closes.upsert(closes.where("touched"), batch)
-        actuals = closes.select(*SAME_MINUTE, "touched", F.col("last.price").alias("close"))
-        scores = (
-            scoring.with_actuals(steps, actuals)
-            .groupBy("guess_id", "symbol")
-            .agg(
-                *named(
-                    matched=F.count("*").cast("int"),
-                    mae=F.avg(scoring.close_miss()),
-                    last_minute=to_time(F.max("start_ms")),
-                    touched=F.bool_or("touched"),
-                )
-            )
-        )
-        self.scores.upsert(scores.where("touched"), batch)
-
-    def read(self) -> DataFrame:
-        return self.scores.read()
-
-
 class LiveForecastRefresh(StreamJob):
     """Replaces a symbol's forecast whenever ticks touch its latest candles.
 
+    Every batch uses the newest usable model among those that ``read_models`` then returns.
+
     A symbol's row holds those candles beside the forecast. Candles never vanish, so one that has
     dropped out of the latest cannot return, and no older history is needed.
     """
@@ -90,13 +33,13 @@ class LiveForecastRefresh(StreamJob):
         self,
         spark: SparkSession,
         output: str,
-        models: DataFrame,
+        read_models: Callable[[], DataFrame],
         context: int = CONTEXT_CANDLES,
         horizon: int = HORIZON,
     ):
         super().__init__(spark, output)
         self.context, self.horizon = context, horizon
-        self.networks = materialize(forecasting.symbol_networks(models))
+        self.read_models = read_models
         self.forecasts = KeyedTable(
             spark,
             self.path("forecasts"),
@@ -113,6 +56,8 @@ class LiveForecastRefresh(StreamJob):
         fresh = bars.partial_bars(rows, "minute", (*bars.CANDLE_MEASURES, "trades"))
         stored = self.forecasts.read(before=batch).select(F.inline("recent"))
         merged = bars.merge_bars(stack([fresh, stored]))
+        symbols = counted_side(rows.select("symbol").distinct())
+        models = self.read_models().join(symbols, "symbol", "left_semi")
         changed = (
             bars.newest(merged, self.context)
             .groupBy("symbol")
@@ -125,7 +70,7 @@ class LiveForecastRefresh(StreamJob):
                 ),
             )
             .where("touched > 0")
-            .join(self.networks, "symbol", "left")
+            .join(forecasting.symbol_networks(models), "symbol", "left")
         )
         ahead = forecasting.predict(F.col("model"), F.col("norm"), F.col("prices"), self.horizon)
         steps = forecasting.to_steps(ahead, F.col("next_ms"))
@@ -140,8 +85,8 @@ class LiveForecastRefresh(StreamJob):
 class LiveTrainQueue(StreamJob):
     """Queues arriving configurations in a registry, then trains and forecasts those that wait.
 
-    Every batch trains on what ``read_candles`` then returns, at the time it then is. ``as_of``
-    stops the clock instead, and the candles are read only once.
+    Every batch trains on what ``read_candles`` then returns, at the time it then is, unless
+    ``as_of`` stops the clock. Candles are read only for symbols that have a configuration waiting.
     """
 
     def __init__(
@@ -154,14 +99,10 @@ class LiveTrainQueue(StreamJob):
         super().__init__(spark, output)
         self.registry = Registry(spark, self.path("registry"))
         self.read_candles, self.as_of = read_candles, as_of
-        self._series: DataFrame | None = None
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.registry.configs.append(rows, batch)
-        if self._series is None or self.as_of is None:
-            series = training.price_series(self.read_candles(), training.TRAINING_CANDLES)
-            self._series = materialize(series)
-        trainer.work_off(self.registry, self._series, self.as_of or utc_now(), HORIZON)
+        trainer.run_queue(self.registry, self.read_candles(), self.as_of or utc_now())
 
     def read(self) -> DataFrame:
         return trainer.outcomes(self.registry)

@@ -6,12 +6,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.jobs.trade_history import TradeHistory
 from candlewick.operators import bars, ordering
 from candlewick.operators.joins import spread_join, tiled_join
 from candlewick.plans import ingest, market, quality, registry, scoring
-from candlewick.sources.tables import stream_table
+from candlewick.plans.defaults import AS_OF
+from candlewick.sources.tables import read_table, stream_table
+from candlewick.streaming.candles import LiveDedupe
 from candlewick.streaming.ingest import TradeStore
-from tests.samples import NOW_MS
+from tests.samples import NOW_MS, wave_ticks, write_tables
 from tests.support import assert_same_rows
 
 
@@ -108,8 +111,9 @@ def test_trades_are_reduced_before_their_only_shuffle(spark, odd_data, plan_of,
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
-def test_trades_become_bars_before_any_sort_or_shuffle(spark, odd_data, plan_of):
-    steps = nodes(plan_of(market.candles_minute(spark, odd_data.path)))
+@pytest.mark.parametrize("query", [market.candles_minute, market.candles_as_written])
+def test_trades_become_bars_before_any_sort_or_shuffle(spark, odd_data, plan_of, query):
+    steps = nodes(plan_of(query(spark, odd_data.path)))
     assert steps[: steps.index("Exchange")] == ["Scan", "Filter", "Project", "HashAggregate"]
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, 2)
 
@@ -143,3 +147,43 @@ def test_model_texts_are_hashed_once_per_scan_and_never_shuffled(spark, odd_data
     plan = plan_of(query(spark, odd_data.path))
     assert plan.count("sha2(") == len(re.findall(r"ReadSchema: .*\bmodel:string", plan))
     assert not re.search(r"Exchange\nInput .*\bmodel#", plan)
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the file scan under a plan without shuffles has to read."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def dense_ticks(spark, count):
+    return spark.range(count, numPartitions=1).selectExpr(
+        *("'AAA' AS symbol", "id * 64 AS trade_id", f"{NOW_MS} + id AS trade_ms"),
+        *("1D AS price", "1D AS quantity", "TIMESTAMP_NTZ '2024-03-12' AS loaded_at"),
+    )
+
+
+def test_a_small_batch_reads_as_little_of_a_history_ten_times_as_long(spark, tmp_path):
+    batch, scanned = dense_ticks(spark, 10), []
+    for count in (50_000, 500_000):
+        history = TradeHistory(spark, f"{tmp_path}/history-{count}")
+        history.merge(dense_ticks(spark, count), "test")
+        dedupe = LiveDedupe(spark, f"{tmp_path}/dedupe-{count}")
+        dedupe.write_batch(dedupe.transform(dense_ticks(spark, count)), 0)
+        lookups = [history.ids_around(batch), dedupe.stored_around(dedupe.transform(batch))]
+        scanned.append(list(map(rows_scanned, lookups)))
+    assert all(0 < long <= 2 * short for short, long in zip(*scanned, strict=True))
+
+
+def test_old_trades_are_read_only_for_symbols_that_lack_recent_candles(spark, tmp_path):
+    rows = wave_ticks(3000) + wave_ticks(150, NOW_MS - 40 * 86_400_000, symbol="STOPPED")
+    rows += wave_ticks(150, step_ms=3 * 3_600_000, symbol="RARE")
+    ticks = read_table(spark, write_tables(tmp_path, trade_ticks=rows), "trade_ticks")
+    found = bars.newest_minute_prices(ticks, ticks, 100, AS_OF)
+    assert_same_rows(bars.newest(found, 100), bars.newest(bars.minute_prices(ticks), 100))
+    assert found.where("symbol = 'AAA'").count() == 400
+
+
+def test_scoring_pushes_the_span_of_the_guesses_to_the_scan(spark, odd_data, plan_of):
+    plan = plan_of(scoring.forecast_error(spark, odd_data.path))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(trade_ms,.*In\(symbol", plan)

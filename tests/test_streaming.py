@@ -1,5 +1,7 @@
 """Streaming jobs across stops, repeated batches and late rows."""
 
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlewick.functions.clock import HOUR_MS, MINUTE_MS
+from candlewick.jobs.registry import Registry
 from candlewick.operators.bars import minute_prices
 from candlewick.plans import ingest_sql, live_sql, quality_sql
 from candlewick.plans.defaults import AS_OF
@@ -14,13 +17,15 @@ from candlewick.sources import landing
 from candlewick.sources.replay import Replay
 from candlewick.sources.store import Table
 from candlewick.sources.tables import read_table, stream_table
-from candlewick.streaming import candles, forecasts, ingest, panel
+from candlewick.streaming import candles, forecasts, ingest, panel, scores
+from tests.brute_force import Network
 from tests.samples import (
     GOLDEN_START,
     GOLDEN_TICKS,
     NOW_MS,
     config,
     frame,
+    guess,
     message,
     model,
     network_text,
@@ -65,15 +70,15 @@ def feed_rows(texts, received=AS_OF):
         (candles.CandleRefresh, "trade_ticks", live_sql.REFRESHED_CANDLES),
         (candles.LiveDedupe, "trade_ticks", live_sql.DISTINCT_TRADES),
         (candles.LiveVolumeBars, "raw_trades", live_sql.RAW_VOLUME_BARS),
-        (forecasts.LiveForecastError, "trade_ticks", live_sql.FORECAST_SCORES),
+        (scores.LiveForecastError, "trade_ticks", live_sql.FORECAST_SCORES),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_batch_that_is_cut_short_counts_once(
     spark, odd_data, tmp_path, job_type, table, statement
 ):
-    needs_guesses = job_type is forecasts.LiveForecastError
-    extra = [read_table(spark, odd_data.path, "guesses")] if needs_guesses else []
+    needs_guesses = job_type is scores.LiveForecastError
+    extra = [lambda: read_table(spark, odd_data.path, "guesses")] if needs_guesses else []
     replay = replay_of(spark, odd_data, table, tmp_path)
     result = run_with_a_crash(replay, lambda: job_type(spark, str(tmp_path / "job"), *extra))
     assert_matches_sql(result, odd_data, statement)
@@ -82,7 +87,7 @@ def test_a_batch_that_is_cut_short_counts_once(
 def test_a_crash_does_not_change_the_refreshed_forecasts(spark, odd_data, tmp_path):
     def job(folder):
         models = read_table(spark, odd_data.path, "models")
-        return forecasts.LiveForecastRefresh(spark, str(tmp_path / folder), models)
+        return forecasts.LiveForecastRefresh(spark, str(tmp_path / folder), lambda: models)
 
     in_one_batch = job("whole").catch_up(stream_table(spark, odd_data.path, "trade_ticks"))
     replay = replay_of(spark, odd_data, "trade_ticks", tmp_path)
@@ -187,15 +192,68 @@ def test_only_symbols_whose_latest_candles_changed_get_a_new_forecast(spark, tmp
     rows += [tick(9, NOW_MS - MINUTE_MS, 1.0, lag_ms=HOUR_MS)]
     rows += [tick(9, NOW_MS - 5 * MINUTE_MS, 1.0, symbol="BBB", lag_ms=HOUR_MS)]
     models = frame(spark, "models", [model(1, network_text()), model(2, network_text(), "BBB")])
-    job = forecasts.LiveForecastRefresh(spark, str(tmp_path), models, context=3)
+    job = forecasts.LiveForecastRefresh(spark, str(tmp_path), lambda: models, context=3)
     assert job.backfill(frame(spark, "trade_ticks", rows), "loaded_at", 2).count() == 20
     renewed = spark.read.parquet(f"{tmp_path}/forecasts/batch=1")
     assert_same_rows(renewed.select("symbol"), [("AAA",)])
 
 
-def test_recent_replays_are_dropped_within_a_plan(spark, tmp_path):
-    ticks = frame(spark, "trade_ticks", GOLDEN_TICKS + GOLDEN_TICKS[2:4])
-    replay = Replay(ticks, "loaded_at", str(tmp_path / "input"), 2)
-    writer = candles.drop_recent_replays(replay.stream).writeStream
-    replay.feed(writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint"))
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 9
+def test_a_file_dated_a_month_back_loads_once(spark, tmp_path):
+    folder, loader = tmp_path / "landing", ingest.Loader(spark, str(tmp_path / "loader"))
+    folder.mkdir()
+    for name, days_old in [("fresh", 0), ("old", 30), ("old", 30)]:
+        (folder / name).write_text(record(message(GOLDEN_TICKS[0])))
+        os.utime(folder / name, (time.time() - days_old * 86_400,) * 2)
+        raw = loader.load(str(folder))
+    assert_same_rows(raw.select("file_name"), [("fresh",), ("old",)])
+
+
+def test_a_backfill_takes_in_the_rows_that_its_table_has_gained(spark, tmp_path):
+    for rows in (GOLDEN_TICKS[4:], GOLDEN_TICKS + GOLDEN_TICKS[-1:]):
+        job = candles.CandleRefresh(spark, str(tmp_path), grains=["hour"])
+        result = job.backfill(frame(spark, "trade_ticks", rows), "loaded_at", min_batches=1)
+        assert result.first().trades == len(rows)
+
+
+def test_a_job_that_depends_on_order_refuses_rows_added_in_its_past(spark, tmp_path):
+    job = candles.LiveCandles(spark, str(tmp_path))
+    job.backfill(frame(spark, "trade_ticks", GOLDEN_TICKS[4:]), "loaded_at", min_batches=1)
+    with pytest.raises(ValueError, match="new output folder"):
+        job.backfill(frame(spark, "trade_ticks", GOLDEN_TICKS), "loaded_at")
+
+
+def test_models_and_forecasts_saved_between_batches_are_used_and_scored(spark, tmp_path):
+    ticks, models, guesses = wave_ticks(20), [model(1, network_text())], []
+    replay = Replay(frame(spark, "trade_ticks", ticks), "loaded_at", str(tmp_path / "input"), 2)
+    refresh = forecasts.LiveForecastRefresh(
+        spark, str(tmp_path / "refresh"), lambda: frame(spark, "models", models)
+    )
+    error = scores.LiveForecastError(
+        spark, str(tmp_path / "error"), lambda: frame(spark, "guesses", guesses)
+    )
+    while replay.release():
+        refreshed, scored = refresh.catch_up(replay.stream), error.catch_up(replay.stream)
+        models.append(model(2, network_text(seed=1), days_ago=0))
+        guesses.append(guess(5, None, ticks[0]["trade_ms"], closes=[103.0]))
+    assert {row.model_id for row in refreshed.collect()} == {2}
+    assert_same_rows(scored.select("guess_id", "matched", "mae"), [(5, 1, 3.0)])
+
+
+def test_a_model_appended_to_a_registry_reads_only_what_was_loaded_by_its_time(spark, tmp_path):
+    ticks, text = wave_ticks(130, end_ms=NOW_MS + 10 * MINUTE_MS), network_text()
+    late = tick(999, NOW_MS - 5 * MINUTE_MS, 500.0, lag_ms=6 * MINUTE_MS)
+    replay = Replay(frame(spark, "trade_ticks", [*ticks, late]), "loaded_at", f"{tmp_path}/in", 1)
+    replay.release()
+    registry = Registry(spark, str(tmp_path / "registry"))
+    job = scores.LiveRegistryScoring(spark, str(tmp_path / "job"))
+    job.follow(replay.stream, registry).awaitTermination()
+    registry.start_from(models=frame(spark, "models", [model(1, text, days_ago=0)]))
+    with crash_after(Table, "append", 3), pytest.raises(StreamingQueryException):
+        job.follow(replay.stream, registry).awaitTermination()
+    job.follow(replay.stream, registry).awaitTermination()
+
+    known = [dict.fromkeys(["open", "high", "low", "close"], row["price"]) for row in ticks[:120]]
+    closes = [step[3] for step in Network(text).forecast(known, 100.0)]
+    misses = [abs(close - row["price"]) for close, row in zip(closes, ticks[120:], strict=True)]
+    mae = sum(misses) / 10
+    assert_same_rows(job.read(), [("model", 1, "AAA", closes, 10, mae)])

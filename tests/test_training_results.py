@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from candlewick.functions.clock import epoch_ms
 from candlewick.plans import live, training
+from candlewick.plans.shared_sql import PRICED_TICKS
 from tests.brute_force import (
     Network,
     can_train,
@@ -227,10 +229,47 @@ def test_retraining_stops_at_the_first_profit(spark, data, candles):
     by_symbol = {}
     for row in sorted(attempts, key=lambda row: row["attempt"]):
         by_symbol.setdefault(row["symbol"], []).append(row)
-        assert row["profitable"] == (row["profit"] > 0)
-    for rows in by_symbol.values():
-        trained = [row["attempt"] for row in rows if row["attempt"]]
-        assert not any(row["profitable"] for row in rows[:-1])
-        assert trained == list(range(1, len(trained) + 1))
-        assert len(trained) in (0, 3) or rows[-1]["profitable"]
-    assert bool(attempts) == bool(candles)
+        assert row["profitable"] == (row["profit"] > 0 and row["positions"] > 1)
+    assert by_symbol.keys() == candles.keys()
+    configs = data.rows("FROM train_ops")
+    for symbol, (*earlier, last) in by_symbol.items():
+        assert [row["attempt"] for row in earlier] == list(range(last["attempt"]))
+        assert not any(row["profitable"] or row["stopped"] for row in earlier)
+        if last["profitable"]:
+            assert last["stopped"] == "profitable"
+        elif len(candles[symbol]) < 14:
+            assert (last["stopped"], last["attempt"]) == ("too few candles", 0)
+        else:
+            own = [row["ops"] for row in configs if row["symbol"] == symbol]
+            usable = {str(ops) for ops in own if can_train(ops, candles[symbol])}
+            assert (last["stopped"], last["attempt"]) == ("all options tried", len(usable) + 1)
+
+
+def test_live_registry_scoring(spark, data, candles):
+    trades = data.rows(f"FROM {PRICED_TICKS} ORDER BY trade_id, price")
+    forecasts = [
+        ("guess", row["guess_id"], row["symbol"], [step or {} for step in row["steps"] or []])
+        for row in data.rows("FROM guesses")
+    ]
+    for model in usable_models(data):
+        minutes = {}
+        for row in trades:
+            if row["symbol"] == model["symbol"] and row["loaded_at"] <= model["created_at"]:
+                minutes.setdefault(row["trade_time"].replace(second=0), []).append(row["price"])
+        known = [
+            {"open": paid[0], "high": max(paid), "low": min(paid), "close": paid[-1]}
+            for _, paid in sorted(minutes.items())
+        ]
+        if known:
+            start, steps = epoch_ms(model["created_at"]), enumerate(forecast_of(model, known))
+            steps = [{"close": step[3], "t": start + 60_000 * index} for index, step in steps]
+            forecasts.append(("model", model["model_id"], model["symbol"], steps))
+
+    expected = []
+    for *key, symbol, steps in forecasts:
+        real = {epoch_ms(row["time"]) // 60_000: row["close"] for row in candles.get(symbol, [])}
+        timed = [((step["t"] + 500) // 60_000, step["close"]) for step in steps if step.get("t")]
+        misses = [abs(close - real[at]) for at, close in timed if close is not None and at in real]
+        mae = float(np.mean(misses)) if misses else None
+        expected.append((*key, symbol, [step.get("close") for step in steps], len(misses), mae))
+    assert_same_rows(live.live_registry_scoring(spark, data.path), expected)
