@@ -104,7 +104,7 @@ def _common_in_batch(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _settle_common(tags: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[list, list]:
-    """Split off all but one occurrence of each common anchor, so that none fills a task's memory."""
+    """Split off all but one occurrence of each common anchor, so none fills a task's memory."""
     sizes, is_first = _group_sizes(tags)
     columns = (tags, docs, np.where(sizes > _COMMON, places & ~3 | _KNOWN_COMMON, places))
     settled = (sizes > _COMMON) & ~is_first
@@ -119,7 +119,8 @@ def _hits(tags: np.ndarray, docs: np.ndarray, positions: np.ndarray, roles: np.n
     first = np.flatnonzero(changes(tags))
     sizes = np.diff(first, append=len(tags))
     second = first + (sizes > 1)
-    has_two_sources = (roles[second] == _INDEXED) & (docs[second] < np.maximum.reduceat(docs, first))
+    last_docs = np.maximum.reduceat(docs, first)
+    has_two_sources = (roles[second] == _INDEXED) & (docs[second] < last_docs)
     unpaired = has_two_sources | (roles[first] == _KNOWN_COMMON) | (sizes > _COMMON)
     sources = (docs[first], np.where(unpaired, NO_SOURCE, positions[first]))
     is_hit = np.repeat(roles[first] != _PROBE, sizes)

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.columns import named
 from candlewick.llm.corpus import ascii_lower, one_per_id, or_empty
-from candlewick.llm.staging import Workspace, broadcast_if_small, look_up, settings, stored
+from candlewick.llm.staging import Workspace, broadcast_if_small, look_up, stored
 from candlewick.operators.joins import spread_join, stack
+from candlewick.session import changed_settings
 from candlewick.sources.scratch import new_folder
 from candlewick.sources.store import Table
 from candlewick.sources.tables import stream_parquet
@@ -75,7 +76,7 @@ class ExactDedup(StreamJob):
         return self.catch_up(stream_parquet(self.spark, path, _DOCUMENTS))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with settings(self.spark, _STATE_ON_DISK):
+        with changed_settings(self.spark, _STATE_ON_DISK):
             return super().start(stream, every)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ class ExactDedup(StreamJob):
         return pairs.select("doc_id", "digest", "first_id", other_text)
 
     def read(self) -> DataFrame:
-        """``doc_id``, ``keep_id`` (its group's largest id), ``group_size``, ``kept``, ``digest``."""
+        """``doc_id``, ``keep_id`` (largest of its group), ``group_size``, ``kept``, ``digest``."""
         group = F.concat_ws(" ", "digest", "other_text").alias("group")
         members = self.sightings.read().select("doc_id", "digest", group).distinct()
         groups = members.groupBy("group").agg(

@@ -168,8 +168,8 @@ def _with_radii(model: LanguageModel, texts: DataFrame) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected`` for every row.
 
-    Only the whole ``text`` decides. A rejected text still names its nearest language, and of equally
-    near ones the first by name. A text that is null or has no letter is ``und``, scores 0 and is
+    Only the whole ``text`` decides. A rejected text still names its nearest language; of equally
+    near ones, the first by name. A text that is null or has no letter is ``und``, scores 0 and is
     rejected. A model that learned nothing calls every text ``und`` and rejects only those. Null and
     repeated ids pass through, and other columns are ignored.
     """

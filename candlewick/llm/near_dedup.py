@@ -46,7 +46,8 @@ def fast_sketch(elements: np.ndarray, size: int) -> np.ndarray:
         rounds = np.arange(first, min(first + at_once, 2 * size), dtype=np.uint64)[:, None]
         hashed = mix(elements + rounds * GOLDEN)
         bins = np.where(rounds < size, (hashed >> 32) * size >> 32, rounds - size)
-        np.minimum.at(sketch, bins.view(np.int64).ravel(), (rounds << 32 | hashed << 32 >> 32).ravel())
+        values = rounds << 32 | hashed & (2**32 - 1)
+        np.minimum.at(sketch, bins.view(np.int64).ravel(), values.ravel())
         if sketch.max() < _UNFILLED:
             break
     return sketch
@@ -198,7 +199,8 @@ def _remaining_tiles(
     of one component are never paired. A huge group thus meets only the documents outside it.
     """
     component = F.coalesce("component", "doc_id")
-    docs = work.store(candidates.join(components, "doc_id", "left").withColumn("component", component))
+    docs = candidates.join(components, "doc_id", "left")
+    docs = work.store(docs.withColumn("component", component))
     varies = (F.min(name) != F.max(name) for name in ("component", "block"))
     buckets = members.join(broadcast_if_small(docs), "doc_id").groupBy("bucket")
     undecided = work.store(buckets.agg(and_(*varies).alias("open")).where("open").select("bucket"))
@@ -219,5 +221,6 @@ def _remaining_tiles(
         .select(F.array_sort(F.array("block", "other_block")).alias("blocks"))
         .distinct()
     )
-    sides = pairs.select(*named(tile=F.xxhash64("blocks"), block=F.explode(F.array_distinct("blocks"))))
+    block = F.explode(F.array_distinct("blocks"))
+    sides = pairs.select(*named(tile=F.xxhash64("blocks"), block=block))
     return look_up(work.store(sides), docs.select("block", "doc_id"), "block", "tile").drop("block")

@@ -75,7 +75,8 @@ class PositionalIndex:
         vocabulary, postings = terms.select("term").distinct(), self.postings
         if is_small(vocabulary):
             postings = postings.join(F.broadcast(vocabulary), "term", "left_semi")
-        counted = spread_join(terms, postings.groupBy("term").count(), ["term"], ["phrase_id"], "left")
+        counts = postings.groupBy("term").count()
+        counted = spread_join(terms, counts, ["term"], salt=["phrase_id"], how="left")
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count")
 

@@ -55,7 +55,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-word passages that earlier ones have."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

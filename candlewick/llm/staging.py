@@ -3,8 +3,7 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from candlewick.operators.joins import spread_join
+from candlewick.session import changed_settings
 from candlewick.sources.scratch import new_folder
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -26,25 +26,9 @@ _PARQUET_OPTIONS = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _write_and_read(parts: Sequence[DataFrame], path: str) -> DataFrame:
     spark = parts[0].sparkSession
-    with settings(spark, _FREE_SHUFFLES):
+    with changed_settings(spark, _FREE_SHUFFLES):
         for rows in parts:
             rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="append")
     return spark.read.schema(parts[0].schema).parquet(path)
@@ -101,7 +85,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def look_up(many: DataFrame, table: DataFrame, key: str, salt: str, how: str = "inner") -> DataFrame:
+def look_up(
+    many: DataFrame, table: DataFrame, key: str, salt: str, how: str = "inner"
+) -> DataFrame:
     """Join on a key that may be hot in ``many``: by broadcast if ``is_small``, else salted."""
     if is_small(table):
         return many.join(F.broadcast(table), key, how)

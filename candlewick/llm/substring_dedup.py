@@ -86,7 +86,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _requests(hits: DataFrame) -> DataFrame:
-    """What each document must supply: windows around ``unpaired`` hits, and words for ``takers``."""
+    """What each document supplies: windows around ``unpaired`` hits, and words for ``takers``."""
     unpaired = F.col("source_position") == NO_SOURCE
     diagonal = (F.col("position") - F.col("source_position")).alias("diagonal")
     needs = hits.where(unpaired | (F.col("source_id") < F.col("doc_id"))).select(

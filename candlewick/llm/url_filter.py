@@ -127,7 +127,8 @@ def filter_urls(
         ruled = work.store(_longest_rules(known.where(address.isNotNull()), rules))
 
         strongest = F.max(F.struct("allows", "rule")).alias("alias")
-        by_component = work.store(members.join(ruled, "address").groupBy("component").agg(strongest))
+        ruled_members = members.join(ruled, "address")
+        by_component = work.store(ruled_members.groupBy("component").agg(strongest))
         unruled = members.join(ruled, "address", "left_anti")
         inherited = look_up(unruled, by_component, "component", "address").select(
             "address", "alias.allows", F.col("alias.rule").alias("alias_rule")

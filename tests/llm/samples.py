@@ -52,7 +52,8 @@ def awkward_corpus(seed: int = 0) -> dict:
     """Copies, near copies, boilerplate, periodic, blank and long texts, under ids of any size."""
     generator = random.Random(seed)
     base, boilerplate, long = prose(generator, 150), prose(generator, 60), prose(generator, 6000)
-    texts = [None, "", " \t\n", "one", "ONE", "É é\u00a0x \x1c y", "a " * 300, "ab" * 200, "é" * 150]
+    texts = [None, "", " \t\n", "one", "ONE", "É é\u00a0x \x1c y"]
+    texts += ["a " * 300, "ab" * 200, "é" * 150]
     texts += [base, base, base.upper(), base.replace(" ", "\n"), f"{base} {base}", "\0" * 130]
     texts += [long, edited(generator, long, 40)]
     texts += [edited(generator, base, generator.randrange(1, 14)) for _ in range(40)]

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark, either_join):
         (8, "http://org/fr/", canonical("http://third.net/")),
         (9, "http://clean.test/", f"<!-- {canonical('http://spam.net/x')} -->"),
     ]
-    redirects = [("http://hop.test/1", "http://hop.test/2"), ("http://hop.test/2", "http://a.test/")]
+    redirects = pairwise(["http://hop.test/1", "http://hop.test/2", "http://a.test/"])
     result = judge(spark, pages, redirects=[*redirects, ("http://clean.test/", None)])
     assert by_id(result.select("page_id", "rule", "verdict", "alias_rule")) == {
         **dict.fromkeys([1, 2, 3, 4, 5], (None, "block", "net/")),
@@ -141,7 +142,7 @@ def test_foreign_and_letterless_texts_are_rejected(spark, corpus_dir, sql):
     model = language.fit(read_table(spark, corpus_dir, "documents"), sample_per_language=20)
     assert all(model.languages.count(name) > 1 for name in ("de", "en", "es", "fr"))
     ((german,),) = sql("SELECT arg_max(text, n_chars) FROM documents WHERE lang = 'de'")
-    foreign = "Это выдуманный текст на языке, которого модель никогда не видела и знать не может. " * 5
+    foreign = "Это выдуманный текст на языке, которого модель никогда не видела и не знает. " * 5
     texts = {1: german * 20, 2: foreign, 3: "12 + 34 = ½", 4: "", 5: None}
     rows = language.identify(documents(spark, texts), model).collect()
     assert len(rows) == len(texts) + 3

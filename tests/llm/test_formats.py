@@ -59,7 +59,7 @@ def test_turns_and_replies_read_back_unchanged(spark):
 
 def test_ids_equal_those_of_the_tokenizers_library(spark, vocabulary_path):
     generator = random.Random(0)
-    parts = [*"ab 1\n\t'sé漢😀\x1c\x85\u00a0\0", "'ll", "  ", "<|endoftext|>", "\u088f", "\U000323b0"]
+    parts = [*"ab 1\n\t'sé漢😀\x1c\x85\u00a0\0\u088f\U000323b0", "'ll", "  ", "<|endoftext|>"]
     texts = [None, "", "a" * 50_000, " " * 999 + "x", "<|endoftext|> <|endoftext"]
     texts += ["".join(generator.choices(parts, k=generator.randrange(12))) for _ in range(2000)]
     points = [point for point in range(0, 0x34000, 7) if not 0xD800 <= point < 0xE000]
@@ -77,8 +77,10 @@ def test_ids_equal_those_of_the_tokenizers_library(spark, vocabulary_path):
 def test_any_ids_decode_as_in_the_tokenizers_library(spark, vocabulary_path):
     generator, library = random.Random(0), Tokenizer.from_file(vocabulary_path)
     lists = [generator.choices([*range(300), 50256, 99_999], k=9) for _ in range(300)]
-    table = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1]]], "token_ids array<int>")
-    decoded = [row.decoded for row in bpe.decode(table, bpe.Vocabulary.load(vocabulary_path)).collect()]
+    rows = [(ids,) for ids in [*lists, None, [None, -1]]]
+    table = spark.createDataFrame(rows, "token_ids array<int>")
+    vocabulary = bpe.Vocabulary.load(vocabulary_path)
+    decoded = [row.decoded for row in bpe.decode(table, vocabulary).collect()]
     assert decoded == [*library.decode_batch(lists, skip_special_tokens=False), "", ""]
 
 
@@ -102,7 +104,8 @@ def test_hypergeometric_draws_follow_the_law():
     for good, count in counts.items():
         probability = math.comb(5, good) * math.comb(4, 6 - good) / math.comb(9, 6)
         assert count / 20_000 == pytest.approx(probability, abs=0.012)
-    assert sharding.hypergeometric(generator, 10**11, 3 * 10**11, 10**6) == pytest.approx(250_000, 0.01)
+    from_a_huge_urn = sharding.hypergeometric(generator, 10**11, 3 * 10**11, 10**6)
+    assert from_a_huge_urn == pytest.approx(250_000, 0.01)
 
 
 def test_the_matrix_has_exact_margins():
