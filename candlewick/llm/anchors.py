@@ -83,7 +83,8 @@ def anchor_hits(
         yield hits(*records.unpack(held))
 
     names = ("doc_id", "position", "source_id", "source_position")
-    sent = map_rows(texts, send, "bucket bigint, records binary")
+    # Routing depends on which texts share a batch, so a retried task must see the same order.
+    sent = map_rows(texts.sortWithinPartitions("doc_id"), send, "bucket bigint, records binary")
     lists = map_groups(sent, match, ", ".join(f"{name} array<bigint>" for name in names))
     return lists.select(F.inline(F.arrays_zip(*names)))
 

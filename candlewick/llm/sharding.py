@@ -85,7 +85,9 @@ def shuffle_into_shards(
     partitions, pieces = min(wanted, MAX_CELLS // shards), math.ceil(wanted / shards)
 
     identity = F.to_json(F.struct(*(key or ["*"])))
-    drawn = rows.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), identity).alias("draw"))
+    # Among billions of rows two would tie on 64 bits, and a retried task might swap them.
+    draw = F.unhex(F.md5(F.concat(F.lit(str(seed)), identity)))
+    drawn = rows.select(F.struct("*").alias("row"), draw.alias("draw"))
     sourced = drawn.withColumn("source", F.pmod(F.xxhash64("draw"), F.lit(partitions)))
     sizes = [total // shards + (shard < total % shards) for shard in range(shards)]
     dealt = _deal(sourced, sizes, random.Random(seed))
