@@ -38,7 +38,11 @@ def with_model_hash(rows: DataFrame) -> DataFrame:
 
 
 def with_their_models(guesses: DataFrame, models: DataFrame) -> DataFrame:
-    """Each hashed guess once for every hashed model that has its network."""
+    """Each hashed guess once for every hashed model that has its network.
+
+    The join reads both sides twice, so they are computed first, and no text is hashed again.
+    """
+    guesses, models = materialize(guesses), materialize(models)
     return tiled_join(guesses, models, SAME_NETWORK, salts=(["guess_id"], ["model_id"]))
 
 
