@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_CACHED_ROWS = 1024
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -21,23 +22,32 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def window_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
-    """A hash of every ``width`` consecutive items, from ``values`` that stand for ``covered`` each."""
-    while covered < width:
-        step = min(covered, width - covered)
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive hashes, built by doubling."""
+    spanned = 1
+    while spanned < width:
+        step = min(spanned, width - spanned)
         left = values[:-step] * GOLDEN
         left ^= left >> 29
         left *= GOLDEN
-        values, covered = left + values[step:], covered + step
+        values, spanned = left + values[step:], spanned + step
     return values
 
 
-def byte_hashes(text: bytes, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive bytes."""
-    if width < 8 or len(text) < 8:
-        return mix(window_hashes(np.frombuffer(text, np.uint8).astype(np.uint64), width))
-    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
-    return mix(window_hashes(eights.copy(), width, covered=8))
+def fingerprints(text: bytes, starts: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from each start. Eight more bytes must follow them."""
+    words = -(-width // 8)
+    strings = np.ndarray(len(text) - 8 * words + 1, f"V{8 * words}", text, strides=(1,))
+    factors = np.cumprod(np.full(words, GOLDEN))
+    hashes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), _CACHED_ROWS):
+        rows = strings[starts[at : at + _CACHED_ROWS]].view("<u8").reshape(-1, words)
+        rows[:, -1] &= 2**64 - 1 >> 8 * (-width % 8)
+        rows ^= rows >> 32
+        rows *= GOLDEN
+        rows ^= rows >> 32
+        hashes[at : at + _CACHED_ROWS] = rows @ factors
+    return hashes
 
 
 def covered(starts: Sequence[int], ends: Sequence[int], length: int) -> np.ndarray:
@@ -71,11 +81,12 @@ def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     index = order = np.arange(len(columns[0]))
     index_bits = len(index).bit_length()
     for digit in _digits(columns, 63 - index_bits) if len(index) else ():
-        packed = (digit if order is index else digit[order]) << index_bits
+        packed = digit if order is index else digit.take(order)
+        packed <<= index_bits
         packed |= index
         packed.sort()
         packed &= (1 << index_bits) - 1
-        order = packed if order is index else order[packed]
+        order = packed if order is index else order.take(packed)
     return order
 
 
@@ -89,7 +100,10 @@ def _digits(columns: Sequence[np.ndarray], digit_bits: int) -> Iterator[np.ndarr
             taken, part = min(bits, digit_bits - used), column
             if taken < bits:
                 part, column = column & ((1 << taken) - 1), column >> taken
-            digit = digit | (part << used) if used else part
+            if used:
+                part <<= used
+                part |= digit
+            digit = part
             bits, used = bits - taken, used + taken
             if used == digit_bits:
                 yield digit
@@ -108,27 +122,36 @@ class Records:
         self._widths = [(max(bound - 1, 1).bit_length() + 7) // 8 for bound in bounds]
         *self._offsets, self.size = accumulate(self._widths, initial=0)
 
-    def _rows(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+    def rows(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The records of non-empty columns, an array item each."""
         rows = np.empty(len(columns[0]), f"V{self.size}")
         for column, width, offset in zip(columns, self._widths, self._offsets, strict=True):
             values = np.ascontiguousarray(column, "<i8")
-            low_bytes = np.ndarray(len(rows), f"V{width}", values, strides=(8,))
-            np.ndarray(len(rows), f"V{width}", rows, offset, (self.size,))[:] = low_bytes
+            # Whole words copy fastest, and the next column overwrites what is too much.
+            kind = "<i8" if offset + 8 <= self.size else f"V{width}"
+            low_bytes = np.ndarray(len(rows), kind, values, strides=(8,))
+            np.ndarray(len(rows), kind, rows, offset, (self.size,))[:] = low_bytes
         return rows
 
     def pack(self, *columns: np.ndarray) -> bytes:
         """All rows, of which there must be at least one, as one message."""
-        return self._rows(columns).tobytes()
+        return self.rows(columns).tobytes()
 
     def route(self, targets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """One message for each distinct target, with its rows in their given order."""
         if len(targets):
-            order = sort_order([targets])
-            targets, rows = targets[order], self._rows(columns).take(order)
+            targets = targets.astype(np.min_scalar_type(targets.max()))
+            order = targets.argsort(kind="stable")
+            targets, rows = targets[order], self.rows(columns).take(order)
             starts = np.flatnonzero(changes(targets)).tolist()
             for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
                 yield int(targets[start]), rows[start:end].tobytes()
 
+    def take(self, message: bytes, index: np.ndarray | slice) -> np.ndarray:
+        """Some values of a one-column message, but none from its last eight bytes."""
+        words = np.ndarray((len(message) - 8) // self.size + 1, "<i8", message, 0, (self.size,))
+        return words[index] & (256**self.size - 1)
+
     def unpack(self, messages: Iterable[bytes]) -> list[np.ndarray]:
         """The columns of all rows in the messages."""
         data = b"".join([*messages, bytes(self.size + 8)])

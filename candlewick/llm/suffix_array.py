@@ -4,7 +4,7 @@ The method is that of Kärkkäinen, Sanders and Burkhardt (2006), distributed as
 (2007). The *sample* is the suffixes at positions 1 and 2 modulo 3. Their leading triples are sorted
 and named, and the string of names, two thirds as long, is sorted recursively. Any two suffixes then
 compare by at most two symbols and one sample rank, which merges the remaining third in. Recursion
-ends once a triple spans the wanted depth, so suffixes are ordered by at least that many symbols.
+ends once a few names span the wanted depth, so suffixes are ordered by at least that many symbols.
 
 Every string is a stored table of blocks. Every sort is a sample sort: blocks send packed records to
 buckets by range, and buckets send names or ranks back to blocks. A task holds one block or bucket.
@@ -23,19 +23,23 @@ from candlewick.llm.arrays import Records, changes, sort_order
 from candlewick.llm.staging import Workspace
 from candlewick.llm.tasks import map_groups, map_rows
 
-BLOCK_SYMBOLS = 3 * 2**18
+BLOCK_SYMBOLS = 600_000
 BLOCKS = "block bigint, symbols binary, ranks binary"
 
 # Values that one bucket has for one block. They count from 0 and stay below ``count``.
 _REPLIES = "block bigint, bucket bigint, count bigint, records binary"
-_SAMPLES_PER_BLOCK = 64
+_SAMPLES_PER_BLOCK = 512
 _MAX_SAMPLES = 2_000_000
 # A block repeats the first entries of the next, and is followed by zeros up to this many.
 _OVERLAP = 2
-_PADDING = 8
+PADDING = 16
 _SAMPLE = (1, 2)
+# Prefixes up to this long are sorted outright, which costs less than another level.
+_DIRECT_DEPTH = 4
 
 Columns = list[np.ndarray]
+# Given the symbols of a block and offsets in it: those whose suffixes count, and 56 bits for each.
+Labeller = Callable[[bytes, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -74,43 +78,85 @@ class Shape:
         offsets = places - blocks * self.block_size
         shared = np.flatnonzero((offsets < _OVERLAP) & (blocks > 0))
         overlaps = (blocks[shared] - 1, offsets[shared] + self.block_size, values[shared])
-        records = Records(self.block_size + _PADDING, count)
+        records = Records(self.block_size + PADDING, count)
         for columns in ((blocks, offsets, values), overlaps):
             for block, message in records.route(*columns):
                 yield block, bucket, count, message
 
 
+@dataclass(frozen=True)
+class _Block:
+    """One row of ``BLOCKS`` inside a task. Only the values that are asked for get unpacked."""
+
+    shape: Shape
+    number: int
+    symbols: bytes
+    ranks: bytes | None
+
+    @property
+    def start(self) -> int:
+        return self.number * self.shape.block_size
+
+    @property
+    def size(self) -> int:
+        """How many positions it owns, with those past the end in the last block."""
+        is_last = self.number == self.shape.blocks - 1
+        return 3 * self.shape.third - self.start if is_last else self.shape.block_size
+
+    def symbols_at(self, offsets: np.ndarray | slice) -> np.ndarray:
+        return Records(self.shape.bound).take(self.symbols, offsets)
+
+    def inside(self, offsets: np.ndarray) -> np.ndarray:
+        """Those of some ascending offsets that do not lie past the end."""
+        return offsets[: np.searchsorted(offsets, self.shape.length - self.start)]
+
+    def prefixes(self, offsets: np.ndarray, length: int = 3) -> Columns:
+        """The ``length`` symbols from each offset, and then its position in the whole string."""
+        symbols = [self.symbols_at(offsets + shift) for shift in range(length)]
+        return [*symbols, self.start + offsets]
+
+
 @dataclass(frozen=True)
 class _Sort:
     """One sample sort over the blocks of a string.
 
-    ``read`` gives a block's records by kind, the first symbol being their first column. ``keys``
-    gives the columns by which records of one kind compare with those of another. Splitters are of
-    kind 1. With ``split_ties``, records equal to a splitter get a bucket of their own, which several
-    tasks share, so that no frequent key lands in one task.
+    ``read`` gives the records of a block at some offsets of one residue, the first symbol being
+    their first column. ``keys`` gives the columns on which records of a residue compare with those
+    of another. Splitters have residue 1. With ``split_ties``, records equal to a splitter get a
+    bucket of their own, which many tasks share, so that no frequent key lands in one task.
     """
 
     records: Records
-    count: int
-    read: Callable[..., dict[int, Columns]]
+    residues: Sequence[int]
+    read: Callable[[_Block, np.ndarray], Columns]
     keys: Callable[[Columns, int, int], Columns]
     split_ties: bool = False
 
-
-def _triples(shape: Shape, block: int, packed: bytes, residues: Sequence[int]) -> list[Columns]:
-    """For each residue, its positions in a block: three columns of symbols, then the position."""
-    (symbols,) = Records(shape.bound).unpack([packed])
-    first = block * shape.block_size
-    size = shape.block_size if block < shape.blocks - 1 else 3 * shape.third - first
-    return [
-        [symbols[start : start + size : 3] for start in range(residue, residue + 3)]
-        + [np.arange(first + residue, first + size, 3)]
-        for residue in residues
-    ]
-
-
-def _within(columns: Columns, positions: np.ndarray, length: int) -> Columns:
-    return [column[: np.searchsorted(positions, length)] for column in columns]
+    def deal(self, block: _Block, splitters: Columns, low: int, high: int) -> Iterator[tuple]:
+        """A block's records for the ranges from ``low`` to below ``high``, with bucket and lane."""
+        limits = [0, *splitters[0].tolist(), block.shape.bound]
+        for residue in self.residues:
+            firsts = block.symbols_at(slice(residue, block.size, 3))
+            near = np.flatnonzero((limits[low] <= firsts) & (firsts <= limits[high]))
+            columns = self.read(block, 3 * near + residue)
+            if not len(columns[0]):
+                continue
+            # In a stable sort, the records that tie with a splitter land between two copies of it.
+            bounds, keys = self.keys(splitters, 1, residue), self.keys(columns, residue, 1)
+            order = sort_order(list(map(np.concatenate, zip(bounds, keys, bounds, strict=True))))
+            order -= len(splitters[0])
+            cuts = np.flatnonzero((order < 0) | (order >= len(columns[0]))).tolist()
+            rows = self.records.rows(columns).take(order, mode="clip")
+            stretches = list(enumerate(pairwise([-1, *cuts, len(order)])))
+            for bucket, (after, end) in stretches[2 * low : 2 * high]:
+                if after + 1 < end:
+                    is_tie = self.split_ties and after >= 0 and order[after] < 0
+                    lane = block.number if is_tie else 0
+                    yield bucket, lane, residue, rows[after + 1 : end].tobytes()
+
+
+def _triple_keys(columns: Columns, *_: int) -> Columns:
+    return columns[:3]
 
 
 def _suffix_keys(columns: Columns, residue: int, other: int) -> Columns:
@@ -124,7 +170,9 @@ def _interleave(left: Columns, right: Columns) -> tuple[np.ndarray, np.ndarray]:
     """Merge two sets of keys: each left key's place, and how many left keys precede each right."""
     order, lefts = sort_order(list(map(np.append, left, right))), len(left[0])
     is_left, counts = order < lefts, np.empty_like(order)
-    counts[order] = np.where(is_left, np.arange(len(order)), np.cumsum(is_left))
+    left_places, right_places = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    counts[order[left_places]] = left_places
+    counts[order[right_places]] = right_places - np.arange(len(right_places))
     return counts[:lefts], counts[lefts:]
 
 
@@ -139,8 +187,12 @@ def _merged_ranks(suffixes: list[Columns]) -> np.ndarray:
     return np.concatenate(ranks)
 
 
-def _joined(kinds: list[Columns], column: int) -> np.ndarray:
-    return np.concatenate([columns[column] for columns in kinds])
+def _joined(residues: list[Columns], column: int) -> np.ndarray:
+    """Take one column out of the records of every residue, which frees its parts."""
+    joined = np.concatenate([columns[column] for columns in residues])
+    for columns in residues:
+        columns[column] = None
+    return joined
 
 
 class SuffixSorter:
@@ -154,14 +206,13 @@ class SuffixSorter:
         blocks: DataFrame,
         shape: Shape,
         depth: int,
-        labels_of: Callable[[bytes], np.ndarray],
+        label: Labeller,
         visit: Callable[[np.ndarray, np.ndarray], Iterator[tuple]],
         schema: str,
     ) -> DataFrame:
         """Call ``visit`` with the positions and labels of each stretch of the suffix array.
 
-        ``blocks`` is a table of ``BLOCKS`` in the workspace, and is used up. ``labels_of`` gives
-        56 bits for each position of a block's ``symbols``, or -1 to leave that suffix out.
+        ``blocks`` is a table of ``BLOCKS`` in the workspace, and is used up.
         """
 
         def finish(_: int, suffixes: list[Columns]) -> Iterator[tuple]:
@@ -169,7 +220,7 @@ class SuffixSorter:
             return visit(_joined(suffixes, 4)[order], _joined(suffixes, 5)[order])
 
         ranked = self._rank_sample(blocks, shape, depth)
-        return self._merge(ranked, shape, finish, schema, labels_of)
+        return self._merge(ranked, shape, finish, schema, label)
 
     def _rank_sample(self, blocks: DataFrame, shape: Shape, depth: int) -> DataFrame:
         """Replace the blocks by ones that also hold the ranks of their sample suffixes."""
@@ -183,60 +234,59 @@ class SuffixSorter:
         def finish(bucket: int, suffixes: list[Columns]) -> Iterator[tuple]:
             return reply(bucket, _joined(suffixes, 4), _merged_ranks(suffixes))
 
-        if depth > 3:
+        if depth > _DIRECT_DEPTH:
             replies = self._merge(self._rank_sample(names, reduced, depth), reduced, finish)
         else:
-            replies = self._rank_by_triple(names, reduced, reply)
+            replies = self._rank_directly(names, reduced, depth, reply)
         return self._assemble(replies, shape.ranks, self._first_values(replies)[0], blocks)
 
     def _name_triples(self, blocks: DataFrame, shape: Shape) -> tuple[DataFrame, Shape]:
         """The names of the triples at positions 1 modulo 3, followed by those at 2."""
         unnamed = Shape.of(2 * shape.third, 0, shape.block_size)
 
-        def read(block: int, symbols: bytes, _: None) -> dict[int, Columns]:
-            return dict(zip(_SAMPLE, _triples(shape, block, symbols, _SAMPLE), strict=True))
-
-        def places(triples: Sequence[Columns] | dict[int, Columns]) -> np.ndarray:
-            return np.append(triples[1][3] // 3, triples[2][3] // 3 + shape.third)
+        def places(ones: Columns, twos: Columns) -> np.ndarray:
+            return np.append(ones[3] // 3, twos[3] // 3 + shape.third)
 
         def name(bucket: int, triples: list[Columns]) -> Iterator[tuple]:
             symbols = [_joined(triples, column) for column in range(3)]
             order = sort_order(symbols)
             names = np.cumsum(changes(*(column[order] for column in symbols))) - 1
-            return unnamed.replies(bucket, int(names[-1]) + 1, places(triples)[order], names)
+            return unnamed.replies(bucket, int(names[-1]) + 1, places(*triples[1:])[order], names)
 
         def spell(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for row in rows:
-                triples = read(*row)
-                a, b, c = (_joined(list(triples.values()), column) for column in range(3))
-                names = (a * shape.bound + b) * shape.bound + c
-                yield from unnamed.replies(0, shape.bound**3, places(triples), names)
+            for block in (_Block(shape, *row) for row in rows):
+                for residue in _SAMPLE:
+                    a, b, c, positions = block.prefixes(np.arange(residue, block.size, 3))
+                    names = (a * shape.bound + b) * shape.bound + c
+                    half = (residue - 1) * shape.third
+                    yield from unnamed.replies(0, shape.bound**3, half + positions // 3, names)
 
         # Over a small alphabet, a triple read as one number is already a name in the right order.
         if shape.bound**3 < 2**24:
             replies = self.work.store(map_rows(blocks, spell, _REPLIES))
         else:
             records = Records(*[shape.bound] * 3, 3 * shape.third)
-            sort = _Sort(records, unnamed.length, read, lambda row, *_: row[:3], split_ties=True)
+            sort = _Sort(records, _SAMPLE, _Block.prefixes, _triple_keys, split_ties=True)
             replies = self._sample_sort(blocks, shape, sort, name, _REPLIES)
         firsts, bound = self._first_values(replies)
         reduced = Shape.of(unnamed.length, bound, shape.block_size)
         return self._assemble(replies, reduced, firsts), reduced
 
-    def _rank_by_triple(self, blocks: DataFrame, shape: Shape, reply: Callable) -> DataFrame:
-        """The end of the recursion: order all suffixes by three symbols, then by position."""
+    def _rank_directly(
+        self, blocks: DataFrame, shape: Shape, depth: int, reply: Callable
+    ) -> DataFrame:
+        """The end of the recursion: order all suffixes by ``depth`` symbols, then by position."""
 
-        def read(block: int, symbols: bytes, _: None) -> dict[int, Columns]:
-            triples = enumerate(_triples(shape, block, symbols, range(3)))
-            return {kind: _within(columns, columns[3], shape.length) for kind, columns in triples}
+        def read(block: _Block, offsets: np.ndarray) -> Columns:
+            return block.prefixes(block.inside(offsets), depth)
 
-        def rank(bucket: int, triples: list[Columns]) -> Iterator[tuple]:
-            columns = [_joined(triples, column) for column in range(4)]
+        def rank(bucket: int, prefixes: list[Columns]) -> Iterator[tuple]:
+            columns = [_joined(prefixes, column) for column in range(depth + 1)]
             order = sort_order(columns)
-            return reply(bucket, columns[3][order], np.arange(len(order)))
+            return reply(bucket, columns[depth][order], np.arange(len(order)))
 
-        records = Records(*[shape.bound] * 3, shape.length)
-        sort = _Sort(records, shape.length, read, lambda row, *_: row)
+        records = Records(*[shape.bound] * depth, shape.length)
+        sort = _Sort(records, range(3), read, lambda row, *_: row)
         replies = self._sample_sort(blocks, shape, sort, rank, _REPLIES)
         self.work.release(blocks)
         return replies
@@ -247,23 +297,21 @@ class SuffixSorter:
         shape: Shape,
         finish: Callable,
         schema: str = _REPLIES,
-        labels_of: Callable[[bytes], np.ndarray] | None = None,
+        label: Labeller | None = None,
     ) -> DataFrame:
         """Sort all suffixes as records of two symbols, the next two sample ranks and a position."""
         bounds = [shape.bound] * 2 + [shape.ranks.bound] * 2 + [shape.length]
 
-        def read(block: int, symbols: bytes, packed_ranks: bytes) -> dict[int, Columns]:
-            (ranks,) = Records(shape.ranks.bound).unpack([packed_ranks])
-            labels, suffixes = labels_of(symbols) if labels_of else None, {}
-            for residue, (a, b, _, places) in enumerate(_triples(shape, block, symbols, range(3))):
-                near = residue // 2
-                columns = [a, b, ranks[near::2], ranks[near + 1 :: 2], places]
-                columns += [labels[residue::3]] if labels_of else []
-                suffixes[residue] = _within(columns, places, shape.length)
-            return suffixes
-
-        records = Records(*bounds, 2**56) if labels_of else Records(*bounds)
-        sort = _Sort(records, shape.length, read, _suffix_keys)
+        def read(block: _Block, offsets: np.ndarray) -> Columns:
+            offsets = block.inside(offsets)
+            offsets, *labels = label(block.symbols, offsets) if label else [offsets]
+            a, b, positions = block.prefixes(offsets, 2)
+            near, ranks = 2 * offsets // 3, Records(shape.ranks.bound)
+            next_ranks = (ranks.take(block.ranks, at) for at in (near, near + 1))
+            return [a, b, *next_ranks, positions, *labels]
+
+        records = Records(*bounds, 2**56) if label else Records(*bounds)
+        sort = _Sort(records, range(3), read, _suffix_keys)
         result = self._sample_sort(blocks, shape, sort, finish, schema)
         self.work.release(blocks)
         return result
@@ -271,38 +319,27 @@ class SuffixSorter:
     def _sample_sort(
         self, blocks: DataFrame, shape: Shape, sort: _Sort, finish: Callable, schema: str
     ) -> DataFrame:
-        """Store what ``finish`` makes of each bucket. Records that end in -1 are left out."""
+        """Store what ``finish`` makes of each bucket's number and its records by residue."""
         splitters = self._splitters(blocks, shape, sort)
         ranges = len(splitters[0]) + 1
-        first_symbols = [0, *splitters[0].tolist(), shape.bound]
 
         def receive(target: int, messages: Iterator[tuple]) -> Iterator[tuple]:
-            by_kind = [[], [], []]
-            for kind, message in messages:
-                by_kind[kind].append(message)
-            return finish(target % (2 * ranges), list(map(sort.records.unpack, by_kind)))
+            by_residue = [[], [], []]
+            for residue, message in messages:
+                by_residue[residue].append(message)
+            by_residue = list(map(sort.records.unpack, by_residue))
+            return finish(target % (2 * ranges), by_residue)
 
         def wave(low: int, high: int) -> DataFrame:
             def send(rows: Iterator[tuple]) -> Iterator[tuple]:
                 for row in rows:
-                    for kind, columns in sort.read(*row).items():
-                        near = (first_symbols[low] <= columns[0]) & (columns[0] <= first_symbols[high])
-                        near = np.flatnonzero(near & (columns[-1] >= 0))
-                        columns = [column[near] for column in columns]
-                        bounds, keys = sort.keys(splitters, 1, kind), sort.keys(columns, kind, 1)
-                        above = _interleave(bounds, keys)[1]
-                        targets = 2 * above + 1
-                        if sort.split_ties and ranges > 1:
-                            ties = [key == bound[above - 1] for key, bound in zip(keys, bounds)]
-                            targets += np.logical_and.reduce(ties) * (2 * ranges * row[0] - 1)
-                        for target, message in sort.records.route(targets, *columns):
-                            if low <= target % (2 * ranges) // 2 < high:
-                                yield target, kind, message
-
-            sent = map_rows(blocks, send, "target bigint, kind int, records binary")
+                    for bucket, lane, *sent in sort.deal(_Block(shape, *row), splitters, low, high):
+                        yield bucket + 2 * ranges * lane, *sent
+
+            sent = map_rows(blocks, send, "target bigint, residue int, records binary")
             return map_groups(sent, receive, schema)
 
-        spans = self._waves(sort.count * sort.records.size, ranges)
+        spans = self._waves(len(sort.residues) * shape.third * sort.records.size, ranges)
         return self.work.store(*(wave(low, high) for low, high in spans))
 
     def _splitters(self, blocks: DataFrame, shape: Shape, sort: _Sort) -> Columns:
@@ -312,11 +349,12 @@ class SuffixSorter:
         per_block = max(2, min(_SAMPLES_PER_BLOCK, _MAX_SAMPLES // shape.blocks))
 
         def sample(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for row in rows:
-                columns = sort.read(*row)[1]
-                if len(wanted := np.flatnonzero(columns[-1] >= 0)):
-                    chosen = np.random.default_rng(row[0]).choice(wanted, per_block)
-                    yield (sort.records.pack(*(column[chosen] for column in columns)),)
+            for block in (_Block(shape, *row) for row in rows):
+                random = np.random.default_rng(block.number)
+                thirds = random.integers(block.size // 3, size=per_block)
+                columns = sort.read(block, 3 * np.sort(thirds) + 1)
+                if len(columns[0]):
+                    yield (sort.records.pack(*columns),)
 
         messages = map_rows(blocks, sample, "records binary").collect()
         columns = sort.records.unpack(sorted(row.records for row in messages))
@@ -340,12 +378,12 @@ class SuffixSorter:
         """Use up replies as the symbols of new blocks, or as the ranks of the given blocks."""
 
         def fill(block: int, messages: Iterator[tuple]) -> Iterator[tuple]:
-            values, symbols = np.zeros(shape.size_of(block) + _PADDING, np.int64), None
+            values, symbols = np.zeros(shape.size_of(block) + PADDING, np.int64), None
             for bucket, count, message in messages:
                 if bucket is None:
                     symbols = message
                 else:
-                    offsets, own = Records(shape.block_size + _PADDING, count).unpack([message])
+                    offsets, own = Records(shape.block_size + PADDING, count).unpack([message])
                     values[offsets] = firsts[bucket] + own
             packed = Records(shape.bound).pack(values)
             yield (block, symbols, packed) if symbols else (block, packed, None)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import named
 from candlewick.llm.anchors import CorpusSize, after_first_document, anchor_hits
-from candlewick.llm.arrays import Records, byte_hashes, changes, covered, runs
+from candlewick.llm.arrays import GOLDEN, Records, changes, covered, fingerprints, runs
 from candlewick.llm.corpus import only, utf8_texts, without
 from candlewick.llm.staging import Workspace, stored
-from candlewick.llm.suffix_array import BLOCK_SYMBOLS, BLOCKS, Shape, SuffixSorter
+from candlewick.llm.suffix_array import BLOCK_SYMBOLS, BLOCKS, PADDING, Shape, SuffixSorter
 from candlewick.llm.tasks import map_groups, map_rows
 from candlewick.operators.joins import stack
 from candlewick.operators.ordering import with_running
@@ -73,28 +73,42 @@ def remove_repeated_strings(
     return map_rows(texts.join(spans, "doc_id", "left"), cut, _RESULT)
 
 
+def minimizers(text: bytes, width: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and starts of one string of ``width`` bytes among every ``choices`` consecutive ones.
+
+    The choice goes by a scramble of their first eight bytes, and takes the leftmost of equal ones.
+    """
+    count, padded = max(len(text) - width + 1, 0), text + bytes(width + 8)
+    heads = np.ndarray(count, "<u8", padded, strides=(1,))
+    least, seen = heads * (GOLDEN << np.uint64(8 * max(8 - width, 0))), 1
+    least &= np.uint64(2**64 - 2**32)
+    least |= np.arange(count, dtype=np.uint64)
+    while seen < choices:
+        step = min(seen, choices - seen)
+        least, seen = np.minimum(least[:-step], least[step:]), seen + step
+    starts = (least[changes(least)] & (2**32 - 1)).view(np.int64)
+    return fingerprints(padded, starts, width), starts
+
+
 def _candidate_passages(
     texts: DataFrame, size: CorpusSize, length: int, work: Workspace
 ) -> DataFrame:
     """The stretches around recurring minimizers: ``doc_id``, ``start``, separated ``text``."""
     choices = length // 5 + 1
 
-    def minimizers(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes = byte_hashes(text, length - choices + 1)
-        least, seen = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
-        while seen < choices:
-            step = min(seen, choices - seen)
-            least, seen = np.minimum(least[:-step], least[step:]), seen + step
-        positions = (least[changes(least)] & (2**32 - 1)).view(np.int64)
-        return hashes[positions], positions, np.ones(len(positions), bool)
+    def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, positions = minimizers(text, length - choices + 1, choices)
+        return hashes, positions, np.ones(len(positions), bool)
 
     def excerpt(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, positions in rows:
-            positions = np.array(positions)
-            for start, end in runs(covered(positions - choices + 1, positions + length, len(text))):
-                yield doc_id, start, text[start:end] + bytes([_SEPARATOR])
+            positions = np.sort(positions)
+            starts, ends = np.maximum(positions - choices + 1, 0), positions + length
+            gaps = np.flatnonzero(starts[1:] > ends[:-1])
+            for first, last in zip([0, *gaps + 1], [*gaps, -1], strict=True):
+                yield doc_id, starts[first], text[starts[first] : ends[last]] + bytes([_SEPARATOR])
 
-    hits = anchor_hits(texts, size, minimizers, (choices + 1) / 2).select("doc_id", "position")
+    hits = anchor_hits(texts, size, anchors, (choices + 1) / 2).select("doc_id", "position")
     lists = hits.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("position").alias("at"))
     lists = work.store(lists)
     schema = "doc_id bigint, start bigint, text binary"
@@ -117,9 +131,10 @@ def _repeated_spans(
     shape = Shape.of(total, _SEPARATOR + 2, block_size)
 
     # A block reads on past its end, as far as its last string reaches.
-    lookahead = length + 8
+    lookahead = length + PADDING
     first = F.greatest(F.col("offset") - lookahead, F.lit(0))
-    ends = (F.call_function("div", place, F.lit(block_size)) for place in (first, F.expr("until - 1")))
+    last = F.col("until") - 1
+    ends = (F.call_function("div", place, F.lit(block_size)) for place in (first, last))
     touched = F.explode(F.sequence(*ends)).alias("block")
 
     def lay_out(block: int, pieces: Iterator[tuple]) -> Iterator[tuple]:
@@ -158,11 +173,10 @@ def _later_starts(blocks: DataFrame, shape: Shape, length: int, sorter: SuffixSo
     are compared, the chance of an error is 2**-56 per suffix, whatever the size of the corpus.
     """
 
-    def fingerprints(symbols: bytes) -> np.ndarray:
-        labels = (byte_hashes(symbols, length) >> 8).view(np.int64)
-        for end in np.flatnonzero(np.frombuffer(symbols, np.uint8) == _SEPARATOR + 1).tolist():
-            labels[max(end - length + 1, 0) : end + 1] = -1
-        return labels
+    def label(symbols: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ends = np.flatnonzero(np.frombuffer(symbols, np.uint8) == _SEPARATOR + 1)
+        starts = starts[starts + length <= np.append(ends, len(symbols))[ends.searchsorted(starts)]]
+        return starts, (fingerprints(symbols, starts, length) >> 8).view(np.int64)
 
     def compare_neighbours(positions: np.ndarray, prefixes: np.ndarray) -> Iterator[tuple]:
         starts = np.flatnonzero(changes(prefixes))
@@ -176,8 +190,9 @@ def _later_starts(blocks: DataFrame, shape: Shape, length: int, sorter: SuffixSo
             yield block, None, position, int(prefixes[edge])
 
     schema = "block bigint, records binary, position bigint, prefix bigint"
-    found = sorter.scan(blocks, shape, length, fingerprints, compare_neighbours, schema)
+    found = sorter.scan(blocks, shape, length, label, compare_neighbours, schema)
     order = Window.partitionBy("prefix").orderBy("block", "position")
-    edges = found.where("prefix IS NOT NULL").select("block", "position", F.rank().over(order).alias("rank"))
+    rank = F.rank().over(order).alias("rank")
+    edges = found.where("prefix IS NOT NULL").select("block", "position", rank)
     inner = found.where("prefix IS NULL").select("block", "records")
     return stack([inner, edges.where("rank > 1").drop("rank")])

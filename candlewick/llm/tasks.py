@@ -16,6 +16,7 @@ import candlewick.llm
 
 # Arrow batches in either direction hold about this much, however long the texts are.
 BATCH_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Tasks carry their code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(candlewick.llm)
@@ -31,6 +32,15 @@ def _bytes_in(row: tuple) -> int:
     return size + 32 * len(row)
 
 
+def _values(column: pa.Array) -> list:
+    """Like ``to_pylist``, but many times faster for integers and lists of them."""
+    if pa.types.is_integer(column.type) and not column.null_count:
+        return column.to_numpy().tolist()
+    if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
+        return [_values(items.values) if items.is_valid else None for items in column]
+    return column.to_pylist()
+
+
 def in_batches(rows: Iterable[tuple], batch_bytes: int = BATCH_BYTES) -> Iterator[list[tuple]]:
     """Consecutive rows in lists of about ``batch_bytes``."""
     batch, size = [], 0
@@ -48,19 +58,16 @@ def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Pass each partition, as a stream of tuples, through a generator of ``schema`` tuples."""
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (
-            row
-            for batch in batches
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)
-        )
+        columns = (map(_values, batch.columns) for batch in batches)
+        incoming = (row for lists in columns for row in zip(*lists, strict=True))
         for outgoing in in_batches(function(incoming)):
-            columns = map(pa.array, zip(*outgoing, strict=True), arrow.types)
-            yield pa.record_batch(list(columns), schema=arrow)
+            arrays = map(pa.array, zip(*outgoing, strict=True), arrow.types)
+            yield pa.record_batch(list(arrays), schema=arrow)
 
     return rows.mapInArrow(run, fields)
 
@@ -79,9 +86,17 @@ def map_groups(
 
 
 def with_mapped_column(
-    rows: DataFrame, source: str, function: Callable[[pa.Array], pa.Array], result: str
+    rows: DataFrame,
+    source: str,
+    function: Callable[[pa.Array], pa.Array],
+    result: str,
+    costly: bool = False,
 ) -> DataFrame:
-    """Add or replace the column ``result`` ("name type"), computed from batches of ``source``."""
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    """Add or replace the column ``result`` ("name type"), computed from batches of ``source``.
+
+    Catalyst repeats a call for each use of its column, unless it is marked as ``costly``.
+    """
+    rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     (field,) = StructType.fromDDL(result)
-    return rows.withColumn(field.name, F.arrow_udf(function, field.dataType)(source))
+    call = F.arrow_udf(function, field.dataType)
+    return rows.withColumn(field.name, (call.asNondeterministic() if costly else call)(source))

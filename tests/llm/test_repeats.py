@@ -12,7 +12,7 @@ from candlewick.llm.arrays import Records, sort_order
 from candlewick.llm.staging import Workspace
 from candlewick.llm.substring_dedup import remove_repeated_passages
 from candlewick.llm.suffix_array import BLOCKS, Shape, SuffixSorter
-from candlewick.llm.suffix_dedup import remove_repeated_strings
+from candlewick.llm.suffix_dedup import minimizers, remove_repeated_strings
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.samples import awkward_corpus, by_id, documents, prose
@@ -29,19 +29,29 @@ def test_wide_rows_sort_stably_and_survive_packing(rows):
     assert list(zip(*routed, strict=True)) == sorted(rows, key=lambda row: row[0])
 
 
+@given(st.text("ab", max_size=80), st.integers(1, 12), st.integers(1, 6))
+def test_every_repeated_string_holds_a_recurring_minimizer(text, width, choices):
+    hashes, starts = minimizers(text.encode(), width, choices)
+    recurring = starts[np.equal.outer(hashes, hashes).sum(axis=1) > 1]
+    length = width + choices - 1
+    strings = [text[at : at + length] for at in range(len(text) - length + 1)]
+    for at, string in enumerate(strings):
+        assert strings.count(string) == 1 or any(at <= start < at + choices for start in recurring)
+
+
 @pytest.mark.parametrize(("length", "depth"), [(240, 9), (241, 27), (239, 9)])
 def test_suffixes_come_out_sorted_across_blocks_and_waves(spark, length, depth):
     generator = random.Random(length)
     text = bytes(generator.choices([1, 2, 3], [8, 2, 1], k=length - 70)) + b"\1" * 70
     shape = Shape.of(length, bound=4, block_size=60)
-    padded = text + bytes(70)
-    rows = [(n, padded[60 * n : 60 * n + 70], None) for n in range(shape.blocks)]
+    padded = text + bytes(80)
+    rows = [(n, padded[60 * n : 60 * n + 80], None) for n in range(shape.blocks)]
     with Workspace(spark, "test") as work:
         found = SuffixSorter(work, wave_bytes=1500).scan(
             work.store(spark.createDataFrame(rows, BLOCKS)),
             shape,
             depth,
-            labels_of=lambda symbols: np.zeros(len(symbols), np.int64),
+            label=lambda _, offsets: (offsets, offsets),
             visit=lambda positions, _: [(positions,)],
             schema="positions array<bigint>",
         )
@@ -108,5 +118,6 @@ def test_the_string_query_digests_what_brute_force_keeps(spark, corpus_dir, corp
 def test_the_passage_query_digests_what_brute_force_keeps(spark, corpus_dir, corpus):
     expected = brute_force.without_repeated_passages(corpus, 50)
     assert by_id(queries.repeated_passages(spark, corpus_dir)) == {
-        doc_id: (size, removed, sha256(kept)) for doc_id, (kept, size, removed, _) in expected.items()
+        doc_id: (size, removed, sha256(kept))
+        for doc_id, (kept, size, removed, _) in expected.items()
     }
