@@ -30,12 +30,12 @@ BLOCKS = "block bigint, symbols binary, ranks binary"
 _REPLIES = "block bigint, bucket bigint, count bigint, records binary"
 _SAMPLES_PER_BLOCK = 512
 _MAX_SAMPLES = 2_000_000
-# A block repeats the first entries of the next, and is followed by zeros up to this many.
-_OVERLAP = 2
-PADDING = 16
 _SAMPLE = (1, 2)
 # Prefixes up to this long are sorted outright, which costs less than another level.
 _DIRECT_DEPTH = 4
+# A block repeats as much of the next as such a prefix reaches, and zeros fill up its padding.
+_OVERLAP = _DIRECT_DEPTH - 1
+PADDING = 16
 
 Columns = list[np.ndarray]
 # Given the symbols of a block and offsets in it: those whose suffixes count, and 56 bits for each.

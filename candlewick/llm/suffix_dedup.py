@@ -8,6 +8,7 @@ minimizer (Schleimer et al., 2003), so no string of such a stretch occurs twice.
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -44,7 +45,7 @@ def remove_repeated_strings(
 
     There is one row for each document of ``corpus.one_per_id``. Null text is empty, a text shorter
     than ``length`` loses nothing, and of equal texts the smallest id comes first. Texts are read
-    whole, and other columns are ignored. ``block_size`` is what one task sorts at a time.
+    whole, and other columns are ignored. ``block_size`` is the least that a task sorts at a time.
     """
     if length < 1 or block_size < 3 or block_size % 3:
         raise ValueError("length must be positive, and block_size a positive multiple of 3")
@@ -128,6 +129,8 @@ def _repeated_spans(
     total = places.agg(F.max("until")).first()[0]
     if not total:
         return places.select("doc_id", "start", "until")
+    # Every block meets a splitter from every other, so there must not be more blocks than symbols.
+    block_size = max(block_size, isqrt(total) // 3 * 3)
     shape = Shape.of(total, _SEPARATOR + 2, block_size)
 
     # A block reads on past its end, as far as its last string reaches.

@@ -39,15 +39,15 @@ def test_every_repeated_string_holds_a_recurring_minimizer(text, width, choices)
         assert strings.count(string) == 1 or any(at <= start < at + choices for start in recurring)
 
 
-@pytest.mark.parametrize(("length", "depth"), [(240, 9), (241, 27), (239, 9)])
+@pytest.mark.parametrize(("length", "depth"), [(2400, 12), (241, 36), (239, 9)])
 def test_suffixes_come_out_sorted_across_blocks_and_waves(spark, length, depth):
     generator = random.Random(length)
-    text = bytes(generator.choices([1, 2, 3], [8, 2, 1], k=length - 70)) + b"\1" * 70
+    text = bytes(generator.choices([1, 2, 3], [16, 2, 1], k=length - 70)) + b"\1" * 70
     shape = Shape.of(length, bound=4, block_size=60)
     padded = text + bytes(80)
     rows = [(n, padded[60 * n : 60 * n + 80], None) for n in range(shape.blocks)]
     with Workspace(spark, "test") as work:
-        found = SuffixSorter(work, wave_bytes=1500).scan(
+        found = SuffixSorter(work, wave_bytes=6 * length).scan(
             work.store(spark.createDataFrame(rows, BLOCKS)),
             shape,
             depth,
