@@ -69,7 +69,8 @@ def retrain_until_profitable(
     triable = series.where(can_try)
     saved = profit.of_saved_forecasts(registry.models.read(), registry.guesses.read(), candles, fee)
     saved = series.select("symbol").join(saved, "symbol", "left").fillna(0, ["positions", "profit"])
-    rounds = [materialize(saved.withColumn("attempt", F.lit(0)))]
+    untrained = {"attempt": F.lit(0), "unseen_profit": F.lit(None).cast("double")}
+    rounds = [materialize(saved.withColumns(untrained))]
 
     untried, until = _options_by_attempt(registry.configs.read(), triable), 1
     while True:
