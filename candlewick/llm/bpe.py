@@ -10,7 +10,6 @@ import re
 import struct
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -44,11 +43,14 @@ _NO_SYMBOL = -1
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the id of each byte, ranked merges, and tokens matched verbatim."""
+    """The bytes of each id, the id of each byte, the merges, and tokens matched verbatim.
+
+    ``ranks[left][right]`` is the rank of a merge, and ``merged_ids[rank]`` its result.
+    """
 
     pieces: list[bytes]
     byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
+    ranks: list[dict[int, int]]
     merged_ids: list[int]
     added: dict[str, int]
 
@@ -66,10 +68,13 @@ class Vocabulary:
         pieces = {ids[token]: bytes(map(byte_of.get, token)) for token in ids.keys() - added.keys()}
         pieces |= {n: token.encode() for token, n in added.items()}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        ranks = [{} for _ in [*range(max(pieces) + 1), _NO_SYMBOL]]
+        for rank, (left, right) in enumerate(pairs):
+            ranks[ids[left]][ids[right]] = rank
         return cls(
             pieces=[pieces.get(n, b"") for n in range(max(pieces) + 1)],
             byte_ids=[ids[character] for character in sorted(byte_of, key=byte_of.get)],
-            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)},
+            ranks=ranks,
             merged_ids=[ids[left + right] for left, right in pairs],
             added=added,
         )
@@ -78,23 +83,27 @@ class Vocabulary:
         """The ids of one word. Of equal ranks, the leftmost pair merges first."""
         # The last entry ends the list in both directions, as index ``len(word)`` and as index -1.
         symbols = [*map(self.byte_ids.__getitem__, word), _NO_SYMBOL]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        rank_of = self.ranks.get
-        ranks = map(rank_of, pairwise(symbols))
-        queue = [(rank, left) for left, rank in enumerate(ranks) if rank is not None]
+        before, after = [*range(-1, len(word))], [*range(1, len(word) + 2)]
+        ranks, merged_ids = self.ranks, self.merged_ids
+        queue = [
+            (rank, left)
+            for left in range(len(word) - 1)
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+        ]
         heapify(queue)
         while queue:
             rank, left = heappop(queue)
             right = after[left]
-            is_stale = rank_of((symbols[left], symbols[right])) != rank
+            is_stale = ranks[symbols[left]].get(symbols[right]) != rank
             if is_stale:
                 continue
-            symbols[left], symbols[right] = self.merged_ids[rank], _NO_SYMBOL
+            symbols[left] = merged = merged_ids[rank]
+            symbols[right] = _NO_SYMBOL
             previous, following = before[left], after[right]
             after[left], before[following] = following, left
-            if (rank := rank_of((symbols[previous], symbols[left]))) is not None:
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
                 heappush(queue, (rank, previous))
-            if (rank := rank_of((symbols[left], symbols[following]))) is not None:
+            if (rank := ranks[merged].get(symbols[following])) is not None:
                 heappush(queue, (rank, left))
         return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
@@ -161,7 +170,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = list(map(encoder.encode, texts.to_pylist(), have_newer.to_pylist()))
         return pa.array(ids, pa.list_(pa.int32()))
 
-    return with_mapped_column(docs, "text", token_ids, "token_ids array<int>")
+    return with_mapped_column(docs, "text", token_ids, "token_ids array<int>", costly=True)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
