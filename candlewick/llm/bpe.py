@@ -8,6 +8,7 @@ takes O(n log n) however long it is. Documents are independent, and nothing is s
 import json
 import re
 import struct
+from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -156,12 +157,7 @@ class _Encoder(dict):
         return np.frombuffer(b"".join(packed), "<i4")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids`` for the whole of ``text``. No special token is put around it.
-
-    Null and empty texts have no ids. A special token spelled out in a text becomes its own id.
-    Every row gives one row. A column named ``token_ids`` is replaced, and others pass through.
-    """
+def _encoding(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     encoder = _Encoder(vocabulary)
 
     def token_ids(texts: pa.Array) -> pa.Array:
@@ -170,15 +166,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = list(map(encoder.encode, texts.to_pylist(), have_newer.to_pylist()))
         return pa.array(ids, pa.list_(pa.int32()))
 
-    return with_mapped_column(docs, "text", token_ids, "token_ids array<int>", costly=True)
-
+    return token_ids
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``: the vocabulary strings of ``token_ids``, special ones too, concatenated.
 
-    Null and unknown ids are skipped, a null list is the empty text, and bytes that are not UTF-8
-    become U+FFFD. A column named ``decoded`` is replaced, and others pass through.
-    """
+def _decoding(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     pieces = pa.array([*vocabulary.pieces, b""], pa.binary())
     unknown = len(vocabulary.pieces)
 
@@ -189,4 +180,40 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets, strings), b"")
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    return with_mapped_column(encoded, "token_ids", decoded, "decoded string")
+    return decoded
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``token_ids`` for the whole of ``text``. No special token is put around it.
+
+    Null and empty texts have no ids. A special token spelled out in a text becomes its own id.
+    Every row gives one row. A column named ``token_ids`` is replaced, and others pass through.
+    """
+    encoding = _encoding(vocabulary)
+    return with_mapped_column(docs, "text", encoding, "token_ids array<int>", costly=True)
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``: the vocabulary strings of ``token_ids``, special ones too, concatenated.
+
+    Null and unknown ids are skipped, a null list is the empty text, and bytes that are not UTF-8
+    become U+FFFD. A column named ``decoded`` is replaced, and others pass through.
+    """
+    return with_mapped_column(encoded, "token_ids", _decoding(vocabulary), "decoded string")
+
+
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``token_ids`` and whether they decode to the text again, as ``round_trips``.
+
+    This needs one Python worker for each task, where ``encode`` and then ``decode`` need two.
+    """
+    encoding, decoding = _encoding(vocabulary), _decoding(vocabulary)
+
+    def checked(texts: pa.Array) -> pa.Array:
+        ids = encoding(texts)
+        round_trips = pc.equal(decoding(ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, round_trips], ["token_ids", "round_trips"])
+
+    result = "tokens struct<token_ids: array<int>, round_trips: boolean>"
+    tokens = with_mapped_column(docs.select("doc_id", "text"), "text", checked, result, costly=True)
+    return tokens.select("doc_id", "tokens.*")

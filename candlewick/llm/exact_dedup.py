@@ -144,7 +144,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     The texts are first written to files, which gives them locators, for the length of the call.
     """
     spark = docs.sparkSession
-    with Workspace(spark, "exact-dedup-input") as work:
+    # This state serves one run, so executors need not keep it open afterwards.
+    closing = changed_settings(spark, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"})
+    with Workspace(spark, "exact-dedup-input") as work, closing:
         path = work.new_path()
         one_per_id(docs.select(F.col("doc_id").cast("long"), "text")).write.parquet(path)
         return ExactDedup(spark, new_folder(spark, "exact-dedup")).follow(path)

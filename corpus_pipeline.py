@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import bpe, language
-from candlewick.llm.corpus import one_per_id, or_empty, read_table, without
+from candlewick.llm.corpus import one_per_id, read_table, without
 from candlewick.llm.decontamination import contamination
 from candlewick.llm.exact_dedup import exact_duplicates
 from candlewick.llm.near_dedup import near_duplicates
@@ -46,13 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``token_ids``, none for a null text, and whether they decode to the text."""
-    vocabulary = standard_vocabulary()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == or_empty("text")).alias("round_trips"),
-    )
+    tokens = bpe.encode_checked(docs, standard_vocabulary())
+    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
