@@ -97,6 +97,13 @@ def test_the_token_query_digests_the_ids(spark, corpus_dir, corpus, vocabulary_p
     assert by_id(queries.token_round_trip(spark, corpus_dir)) == expected
 
 
+def test_texts_are_encoded_once_and_never_shuffled(spark, corpus_dir, vocabulary_path, capsys):
+    queries.token_round_trip(spark, corpus_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("token_ids(") == 1
+    assert "Exchange" not in plan
+
+
 def test_hypergeometric_draws_follow_the_law():
     generator = random.Random(0)
     counts = Counter(sharding.hypergeometric(generator, 5, 4, 6) for _ in range(20_000))
