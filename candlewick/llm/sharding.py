@@ -13,6 +13,7 @@ import random
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,29 +24,20 @@ MAX_CELLS = 500_000
 PARTITION_ROWS = 200_000
 MIN_PARTITIONS = 512
 
-_NEGLIGIBLE = 1e-20
-
 
 def hypergeometric(generator: random.Random, good: int, bad: int, draws: int) -> int:
     """How many good items are among ``draws`` taken without replacement, from an urn of any size.
 
-    Probabilities are built outward from the mode until a double can no longer tell them from zero.
+    The distribution is inverted over the counts whose probability a double can tell from zero.
     """
-    mode = (draws + 1) * (good + 1) // (good + bad + 2)
-
-    def step_up(count: int) -> float:
-        return (good - count) * (draws - count) / ((count + 1) * (bad - draws + count + 1))
-
-    weights = {mode: 1.0}
-    count = mode
-    while count < min(good, draws) and weights[count] > _NEGLIGIBLE:
-        weights[count + 1] = weights[count] * step_up(count)
-        count += 1
-    count = mode
-    while count > max(0, draws - bad) and weights[count] > _NEGLIGIBLE:
-        weights[count - 1] = weights[count] / step_up(count - 1)
-        count -= 1
-    return generator.choices(list(weights), list(weights.values()))[0]
+    mean = draws * good // max(good + bad, 1)
+    reach = 40 + 12 * math.isqrt(mean)
+    lowest, highest = max(0, draws - bad, mean - reach), min(good, draws, mean + reach)
+    count = np.arange(lowest, highest, dtype=float)
+    step_up = (good - count) * (draws - count) / ((count + 1) * (bad - draws + count + 1))
+    log_weights = np.append(0, np.log(step_up).cumsum())
+    cumulative = np.exp(log_weights - log_weights.max()).cumsum()
+    return lowest + int(cumulative.searchsorted(generator.random() * cumulative[-1]))
 
 
 def communication_matrix(
