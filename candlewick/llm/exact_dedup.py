@@ -111,6 +111,8 @@ class ExactDedup(StreamJob):
         contents = _located(work.spark.read.schema(_DOCUMENTS).parquet(*files)).drop("doc_id")
         fetched = contents.join(broadcast_if_small(wanted), _LOCATOR).withColumn("text", self._text)
         fetched = work.store(fetched)
+        if fetched.count() != wanted.count():
+            raise OSError("some documents are no longer where they were first read")
         originals = fetched.where("is_first").select(
             "digest", *named(first_id=F.col("doc_id"), first_text=F.col("text"))
         )

@@ -13,7 +13,7 @@ from candlewick.llm.queries import VOCABULARY_FILE
 def _folder(variable: str) -> Path:
     if variable not in os.environ:
         pytest.skip(f"{variable} is not set")
-    return Path(os.environ[variable])
+    return Path(os.environ[variable]).absolute()
 
 
 @pytest.fixture(scope="session")

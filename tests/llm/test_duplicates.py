@@ -94,8 +94,8 @@ def test_state_survives_restarts_and_colliding_digests_are_told_apart(spark, tmp
     assert set(job.sightings.read().select("digest", "first_id").collect()) == {("a", 5), ("p", 7)}
 
 
-def test_the_exact_copy_query_matches_sql(spark, corpus_dir, sql):
-    result = queries.exact_copies(spark, corpus_dir).collect()
+def test_the_exact_copy_query_matches_sql_on_a_remote_store(spark, corpus_dir, sql):
+    result = queries.exact_copies(spark, f"viewfs://shared/disk{corpus_dir}").collect()
     assert sorted(result) == sorted(sql(queries_sql.EXACT_COPY_GROUPS))
 
 
