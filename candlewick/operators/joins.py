@@ -11,7 +11,7 @@ from candlewick.sources.scratch import materialize
 # One task pairs about this many rows of a key with as many on the other side.
 TILE_ROWS = 500
 _MAX_BROADCAST_KEYS = 100_000
-_MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 _LANE = "_lane"
 
@@ -28,7 +28,7 @@ def _task_count(rows: DataFrame) -> int:
 def counted_side(rows: DataFrame) -> DataFrame:
     """Narrow rows for one side of a join: computed once, and broadcast only if they prove few."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from candlewick.functions.clock import floor_ms, to_date, to_micros, to_ms, to_time
 from candlewick.functions.columns import all_present, named
 from candlewick.operators import bars
-from candlewick.operators.joins import counted_side
+from candlewick.operators.joins import MAX_BROADCAST_ROWS, counted_side
 from candlewick.operators.messages import cut_bodies, parse_payloads
 from candlewick.operators.ordering import with_running
+from candlewick.sources.scratch import materialize
 
 # A trade should be queryable after five minutes of buffering and two of loading.
 EXPECTED_LAG_SECONDS = 420
@@ -59,6 +60,10 @@ def first_deliveries(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _id_bit() -> Column:
+    return F.expr("shiftleft(1L, int(trade_id & 63))")
+
+
 def _id_word() -> Column:
     return F.shiftright("trade_id", 6).alias("word")
 
@@ -71,7 +76,7 @@ def id_bitmaps(ticks: DataFrame) -> DataFrame:
     return (
         ticks.where(all_present("symbol", "trade_id"))
         .groupBy("symbol", _id_word())
-        .agg(F.expr("bit_or(shiftleft(1L, int(trade_id & 63)))").alias("bits"))
+        .agg(F.bit_or(_id_bit()).alias("bits"))
     )
 
 
@@ -80,6 +85,28 @@ def _is_marked(bits: Column) -> Column:
     return F.bit_get(bits, F.col("trade_id").bitwiseAND(63).cast("int")).eqNullSafe(1)
 
 
+def without_replays(ticks: DataFrame) -> DataFrame:
+    """``first_deliveries`` of a stored table, ranking only the ids that have several copies.
+
+    Bitmaps find those ids: a pair of copies cancels in an exclusive or, and a count tells whether a
+    word has any further ones. All other trades pass without a sort or a shuffle, unless replays are
+    too many to broadcast.
+    """
+    keyed = ticks.where(all_present("symbol", "trade_id")).select("*", _id_word())
+    bits = F.bit_or(_id_bit())
+    paired = bits.bitwiseXOR(F.bit_xor(_id_bit()))
+    only_pairs = F.count("*") == F.bit_count(bits) + F.bit_count(paired)
+    suspects = F.when(only_pairs, paired).otherwise(bits).alias("suspects")
+    replayed = materialize(keyed.groupBy("symbol", "word").agg(suspects).where("suspects != 0"))
+    if replayed.count() > MAX_BROADCAST_ROWS:
+        return first_deliveries(ticks)
+    marked = keyed.join(F.broadcast(replayed), ["symbol", "word"], "left")
+    is_suspect = _is_marked(F.col("suspects"))
+    ranked = first_deliveries(marked.where(is_suspect))
+    single = marked.where(~is_suspect).withColumn("copies", F.lit(1).cast("bigint"))
+    return ranked.union(single.select(*ranked.columns))
+
+
 def without_known(ticks: DataFrame, known: DataFrame) -> DataFrame:
     """The ticks whose symbol and trade id are not marked in the ``known`` bitmaps."""
     merged = known.groupBy("symbol", "word").agg(F.bit_or("bits").alias("bits"))

@@ -18,7 +18,13 @@ from candlewick.operators.catalog import (
     with_model_hash,
     with_their_models,
 )
-from candlewick.operators.joins import counted_side, spread_join, stack, tiled_join
+from candlewick.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    counted_side,
+    spread_join,
+    stack,
+    tiled_join,
+)
 from candlewick.operators.ordering import with_running
 from candlewick.sources.scratch import materialize
 
@@ -26,7 +32,6 @@ SAME_MINUTE = ["start_ms", "symbol"]
 _SAME_NAME = ["symbol", "identifier"]
 
 _MAX_LISTED_SYMBOLS = 100
-_MAX_BROADCAST_SYMBOLS = 1_000_000
 
 
 def _span_of_steps() -> list[Column]:
@@ -50,7 +55,7 @@ def candles_for(guesses: DataFrame, ticks: DataFrame) -> DataFrame:
     ticks = traded_within(ticks, first, last + MINUTE_MS)
     if symbols <= _MAX_LISTED_SYMBOLS:
         ticks = ticks.where(F.col("symbol").isin([span.symbol for span in spans.collect()]))
-    if symbols <= _MAX_BROADCAST_SYMBOLS:
+    if symbols <= MAX_BROADCAST_ROWS:
         minute = bucket_ms(F.col("trade_ms"), "minute")
         ticks = ticks.join(F.broadcast(spans), "symbol")
         ticks = ticks.where(minute.between(F.col("first_ms"), F.col("last_ms")))

@@ -18,7 +18,7 @@ def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without replays: each trade's first delivery, and how many there were."""
-    return quality.first_deliveries(read_table(spark, data_dir, "trade_ticks"))
+    return quality.without_replays(read_table(spark, data_dir, "trade_ticks"))
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,3 +187,9 @@ def test_old_trades_are_read_only_for_symbols_that_lack_recent_candles(spark, tm
 def test_scoring_pushes_the_span_of_the_guesses_to_the_scan(spark, odd_data, plan_of):
     plan = plan_of(scoring.forecast_error(spark, odd_data.path))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(trade_ms,.*In\(symbol", plan)
+
+
+def test_replays_too_many_to_broadcast_are_removed_all_the_same(spark, odd_data, monkeypatch):
+    filtered = quality.dedupe_trades(spark, odd_data.path)
+    monkeypatch.setattr("candlewick.operators.quality.MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(quality.dedupe_trades(spark, odd_data.path), filtered)
