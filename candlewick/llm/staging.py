@@ -31,7 +31,9 @@ def _write_and_read(parts: Sequence[DataFrame], path: str) -> DataFrame:
     with changed_settings(spark, _FREE_SHUFFLES):
         for rows in parts:
             rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="append")
-    return spark.read.schema(parts[0].schema).parquet(path)
+    # Vectored reads leave a buffer as large as a row group in each of many threads, off the heap.
+    reader = spark.read.option("parquet.hadoop.vectored.io.enabled", "false")
+    return reader.schema(parts[0].schema).parquet(path)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

@@ -196,7 +196,7 @@ def _joined(residues: list[Columns], column: int) -> np.ndarray:
 
 
 class SuffixSorter:
-    """Sorts suffixes, holding at most about ``wave_bytes`` in shuffle files at a time."""
+    """Sorts suffixes, exchanging records in waves of about ``wave_bytes`` to bound the disk used."""
 
     def __init__(self, work: Workspace, wave_bytes: int):
         self.work, self.wave_bytes = work, wave_bytes
@@ -224,7 +224,8 @@ class SuffixSorter:
 
     def _rank_sample(self, blocks: DataFrame, shape: Shape, depth: int) -> DataFrame:
         """Replace the blocks by ones that also hold the ranks of their sample suffixes."""
-        names, reduced = self._name_triples(blocks, shape)
+        name = self._spell_triples if shape.bound**3 < 2**24 else self._name_triples
+        names, reduced = name(blocks, shape)
         depth = -(-depth // 3)
 
         def reply(bucket: int, places: np.ndarray, ranks: np.ndarray) -> Iterator[tuple]:
@@ -253,25 +254,37 @@ class SuffixSorter:
             names = np.cumsum(changes(*(column[order] for column in symbols))) - 1
             return unnamed.replies(bucket, int(names[-1]) + 1, places(*triples[1:])[order], names)
 
-        def spell(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for block in (_Block(shape, *row) for row in rows):
-                for residue in _SAMPLE:
-                    a, b, c, positions = block.prefixes(np.arange(residue, block.size, 3))
-                    names = (a * shape.bound + b) * shape.bound + c
-                    half = (residue - 1) * shape.third
-                    yield from unnamed.replies(0, shape.bound**3, half + positions // 3, names)
-
-        # Over a small alphabet, a triple read as one number is already a name in the right order.
-        if shape.bound**3 < 2**24:
-            replies = self.work.store(map_rows(blocks, spell, _REPLIES))
-        else:
-            records = Records(*[shape.bound] * 3, 3 * shape.third)
-            sort = _Sort(records, _SAMPLE, _Block.prefixes, _triple_keys, split_ties=True)
-            replies = self._sample_sort(blocks, shape, sort, name, _REPLIES)
+        records = Records(*[shape.bound] * 3, 3 * shape.third)
+        sort = _Sort(records, _SAMPLE, _Block.prefixes, _triple_keys, split_ties=True)
+        replies = self._sample_sort(blocks, shape, sort, name, _REPLIES)
         firsts, bound = self._first_values(replies)
         reduced = Shape.of(unnamed.length, bound, shape.block_size)
         return self._assemble(replies, reduced, firsts), reduced
 
+    def _spell_triples(self, blocks: DataFrame, shape: Shape) -> tuple[DataFrame, Shape]:
+        """Over a small alphabet, a triple read as one number is a name in the right order."""
+        reduced = Shape.of(2 * shape.third, shape.bound**3 + 1, shape.block_size)
+        records, size = Records(reduced.bound), reduced.block_size
+
+        def spell(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for block in (_Block(shape, *row) for row in rows):
+                for residue in _SAMPLE:
+                    a, b, c, _ = block.prefixes(np.arange(residue, block.size, 3))
+                    names = (a * shape.bound + b) * shape.bound + c + 1
+                    start = (residue - 1) * shape.third + block.start // 3
+                    first, last = max(start - _OVERLAP, 0) // size, (start + len(names) - 1) // size
+                    for target in range(first, last + 1):
+                        offset = start - target * size
+                        part = names[max(-offset, 0) : size + _OVERLAP - offset]
+                        yield target, offset, records.pack(part)
+
+        def join(block: int, parts: Iterator[tuple]) -> Iterator[tuple]:
+            names = b"".join(part for _, part in sorted(parts))
+            yield block, names.ljust((reduced.size_of(block) + PADDING) * records.size, b"\0"), None
+
+        parts = map_rows(blocks, spell, "block bigint, offset bigint, names binary")
+        return self.work.store(map_groups(parts, join, BLOCKS)), reduced
+
     def _rank_directly(
         self, blocks: DataFrame, shape: Shape, depth: int, reply: Callable
     ) -> DataFrame:
@@ -312,12 +325,19 @@ class SuffixSorter:
 
         records = Records(*bounds, 2**56) if label else Records(*bounds)
         sort = _Sort(records, range(3), read, _suffix_keys)
-        result = self._sample_sort(blocks, shape, sort, finish, schema)
+        # The last merge sends no ranks back, which leaves its waves twice the room.
+        result = self._sample_sort(blocks, shape, sort, finish, schema, room=2 if label else 1)
         self.work.release(blocks)
         return result
 
     def _sample_sort(
-        self, blocks: DataFrame, shape: Shape, sort: _Sort, finish: Callable, schema: str
+        self,
+        blocks: DataFrame,
+        shape: Shape,
+        sort: _Sort,
+        finish: Callable,
+        schema: str,
+        room: int = 1,
     ) -> DataFrame:
         """Store what ``finish`` makes of each bucket's number and its records by residue."""
         splitters = self._splitters(blocks, shape, sort)
@@ -339,7 +359,7 @@ class SuffixSorter:
             sent = map_rows(blocks, send, "target bigint, residue int, records binary")
             return map_groups(sent, receive, schema)
 
-        spans = self._waves(len(sort.residues) * shape.third * sort.records.size, ranges)
+        spans = self._waves(len(sort.residues) * shape.third * sort.records.size // room, ranges)
         return self.work.store(*(wave(low, high) for low, high in spans))
 
     def _splitters(self, blocks: DataFrame, shape: Shape, sort: _Sort) -> Columns:
