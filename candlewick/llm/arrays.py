@@ -34,6 +34,15 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values, found by doubling."""
+    spanned = 1
+    while spanned < width:
+        step = min(spanned, width - spanned)
+        values, spanned = np.minimum(values[:-step], values[step:]), spanned + step
+    return values
+
+
 def fingerprints(text: bytes, starts: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` bytes from each start. Eight more bytes must follow them."""
     words = -(-width // 8)
@@ -63,6 +72,17 @@ def runs(mask: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2], strict=True))
 
 
+def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The maximal half-open ranges that the given ones cover, in ascending order."""
+    result = []
+    for start, end in sorted(ranges):
+        if result and start <= result[-1][1]:
+            result[-1] = result[-1][0], max(result[-1][1], end)
+        elif start < end:
+            result.append((start, end))
+    return result
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """A mask of the rows that differ from the row before. The first always does."""
     differs = np.zeros(len(columns[0]), bool)
@@ -149,8 +169,8 @@ class Records:
 
     def take(self, message: bytes, index: np.ndarray | slice) -> np.ndarray:
         """Some values of a one-column message, but none from its last eight bytes."""
-        words = np.ndarray((len(message) - 8) // self.size + 1, "<i8", message, 0, (self.size,))
-        return words[index] & (256**self.size - 1)
+        words = np.ndarray((len(message) - 8) // self.size + 1, "<u8", message, 0, (self.size,))
+        return (words[index] & (256**self.size - 1)).view("<i8")
 
     def unpack(self, messages: Iterable[bytes]) -> list[np.ndarray]:
         """The columns of all rows in the messages."""

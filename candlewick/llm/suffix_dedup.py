@@ -4,31 +4,37 @@ Equal strings are neighbours in suffix order, so comparing adjacent prefixes fin
 suffixes is costly, and two steps first set aside what cannot change the result: further copies of
 a whole text, and stretches whose minimizers are unique in the corpus. Equal strings have the same
 minimizer (Schleimer et al., 2003), so no string of such a stretch occurs twice.
+
+The rest is suffix-sorted twice. Read as a sequence of phrases it is a thirteenth as long, and that
+array shows the insides of long repeats. No first occurrence lies there, so the array of bytes can
+do without them. It decides all other strings: short repeats, and the exact ends of long ones.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from math import isqrt
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import named
 from candlewick.llm.anchors import CorpusSize, after_first_document, anchor_hits
-from candlewick.llm.arrays import GOLDEN, Records, changes, covered, fingerprints, runs
+from candlewick.llm.arrays import GOLDEN, changes, fingerprints, merged, window_minima, word_hashes
 from candlewick.llm.corpus import only, utf8_texts, without
 from candlewick.llm.staging import Workspace, stored
-from candlewick.llm.suffix_array import BLOCK_SYMBOLS, BLOCKS, PADDING, Shape, SuffixSorter
-from candlewick.llm.tasks import map_groups, map_rows
-from candlewick.operators.joins import stack
-from candlewick.operators.ordering import with_running
-
-# UTF-8 has no byte from 0xF5 on, so that one can end a passage. A symbol is its byte plus one.
-_SEPARATOR = 0xF5
+from candlewick.llm.suffix_array import BLOCK_SYMBOLS, SuffixSorter
+from candlewick.llm.suffix_repeats import later_runs
+from candlewick.llm.tasks import map_rows
+
+# A symbol is its byte plus one. UTF-8 has no byte from 0xF5 on, so that one can end a passage.
+_END_OF_BYTES = 0xF6
+_BYTE_SYMBOLS = bytes(min(byte + 1, _END_OF_BYTES) for byte in range(256))
+# A phrase is named by a hash below this symbol.
+_END_OF_PHRASES = 2**62 - 1
+# This many phrases are compared at a time. They span about one and a half strings.
+_PHRASES = 12
 _MIN_WAVE_BYTES = 256 * 2**20
 
-_SPANS = "doc_id bigint, start bigint, end bigint"
 _RESULT = (
     "doc_id bigint, kept binary, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>"
 )
@@ -54,12 +60,9 @@ def remove_repeated_strings(
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, starts, ends in rows:
-            if starts is None:
-                yield doc_id, text, len(text), []
-            else:
-                removed = covered(starts, ends, len(text))
-                kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
-                yield doc_id, kept, len(text), runs(removed)
+            spans = merged(zip(starts or (), ends or (), strict=True))
+            kept = b"".join(text[start:end] for start, end in _gaps(spans, len(text)))
+            yield doc_id, kept, len(text), spans
 
     with Workspace(docs.sparkSession, "suffix-dedup") as work:
         whole = named(start=F.lit(0), end=F.length("text"), digest=F.sha2("text", 256))
@@ -68,7 +71,10 @@ def remove_repeated_strings(
         passages = _candidate_passages(without(texts, copies), size, length, work)
         # Half the corpus at a time keeps the shuffle files of all levels near its own size.
         sorter = SuffixSorter(work, max(size.total_bytes // 2, _MIN_WAVE_BYTES))
-        spans = copies.union(_repeated_spans(passages, length, block_size, sorter))
+        long_repeats, rest = _cut_out_long_repeats(passages, length, block_size, sorter)
+        others = later_runs(rest, _END_OF_BYTES + 1, length, block_size, sorter)
+        others = others.selectExpr("doc_id", "start + low", f"start + high + {length - 1}")
+        spans = copies.union(long_repeats).union(others)
         lists = (F.collect_list(name).alias(name) for name in ("start", "end"))
         spans = stored(spans.groupBy("doc_id").agg(*lists), "repeated-strings")
     return map_rows(texts.join(spans, "doc_id", "left"), cut, _RESULT)
@@ -81,20 +87,35 @@ def minimizers(text: bytes, width: int, choices: int) -> tuple[np.ndarray, np.nd
     """
     count, padded = max(len(text) - width + 1, 0), text + bytes(width + 8)
     heads = np.ndarray(count, "<u8", padded, strides=(1,))
-    least, seen = heads * (GOLDEN << np.uint64(8 * max(8 - width, 0))), 1
-    least &= np.uint64(2**64 - 2**32)
-    least |= np.arange(count, dtype=np.uint64)
-    while seen < choices:
-        step = min(seen, choices - seen)
-        least, seen = np.minimum(least[:-step], least[step:]), seen + step
+    scrambled = heads * (GOLDEN << np.uint64(8 * max(8 - width, 0)))
+    scrambled &= np.uint64(2**64 - 2**32)
+    scrambled |= np.arange(count, dtype=np.uint64)
+    least = window_minima(scrambled, choices)
     starts = (least[changes(least)] & (2**32 - 1)).view(np.int64)
     return fingerprints(padded, starts, width), starts
 
 
+def phrase_cuts(text: bytes, reach: int) -> list[int]:
+    """The places whose next four bytes scramble lower than those of all others within ``reach``.
+
+    Equal stretches of text are thus cut alike, about every ``2 * reach + 1`` bytes.
+    """
+    heads = np.ndarray(max(len(text) - 3, 0), "<u4", text, strides=(1,)) * np.uint32(GOLDEN >> 32)
+    least = window_minima(heads, reach)
+    around = np.minimum(least[: -reach - 1], least[reach + 1 :])
+    return (np.flatnonzero(heads[reach:-reach] < around) + reach).tolist()
+
+
+def _gaps(ranges: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
+    """What ascending, separate ranges leave of the places below ``size``."""
+    neighbours = pairwise([(0, 0), *ranges, (size, size)])
+    return [(start, end) for (_, start), (end, _) in neighbours if start < end]
+
+
 def _candidate_passages(
     texts: DataFrame, size: CorpusSize, length: int, work: Workspace
 ) -> DataFrame:
-    """The stretches around recurring minimizers: ``doc_id``, ``start``, separated ``text``."""
+    """The stretches around recurring minimizers: ``doc_id``, ``start`` and ``text``."""
     choices = length // 5 + 1
 
     def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +128,7 @@ def _candidate_passages(
             starts, ends = np.maximum(positions - choices + 1, 0), positions + length
             gaps = np.flatnonzero(starts[1:] > ends[:-1])
             for first, last in zip([0, *gaps + 1], [*gaps, -1], strict=True):
-                yield doc_id, starts[first], text[starts[first] : ends[last]] + bytes([_SEPARATOR])
+                yield doc_id, starts[first], text[starts[first] : ends[last]]
 
     hits = anchor_hits(texts, size, anchors, (choices + 1) / 2).select("doc_id", "position")
     lists = hits.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("position").alias("at"))
@@ -118,84 +139,45 @@ def _candidate_passages(
     return passages
 
 
-def _repeated_spans(
+def _cut_out_long_repeats(
     passages: DataFrame, length: int, block_size: int, sorter: SuffixSorter
-) -> DataFrame:
-    """Lay the passages end to end in order of document, and find what repeats in that string."""
-    work = sorter.work
-    sizes = passages.select("doc_id", "start", F.length("text").cast("long").alias("size"))
-    laid = with_running(sizes, [], ["doc_id", "start"], sums={"until": F.col("size")})
-    places = work.store(laid.select("doc_id", "start", F.expr("until - size AS offset"), "until"))
-    total = places.agg(F.max("until")).first()[0]
-    if not total:
-        return places.select("doc_id", "start", "until")
-    # Every block meets a splitter from every other, so there must not be more blocks than symbols.
-    block_size = max(block_size, isqrt(total) // 3 * 3)
-    shape = Shape.of(total, _SEPARATOR + 2, block_size)
-
-    # A block reads on past its end, as far as its last string reaches.
-    lookahead = length + PADDING
-    first = F.greatest(F.col("offset") - lookahead, F.lit(0))
-    last = F.col("until") - 1
-    ends = (F.call_function("div", place, F.lit(block_size)) for place in (first, last))
-    touched = F.explode(F.sequence(*ends)).alias("block")
-
-    def lay_out(block: int, pieces: Iterator[tuple]) -> Iterator[tuple]:
-        pieces, size = sorted(pieces), shape.size_of(block) + lookahead
-        joined = np.frombuffer(b"".join(text for _, text in pieces), np.uint8)
-        symbols = np.minimum(joined[block * block_size - pieces[0][0] :][:size], _SEPARATOR) + 1
-        yield block, symbols.tobytes().ljust(size, b"\0"), None
-
-    pieces = passages.join(places, ["doc_id", "start"]).select(touched, "offset", "text")
-    blocks = work.store(map_groups(pieces, lay_out, BLOCKS))
-    work.release(passages)
+) -> tuple[DataFrame, DataFrame]:
+    """Use up passages: the spans whose phrases occurred before, and the rest as byte symbols.
 
-    def to_spans(block: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-        is_later, origins = np.zeros(block_size, bool), []
-        for records, position, origin in rows:
-            if origin:
-                origins.append(origin)
-            else:
-                is_later[Records(block_size).unpack([records])[0] if records else position] = True
-        origins.sort()
-        for start, end in runs(is_later):
-            place = block * block_size + start
-            offset, doc_id, own_start = origins[bisect_left(origins, [place + 1]) - 1]
-            own_start += place - offset
-            yield doc_id, own_start, own_start + end - start - 1 + length
-
-    origins = places.select(touched, F.array("offset", "doc_id", "start").alias("origin"))
-    later = _later_starts(blocks, shape, length, sorter)
-    return map_groups(stack([later, origins]), to_spans, _SPANS)
-
-
-def _later_starts(blocks: DataFrame, shape: Shape, length: int, sorter: SuffixSorter) -> DataFrame:
-    """By ``block``, the starts of strings that also start earlier: as ``records`` or ``position``.
-
-    Adjacent suffixes are compared by 56-bit fingerprints of their prefixes. Since only neighbours
-    are compared, the chance of an error is 2**-56 per suffix, whatever the size of the corpus.
+    The rest holds every string that is not known to start earlier, so it overlaps those spans.
     """
-
-    def label(symbols: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ends = np.flatnonzero(np.frombuffer(symbols, np.uint8) == _SEPARATOR + 1)
-        starts = starts[starts + length <= np.append(ends, len(symbols))[ends.searchsorted(starts)]]
-        return starts, (fingerprints(symbols, starts, length) >> 8).view(np.int64)
-
-    def compare_neighbours(positions: np.ndarray, prefixes: np.ndarray) -> Iterator[tuple]:
-        starts = np.flatnonzero(changes(prefixes))
-        earliest = np.minimum.reduceat(positions, starts)
-        later = positions[positions > np.repeat(earliest, np.diff(starts, append=len(positions)))]
-        for block, records in Records(shape.block_size).route(*divmod(later, shape.block_size)):
-            yield block, records, None, None
-        # The first and the last run of equal prefixes may go on in a neighbouring stretch.
-        for edge in (0, -1):
-            block, position = divmod(int(earliest[edge]), shape.block_size)
-            yield block, None, position, int(prefixes[edge])
-
-    schema = "block bigint, records binary, position bigint, prefix bigint"
-    found = sorter.scan(blocks, shape, length, label, compare_neighbours, schema)
-    order = Window.partitionBy("prefix").orderBy("block", "position")
-    rank = F.rank().over(order).alias("rank")
-    edges = found.where("prefix IS NOT NULL").select("block", "position", rank)
-    inner = found.where("prefix IS NULL").select("block", "records")
-    return stack([inner, edges.where("rank > 1").drop("rank")])
+    work, reach = sorter.work, max(length // 16, 1)
+
+    def name_phrases(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, start, text in rows:
+            phrases = [text[low:high] for low, high in pairwise(phrase_cuts(text, reach))]
+            if len(phrases) >= _PHRASES:
+                names = word_hashes(phrases) % (_END_OF_PHRASES - 1) + 1
+                yield doc_id, start, names.tobytes() + _END_OF_PHRASES.to_bytes(8, "little")
+
+    def split(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, start, text, lows, highs in rows:
+            known = []
+            if lows:
+                # Neighbouring matches may have different sources, so a string must lie within one.
+                cuts = phrase_cuts(text, reach)
+                firsts = (first for run in map(range, lows, highs) for first in run)
+                known = merged((cuts[at], cuts[at + _PHRASES] - length + 1) for at in firsts)
+                # Cutting out fewer starts would lengthen the rest, as both sides need the overlap.
+                known = [(low, high) for low, high in known if high - low >= length]
+            for low, high in known:
+                yield doc_id, start + low, start + high + length - 1, None
+            for low, high in _gaps(known, len(text) - length + 1):
+                symbols = text[low : high + length - 1].translate(_BYTE_SYMBOLS)
+                yield doc_id, start + low, None, symbols + bytes([_END_OF_BYTES])
+
+    key = "doc_id bigint, start bigint"
+    names = work.store(map_rows(passages, name_phrases, f"{key}, symbols binary"))
+    # Records of phrases are wider than those of bytes, so a task takes half as many.
+    found = later_runs(names, _END_OF_PHRASES + 1, _PHRASES, -(-block_size // 6) * 3, sorter)
+    lists = found.groupBy("doc_id", "start").agg(F.collect_list("low"), F.collect_list("high"))
+    matched = passages.join(lists, ["doc_id", "start"], "left")
+    parts = work.store(map_rows(matched, split, f"{key}, end bigint, symbols binary"))
+    work.release(names)
+    work.release(passages)
+    return parts.where("end IS NOT NULL").drop("symbols"), parts.where("end IS NULL").drop("end")

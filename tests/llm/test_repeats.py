@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from candlewick.llm import anchors, queries
-from candlewick.llm.arrays import Records, sort_order
+from candlewick.llm import anchors, queries, suffix_dedup
+from candlewick.llm.arrays import Records, merged, runs, sort_order
 from candlewick.llm.staging import Workspace
 from candlewick.llm.substring_dedup import remove_repeated_passages
 from candlewick.llm.suffix_array import BLOCKS, Shape, SuffixSorter
-from candlewick.llm.suffix_dedup import minimizers, remove_repeated_strings
+from candlewick.llm.suffix_dedup import minimizers, phrase_cuts, remove_repeated_strings
+from candlewick.llm.suffix_repeats import later_runs
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.samples import awkward_corpus, by_id, documents, prose
@@ -39,6 +40,19 @@ def test_every_repeated_string_holds_a_recurring_minimizer(text, width, choices)
         assert strings.count(string) == 1 or any(at <= start < at + choices for start in recurring)
 
 
+@given(st.binary(max_size=30), st.binary(max_size=120), st.integers(1, 6))
+def test_a_text_keeps_its_phrase_cuts_in_any_surroundings(around, text, reach):
+    cuts = phrase_cuts(around + text + around, reach)
+    assert {len(around) + cut for cut in phrase_cuts(text, reach)} <= set(cuts)
+    assert all(np.diff(cuts) > reach)
+
+
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30))))
+def test_merged_ranges_cover_the_same_places(ranges):
+    mask = [any(start <= place < end for start, end in ranges) for place in range(30)]
+    assert merged(ranges) == runs(np.array(mask))
+
+
 @pytest.mark.parametrize(("length", "depth"), [(2400, 12), (241, 36), (239, 9)])
 def test_suffixes_come_out_sorted_across_blocks_and_waves(spark, length, depth):
     generator = random.Random(length)
@@ -69,6 +83,24 @@ def test_repeated_strings_match_brute_force_on_awkward_rows(spark):
     assert by_id(result) == brute_force.without_repeated_strings(texts, 100)
 
 
+def test_long_repeats_skip_the_sort_of_bytes_and_keep_their_exact_ends(spark, monkeypatch):
+    generator, sorted_bytes = random.Random(4), []
+    a, b, c, d = (prose(generator, 300) for _ in range(4))
+    texts = {1: a + b, 2: c + d, 3: a + d, 4: f"{a}é{b}", 5: c * 3}
+    # This string first occurs in text 3, across the seam of two repeats with different sources.
+    texts[6] = a[-50:] + d[:50]
+
+    def measured(passages, *arguments):
+        sorted_bytes.append(passages.selectExpr("sum(length(symbols))").first()[0])
+        return later_runs(passages, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "later_runs", measured)
+    result = by_id(remove_repeated_strings(documents(spark, texts), block_size=600))
+    assert result == brute_force.without_repeated_strings(texts, 100)
+    assert result[6][0] == b""
+    assert sorted_bytes[-1] < sum(map(len, texts.values())) / 2
+
+
 def test_short_strings_of_two_letters_match_brute_force(spark):
     generator = random.Random(1)
     texts = {n: "".join(generator.choices("ab", k=generator.randrange(60))) for n in range(60)}
