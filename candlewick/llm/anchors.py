@@ -5,8 +5,9 @@ records of about ten bytes. Hashes are short, so a hit is only a candidate; no t
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -25,6 +26,8 @@ NO_SOURCE = -1
 
 # A text's anchors: their hashes, their positions, and which of them are indexed.
 AnchorsOf = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# The same for a batch of texts, and last the number of the text that each anchor is in.
+BatchAnchorsOf = Callable[[Sequence[bytes]], tuple[np.ndarray, ...]]
 
 
 @dataclass(frozen=True)
@@ -53,15 +56,78 @@ def anchor_hits(
     For an anchor that is common, or that some occurrence finds indexed more than once in earlier
     documents, ``source_position`` is ``NO_SOURCE``: its occurrences are never paired.
     """
-    buckets = max(1, math.ceil(size.total_bytes / bytes_per_anchor / BUCKET_ANCHORS))
-    buckets = max(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def one_by_one(batch: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+        found = list(map(anchors_of, batch))
+        owners = np.repeat(np.arange(len(batch)), [len(hashes) for hashes, _, _ in found])
+        return *map(np.concatenate, zip(*found, strict=True)), owners
+
+    def report(tags: np.ndarray, docs: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+        yield _hits(tags, docs + size.lowest_id, places >> 2, places & 3)
+
+    names = ("doc_id", "position", "source_id", "source_position")
+    schema = ", ".join(f"{name} array<bigint>" for name in names)
+    lists = _match(texts, size, _buckets(texts, size, bytes_per_anchor), one_by_one, report, schema)
+    return lists.select(F.inline(F.arrays_zip(*names)))
+
+
+def recurring_stretches(
+    texts: DataFrame,
+    size: CorpusSize,
+    anchors_of: BatchAnchorsOf,
+    bytes_per_anchor: float,
+    gap: int,
+) -> DataFrame:
+    """The stretches in which anchors that recur lie at most ``gap`` apart.
+
+    Returns one row for each document that has any: ``doc_id``, and the positions of each stretch's
+    outermost anchors as ``firsts`` and ``lasts``. Hits stay packed, and never become a row each.
+    """
+    buckets = _buckets(texts, size, bytes_per_anchor)
+    records = Records(size.highest_id - size.lowest_id + 1, size.longest + 1)
+
+    def report(tags: np.ndarray, docs: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+        hits = _recurring(tags, places & 3)
+        lanes = mix(docs[hits].view(np.uint64)) % buckets
+        return records.route(lanes, docs[hits], places[hits] >> 2)
+
+    def gather(_: int, messages: Iterator[tuple]) -> Iterator[tuple]:
+        docs, positions = records.unpack(message for (message,) in messages)
+        order = sort_order([docs >> 32 & 2**32 - 1, docs & 2**32 - 1, positions])
+        docs, positions = docs[order] + size.lowest_id, positions[order]
+        opens = changes(docs) | (np.diff(positions, prepend=0) > gap)
+        docs, firsts, lasts = docs[opens], positions[opens], positions[np.roll(opens, -1)]
+        for low, high in pairwise([*np.flatnonzero(changes(docs)), len(docs)]):
+            yield docs[low], firsts[low:high], lasts[low:high]
+
+    hits = _match(texts, size, buckets, anchors_of, report, "lane bigint, records binary")
+    return map_groups(hits, gather, "doc_id bigint, firsts array<bigint>, lasts array<bigint>")
+
+
+def _buckets(texts: DataFrame, size: CorpusSize, bytes_per_anchor: float) -> int:
+    needed = math.ceil(size.total_bytes / bytes_per_anchor / BUCKET_ANCHORS)
+    return max(needed, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _match(
+    texts: DataFrame,
+    size: CorpusSize,
+    buckets: int,
+    anchors_of: BatchAnchorsOf,
+    report: Callable[[np.ndarray, np.ndarray, np.ndarray], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Bring equal anchors together, and ``report`` on their tags, documents and places.
+
+    Documents count from the lowest id, and a place is a position with the role in its last two bits.
+    """
     records = Records(2**32, size.highest_id - size.lowest_id + 1, 4 * (size.longest + 1))
 
     def send(rows: Iterator[tuple]) -> Iterator[tuple]:
         for batch in in_batches(rows):
-            ids, found = np.array([row[0] for row in batch]), [anchors_of(row[1]) for row in batch]
-            hashes, positions, indexed = map(np.concatenate, zip(*found, strict=True))
-            docs = np.repeat(ids - size.lowest_id, [len(anchors[0]) for anchors in found])
+            ids, batch_texts = zip(*batch, strict=True)
+            hashes, positions, indexed, owners = anchors_of(batch_texts)
+            docs = (np.array(ids) - size.lowest_id)[owners]
             hashes = (mix(hashes) >> 1).view(np.int64)
             common, surplus = _common_in_batch(hashes)
             roles = np.where(common, _KNOWN_COMMON, indexed)
@@ -70,23 +136,18 @@ def anchor_hits(
             yield from records.route(targets, hashes & (2**32 - 1), docs, positions << 2 | roles)
 
     def match(_: int, messages: Iterator[tuple]) -> Iterator[tuple]:
-        def hits(tags: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple:
-            return _hits(tags, docs + size.lowest_id, places >> 2, places & 3)
-
         held = []
         for batch in in_batches(messages, 2 * BUCKET_ANCHORS * records.size):
             if held:
                 settled, kept = _settle_common(*records.unpack(held))
-                yield hits(*settled)
+                yield from report(*settled)
                 held = [records.pack(*kept)]
             held += [message for (message,) in batch]
-        yield hits(*records.unpack(held))
+        yield from report(*records.unpack(held))
 
-    names = ("doc_id", "position", "source_id", "source_position")
     # Routing depends on which texts share a batch, so a retried task must see the same order.
     sent = map_rows(texts.sortWithinPartitions("doc_id"), send, "bucket bigint, records binary")
-    lists = map_groups(sent, match, ", ".join(f"{name} array<bigint>" for name in names))
-    return lists.select(F.inline(F.arrays_zip(*names)))
+    return map_groups(sent, match, schema)
 
 
 def _group_sizes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +173,12 @@ def _settle_common(tags: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tu
     return [column[settled] for column in columns], [column[~settled] for column in columns]
 
 
+def _recurring(tags: np.ndarray, roles: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((_group_sizes(tags)[0] > 1) | (roles == _KNOWN_COMMON))
+
+
 def _hits(tags: np.ndarray, docs: np.ndarray, positions: np.ndarray, roles: np.ndarray) -> tuple:
-    recurring = np.flatnonzero((_group_sizes(tags)[0] > 1) | (roles == _KNOWN_COMMON))
+    recurring = _recurring(tags, roles)
     # Within a tag: those known to be common, then the indexed, then the probes; earliest first.
     order = recurring[np.lexsort([key[recurring] for key in (positions, docs, -roles, tags)])]
     tags, docs, positions, roles = tags[order], docs[order], positions[order], roles[order]

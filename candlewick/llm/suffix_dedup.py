@@ -10,7 +10,7 @@ array shows the insides of long repeats. No first occurrence lies there, so the
 do without them. It decides all other strings: short repeats, and the exact ends of long ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import named
-from candlewick.llm.anchors import CorpusSize, after_first_document, anchor_hits
+from candlewick.llm.anchors import CorpusSize, after_first_document, recurring_stretches
 from candlewick.llm.arrays import GOLDEN, changes, fingerprints, merged, window_minima, word_hashes
 from candlewick.llm.corpus import only, utf8_texts, without
 from candlewick.llm.staging import Workspace, stored
@@ -34,6 +34,9 @@ _END_OF_PHRASES = 2**62 - 1
 # This many phrases are compared at a time. They span about one and a half strings.
 _PHRASES = 12
 _MIN_WAVE_BYTES = 256 * 2**20
+_SCRAMBLE = np.uint32(GOLDEN >> 32)
+# Minimizers are chosen among this many places at a time, so a place fits beside 16 bits of hash.
+_PLACES = 2**16
 
 _RESULT = (
     "doc_id bigint, kept binary, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>"
@@ -83,15 +86,19 @@ def remove_repeated_strings(
 def minimizers(text: bytes, width: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and starts of one string of ``width`` bytes among every ``choices`` consecutive ones.
 
-    The choice goes by a scramble of their first eight bytes, and takes the leftmost of equal ones.
+    The choice goes by a scramble of their first four bytes, and takes the leftmost of equal ones.
     """
     count, padded = max(len(text) - width + 1, 0), text + bytes(width + 8)
-    heads = np.ndarray(count, "<u8", padded, strides=(1,))
-    scrambled = heads * (GOLDEN << np.uint64(8 * max(8 - width, 0)))
-    scrambled &= np.uint64(2**64 - 2**32)
-    scrambled |= np.arange(count, dtype=np.uint64)
-    least = window_minima(scrambled, choices)
-    starts = (least[changes(least)] & (2**32 - 1)).view(np.int64)
+    heads = np.ndarray(count, "<u4", padded, strides=(1,))
+    chosen = [np.empty(0, np.int64)]
+    for at in range(0, count, _PLACES - choices + 1):
+        scrambled = heads[at : at + _PLACES] * (_SCRAMBLE << 8 * max(4 - width, 0))
+        scrambled &= 2**32 - _PLACES
+        scrambled |= np.arange(len(scrambled), dtype=np.uint32)
+        least = window_minima(scrambled, choices)
+        chosen.append((least.compress(changes(least)) & _PLACES - 1) + np.int64(at))
+    starts = np.concatenate(chosen)
+    starts = starts[changes(starts)]
     return fingerprints(padded, starts, width), starts
 
 
@@ -100,7 +107,7 @@ def phrase_cuts(text: bytes, reach: int) -> list[int]:
 
     Equal stretches of text are thus cut alike, about every ``2 * reach + 1`` bytes.
     """
-    heads = np.ndarray(max(len(text) - 3, 0), "<u4", text, strides=(1,)) * np.uint32(GOLDEN >> 32)
+    heads = np.ndarray(max(len(text) - 3, 0), "<u4", text, strides=(1,)) * _SCRAMBLE
     least = window_minima(heads, reach)
     around = np.minimum(least[: -reach - 1], least[reach + 1 :])
     return (np.flatnonzero(heads[reach:-reach] < around) + reach).tolist()
@@ -116,23 +123,26 @@ def _candidate_passages(
     texts: DataFrame, size: CorpusSize, length: int, work: Workspace
 ) -> DataFrame:
     """The stretches around recurring minimizers: ``doc_id``, ``start`` and ``text``."""
-    choices = length // 5 + 1
-
-    def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, positions = minimizers(text, length - choices + 1, choices)
-        return hashes, positions, np.ones(len(positions), bool)
+    choices = min(length // 5 + 1, _PLACES // 2)
+    width = length - choices + 1
+
+    def anchors(batch: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+        # Joining the texts spares many small calls, and only adds a few choices near their ends.
+        hashes, starts = minimizers(b"".join(batch), width, choices)
+        bounds = np.cumsum([0, *map(len, batch)])
+        owners = np.repeat(np.arange(len(batch)), np.diff(starts.searchsorted(bounds)))
+        inside = starts + width <= bounds[owners + 1]
+        hashes, starts, owners = hashes[inside], starts[inside], owners[inside]
+        return hashes, starts - bounds[owners], np.ones(len(starts), bool), owners
 
     def excerpt(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, positions in rows:
-            positions = np.sort(positions)
-            starts, ends = np.maximum(positions - choices + 1, 0), positions + length
-            gaps = np.flatnonzero(starts[1:] > ends[:-1])
-            for first, last in zip([0, *gaps + 1], [*gaps, -1], strict=True):
-                yield doc_id, starts[first], text[starts[first] : ends[last]]
-
-    hits = anchor_hits(texts, size, anchors, (choices + 1) / 2).select("doc_id", "position")
-    lists = hits.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("position").alias("at"))
-    lists = work.store(lists)
+        for doc_id, text, firsts, lasts in rows:
+            for first, last in zip(firsts, lasts, strict=True):
+                start = max(first - choices + 1, 0)
+                yield doc_id, start, text[start : last + length]
+
+    found = recurring_stretches(texts, size, anchors, (choices + 1) / 2, gap=length + choices - 1)
+    lists = work.store(found)
     schema = "doc_id bigint, start bigint, text binary"
     passages = work.store(map_rows(only(texts, lists).join(lists, "doc_id"), excerpt, schema))
     work.release(lists)

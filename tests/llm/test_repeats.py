@@ -40,6 +40,14 @@ def test_every_repeated_string_holds_a_recurring_minimizer(text, width, choices)
         assert strings.count(string) == 1 or any(at <= start < at + choices for start in recurring)
 
 
+def test_the_minimizers_of_a_long_text_do_not_depend_on_where_it_starts():
+    text = random.Random(5).randbytes(200_000)
+    _, starts = minimizers(text, 80, 21)
+    _, shifted = minimizers(text[1000:], 80, 21)
+    assert set(np.diff(starts)) <= set(range(1, 22))
+    assert starts[starts > 1021].tolist() == (shifted[shifted > 21] + 1000).tolist()
+
+
 @given(st.binary(max_size=30), st.binary(max_size=120), st.integers(1, 6))
 def test_a_text_keeps_its_phrase_cuts_in_any_surroundings(around, text, reach):
     cuts = phrase_cuts(around + text + around, reach)
