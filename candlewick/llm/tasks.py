@@ -1,5 +1,6 @@
 """Running Python generators over the partitions or groups of a DataFrame, through Arrow."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -41,6 +42,16 @@ def _values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
+def _freeze_imports() -> None:
+    """Once in a worker's life, exempt what it has loaded from garbage collection.
+
+    Spark collects after every task, and walking all imported modules takes longer than a short task.
+    """
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+
+
 def in_batches(rows: Iterable[tuple], batch_bytes: int = BATCH_BYTES) -> Iterator[list[tuple]]:
     """Consecutive rows in lists of about ``batch_bytes``."""
     batch, size = [], 0
@@ -68,6 +79,7 @@ def map_rows(
         for outgoing in in_batches(function(incoming)):
             arrays = map(pa.array, zip(*outgoing, strict=True), arrow.types)
             yield pa.record_batch(list(arrays), schema=arrow)
+        _freeze_imports()
 
     return rows.mapInArrow(run, fields)
 
