@@ -14,7 +14,7 @@ from candlewick.jobs.registry import Registry
 from candlewick.operators import forecasting, training
 from candlewick.operators.catalog import waiting
 from candlewick.operators.forecasting import CONTEXT_CANDLES, HORIZON
-from candlewick.operators.joins import counted_side, spread_join
+from candlewick.operators.joins import counted_side
 from candlewick.sources.scratch import materialize
 
 QUEUE_RUN = "queue"
@@ -87,7 +87,7 @@ def _train_and_forecast(
     """Each configuration's ``status``, model and ``steps``, from one pass over the pairs."""
     can_train = F.col("fault").isNull()
     jobs = (
-        spread_join(configs, series, ["symbol"], salt=["config_id"], how="left", costly=True)
+        training.with_series(configs, series, "config_id", how="left")
         .withColumn("fault", training.training_fault())
         .withColumns(
             {

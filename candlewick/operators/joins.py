@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.ordering import with_position
 from candlewick.sources.scratch import materialize
 
 # One task pairs about this many rows of a key with as many on the other side.
@@ -13,7 +14,12 @@ TILE_ROWS = 500
 _MAX_BROADCAST_KEYS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A bundle has up to this many rows, but fewer if a task would else get too few bundles to even out.
+_BUNDLE_ROWS = 64
+_BUNDLES_PER_TASK = 16
+
 _LANE = "_lane"
+_BUNDLE = "_bundle"
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -66,6 +72,20 @@ def spread_join(
     return salted.join(copies, keys, how).drop(_LANE)
 
 
+def bundled_join(
+    many: DataFrame, wide: DataFrame, on: Sequence[str], order: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A costly ``spread_join`` in which neighbours along ``order`` go to the same task.
+
+    A row of ``wide`` is copied once for a bundle of such neighbours, and not once for each task.
+    ``order`` must have no ties within a key.
+    """
+    placed = with_position(many, [*on, *order], _BUNDLE, start=0)
+    size = min(_BUNDLE_ROWS, placed.count() // (_BUNDLES_PER_TASK * _task_count(many)) + 1)
+    bundled = placed.withColumn(_BUNDLE, F.floor(F.col(_BUNDLE) / size))
+    return spread_join(bundled, wide, on, [_BUNDLE], how, costly=True).drop(_BUNDLE)
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

@@ -7,6 +7,7 @@ configurations, while no fit ever holds more than ``TRAINING_CANDLES`` candles.
 
 import json
 import time
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from candlewick.functions.columns import sorted_structs
 from candlewick.functions.networks import PRICES
 from candlewick.functions.options import options_fault, starter_options
 from candlewick.operators import bars, lstm
-from candlewick.operators.joins import spread, spread_join
+from candlewick.operators.joins import bundled_join, spread, spread_join
 from candlewick.sources.tables import ERROR_LOG
 
 # A fit takes up to eight days of minutes, and needs one candle to read and one to predict.
@@ -102,41 +103,68 @@ def training_fault() -> Column:
     return F.coalesce(options_fault(F.col("ops")), too_few)
 
 
+def with_series(configs: DataFrame, series: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Pair options with their symbol's series, so that networks of one shape meet in a task.
+
+    The column ``key`` tells a symbol's rows apart.
+    """
+    return bundled_join(configs, series, ["symbol"], ["ops.hidden_layers", key], how)
+
+
 def with_fit(jobs: DataFrame, seed: Column) -> DataFrame:
     """Fit a network to the ``prices`` of each row under its ``ops``; null prices give nulls.
 
     Adds the model, its error log and figures, or else a ``failure``: one bad configuration must
     not stop the others. A fit depends only on the row and ``seed``, so a retried task repeats it.
+    Networks that learn in one stack share its ``runtime_ms`` by their passes.
     """
     columns = list(_FIT)
 
-    def fit_one(prices: np.ndarray | None, options_json: str, row_seed: int) -> dict:
-        if prices is None:
-            return {}
-        options, began = json.loads(options_json), time.perf_counter()
-        try:
-            with np.errstate(over="raise", invalid="raise"):
-                series = prices.reshape(-1, lstm.FEATURES) / options["norm"]
-                network, errors = lstm.fit(series, options, row_seed % 2**63)
-            model = lstm.dump(network)
-        except MemoryError as error:
-            return {"failure": f"the network does not fit in memory: {error}"}
-        except FloatingPointError as error:
-            return {"failure": f"the numbers left the range of a double: {error}"}
+    def report(network: lstm.Network, errors: list[float], options: dict) -> dict:
         passes = len(errors) - 1
         logged = [*range(0, passes, options["log_period"]), passes]
         return {
-            "model": model,
+            "model": lstm.dump(network),
             "error_log": [{"iter": str(index), "err": repr(errors[index])} for index in logged],
             "iterations_run": passes,
             "initial_error": errors[0],
             "final_error": min(errors[1:]),
-            "runtime_ms": int((time.perf_counter() - began) * 1000),
         }
 
+    def fit_together(stack: list[tuple[np.ndarray, dict, int]]) -> list[dict]:
+        _, options, seeds = zip(*stack, strict=True)
+        began = time.perf_counter()
+        try:
+            with np.errstate(over="raise", invalid="raise"):
+                series = [own.reshape(-1, lstm.FEATURES) / ops["norm"] for own, ops, _ in stack]
+                found = lstm.fit_stack(series, options, seeds)
+            fits = [report(*fit, ops) for fit, ops in zip(found, options, strict=True)]
+        except MemoryError as error:
+            failure = f"the network does not fit in memory: {error}"
+        except FloatingPointError as error:
+            failure = f"the numbers left the range of a double: {error}"
+        else:
+            passes = sum(fit["iterations_run"] for fit in fits)
+            pass_ms = (time.perf_counter() - began) * 1000 / passes
+            return [fit | {"runtime_ms": int(pass_ms * fit["iterations_run"])} for fit in fits]
+        if len(stack) == 1:
+            return [{"failure": failure}]
+        return [fit for job in stack for fit in fit_together([job])]
+
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _FIT.items()))
     def fit_networks(prices: pd.Series, options: pd.Series, seeds: pd.Series) -> pd.DataFrame:
-        fits = [dict.fromkeys(columns) | fit for fit in map(fit_one, prices, options, seeds)]
+        alike: dict[tuple, dict[int, tuple]] = defaultdict(dict)
+        for row, (own, text, row_seed) in enumerate(zip(prices, options, seeds, strict=True)):
+            if own is not None:
+                ops = json.loads(text)
+                alike[len(own), *ops["hidden_layers"]][row] = own, ops, row_seed % 2**63
+
+        fits = [dict.fromkeys(columns) for _ in range(len(prices))]
+        for (_, *layers), members in alike.items():
+            stacks = -(-len(members) // lstm.stack_size(layers))
+            for rows in np.array_split(list(members), stacks):
+                for row, fit in zip(rows, fit_together(list(map(members.get, rows))), strict=True):
+                    fits[row] |= fit
         return pd.DataFrame(fits, columns=columns, dtype=object)
 
     # Marked so that Catalyst never copies the call into a filter, which would train twice.

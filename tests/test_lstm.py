@@ -93,3 +93,19 @@ def test_one_pass_lowers_the_error_even_on_noise():
 def test_the_seed_decides_the_network():
     first, again, other = (lstm.dump(lstm.fit(WAVE, options(), seed)[0]) for seed in (1, 1, 2))
     assert first == again != other
+
+
+@pytest.mark.parametrize("layers", [[1], [3, 2]])
+@pytest.mark.parametrize("candles", [2, 11, 598])
+def test_networks_in_a_stack_end_exactly_as_they_would_alone(layers, candles):
+    series = [WAVE[:candles], WAVE[-candles:] * 3, WAVE[:candles] ** 2]
+    settings = [
+        options(hidden_layers=layers, error_thresh=0.0, iterations=2, learning_rate=1000.0),
+        options(hidden_layers=layers, error_thresh=1.0),
+        options(hidden_layers=layers, error_thresh=0.0, iterations=5),
+    ]
+    together = lstm.fit_stack(series, settings, [1, 2, 3])
+    alone = map(lstm.fit, series, settings, [1, 2, 3])
+    assert [len(errors) for _, errors in together] == [3, 2, 6]
+    for (network, errors), (expected, expected_errors) in zip(together, alone, strict=True):
+        assert (lstm.dump(network), errors) == (lstm.dump(expected), expected_errors)

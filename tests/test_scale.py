@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.jobs.trade_history import TradeHistory
 from candlewick.operators import bars, ordering
-from candlewick.operators.joins import spread_join, tiled_join
+from candlewick.operators.joins import bundled_join, spread_join, tiled_join
 from candlewick.plans import ingest, market, quality, registry, scoring
 from candlewick.plans.defaults import AS_OF
 from candlewick.sources.tables import read_table, stream_table
@@ -91,6 +91,17 @@ def test_a_spread_join_equals_a_plain_join_and_spreads_a_hot_key(uncoalesced, ho
     assert tasks.agg(F.max("count")).first()[0] < 2000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_bundled_join_equals_a_plain_join_and_keeps_neighbours_together(uncoalesced, how):
+    many = uncoalesced.range(3000).selectExpr("if(id < 2900, 0, nullif(id, 2950)) AS key", "id")
+    wide = uncoalesced.createDataFrame([(0, "a"), (2999, "b"), (None, "c")], "key long, tag string")
+    joined = bundled_join(many, wide, ["key"], ["id"], how)
+    assert_same_rows(joined, many.join(wide, "key", how))
+    task_of = dict(joined.select("id", F.spark_partition_id()).collect())
+    assert len(set(task_of.values())) > 4
+    assert sum(task_of[row] != task_of[row - 1] for row in range(1, 2900)) < 290
+
+
 @pytest.mark.parametrize("hot_rows", [(2000, 1), (1, 2000), (90, 90)])
 def test_a_tiled_join_equals_a_plain_join_and_spreads_either_side(uncoalesced, hot_rows):
     left, right = (
