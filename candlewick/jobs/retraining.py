@@ -10,7 +10,7 @@ from candlewick.functions.columns import named
 from candlewick.functions.options import options_fault, starter_options
 from candlewick.jobs.registry import Registry
 from candlewick.operators import profit, training
-from candlewick.operators.joins import spread_join, stack
+from candlewick.operators.joins import counted_side, spread_join, stack
 from candlewick.operators.ordering import with_running
 from candlewick.sources.scratch import materialize
 
@@ -45,12 +45,13 @@ def _options_by_attempt(configs: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def _try(options: DataFrame, series: DataFrame, fee: float) -> DataFrame:
     """Train each set of options on its symbol's earlier candles, and trade the later ones."""
+    series = series.join(counted_side(options.select("symbol").distinct()), "symbol", "left_semi")
     earlier = training.slice_candles(F.col("prices"), 0, F.col("train_candles"))
     past = series.select("symbol", *named(prices=earlier, candles=F.col("train_candles")))
-    jobs = spread_join(options, past, ["symbol"], salt=["attempt"], costly=True)
+    jobs = training.with_series(options, past, "attempt")
     fits = materialize(training.with_fit(jobs, F.xxhash64("symbol", "attempt")).drop("prices"))
     networks = fits.select("symbol", "attempt", "model", "ops.norm")
-    origins = profit.trial_origins(series.join(options, "symbol", "left_semi"))
+    origins = profit.trial_origins(series)
     return fits.join(profit.of_replayed_forecasts(networks, origins, fee), ["symbol", "attempt"])
 
 
@@ -63,6 +64,7 @@ def retrain_until_profitable(
     trains the symbol's next options. Its last row says why it ``stopped``: it is ``profitable``,
     there are ``too few candles`` for a trial, or it had ``all options tried``.
     """
+    candles = materialize(candles)
     series = materialize(_split_series(candles))
     # A position needs one candle to open and another to close.
     can_try, profitable = F.col("trial_candles") >= 2 * profit.MIN_POSITIONS, profit.is_profitable()

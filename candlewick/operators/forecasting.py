@@ -50,6 +50,33 @@ def predict(model: Column, norm: Column, context: Column, horizon: int) -> Colum
     return roll_forward.asNondeterministic()(model, norm, context)
 
 
+def predict_closes(
+    model: Column, norm: Column, prices: Column, origins: Column, horizon: Column
+) -> Column:
+    """The last close that ``predict`` gives from each of the ascending ``origins`` in ``prices``.
+
+    An origin is the number of candles before it. The list is null for a null model.
+    """
+    close = PRICES.index("close")
+
+    def closes(
+        text: str | None, scale: float, values: np.ndarray, starts: np.ndarray, steps: int
+    ) -> np.ndarray | None:
+        if text is None:
+            return None
+        series = values.reshape(-1, lstm.FEATURES) / scale
+        predicted = lstm.forecast_along(lstm.load(text), series, starts, CONTEXT_CANDLES, steps)
+        return predicted[:, -1, close] * scale
+
+    @F.pandas_udf("array<double>")
+    def roll_along(
+        texts: pd.Series, scales: pd.Series, values: pd.Series, starts: pd.Series, steps: pd.Series
+    ) -> pd.Series:
+        return pd.Series(map(closes, texts, scales, values, starts, steps), dtype=object)
+
+    return roll_along.asNondeterministic()(model, norm, prices, origins, horizon)
+
+
 def to_steps(predicted: Column, start_ms: Column) -> Column:
     """Predicted candles as they are stored: structs stamped ``t``, a minute apart."""
 

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import all_present, named
+from candlewick.functions.networks import PRICES
 from candlewick.operators import backtests, scoring
 from candlewick.operators.catalog import SAME_NETWORK, with_model_hash
-from candlewick.operators.forecasting import CONTEXT_CANDLES, HORIZON, predict
-from candlewick.operators.joins import spread_join
+from candlewick.operators.forecasting import CONTEXT_CANDLES, HORIZON, predict_closes
+from candlewick.operators.joins import bundled_join, spread_join
 from candlewick.operators.training import slice_candles
+from candlewick.sources.scratch import materialize
 
 # The cost of opening and closing a position, as a fraction of it.
 FEE = 0.0002
@@ -61,33 +63,42 @@ def trial_origins(series: DataFrame) -> DataFrame:
     """Back-to-back stretches to trade in each series, after its first ``train_candles``.
 
     Those beyond the next ``trial_candles`` are ``unseen``. A stretch is as long as a forecast, or
-    shorter where the trial would else hold too few positions.
+    shorter where the trial would else hold too few positions. Their contexts overlap, so a series
+    stays one row: the ``prices`` they read, their ``origins`` in those, and the ``stretches``.
     """
-    start, prices, origin = F.col("train_candles"), F.col("prices"), F.col("origin")
-    held = F.least(F.lit(HORIZON), F.floor(F.col("trial_candles") / MIN_POSITIONS).cast("int"))
-    origins = F.explode(F.sequence(start, F.col("candles") - held, held))
-    context = F.least(origin, F.lit(CONTEXT_CANDLES))
-    return series.withColumn("origin", origins).select(
-        "symbol",
-        *named(
-            context=slice_candles(prices, origin - context, context),
-            held=held,
-            entry=slice_candles(prices, origin, 1)[backtests.CLOSE],
-            exit=slice_candles(prices, origin + held - 1, 1)[backtests.CLOSE],
+    start, prices, held = F.col("train_candles"), F.col("prices"), F.col("held")
+    length = F.least(F.lit(HORIZON), F.floor(F.col("trial_candles") / MIN_POSITIONS).cast("int"))
+    origins = F.sequence(start, F.col("candles") - held, held)
+    unread = F.greatest(start - CONTEXT_CANDLES, F.lit(0))
+
+    def stretch(origin: Column) -> Column:
+        fields = named(
+            entry=prices[origin * len(PRICES) + backtests.CLOSE],
+            exit=prices[(origin + held - 1) * len(PRICES) + backtests.CLOSE],
             unseen=origin + held > start + F.col("trial_candles"),
+        )
+        return F.struct(*fields)
+
+    cut = series.withColumn("held", length).withColumn("stretches", F.transform(origins, stretch))
+    return cut.select(
+        *("symbol", "held", "stretches"),
+        *named(
+            prices=slice_candles(prices, unread, F.col("candles") - unread),
+            origins=F.transform(origins, lambda origin: origin - unread),
         ),
     )
 
 
 def of_replayed_forecasts(networks: DataFrame, origins: DataFrame, fee: float = FEE) -> DataFrame:
     """What each symbol's network of each ``attempt`` earns; ``unseen_profit`` is kept apart."""
-    paired = spread_join(networks, origins, ["symbol"], salt=["attempt"], costly=True)
-    predicted = predict(F.col("model"), F.col("norm"), F.col("context"), HORIZON)
-    target = F.col("predicted")[F.col("held") - 1][backtests.CLOSE]
-    returns, unseen = _net_return(F.col("entry"), target, F.col("exit"), fee), F.col("unseen")
+    paired = bundled_join(networks, materialize(origins), ["symbol"], ["attempt"])
+    targets = predict_closes(*map(F.col, ("model", "norm", "prices", "origins", "held")))
+    entry, exit_price, unseen = (F.col("stretches")[name] for name in ("entry", "exit", "unseen"))
+    returns = _net_return(entry, F.col("target"), exit_price, fee)
     unseen_profit = F.sum(F.when(unseen, returns)).alias("unseen_profit")
     return (
-        paired.withColumn("predicted", predicted)
+        paired.withColumn("target", F.coalesce(targets, F.array()))
+        .select("symbol", "attempt", F.inline(F.arrays_zip("stretches", "target")))
         .groupBy("symbol", "attempt")
         .agg(*_tally(F.when(~unseen, returns)), unseen_profit)
     )

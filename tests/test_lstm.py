@@ -109,3 +109,27 @@ def test_networks_in_a_stack_end_exactly_as_they_would_alone(layers, candles):
     assert [len(errors) for _, errors in together] == [3, 2, 6]
     for (network, errors), (expected, expected_errors) in zip(together, alone, strict=True):
         assert (lstm.dump(network), errors) == (lstm.dump(expected), expected_errors)
+
+
+@pytest.mark.parametrize("forget_bias", [-5.0, 0.0, 5.0])
+@pytest.mark.parametrize("origins", [range(63, 600, 10), range(8, 13, 2), [100], [101, 108, 600]])
+def test_forecasts_along_a_series_equal_those_from_each_context(forget_bias, origins):
+    network = lstm.load(network_text([3, 2]))
+    network[2][3:6] += forget_bias
+    along = lstm.forecast_along(network, WAVE, np.array(origins), 100, 10)
+    for origin, steps in zip(origins, along, strict=True):
+        context = WAVE[:origin][-100:].reshape(1, 1, -1)
+        assert steps == approx(lstm.forecast([network], context, 10)[0, 0], rel=0, abs=1e-14)
+
+
+def test_candles_that_a_network_has_forgotten_are_not_read_again(monkeypatch):
+    network, origins = lstm.fit(WAVE, STARTER_OPTIONS, seed=1)[0], np.arange(100, 600, 10)
+    read, advance = [], lstm._advance
+
+    def counted(network, candles, *arguments):
+        read.append(candles.shape[-1])
+        return advance(network, candles, *arguments)
+
+    monkeypatch.setattr(lstm, "_advance", counted)
+    lstm.forecast_along(network, WAVE, origins, 100, 1)
+    assert sum(read) < 60 * len(origins)
