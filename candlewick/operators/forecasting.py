@@ -1,10 +1,10 @@
 """Forecasts from stored networks."""
 
 from collections import defaultdict
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +24,12 @@ def predict(model: Column, norm: Column, context: Column, horizon: int) -> Colum
     if horizon < 1:
         raise ValueError("the horizon must be at least one step")
 
-    @F.pandas_udf("array<array<double>>")
-    def roll_forward(texts: pd.Series, scales: pd.Series, contexts: pd.Series) -> pd.Series:
-        scales, contexts = scales.to_numpy(), contexts.to_numpy()
+    def offsets(items: int, width: int) -> np.ndarray:
+        return np.arange(0, items + 1, width, dtype=np.int32)
+
+    @F.arrow_udf("array<array<double>>")
+    def roll_forward(models: pa.Array, norms: pa.Array, lists: pa.Array) -> pa.Array:
+        texts, scales, contexts = (x.to_numpy(zero_copy_only=False) for x in (models, norms, lists))
         rows_of: dict[tuple[str, int], list[int]] = defaultdict(list)
         for row, (text, prices) in enumerate(zip(texts, contexts, strict=True)):
             if text is not None:
@@ -37,14 +40,19 @@ def predict(model: Column, norm: Column, context: Column, horizon: int) -> Colum
             network = lstm.load(text)
             alike[length, len(rows), *map(np.shape, network)].append((network, rows))
 
-        results = [None] * len(texts)
+        results = np.zeros((len(texts), horizon, lstm.FEATURES))
         for members in alike.values():
             networks, row_lists = zip(*members, strict=True)
             scaled = [[contexts[row] / scales[row] for row in rows] for rows in row_lists]
             predicted = lstm.forecast(networks, np.array(scaled), horizon)
-            for row, candles in zip(chain(*row_lists), chain(*predicted), strict=True):
-                results[row] = (candles * scales[row]).tolist()
-        return pd.Series(results, dtype=object)
+            places = np.array(row_lists)
+            predicted *= scales[places][..., None, None]
+            results[places] = predicted
+        # Arrow shares this buffer, and takes NaN as null. Python lists are seven times as large.
+        values = pa.array(results.ravel(), from_pandas=True)
+        candles = pa.ListArray.from_arrays(offsets(len(values), lstm.FEATURES), values)
+        ends = offsets(len(candles), horizon)
+        return pa.ListArray.from_arrays(ends, candles, mask=models.is_null())
 
     # Marked so that Catalyst never copies the call into a filter or a lambda.
     return roll_forward.asNondeterministic()(model, norm, context)

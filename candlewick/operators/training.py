@@ -20,12 +20,16 @@ from candlewick.functions.networks import PRICES
 from candlewick.functions.options import options_fault, starter_options
 from candlewick.operators import bars, lstm
 from candlewick.operators.joins import bundled_join, spread, spread_join
+from candlewick.session import limit_arrow_batches
 from candlewick.sources.tables import ERROR_LOG
 
 # A fit takes up to eight days of minutes, and needs one candle to read and one to predict.
 TRAINING_CANDLES = 11_520
 MIN_CANDLES = 2
 
+# A worker holds about a dozen full series at a time, however many its task has.
+BATCH_BYTES = 4 * 2**20
+
 _FIT = {
     "model": "string",
     "error_log": ERROR_LOG,
@@ -117,7 +121,9 @@ def with_fit(jobs: DataFrame, seed: Column) -> DataFrame:
     Adds the model, its error log and figures, or else a ``failure``: one bad configuration must
     not stop the others. A fit depends only on the row and ``seed``, so a retried task repeats it.
     Networks that learn in one stack share its ``runtime_ms`` by their passes.
+    The session's Arrow batches are limited to ``BATCH_BYTES``.
     """
+    limit_arrow_batches(jobs.sparkSession, BATCH_BYTES)
     columns = list(_FIT)
 
     def report(network: lstm.Network, errors: list[float], options: dict) -> dict:

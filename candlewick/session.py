@@ -1,5 +1,6 @@
 """A Spark session with settings that suit the library. Any other session works too."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +22,9 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BYTE_UNITS = "bkmgtp"
+
 
 def get_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Run on ``cores`` local threads or, without them, wherever ``spark-submit`` points."""
@@ -44,3 +48,13 @@ def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def limit_arrow_batches(spark: SparkSession, most_bytes: int) -> None:
+    """Have the session send Python about this many bytes at once, unless it already sends fewer.
+
+    Spark reads the setting when a query runs, not when it is built, so it cannot be put back.
+    """
+    number, unit = re.match(r"\s*(-?\d+)([a-z]?)", spark.conf.get(_BATCH_SETTING).lower()).groups()
+    if not 0 < int(number) * 1024 ** _BYTE_UNITS.index(unit or "b") <= most_bytes:
+        spark.conf.set(_BATCH_SETTING, most_bytes)

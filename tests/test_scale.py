@@ -3,18 +3,20 @@
 import re
 from itertools import accumulate
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.functions.options import starter_options
 from candlewick.jobs.trade_history import TradeHistory
-from candlewick.operators import bars, ordering
+from candlewick.operators import bars, forecasting, ordering, training
 from candlewick.operators.joins import bundled_join, spread_join, tiled_join
 from candlewick.plans import ingest, market, quality, registry, scoring
 from candlewick.plans.defaults import AS_OF
 from candlewick.sources.tables import read_table, stream_table
 from candlewick.streaming.candles import LiveDedupe
 from candlewick.streaming.ingest import TradeStore
-from tests.samples import NOW_MS, wave_ticks, write_tables
+from tests.samples import NOW_MS, network_text, wave_ticks, write_tables
 from tests.support import assert_same_rows
 
 
@@ -204,3 +206,29 @@ def test_replays_too_many_to_broadcast_are_removed_all_the_same(spark, odd_data,
     filtered = quality.dedupe_trades(spark, odd_data.path)
     monkeypatch.setattr("candlewick.operators.quality.MAX_BROADCAST_ROWS", 0)
     assert_same_rows(quality.dedupe_trades(spark, odd_data.path), filtered)
+
+
+@pytest.mark.parametrize(("setting", "most_rows"), [("64MB", 12), ("1m", 3)])
+def test_a_worker_is_sent_only_a_few_series_at_a_time(uncoalesced, setting, most_rows):
+    @F.pandas_udf("int")
+    def batch_rows(prices: pd.Series) -> pd.Series:
+        return pd.Series([len(prices)] * len(prices))
+
+    uncoalesced.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", setting)
+    prices = F.array_repeat(F.col("id") + 1.0, 4 * training.TRAINING_CANDLES)
+    columns = {"prices": prices, "ops": starter_options(hidden_layers=[1])}
+    jobs = uncoalesced.range(30, numPartitions=1).withColumns(columns)
+    fits = training.with_fit(jobs, F.col("id")).select("model", batch_rows("prices")).collect()
+    assert sum(model is not None for model, _ in fits) == 30
+    assert max(rows for _, rows in fits) <= most_rows
+
+
+def test_a_packed_forecast_is_null_without_a_model_and_where_it_is_no_number(spark):
+    rows = [(None, None), (network_text(), [float("nan")] * 4), (network_text(), [1.0] * 4)]
+    inputs = spark.createDataFrame(rows, "model string, prices array<double>").coalesce(1)
+    given = F.col("model"), F.lit(2.0), F.col("prices")
+    closes = forecasting.predict_closes(*given, F.lit([1]), F.lit(3))
+    missing, unknown, known = inputs.select(forecasting.predict(*given, 3), closes).collect()
+    assert missing == (None, None)
+    assert unknown == ([[None] * 4] * 3, [None])
+    assert known[1] == pytest.approx([known[0][2][3]], rel=1e-12)
